@@ -1,0 +1,62 @@
+"""Balanced, repeatable slices of large collections by a string key, on Spark."""
+
+from keyslice.operators.balance import balanced_plan, plan_ranges, refine_ranges
+from keyslice.operators.buckets import NullKeyError
+from keyslice.operators.evaluate import audit_ranges
+from keyslice.operators.filters import filter_key_equals, filter_key_range, filter_match
+from keyslice.operators.profile import (
+    common_prefix,
+    count_matched,
+    covering_range,
+    key_bounds,
+    prefix_histogram,
+    size_partitions,
+)
+from keyslice.operators.range_sets import assign_ranges, range_counts, range_report
+from keyslice.operators.range_tables import close_gaps, pack_ranges
+from keyslice.operators.scan import scan_string_numbers, scan_string_ranges
+from keyslice.operators.skew import hot_keys
+from keyslice.operators.slots import number_slots
+from keyslice.plans import Budget, RangePlan, Slots
+from keyslice.plans.options import OptionError
+from keyslice.sinks.export import Export
+from keyslice.sinks.writers import export_ranges, export_slots
+from keyslice.sources.configured import scan_configured
+from keyslice.sources.jdbc import scan_jdbc
+from keyslice.sources.pushed import scan_pushed
+
+__all__ = [
+    "Budget",
+    "Export",
+    "NullKeyError",
+    "OptionError",
+    "RangePlan",
+    "Slots",
+    "assign_ranges",
+    "audit_ranges",
+    "balanced_plan",
+    "close_gaps",
+    "common_prefix",
+    "count_matched",
+    "covering_range",
+    "export_ranges",
+    "export_slots",
+    "filter_key_equals",
+    "filter_key_range",
+    "filter_match",
+    "hot_keys",
+    "key_bounds",
+    "number_slots",
+    "pack_ranges",
+    "plan_ranges",
+    "prefix_histogram",
+    "range_counts",
+    "range_report",
+    "refine_ranges",
+    "scan_configured",
+    "scan_jdbc",
+    "scan_pushed",
+    "scan_string_numbers",
+    "scan_string_ranges",
+    "size_partitions",
+]

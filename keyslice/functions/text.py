@@ -14,7 +14,9 @@ FIRST_SURROGATE, LAST_SURROGATE = 0xD800, 0xDFFF
 
 def from_code_point(code_point: Column) -> Column:
     """Return the character with this number. Spark's own ``char`` stops at 255."""
-    return F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
+    # The decoder drops one byte order mark, which would otherwise be the character U+FEFF itself.
+    marked = F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code_point), 8, "0"))
+    return F.decode(F.unhex(marked), "UTF-32")
 
 
 def bound_above(key: Column) -> Column:
@@ -28,21 +30,22 @@ def bound_above(key: Column) -> Column:
     return F.when((key != "") & (following <= LAST_CODE_POINT), from_code_point(character))
 
 
-def shared_prefix_length(left: Column, right: Column) -> Column:
-    """Count the leading code points that two strings share, by binary search. Null if either is."""
-    shorter = F.least(F.length(left), F.length(right))
-    bits = F.sequence(F.length(F.bin(shorter)) - 1, F.lit(0), F.lit(-1))
+def shared_length_sql(left: str, right: str) -> str:
+    """Return SQL that counts the leading code points that two strings share, null if either is.
 
-    def extend(length: Column, bit: Column) -> Column:
-        longer = F.least(length + F.call_function("shiftleft", F.lit(1), bit), shorter)
-        return F.when(F.startswith(left, F.left(right, longer)), longer).otherwise(length)
-
-    return F.when(F.isnotnull(left) & F.isnotnull(right), F.aggregate(bits, F.lit(0), extend))
+    It is a binary search, and is text so that it can also be used inside SQL lambdas.
+    """
+    trial = "found + shiftleft(1, bit)"
+    return f"""aggregate(
+        sequence(length(bin(octet_length({right}))) - 1, 0),
+        0,
+        (found, bit) -> if(startswith({left}, left({right}, {trial})), {trial}, found),
+        found -> if({left} IS NULL, NULL, least(found, length({right}))))"""
 
 
-def shared_prefix(left: Column, right: Column) -> Column:
-    """Return the longest prefix of both strings."""
-    return F.left(left, shared_prefix_length(left, right))
+def shared_prefix(left: str, right: str) -> Column:
+    """Return the longest prefix of both of the named columns."""
+    return F.expr(f"left({left}, {shared_length_sql(left, right)})")
 
 
 def fold_case_and_padding(text: Column) -> Column:

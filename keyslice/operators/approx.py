@@ -38,13 +38,14 @@ def approx_hot_keys(df: DataFrame, key: Key, share: float, error: float) -> Data
         .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(key, {counters}) sketch"), F.expr("count(*) total"))
+        # Grouping by a constant gives no row for no input; Spark cannot combine zero sketches.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) sketch"), F.expr("sum(total) total"))
     )
     # No more keys than this can have an estimate above the threshold.
     most = int(1 / (share - error)) + 1
     return (
-        sketches.where("total > 0")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {min(most, counters)}))")
+        sketches.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {min(most, counters)}))")
         .where(F.col("count") > F.col("total") * threshold)
         .selectExpr("item AS key_value", "count AS est_rows")
     )

@@ -87,15 +87,18 @@ def merge_into_leaves(buckets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     prefix's ``seam_weight``.
     """
     in_order = within_plan(by).orderBy("min_key")
-    seams = buckets.withColumn("previous", F.lag("max_key").over(in_order)).withColumn(
-        "seam", shared_prefix(F.col("previous"), F.col("min_key"))
-    )
+    chained = buckets.withColumn("previous", F.lag("max_key").over(in_order))
+    seams = chained.withColumn("seam", shared_prefix("previous", "min_key"))
     leaf_no = F.count_if(F.expr("seam_weight > target")).over(in_order)
     return (
         _with_seam_weights(seams, by)
         .withColumn("leaf_no", leaf_no)
         .groupBy(*by, "target", "leaf_no")
-        .agg(*_merged(), F.expr("min_by(seam, min_key) AS seam"), F.expr("min_by(seam_weight, min_key) AS seam_weight"))
+        .agg(
+            *_merged(),
+            F.expr("min_by(seam, min_key) AS seam"),
+            F.expr("min_by(seam_weight, min_key) AS seam_weight"),
+        )
         .drop("leaf_no")
     )
 

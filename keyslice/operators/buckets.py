@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from keyslice.functions.keys import Key, string_key
 from keyslice.functions.search import with_bisection, with_rank_in_array
-from keyslice.functions.text import shared_prefix
+from keyslice.functions.text import LAST_CODE_POINT, shared_length_sql
 from keyslice.operators.joins import Lookup
 from keyslice.plans import Budget
 from keyslice.workspace import materialize
@@ -35,6 +35,14 @@ MAX_PLANNED_TASKS = 100_000
 SAMPLE_DENSITY = 48
 CANDIDATE_RUN = 16
 
+_SUMMARY = (
+    "max(target) AS target",
+    "min(key) AS min_key",
+    "max(key) AS max_key",
+    "count(*) AS n_rows",
+    "sum(weight) AS weight",
+)
+
 
 class NullKeyError(ValueError):
     """Ranges were to be planned over rows without a key, which no range could hold."""
@@ -54,81 +62,89 @@ def key_buckets(
     The arguments are those of ``plan_ranges``.
 
     Returns:
-        A stored table of ``by``, the group's ``total`` and ``target``, and each bucket's
-        ``min_key``, ``max_key``, ``n_rows`` and ``weight``.
+        A stored table of ``by``, the group's ``target``, and each bucket's ``min_key``,
+        ``max_key``, ``n_rows`` and ``weight``.
     """
     if budget.tasks > MAX_PLANNED_TASKS:
         raise ValueError(f"ranges can be planned for at most {MAX_PLANNED_TASKS} tasks")
     row_weight = F.lit(1) if weight is None else weight
     keys = df.select(*by, string_key(df, key).alias("key"), row_weight.cast("long").alias("weight"))
-    keys = _with_targets(keys, budget, by, shared_target)
+    totals = _totals(keys, by)
+    # The totals that the targets follow from: each group's own, or the whole table's.
+    total, least_total = F.col("total"), totals.measures["least"] or 0
+    if shared_target:
+        least_total = totals.measures["all"] or 0
+        total = F.lit(least_total)
+    keys = totals.attach(keys).withColumn("target", budget.target_column(total))
 
     density = SAMPLE_DENSITY
     while True:
-        buckets = materialize(_count_buckets(keys, by, density))
+        grouping = [*by, "bucket_no"]
+        if budget.target(least_total) <= density:
+            # A group no larger than its sample would be is not sampled: each key is a bucket.
+            grouping.append(F.expr(f"if(target <= {density}, key, NULL)"))
+        counted = _with_bucket_no(keys, by, density).groupBy(*grouping).agg(*map(F.expr, _SUMMARY))
+        buckets = materialize(counted.select(*by, *counted.columns[len(grouping) :]))
         if buckets.where("weight > target AND min_key != max_key").isEmpty():
             return buckets
         density *= 4
 
 
-def _with_targets(
-    keys: DataFrame, budget: Budget, by: Sequence[str], shared_target: bool
-) -> DataFrame:
-    totals = Lookup(
-        keys.groupBy(*by).agg(
-            F.expr("sum(weight) AS total"), F.expr("count_if(key IS NULL) AS n_null")
-        ),
-        by,
-        total=F.sum("total"),
-        n_null=F.sum("n_null"),
-    )
-    if n_null := totals.measures["n_null"]:
-        raise NullKeyError(f"{n_null} rows have a null key; filter them out or choose another key")
-    total = F.lit(totals.measures["total"] or 0) if shared_target else F.col("total")
-    return totals.attach(keys).withColumn("target", budget.target_column(total))
+def _totals(keys: DataFrame, by: Sequence[str]) -> Lookup:
+    table = keys.groupBy(*by).agg(F.expr("sum(weight) total"), F.expr("count_if(key IS NULL) nulls"))
+    totals = Lookup(table, by, all=F.sum("total"), least=F.min("total"), nulls=F.sum("nulls"))
+    if nulls := totals.measures["nulls"]:
+        raise NullKeyError(f"{nulls} rows have a null key; filter them out or choose another key")
+    return totals
 
 
 def _candidate_prefixes(keys: DataFrame, by: Sequence[str], density: int) -> Lookup:
-    """List the prefixes that runs of sampled keys share. A group draws ``density`` keys per task."""
-    draws = F.expr(f"least(floor(weight / target * {density} + rand(0)), {CANDIDATE_RUN})")
+    """List the prefixes that runs of sampled keys share. A group draws ``density`` keys per task.
+
+    A key from one of the ``borders`` to the next shares the most with the candidate between them.
+    """
+    draws = F.expr(f"int(least(weight / target * {density} + rand(0), {CANDIDATE_RUN}))")
     sample = (
         keys.where(f"target > {density}")
-        .withColumn("draws", draws.cast("int"))
+        .withColumn("draws", draws)
         .where("draws > 0")
         .groupBy(*by)
         .agg(F.expr("sort_array(flatten(collect_list(array_repeat(key, draws)))) AS drawn"))
     )
-    run_ends = F.expr(f"slice(drawn, {CANDIDATE_RUN}, size(drawn))")
-    prefixes = F.array_distinct(F.array_compact(F.zip_with("drawn", run_ends, shared_prefix)))
+    shared = shared_length_sql("a", "b")
+    runs = _over_pairs("drawn", CANDIDATE_RUN - 1, f"left(a, {shared})")
+    unextended = _over_pairs("prefixes", 1, "if(startswith(b, a), NULL, a)")
+    borders = _over_pairs("candidates", 1, f"left(b, {shared} + 1)")
     return Lookup(
-        sample.select(*by, F.sort_array(prefixes).alias("candidates")),
+        sample.select(*by, F.expr(f"sort_array({runs}) AS prefixes"))
+        .select(*by, F.expr(f"{unextended} AS candidates"))
+        .selectExpr("*", f"{borders} AS borders"),
         by,
-        most=F.expr("coalesce(max(size(candidates)), 0)"),
+        borders=F.expr("coalesce(max(size(borders)), 0)"),
         longest=F.expr("coalesce(max(array_max(transform(candidates, c -> length(c)))), 0)"),
     )
 
 
-def _count_buckets(keys: DataFrame, by: Sequence[str], density: int) -> DataFrame:
+def _over_pairs(array: str, distance: int, value: str) -> str:
+    """Return SQL for the non-null ``value`` of each element ``a`` and the later element ``b``."""
+    later = f"slice({array}, {distance + 1}, size({array}))"
+    return f"array_compact(zip_with({array}, {later}, (a, b) -> {value}))"
+
+
+def _with_bucket_no(keys: DataFrame, by: Sequence[str], density: int) -> DataFrame:
     candidates = _candidate_prefixes(keys, by, density)
-    keys = candidates.attach(keys, "left")
-    # No candidate shares more with a key than one of the key's two neighbours among them.
-    keys = with_rank_in_array(keys, "place", "key", "candidates", candidates.measures["most"])
-    keys = keys.selectExpr("*", "get(candidates, place - 1) below", "get(candidates, place) above")
+    borders, longest = candidates.measures["borders"], candidates.measures["longest"]
+    keys = with_rank_in_array(candidates.attach(keys, "left"), "place", "key", "borders", borders)
     keys = with_bisection(
-        keys,
+        keys.selectExpr("*", "get(candidates, place) AS nearest"),
         "shared",
-        candidates.measures["longest"],
-        lambda n, _: f"startswith(below, left(key, {n})) OR startswith(above, left(key, {n}))",
-    )
-    # A group that is no larger than its sample would be is not sampled: each key is a bucket.
-    bucket = F.expr(f"if(target > {density}, left(key, shared + 1), key) AS bucket")
-    return (
-        keys.groupBy(*by, "total", "target", bucket)
-        .agg(
-            F.min("key").alias("min_key"),
-            F.max("key").alias("max_key"),
-            F.count("*").alias("n_rows"),
-            F.sum("weight").alias("weight"),
-        )
-        .drop("bucket")
+        longest,
+        lambda length, _: f"startswith(nearest, left(key, {length}))",
     )
+    # Taking the least and greatest string needs a sort, and Spark sorts much faster by one number
+    # than by text. So a bucket is named by its candidate, its length and its last code point.
+    bucket_no = f"""
+        (place * {longest + 2}L + length(bucket)) * {LAST_CODE_POINT + 1} + ascii(right(bucket, 1))
+    """
+    keys = keys.selectExpr("*", "left(key, shared + 1) AS bucket")
+    return keys.withColumn("bucket_no", F.expr(bucket_no))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from keyslice.functions.literals import constant
 from keyslice.workspace import materialize
@@ -45,8 +46,9 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's other columns to ``rows`` by an ``inner`` or ``left`` join."""
         if not self._on:
-            values = constant(json.loads(self._own_measure), self.table.schema)
-            return rows.withColumns({name: values[name] for name in self.table.columns})
+            # A plain literal would be copied into every expression that uses it.
+            values = constant([json.loads(self._own_measure)], ArrayType(self.table.schema))
+            return rows.select("*", F.inline(values))
         if (self._own_measure or 0) <= MAX_BROADCAST_BYTES:
             return join_groups(rows, F.broadcast(self.table), self._on, how)
         return self._salted_join(rows, how)

@@ -22,7 +22,7 @@ from keyslice.plans import Budget
 from keyslice.workspace import materialize
 
 # The most items that one fold should have to hold.
-ITEMS_PER_FOLD = 200_000
+ITEMS_PER_FOLD = 50_000
 
 # The offsets at which partitions start in the array `items`. `fill` is the weight that the open
 # partition already has, and null if no partition is open.

@@ -60,7 +60,7 @@ def common_prefix(df: DataFrame, key: Key, *, by: Sequence[str] = ()) -> DataFra
 
     Whatever the smallest and the largest key share, all keys between them share too.
     """
-    prefix = shared_prefix(F.col("min_key"), F.col("max_key")).alias("prefix")
+    prefix = shared_prefix("min_key", "max_key").alias("prefix")
     return key_bounds(df, key, by=by).select(*by, prefix).withColumn("lcp", F.length("prefix"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.functions.keys import Key, string_key
-from keyslice.functions.text import shared_prefix_length
+from keyslice.functions.text import shared_prefix
 from keyslice.operators.balance import plan_ranges, within_plan
 from keyslice.operators.cells import cells_between
 from keyslice.operators.ordered import look_back
@@ -71,7 +71,7 @@ def shortest_separators(plan: DataFrame) -> DataFrame:
         ``partition_id``, ``lo``, ``hi`` and ``n_rows``.
     """
     in_order = within_plan().orderBy("partition_id")
-    shared = shared_prefix_length(F.col("previous"), F.col("min_key"))
+    shared = F.length(shared_prefix("previous", "min_key"))
     return (
         plan.withColumn("previous", F.lag("max_key").over(in_order))
         .withColumn("lo", F.left("min_key", shared + 1))

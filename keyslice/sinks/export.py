@@ -26,10 +26,13 @@ from keyslice.files import Journal, list_names
 from keyslice.functions.keys import in_range, string_key
 from keyslice.functions.literals import empty_table
 from keyslice.plans import Plan, RangePlan, Slots
+from keyslice.workspace import default_settings
 
 # The partition of the rows that a plan has no place for.
 REMAINDER = -1
 
+_COALESCE_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FOLDER_COLUMNS = {"run_no": IntegerType(), "attempt": StringType(), "partition_id": IntegerType()}
 _PLAN_TYPES = {plan_type.__name__: plan_type for plan_type in (RangePlan, Slots)}
 
@@ -84,9 +87,14 @@ class Export:
         self.progress: dict[str, Any] = manifest["progress"]
 
     @classmethod
-    def find(cls, spark: SparkSession, path: str) -> Export | None:
-        """Open the export at ``path``, if one was begun there."""
-        return cls(spark, path) if _manifests(spark, path).last_number() >= 0 else None
+    def resume(cls, spark: SparkSession, path: str, key: str, plan_type: type) -> Export | None:
+        """Open the export that a job began at ``path``, if any. Another job's is refused."""
+        if _manifests(spark, path).last_number() < 0:
+            return None
+        export = cls(spark, path)
+        if export.key != key or not isinstance(export.plan, plan_type):
+            raise ValueError(f"{path} holds an export by another key or strategy")
+        return export
 
     @classmethod
     def create(
@@ -152,7 +160,9 @@ class Export:
         # Rebalancing gathers each partition's rows, yet lets many tasks write a large partition.
         rows = labelled.select(*self.schema.names, "partition_id").hint("rebalance", "partition_id")
         writer = rows.sortWithinPartitions("partition_id", self.key).write
-        writer.partitionBy("partition_id").parquet(f"{self.path}/{name}")
+        # Merging small tasks would save no file here, only write the same files one after another.
+        with default_settings(rows.sparkSession, {_COALESCE_TASKS: "false"}):
+            writer.partitionBy("partition_id").parquet(f"{self.path}/{name}")
         return self._describe([name])
 
     def commit(
@@ -192,7 +202,10 @@ class Export:
         if not names:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+        # Left to itself, Spark would start one task per folder just to list it.
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+            return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
     def _describe(self, names: list[str]) -> list[Folder]:
         per_folder = self._read_folders(names).groupBy("run_no", "attempt", "partition_id")

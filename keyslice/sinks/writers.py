@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from types import NoneType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.operators.balance import balanced_plan
 from keyslice.operators.filters import filter_key_range
-from keyslice.plans import Budget, Slots
+from keyslice.plans import Budget, RangePlan, Slots
 from keyslice.sinks.export import Export, Folder, require_sizes
 
 
@@ -36,7 +37,7 @@ def export_ranges(
         VerificationError: if the source no longer has the planned rows. See ``scan_live`` for
             collections that change while they are read.
     """
-    export = Export.find(df.sparkSession, path)
+    export = Export.resume(df.sparkSession, path, key, RangePlan)
     if export is None:
         export = Export.create(df, key, balanced_plan(df, key, budget), path)
     run_no = export.next_run
@@ -66,7 +67,7 @@ def export_slots(
 
     With ``keep_remainder``, the rows that no slot reads go to the partition ``REMAINDER``.
     """
-    export = Export.find(df.sparkSession, path)
+    export = Export.resume(df.sparkSession, path, key, Slots)
     if export is None:
         export = Export.create(df, key, slots, path, keep_remainder=keep_remainder)
     if "completed" not in export.progress:
@@ -92,7 +93,9 @@ def export_increment(
         time: The name of a timestamp column.
         until: The exclusive end of this run. None takes all the rest and ends the export.
     """
-    export = Export.find(df.sparkSession, path) or Export.create(df, key, None, path)
+    export = Export.resume(df.sparkSession, path, key, NoneType)
+    if export is None:
+        export = Export.create(df, key, None, path)
     runs, reached = export.progress.get("runs", 0), export.progress.get("reached")
     if runs and (reached is None or (until and until <= datetime.fromisoformat(reached))):
         return export

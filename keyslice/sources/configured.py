@@ -22,6 +22,16 @@ from keyslice.plans.options import OPTION_NAMES, OptionError, ReadOptions
 log = logging.getLogger(__name__)
 
 
+def open_collection(collections: Mapping[str, DataFrame], read: ReadOptions) -> DataFrame:
+    """Look up the collection of a read, and raise ``OptionError`` unless it has the key."""
+    df = collections.get(read.collection)
+    if df is None:
+        raise OptionError(f"collection must be one of {list(collections)}, not {read.collection!r}")
+    if read.key not in df.columns or df.schema[read.key].dataType != StringType():
+        raise OptionError(f"{read.collection} has no top-level string column {read.key!r}")
+    return df
+
+
 def scan_configured(
     collections: Mapping[str, DataFrame], options: Mapping[str, str], match: Match = None
 ) -> DataFrame:
@@ -32,11 +42,7 @@ def scan_configured(
         NullKeyError: if ranges are asked for and some row has no key.
     """
     read = ReadOptions.parse(options)
-    df = collections.get(read.collection)
-    if df is None:
-        raise OptionError(f"collection must be one of {list(collections)}, not {read.collection!r}")
-    if read.key not in df.columns or df.schema[read.key].dataType != StringType():
-        raise OptionError(f"{read.collection} has no top-level string column {read.key!r}")
+    df = open_collection(collections, read)
     if isinstance(read.strategy, Slots):
         return scan_string_numbers(df, read.key, read.strategy, match)
     # A budget only allows parallelism, so one beyond what can be planned need not be used up.
@@ -44,9 +50,11 @@ def scan_configured(
     return scan_string_ranges(df, read.key, budget, match, report=False)
 
 
-def print_count(collections: Mapping[str, DataFrame], options: Mapping[str, str]) -> int:
+def print_count(
+    collections: Mapping[str, DataFrame], options: Mapping[str, str], match: Match = None
+) -> int:
     """Load a collection as the options say, then print and return the number of rows loaded."""
-    n_rows = scan_configured(collections, options).count()
+    n_rows = scan_configured(collections, options, match).count()
     print(n_rows)
     return n_rows
 

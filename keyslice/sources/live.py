@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.operators.balance import balanced_plan
-from keyslice.plans import Budget
+from keyslice.plans import Budget, RangePlan
 from keyslice.sinks.export import Export
 from keyslice.sinks.maintenance import merge_changes
 from keyslice.sinks.writers import pending_waves, write_wave
@@ -49,7 +49,7 @@ def scan_live(
         columns: The columns that a change overwrites.
     """
     feed = collection.changes()
-    export = Export.find(feed.sparkSession, path)
+    export = Export.resume(feed.sparkSession, path, key, RangePlan)
     if export is None:
         position = _last_change(feed)
         documents = collection.documents()

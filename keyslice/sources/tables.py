@@ -6,6 +6,8 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyslice.files import list_names
+
 
 def load_table(
     spark: SparkSession, folder: str, name: str, source_format: str = "parquet"
@@ -15,11 +17,22 @@ def load_table(
 
 
 class Collections(Mapping[str, DataFrame]):
-    """The named collections of a folder, each opened only when it is asked for."""
+    """The collections of a folder, each opened only when it is asked for.
+
+    Args:
+        names: The collections that may be read; by default, all that the folder has.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, names: Sequence[str], source_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        folder: str,
+        names: Sequence[str] | None = None,
+        source_format: str = "parquet",
     ) -> None:
+        if names is None:
+            entries = (entry.rpartition(".") for entry in list_names(spark, folder))
+            names = [name for name, _, suffix in entries if suffix == source_format]
         self._spark, self._folder, self._names, self._format = spark, folder, names, source_format
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from keyslice.workspace import default_settings
+
 # State grows with the feed, so it is kept off the heap unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,7 +34,7 @@ class FeedJob(ABC):
     def start(self, changes: DataFrame, **trigger: Any) -> StreamingQuery:
         """Consume a stream of changes. Without a ``trigger``, stop when none are left."""
         writer = self._writer(changes).option("checkpointLocation", f"{self.path}/checkpoint")
-        with _state_defaults(self.spark):
+        with default_settings(self.spark, _STATE_DEFAULTS):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     @abstractmethod
@@ -76,16 +77,3 @@ def replay(
         job = open_job()
         job.start(read_feed(spark, inbox, schema)).awaitTermination()
     return job.result()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults while a query starts, which is when it copies the session's settings."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

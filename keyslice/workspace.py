@@ -1,10 +1,12 @@
-"""The shared folder in which jobs keep checkpoints and intermediate tables."""
+"""What jobs need of their session: a shared folder, and settings that hold for one step."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Evaluate ``df`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the user has not chosen."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
