@@ -1,5 +1,6 @@
 """Balanced, repeatable slices of large collections by a string key, on Spark."""
 
+from keyslice.functions.keys import compound_key
 from keyslice.operators.balance import balanced_plan, plan_ranges, refine_ranges
 from keyslice.operators.buckets import NullKeyError
 from keyslice.operators.evaluate import audit_ranges
@@ -37,6 +38,7 @@ __all__ = [
     "balanced_plan",
     "close_gaps",
     "common_prefix",
+    "compound_key",
     "count_matched",
     "covering_range",
     "export_ranges",

@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         read = ReadOptions.parse(options)
         spark = SparkSession.builder.getOrCreate()
-        collections = Collections(spark, arguments.tables, source_format=arguments.format)
+        collections = Collections(spark, arguments.tables, arguments.format)
         if arguments.command == "count":
             print_count(collections, options, arguments.match)
             return
@@ -51,7 +51,8 @@ def _export(rows: DataFrame, read: ReadOptions, path: str) -> None:
         export = export_slots(rows, read.key, read.strategy, path)
     else:
         export = export_ranges(rows, read.key, path, read.strategy)
-    print(f"{sum(folder.n_rows for folder in export.folders)} rows in {len(export.folders)} folders")
+    n_rows = sum(folder.n_rows for folder in export.folders)
+    print(f"{n_rows} rows in {len(export.folders)} folders")
 
 
 def _option(text: str) -> tuple[str, str]:

@@ -17,8 +17,10 @@ def string_key(df: DataFrame, key: Key) -> Column:
     """Resolve ``key``, a column name, nested field or expression, and check its type.
 
     Raises:
-        TypeError: unless the key is a string that compares by code point.
+        TypeError: unless a key is given, and is a string that compares by code point.
     """
+    if key is None:
+        raise TypeError("a partition key is required")
     column = F.col(key) if isinstance(key, str) else key
     field = df.select(column).schema[0]
     if field.dataType != StringType():
@@ -27,6 +29,17 @@ def string_key(df: DataFrame, key: Key) -> Column:
     return column
 
 
+def compound_key(*parts: Key) -> Column:
+    """Join strings into one key that sorts as their tuple does, nulls first, and is never null.
+
+    With a unique last part no key is hot, so no partition of a plan exceeds the target.
+    """
+    # Two zero characters end a part. They sort below any text, where a one follows every zero.
+    escaped = (F.replace(part, F.lit("\0"), F.lit("\0\1")) for part in parts)
+    marked = (F.coalesce(F.concat(F.lit("="), text), F.lit("")) for text in escaped)
+    return F.concat_ws("\0\0", *marked)
+
+
 def in_range(key: Column, lo: str | None, hi: str | None) -> Column:
     """Test ``lo <= key < hi`` in a form that sources can evaluate. ``None`` is unbounded."""
     test = key.isNotNull() if lo is None else key >= lo

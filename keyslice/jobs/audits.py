@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyslice.jobs import sql
-from keyslice.jobs.shop import STORES
+from keyslice.jobs.shop import STORES, load_table
 from keyslice.operators import evaluate
 from keyslice.operators.balance import balanced_plan
 from keyslice.plans import Budget
-from keyslice.sources.tables import load_table
 
 BEFORE_OCTOBER = "created_at IS NULL OR created_at < '2025-10-01'"
 SWEPT_RATES = [500, 1000, 3200, 10_000, 50_000]

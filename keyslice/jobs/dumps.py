@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyslice.jobs import sql
+from keyslice.jobs.shop import load_table
 from keyslice.plans import Slots
 from keyslice.sources import dump
-from keyslice.sources.tables import load_table
 from keyslice.workspace import scratch_folder
 
 # DuckDB also accepts repeated names, NaN and trailing commas, which the jobs reject.

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyslice.jobs.shop import PAID, STORES, saved_ranges
+from keyslice.jobs.shop import PAID, STORES, load_table, saved_ranges
 from keyslice.operators import approx
 from keyslice.operators.distribution import KeyDistribution
-from keyslice.sources.tables import load_table
 from keyslice.workspace import scratch_folder
 
 
@@ -36,7 +35,7 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_key_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and store a model of the receipt ids, then route each id to one of 20 partitions by it."""
+    """Fit and store a model of the receipt ids, and route each id by it to one of 20 tasks."""
     ids = load_table(spark, folder, "receipts").select("_id")
     path = f"{scratch_folder(spark, 'key-model')}/model.json"
     KeyDistribution.fit(ids, "_id").save(spark, path)

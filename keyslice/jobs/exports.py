@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from keyslice.functions.literals import constant_table
 from keyslice.jobs import sql
-from keyslice.jobs.shop import CHANGED_COLUMNS, STORES, total_amount
+from keyslice.jobs.shop import CHANGED_COLUMNS, STORES, load_table, total_amount
 from keyslice.sinks import maintenance, writers
-from keyslice.sources.tables import load_table
 from keyslice.workspace import scratch_folder
 
 INCREMENT_ENDS = (datetime(2025, 7, 1), datetime(2025, 10, 1), None)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyslice.jobs import sql
-from keyslice.jobs.shop import PAID, saved_ranges
+from keyslice.jobs.shop import PAID, load_table, saved_ranges
 from keyslice.operators import balance, reshape
 from keyslice.plans import Budget
-from keyslice.sources.tables import load_table
 
 
 def refine_ranges(spark: SparkSession, folder: str) -> DataFrame:

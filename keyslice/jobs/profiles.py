@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyslice.jobs import sql
+from keyslice.jobs.shop import load_table
 from keyslice.operators import profile, skew
 from keyslice.plans import Budget
-from keyslice.sources.tables import load_table
 
 CANDIDATE_KEYS = ("_id", "store_id", "member_id", "sku", "status", "ship.postal")
 

@@ -7,9 +7,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 
 from keyslice.jobs import sql
-from keyslice.jobs.shop import PAID, saved_ranges
+from keyslice.jobs.shop import PAID, load_table, saved_ranges
 from keyslice.operators import range_sets, range_tables
-from keyslice.sources.tables import load_table
 
 
 def assign_ranges(spark: SparkSession, folder: str) -> DataFrame:

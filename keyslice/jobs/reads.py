@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyslice.functions.keys import compound_key
 from keyslice.functions.literals import constant_table
 from keyslice.jobs import sql
-from keyslice.jobs.shop import PAID, STORES, total_amount
+from keyslice.jobs.shop import PAID, STORES, load_table, total_amount
 from keyslice.operators import scan
 from keyslice.operators.balance import balanced_plan
 from keyslice.operators.slots import with_empty_slots
 from keyslice.plans import Slots
 from keyslice.plans.options import ReadOptions
 from keyslice.sources import configured, pushed
-from keyslice.sources.tables import Collections, load_table
 from keyslice.workspace import materialize, scratch_folder
 
 READABLE_COLLECTIONS = ("receipts", "assets", "members")
@@ -30,7 +30,7 @@ STORE_COUNT_OPTIONS = {
 
 def store_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the receipts of stores 1 to 5, one partition per store, and print their count."""
-    collections = Collections(spark, folder, READABLE_COLLECTIONS)
+    collections = {"receipts": load_table(spark, folder, "receipts")}
     outcome = {
         "n_partitions": ReadOptions.parse(STORE_COUNT_OPTIONS).tasks,
         "n_rows": configured.print_count(collections, STORE_COUNT_OPTIONS),
@@ -55,6 +55,23 @@ SELECT receipts.*, partition_id FROM receipts JOIN plan ON {sql.holds("_id")} WH
 """
 
 
+def scan_compound_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all receipts in ranges of store and id, so that even a huge store overloads no task."""
+    receipts = load_table(spark, folder, "receipts").select("_id", "store_id", "amount")
+    return scan.scan_string_ranges(receipts, compound_key("store_id", "_id"), report=False)
+
+
+SCAN_COMPOUND_KEY_SQL = f"""
+WITH RECURSIVE keyed AS (
+    SELECT _id, store_id, amount,
+        concat('=' || replace(store_id, chr(0), chr(0) || chr(1)), chr(0), chr(0),
+            '=' || replace(_id, chr(0), chr(0) || chr(1))) AS compound
+    FROM receipts),
+{sql.plan_ctes("keyed", "compound")}
+SELECT _id, store_id, amount, partition_id FROM keyed JOIN plan ON {sql.holds("compound")}
+"""
+
+
 def scan_string_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Read the paid receipts of stores 1 to 200, one partition per store."""
     paid = scan.scan_string_numbers(load_table(spark, folder, "receipts"), "store_id", STORES, PAID)
@@ -69,7 +86,7 @@ FROM receipts JOIN {sql.slots(1, 200)} ON store_id = key_value WHERE {PAID}
 
 def scan_configured(spark: SparkSession, folder: str) -> DataFrame:
     """Check and run every read job of the option table, and count the rows that each reads."""
-    collections = Collections(spark, folder, READABLE_COLLECTIONS)
+    collections = {name: load_table(spark, folder, name) for name in READABLE_COLLECTIONS}
     outcomes = configured.run_read_jobs(collections, load_table(spark, folder, "read_options"))
     return outcomes.drop("reason")
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyslice.jobs import sql
+from keyslice.jobs.shop import load_table
 from keyslice.operators import replica
 from keyslice.operators.balance import balanced_plan
 from keyslice.plans import Budget
 from keyslice.sinks.export import Export
 from keyslice.sinks.maintenance import repair
-from keyslice.sources.tables import load_table
 from keyslice.workspace import scratch_folder
 
 COPIED_COLUMNS = ("display_name", "tier", "points")

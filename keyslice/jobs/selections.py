@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyslice.jobs.shop import PAID
+from keyslice.jobs.shop import PAID, load_table
 from keyslice.operators import filters, profile
-from keyslice.sources.tables import load_table
 
 
 def filter_match(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What several jobs know about the shop's data."""
+"""What the jobs know about the shop's data."""
 
 from __future__ import annotations
 
@@ -6,7 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyslice.plans import Slots
-from keyslice.sources.tables import load_table
+
+SCHEMAS = {
+    "receipts": """
+        _id string, store_id string, member_id string, sku string, status string,
+        amount decimal(12, 2), created_at timestamp_ntz, ship struct<area: string, postal: string>,
+        tags array<string>, note string""",
+    "receipt_changes": """
+        change_id bigint, _id string, change_type string, changed_at timestamp_ntz,
+        published_at timestamp_ntz, store_id string, status string, amount decimal(12, 2)""",
+    "receipt_dump": "line_id bigint, body string",
+    "assets": """
+        _id string, tenant string, media string, size_bytes bigint, modified_at timestamp_ntz""",
+    "members": "_id string, display_name string, home_store string, tier string, points bigint",
+    "member_replica": """
+        _id string, display_name string, tier string, points bigint, copied_at timestamp_ntz""",
+    "range_stats": "collection_name string, lo string, hi string, n_rows bigint",
+    "saved_ranges": "range_id bigint, set_name string, lo string, hi string",
+    "read_options": "option_id bigint, job_name string, option_name string, option_value string",
+}
 
 STORES = Slots(1, 200)
 PAID = "status = 'paid'"
@@ -15,6 +33,11 @@ PAID = "status = 'paid'"
 CHANGED_COLUMNS = ("store_id", "status", "amount")
 
 
+def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one of the shop's tables. Its schema is declared, so no job is run to infer it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
 def saved_ranges(spark: SparkSession, folder: str, set_name: str) -> DataFrame:
     """Read one of the range sets that users wrote down."""
     return load_table(spark, folder, "saved_ranges").where(F.col("set_name") == set_name)

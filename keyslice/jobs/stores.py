@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyslice.jobs import sql
-from keyslice.jobs.shop import STORES
+from keyslice.jobs.shop import STORES, load_table
 from keyslice.operators import slots
 from keyslice.plans import Slots
-from keyslice.sources.tables import load_table
 
 
 def number_slots(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +34,8 @@ WITH RECURSIVE sizes AS MATERIALIZED (
 packed AS (
     SELECT *, 0 AS partition_id, n AS fill FROM sizes WHERE number = 1
     UNION ALL
-    SELECT s.*, partition_id + (fill + s.n > s.target)::INT, s.n + if(fill + s.n > s.target, 0, fill)
+    SELECT s.*, partition_id + (fill + s.n > s.target)::INT,
+        s.n + if(fill + s.n > s.target, 0, fill)
     FROM packed JOIN sizes s ON s.number = packed.number + 1)
 SELECT partition_id, min(number) AS lowest, max(number) AS highest, sum(n)::BIGINT AS n_rows,
     sum(n) > max(target) AS oversized

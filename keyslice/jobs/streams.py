@@ -11,23 +11,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from keyslice.jobs import sql
-from keyslice.jobs.shop import CHANGED_COLUMNS, STORES, saved_ranges
+from keyslice.jobs.shop import CHANGED_COLUMNS, SCHEMAS, STORES, load_table, saved_ranges
 from keyslice.operators.range_sets import RangeSet
 from keyslice.plans import Slots
 from keyslice.sinks.export import Export
 from keyslice.sinks.writers import export_ranges, export_slots
-from keyslice.sources.tables import load_table
 from keyslice.streaming.copies import ChangeRouter, CopyUpdater
 from keyslice.streaming.feed import FeedJob, replay
 from keyslice.streaming.monitors import DailyHotKeys, RangeLoad, SlotCounts
 from keyslice.streaming.planning import PlanAuditor, Replanner
 from keyslice.workspace import scratch_folder
 
-CHANGE_SCHEMA = """
-    change_id bigint, _id string, change_type string,
-    changed_at timestamp_ntz, published_at timestamp_ntz,
-    store_id string, status string, amount decimal(12, 2)
-"""
+CHANGE_SCHEMA = SCHEMAS["receipt_changes"]
 
 _CHANGES = "changes AS (SELECT DISTINCT * FROM receipt_changes)"
 _ROUTED = f"""routed AS (

@@ -43,9 +43,9 @@ def approx_hot_keys(df: DataFrame, key: Key, share: float, error: float) -> Data
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) sketch"), F.expr("sum(total) total"))
     )
     # No more keys than this can have an estimate above the threshold.
-    most = int(1 / (share - error)) + 1
+    most = min(int(1 / (share - error)) + 1, counters)
     return (
-        sketches.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {min(most, counters)}))")
+        sketches.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most}))")
         .where(F.col("count") > F.col("total") * threshold)
         .selectExpr("item AS key_value", "count AS est_rows")
     )

@@ -3,7 +3,7 @@
 A prefix is *heavy* if the rows that start with it weigh more than the target. Descending one
 character per scan would take as many scans as the keys are deep. Instead:
 
-1. one scan finds the total, and with it the target;
+1. a count gives the total, and with it the target;
 2. one scan draws a sample, whose frequent prefixes are the candidates for being heavy;
 3. one scan cuts every key one character past the longest candidate prefix that it shares, and
    aggregates these buckets on the map side.
@@ -35,14 +35,6 @@ MAX_PLANNED_TASKS = 100_000
 SAMPLE_DENSITY = 48
 CANDIDATE_RUN = 16
 
-_SUMMARY = (
-    "max(target) AS target",
-    "min(key) AS min_key",
-    "max(key) AS max_key",
-    "count(*) AS n_rows",
-    "sum(weight) AS weight",
-)
-
 
 class NullKeyError(ValueError):
     """Ranges were to be planned over rows without a key, which no range could hold."""
@@ -69,60 +61,73 @@ def key_buckets(
         raise ValueError(f"ranges can be planned for at most {MAX_PLANNED_TASKS} tasks")
     row_weight = F.lit(1) if weight is None else weight
     keys = df.select(*by, string_key(df, key).alias("key"), row_weight.cast("long").alias("weight"))
-    totals = _totals(keys, by)
-    # The totals that the targets follow from: each group's own, or the whole table's.
-    total, least_total = F.col("total"), totals.measures["least"] or 0
-    if shared_target:
-        least_total = totals.measures["all"] or 0
-        total = F.lit(least_total)
-    keys = totals.attach(keys).withColumn("target", budget.target_column(total))
+    keys, least_target = _with_targets(keys, budget, by, shared_target)
 
     density = SAMPLE_DENSITY
     while True:
         grouping = [*by, "bucket_no"]
-        if budget.target(least_total) <= density:
+        if least_target <= density:
             # A group no larger than its sample would be is not sampled: each key is a bucket.
-            grouping.append(F.expr(f"if(target <= {density}, key, NULL)"))
-        counted = _with_bucket_no(keys, by, density).groupBy(*grouping).agg(*map(F.expr, _SUMMARY))
-        buckets = materialize(counted.select(*by, *counted.columns[len(grouping) :]))
+            grouping.append(F.expr(f"if(target <= {density}, key, NULL) AS own_bucket"))
+        bucketed = _with_bucket_no(keys, _candidate_prefixes(keys, by, density))
+        counted = bucketed.groupBy(*grouping).agg(
+            F.expr("max(target) AS target"),
+            F.expr("min(key) AS min_key"),
+            F.expr("max(key) AS max_key"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("sum(weight) AS weight"),
+        )
+        buckets = materialize(counted.drop("bucket_no", "own_bucket"))
         if buckets.where("weight > target AND min_key != max_key").isEmpty():
             return buckets
         density *= 4
 
 
-def _totals(keys: DataFrame, by: Sequence[str]) -> Lookup:
-    table = keys.groupBy(*by).agg(F.expr("sum(weight) total"), F.expr("count_if(key IS NULL) nulls"))
-    totals = Lookup(table, by, all=F.sum("total"), least=F.min("total"), nulls=F.sum("nulls"))
-    if nulls := totals.measures["nulls"]:
-        raise NullKeyError(f"{nulls} rows have a null key; filter them out or choose another key")
-    return totals
+def _with_targets(
+    keys: DataFrame, budget: Budget, by: Sequence[str], shared_target: bool
+) -> tuple[DataFrame, int]:
+    """Add each row's ``target``, and return the least of all targets too."""
+    if shared_target or not by:
+        target = budget.target(keys.agg(F.sum("weight")).first()[0] or 0)
+        return keys.selectExpr("*", f"{target}L AS target"), target
+    own = keys.groupBy(*by).agg(budget.target_column(F.sum("weight")).alias("target"))
+    targets = Lookup(own, by, least=F.min("target"))
+    return targets.attach(keys), targets.measures["least"] or 1
 
 
 def _candidate_prefixes(keys: DataFrame, by: Sequence[str], density: int) -> Lookup:
-    """List the prefixes that runs of sampled keys share. A group draws ``density`` keys per task.
+    """List the longest prefixes that runs of sampled keys share, and refuse null keys.
 
-    A key from one of the ``borders`` to the next shares the most with the candidate between them.
+    A group draws ``density`` keys per task. A key that lies between two of the ``borders`` shares
+    more with the one of the ``candidates`` between them than with any other.
     """
-    draws = F.expr(f"int(least(weight / target * {density} + rand(0), {CANDIDATE_RUN}))")
+    draws = f"int(least(weight / target * {density} + rand(0), {CANDIDATE_RUN}))"
     sample = (
-        keys.where(f"target > {density}")
-        .withColumn("draws", draws)
-        .where("draws > 0")
+        keys.selectExpr("*", f"if(target > {density}, {draws}, 0) AS draws")
+        .where("draws > 0 OR key IS NULL")
+        .selectExpr("*", "if(key IS NULL, NULL, array_repeat(key, draws)) AS copies")
         .groupBy(*by)
-        .agg(F.expr("sort_array(flatten(collect_list(array_repeat(key, draws)))) AS drawn"))
+        .agg(
+            F.expr("sort_array(flatten(collect_list(copies))) AS drawn"),
+            F.expr("count_if(key IS NULL) AS null_keys"),
+        )
     )
     shared = shared_length_sql("a", "b")
     runs = _over_pairs("drawn", CANDIDATE_RUN - 1, f"left(a, {shared})")
     unextended = _over_pairs("prefixes", 1, "if(startswith(b, a), NULL, a)")
     borders = _over_pairs("candidates", 1, f"left(b, {shared} + 1)")
-    return Lookup(
-        sample.select(*by, F.expr(f"sort_array({runs}) AS prefixes"))
-        .select(*by, F.expr(f"{unextended} AS candidates"))
+    candidates = Lookup(
+        sample.selectExpr("* EXCEPT (drawn)", f"sort_array({runs}) AS prefixes")
+        .selectExpr("* EXCEPT (prefixes)", f"{unextended} AS candidates")
         .selectExpr("*", f"{borders} AS borders"),
         by,
+        null_keys=F.sum("null_keys"),
         borders=F.expr("coalesce(max(size(borders)), 0)"),
         longest=F.expr("coalesce(max(array_max(transform(candidates, c -> length(c)))), 0)"),
     )
+    if nulls := candidates.measures["null_keys"]:
+        raise NullKeyError(f"{nulls} rows have a null key; filter them out first")
+    return candidates
 
 
 def _over_pairs(array: str, distance: int, value: str) -> str:
@@ -131,8 +136,7 @@ def _over_pairs(array: str, distance: int, value: str) -> str:
     return f"array_compact(zip_with({array}, {later}, (a, b) -> {value}))"
 
 
-def _with_bucket_no(keys: DataFrame, by: Sequence[str], density: int) -> DataFrame:
-    candidates = _candidate_prefixes(keys, by, density)
+def _with_bucket_no(keys: DataFrame, candidates: Lookup) -> DataFrame:
     borders, longest = candidates.measures["borders"], candidates.measures["longest"]
     keys = with_rank_in_array(candidates.attach(keys, "left"), "place", "key", "borders", borders)
     keys = with_bisection(

@@ -22,7 +22,8 @@ def audit_ranges(df: DataFrame, key: Key, plan: RangePlan) -> DataFrame:
         One row per partition: ``partition_id``, ``lo``, ``hi``, the ``expected`` and ``actual``
         rows, ``is_equal`` and ``total_actual``.
     """
-    counts = plan.label(df, key).groupBy("partition_id").agg(F.count("*").alias("actual")).dropna()
+    labelled = plan.label(df, key).where("partition_id IS NOT NULL")
+    counts = labelled.groupBy("partition_id").agg(F.count("*").alias("actual"))
     total = counts.agg(F.expr("coalesce(sum(actual), 0)")).scalar()
     return (
         plan.table(df.sparkSession)

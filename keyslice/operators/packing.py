@@ -1,8 +1,8 @@
 """Next-fit packing: neighbours share a partition for as long as they fit the target together.
 
 Where a partition ends depends on where the one before it ended, so no running sum can number the
-partitions. Each group is folded in order instead. A large group is folded block by block, once it
-is known how full the open partition is where each block begins.
+partitions. Each group is folded in order instead. A large group is cut into pieces, which are
+folded separately once it is known how full the open partition is where each of them begins.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from keyslice.functions.literals import constant_table
-from keyslice.operators.joins import join_groups
 from keyslice.operators.ordered import BLOCK, split_large_groups
 from keyslice.plans import Budget
 from keyslice.workspace import materialize
@@ -98,6 +98,15 @@ def _fold(groups: DataFrame) -> DataFrame:
     )
 
 
+class _Entry(NamedTuple):
+    """The open partition where a piece begins: its number and the weight that it has so far."""
+
+    piece: int
+    target: int
+    first_id: int
+    fill: int | None
+
+
 @dataclass
 class _CutGroup:
     """A group that spans several pieces, and its open partition where the next piece begins."""
@@ -107,12 +116,12 @@ class _CutGroup:
     first_id: int = 0
     fill: int | None = None
 
-    def advance(self) -> Iterator[dict]:
-        """Yield the entry state of the next pieces, up to the first in which a partition may end."""
+    def advance(self) -> Iterator[_Entry]:
+        """Enter the next pieces, up to the first in which the open partition may end."""
         while self.pieces:
             piece = self.pieces.popleft()
-            yield dict(piece=piece.piece, target=self.target, first_id=self.first_id, fill=self.fill)
-            if (self.fill or 0) + piece.rise > self.target:
+            yield _Entry(piece.piece, self.target, self.first_id, self.fill)
+            if (self.fill or 0) + piece.positive_weight > self.target:
                 return
             self.leave_piece(self.first_id, piece.weight)
 
@@ -131,14 +140,15 @@ def _cut_groups(pieces: DataFrame, by: Sequence[str], budget: Budget) -> list[_C
         BLOCK,
         "piece",
         _total(weights).alias("weight"),
-        _total(F.filter(weights, lambda weight: weight > 0)).alias("rise"),
+        _total(F.filter(weights, lambda weight: weight > 0)).alias("positive_weight"),
     ).withColumns({"group_no": F.min("piece").over(group), "n_pieces": F.count("*").over(group)})
-    rows = summary.where("n_pieces > 1").select("group_no", BLOCK, "piece", "weight", "rise")
-    groups = (deque(run) for _, run in groupby(sorted(rows.collect()), lambda row: row.group_no))
+    cut = summary.where("n_pieces > 1")
+    rows = sorted(cut.select("group_no", BLOCK, "piece", "weight", "positive_weight").collect())
+    groups = (deque(run) for _, run in groupby(rows, lambda row: row.group_no))
     return [_CutGroup(run, budget.target(sum(row.weight for row in run))) for run in groups]
 
 
-def _enter_pieces(pieces: DataFrame, groups: list[_CutGroup]) -> list[dict]:
+def _enter_pieces(pieces: DataFrame, groups: list[_CutGroup]) -> list[_Entry]:
     """Find the entry state of every piece of the cut groups.
 
     Each pass folds one piece of every unfinished group, and pieces that fit the open partition
@@ -146,23 +156,23 @@ def _enter_pieces(pieces: DataFrame, groups: list[_CutGroup]) -> list[dict]:
     """
     weights = pieces.selectExpr("piece", "transform(items, item -> struct(item.weight)) AS items")
     weights = materialize(weights)
-    entries: list[dict] = []
+    entries: list[_Entry] = []
     while True:
         waiting = {}
         for group in groups:
             entries.extend(group.advance())
             if group.pieces:
-                waiting[entries[-1]["piece"]] = group
+                waiting[entries[-1].piece] = group
         if not waiting:
             return entries
-        probes = _entry_table(pieces, [entry for entry in entries if entry["piece"] in waiting])
+        probes = _entry_table(pieces, [entry for entry in entries if entry.piece in waiting])
         folded = _fold(weights.join(probes, "piece"))
         filled = folded.groupBy("piece", "partition_id").agg(F.sum("weight").alias("weight"))
-        last = filled.groupBy("piece").agg(F.max("partition_id"), F.max_by("weight", "partition_id"))
-        for piece, partition_id, weight in last.collect():
+        last = filled.groupBy("piece").agg(F.max(F.struct("partition_id", "weight")))
+        for piece, (partition_id, weight) in last.collect():
             waiting[piece].leave_piece(partition_id, weight)
 
 
-def _entry_table(pieces: DataFrame, entries: list[dict]) -> DataFrame:
+def _entry_table(pieces: DataFrame, entries: list[_Entry]) -> DataFrame:
     schema = "piece bigint, target bigint, first_id int, fill bigint"
-    return F.broadcast(constant_table(pieces.sparkSession, entries, schema))
+    return F.broadcast(constant_table(pieces.sparkSession, map(_Entry._asdict, entries), schema))

@@ -103,8 +103,8 @@ def rank_candidate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``largest_group``, in which all nulls count as one value. The other columns are ``key_name``,
     ``n_null``, ``n_empty``, ``n_distinct`` and ``max_length``.
     """
-    cells = [F.struct(F.lit(k).alias("key_name"), string_key(df, k).alias("value")) for k in keys]
-    counts = df.select(F.inline(F.array(*cells))).groupBy("key_name", "value").count()
+    fields = [string_key(df, name).alias(name) for name in keys]
+    counts = df.unpivot([], fields, "key_name", "value").groupBy("key_name", "value").count()
     # A zero count for each field keeps the fields of an empty table in the result.
     zeros = constant_table(
         df.sparkSession,

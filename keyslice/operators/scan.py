@@ -65,8 +65,11 @@ def copartitioned_join(left: DataFrame, right: DataFrame, key: str, plan: RangeP
     The join adds no shuffle of its own. A key cannot span partitions, so aggregate a side with hot
     keys before joining it.
     """
-    left, right = (lay_out(plan.label(side.dropna(subset=key), key), plan) for side in (left, right))
-    return left.join(right.hint("merge"), ["partition_id", key])
+
+    def laid_out(side: DataFrame) -> DataFrame:
+        return lay_out(plan.label(side.dropna(subset=key), key), plan)
+
+    return laid_out(left).join(laid_out(right).hint("merge"), ["partition_id", key])
 
 
 def _log_leaves(leaves: DataFrame) -> None:
@@ -79,7 +82,7 @@ def _log_leaves(leaves: DataFrame) -> None:
 
 
 def _log_audit(audit: DataFrame) -> None:
-    partitions = sorted(audit.collect())
+    partitions = sorted(audit.drop("total_actual").collect())
     for row in partitions:
         log.log(
             logging.INFO if row.is_equal else logging.WARNING,

@@ -12,7 +12,7 @@ from keyslice.functions.keys import Key, plain_integer, string_key
 INT_RANGE = range(-(2**31), 2**31)
 
 # Up to this many slots are spelled out as an IN list, which sources can evaluate themselves.
-_MAX_LISTED_SLOTS = 32
+_MAX_LISTED_SLOTS = 1000
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,7 @@ from keyslice.workspace import default_settings
 # The partition of the rows that a plan has no place for.
 REMAINDER = -1
 
-_COALESCE_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FOLDER_COLUMNS = {"run_no": IntegerType(), "attempt": StringType(), "partition_id": IntegerType()}
 _PLAN_TYPES = {plan_type.__name__: plan_type for plan_type in (RangePlan, Slots)}
@@ -128,9 +128,9 @@ class Export:
         """The number for a run that starts now."""
         return max((folder.run_no for folder in self.folders), default=0) + 1
 
-    def read(self, partition_ids: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Read some or all partitions, with ``run_no`` and ``partition_id``. No other is opened."""
-        wanted = None if partition_ids is None else set(partition_ids)
+        wanted = None if partitions is None else set(partitions)
         names = [f.name for f in self.folders if wanted is None or f.partition_id in wanted]
         return self._read_folders(names).drop("attempt")
 
@@ -161,7 +161,7 @@ class Export:
         rows = labelled.select(*self.schema.names, "partition_id").hint("rebalance", "partition_id")
         writer = rows.sortWithinPartitions("partition_id", self.key).write
         # Merging small tasks would save no file here, only write the same files one after another.
-        with default_settings(rows.sparkSession, {_COALESCE_TASKS: "false"}):
+        with default_settings(rows.sparkSession, {_SMALLEST_TASK: "1KB"}):
             writer.partitionBy("partition_id").parquet(f"{self.path}/{name}")
         return self._describe([name])
 
@@ -213,6 +213,11 @@ class Export:
         return [Folder(*row) for row in sorted(found.collect())]
 
 
+def partition_ids(labelled: DataFrame) -> list[int]:
+    """List the partitions that occur in a table, of which a plan has only so many."""
+    return sorted(row[0] for row in labelled.select("partition_id").distinct().collect())
+
+
 def require_sizes(folders: Iterable[Folder], expected: Mapping[int, int]) -> None:
     """Raise unless the folders have the expected number of rows for each partition."""
     found = Counter({folder.partition_id: folder.n_rows for folder in folders})

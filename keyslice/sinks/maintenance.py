@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyslice.functions.literals import constant_table
 from keyslice.operators.changes import apply_changes, latest_changes
 from keyslice.operators.replica import reconcile
-from keyslice.sinks.export import Export, VerificationError
+from keyslice.sinks.export import Export, VerificationError, partition_ids
 from keyslice.workspace import materialize
 
 
@@ -34,7 +33,7 @@ def merge_changes(
     if export.key != row_id:
         holders = export.read().join(latest, row_id, "left_semi")
         touched = touched.union(holders.select("partition_id"))
-    partitions = _partition_ids(touched)
+    partitions = partition_ids(touched)
     if partitions:
         stored = export.read(partitions).select(*export.schema.names)
         merged = export.place(apply_changes(stored, latest, row_id, columns))
@@ -53,8 +52,7 @@ def repair(export: Export, source: DataFrame) -> list[int]:
     """
     damaged = _damaged_partitions(export, source)
     if damaged:
-        ids = constant_table(export.spark, ({"partition_id": p} for p in damaged), "partition_id int")
-        rows = export.place(source).join(F.broadcast(ids), "partition_id", "left_semi")
+        rows = export.place(source).where(F.col("partition_id").isin(damaged))
         export.commit(export.write(rows, export.next_run), replacing=damaged)
         if remaining := _damaged_partitions(export, source):
             raise VerificationError(f"partitions {remaining} still differ from the source")
@@ -65,8 +63,4 @@ def _damaged_partitions(export: Export, source: DataFrame) -> list[int]:
     if export.plan.count == 0:
         return [folder.partition_id for folder in export.folders]
     report = reconcile(source, export.read(), export.key, export.schema.names, export.plan)
-    return _partition_ids(report.where("NOT is_equal"))
-
-
-def _partition_ids(df: DataFrame) -> list[int]:
-    return sorted(row.partition_id for row in df.select("partition_id").distinct().collect())
+    return partition_ids(report.where("NOT is_equal"))

@@ -43,7 +43,8 @@ def judge_lines(lines: DataFrame, field: str, text: str = "body") -> DataFrame:
         lines.withColumn("__document", parse_document(F.col(text)))
         .withColumn("__value", top_level_field(F.col("__document"), field))
         .withColumn("__kind", json_kind(F.col("__value")))
-        .selectExpr("*", f"{verdict} AS verdict", "if(__kind = 'string', string(__value), NULL) key")
+        .withColumn("verdict", F.expr(verdict))
+        .withColumn("key", F.expr("if(__kind = 'string', string(__value), NULL)"))
         .drop("__document", "__value", "__kind")
     )
 
@@ -73,7 +74,7 @@ def load_dump_by_slots(lines: DataFrame, field: str, slots: Slots, text: str = "
     # Counting before the slot test keeps Spark from parsing each line again inside that test.
     counts = values.groupBy(json_string(F.col("value")).alias("key")).count()
     in_slots = slots.label(counts, "key").groupBy("partition_id")
-    return with_empty_slots(materialize(in_slots.agg(F.sum("count").alias("n_rows"))), slots)
+    return with_empty_slots(in_slots.agg(F.sum("count").alias("n_rows")), slots)
 
 
 def key_type_census(lines: DataFrame, text: str = "body") -> DataFrame:
@@ -100,6 +101,7 @@ def key_type_census(lines: DataFrame, text: str = "body") -> DataFrame:
     total = census.agg(F.sum("n_documents")).scalar()
     return (
         census.dropna(subset="field_name")
-        .withColumns({"n_missing": total - F.col("n_present"), "usable": F.col("n_string") == total})
+        .withColumn("n_missing", total - F.col("n_present"))
+        .withColumn("usable", F.expr("n_string = n_present AND n_missing = 0"))
         .drop("n_present", "n_documents")
     )

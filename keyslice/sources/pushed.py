@@ -14,6 +14,9 @@ from keyslice.functions.keys import Key, string_key
 from keyslice.operators.filters import Match, filter_match
 from keyslice.plans import Plan
 
+# Every slice is a scan of its own in Spark's query plan.
+MAX_PUSHED_SLICES = 5000
+
 
 def store_in_key_order(df: DataFrame, key: str, row_id: str, path: str) -> DataFrame:
     """Write Parquet whose statistics act as an index on ``key``, and return the stored table.
@@ -32,6 +35,8 @@ def scan_pushed(table: DataFrame, key: Key, plan: Plan, match: Match = None) ->
     Args:
         table: A plain read of any Spark source that accepts filters.
     """
+    if plan.count > MAX_PUSHED_SLICES:
+        raise ValueError(f"{plan.count} slices are too many; use scan_jdbc or a shuffled scan")
     column, rows = string_key(table, key), filter_match(table, match)
     slices = [
         rows.where(plan.holds(column, number)).withColumn("partition_id", F.lit(number)).coalesce(1)

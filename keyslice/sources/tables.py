@@ -2,43 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyslice.files import list_names
 
 
-def load_table(
-    spark: SparkSession, folder: str, name: str, source_format: str = "parquet"
-) -> DataFrame:
-    """Read one collection."""
-    return spark.read.format(source_format).load(f"{folder}/{name}.{source_format}")
-
-
 class Collections(Mapping[str, DataFrame]):
-    """The collections of a folder, each opened only when it is asked for.
-
-    Args:
-        names: The collections that may be read; by default, all that the folder has.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        names: Sequence[str] | None = None,
-        source_format: str = "parquet",
-    ) -> None:
-        if names is None:
-            entries = (entry.rpartition(".") for entry in list_names(spark, folder))
-            names = [name for name, _, suffix in entries if suffix == source_format]
-        self._spark, self._folder, self._names, self._format = spark, folder, names, source_format
+    """The collections of a folder, each opened only when it is asked for."""
+
+    def __init__(self, spark: SparkSession, folder: str, source_format: str = "parquet") -> None:
+        self._spark, self._folder, self._format = spark, folder, source_format
+        entries = (entry.rpartition(".") for entry in list_names(spark, folder))
+        self._names = [name for name, _, suffix in entries if suffix == source_format]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
             raise KeyError(name)
-        return load_table(self._spark, self._folder, name, self._format)
+        return self._spark.read.load(f"{self._folder}/{name}.{self._format}", self._format)
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._names)

@@ -34,7 +34,9 @@ class FeedJob(ABC):
     def start(self, changes: DataFrame, **trigger: Any) -> StreamingQuery:
         """Consume a stream of changes. Without a ``trigger``, stop when none are left."""
         writer = self._writer(changes).option("checkpointLocation", f"{self.path}/checkpoint")
-        with default_settings(self.spark, _STATE_DEFAULTS):
+        # Every shuffle partition has a state store of its own, which each batch must commit.
+        stores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with default_settings(self.spark, _STATE_DEFAULTS | stores):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     @abstractmethod

@@ -55,7 +55,8 @@ class RangeLoad(FeedJob):
     ) -> None:
         super().__init__(spark, path)
         self._key, self._ranges, self._late_after = key, ranges, late_after
-        schema = "hour_start timestamp_ntz, range_id long, n_changes long, net_rows long, n_late long"
+        counts = "n_changes bigint, net_rows bigint, n_late bigint"
+        schema = f"hour_start timestamp_ntz, range_id bigint, {counts}"
         self._revisions = BatchLog(spark, f"{path}/load", schema, self._latest_revisions)
 
     def result(self) -> DataFrame:
@@ -65,12 +66,13 @@ class RangeLoad(FeedJob):
     def _writer(self, changes: DataFrame) -> DataStreamWriter:
         range_id = F.col(self._ranges.range_id).cast("long")
         is_late = F.col("published_at") > F.col("changed_at") + F.lit(self._late_after)
+        net_rows = F.expr("count_if(change_type = 'insert') - count_if(change_type = 'delete')")
         load = (
             distinct_changes(self._ranges.cover(changes, self._key).where("n_ranges > 0"))
             .groupBy(F.window("changed_at", "1 hour"), range_id.alias("range_id"))
             .agg(
                 F.expr("count(*) AS n_changes"),
-                F.expr("count_if(change_type = 'insert') - count_if(change_type = 'delete') net_rows"),
+                net_rows.alias("net_rows"),
                 F.count_if(is_late).alias("n_late"),
             )
             .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
@@ -104,8 +106,8 @@ class DailyHotKeys(FeedJob):
             "change_id",
             F.to_date("changed_at").alias("change_day"),
             string_key(changes, self._key).alias("key_value"),
-        )
-        return distinct_changes(keyed.dropna(subset="key_value")).writeStream.foreachBatch(self._revise)
+        ).dropna(subset="key_value")
+        return distinct_changes(keyed).writeStream.foreachBatch(self._revise)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         """Judge anew the days that the batch adds to, and keep the verdicts on all other days."""

@@ -10,7 +10,7 @@ from keyslice.operators.balance import plan_ranges
 from keyslice.operators.changes import latest_changes
 from keyslice.operators.skew import key_counts
 from keyslice.plans import Budget
-from keyslice.sinks.export import Export
+from keyslice.sinks.export import Export, partition_ids
 from keyslice.streaming.feed import FeedJob, distinct_changes
 from keyslice.streaming.results import BatchLog, Snapshots
 from keyslice.workspace import materialize
@@ -48,7 +48,8 @@ class PlanAuditor(FeedJob):
 
     def _audit(self, batch: DataFrame, batch_id: int) -> None:
         now, plan = materialize(batch), self._baseline.plan
-        planned = self._baseline.read().select(self._baseline.key, F.lit(1))
+        touched = partition_ids(plan.label(now, "key_value"))
+        planned = self._baseline.read(touched).select(self._baseline.key, F.lit(1))
         before = self._flips.read(batch_id - 1).union(planned).join(now, "key_value", "left_semi")
         flips = _add_up(before.selectExpr("key_value", "-n_rows AS n_rows").union(now))
         flips = materialize(flips.where("n_rows != 0"))
@@ -63,7 +64,8 @@ class PlanAuditor(FeedJob):
             .groupBy("partition_id")
             .agg(F.sum("expected").alias("expected"), F.sum("actual").alias("actual"))
             .where(F.col("partition_id") < plan.count)
-            .selectExpr("*", "expected = actual AS is_equal", f"actual > {plan.target} AS oversized")
+            .withColumn("is_equal", F.expr("expected = actual"))
+            .withColumn("oversized", F.col("actual") > plan.target)
         )
         self._audits.publish(audit, batch_id)
 

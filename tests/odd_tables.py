@@ -6,24 +6,9 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
-from keyslice.jobs.streams import CHANGE_SCHEMA
+from keyslice.jobs.shop import SCHEMAS
 from tests.support import arrow_table
 
-SCHEMAS = {
-    "receipts": """_id string, store_id string, member_id string, sku string, status string,
-        amount decimal(12,2), created_at timestamp_ntz, ship struct<area: string, postal: string>,
-        tags array<string>, note string""",
-    "receipt_changes": CHANGE_SCHEMA,
-    "receipt_dump": "line_id bigint, body string",
-    "assets": "_id string, tenant string, media string, size_bytes long, modified_at timestamp_ntz",
-    "members": "_id string, display_name string, home_store string, tier string, points bigint",
-    "member_replica": """_id string, display_name string, tier string, points bigint,
-        copied_at timestamp_ntz""",
-    "range_stats": "collection_name string, lo string, hi string, n_rows bigint",
-    "saved_ranges": "range_id bigint, set_name string, lo string, hi string",
-    "read_options": "option_id bigint, job_name string, option_name string, option_value string",
-}
-
 LETTERS = "\x00 '\\689AGakz\xe9\ud7ff\ue000\uffff\U0001f600\U0010ffff"
 STORE_IDS = [
     *("1", "2", "5", "6", "9", "10", "200", "201", "0", "-1", "-2", "2147483647", "-2147483648"),
@@ -94,10 +79,10 @@ def odd_rows(seed=1):
         kind = rng.choice(["insert", "replace", "delete", "DELETE"])
         changes += [(change_id, target, kind, changed, published, *sale())] * rng.choice([1, 1, 3])
 
-    members = [
-        (str(n), skewed("Guest", None, "Guest ", text()), rng.choice(STORE_IDS), "silver", n or None)
-        for n in range(40)
-    ]
+    members = []
+    for number in range(40):
+        name = skewed("Guest", None, "Guest ", text())
+        members.append((str(number), name, rng.choice(STORE_IDS), "silver", number or None))
     replica = [(key, name, tier, points, moments[1]) for key, name, _, tier, points in members]
     replica = rng.sample(replica[1:9] + replica[10:], 30) + [("2", None, None, 5, moments[1])] * 15
     replica += [("", "extra", None, 0, moments[1]), ("zz", None, None, None, moments[1])]

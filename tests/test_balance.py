@@ -71,7 +71,10 @@ def test_many_weighted_groups_match_brute_force(spark, monkeypatch, broadcast_li
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.text("ab\xe9", max_size=4), st.integers(1, 300), min_size=3), st.integers(2, 9))
+@given(
+    counts=st.dictionaries(st.text("ab\xe9", max_size=4), st.integers(1, 300), min_size=3),
+    tasks=st.integers(2, 9),
+)
 def test_invariants(spark, counts, tasks):
     keys = [key for key, count in counts.items() for _ in range(count)]
     plan = sorted(plan_ranges(key_table(spark, keys), "k", Budget.of_tasks(tasks)).collect())
@@ -102,7 +105,8 @@ def test_deep_keys_take_no_more_spark_jobs_than_shallow_ones(spark):
         assert leaves == [leaf[:3] for leaf in brute_force.leaves([(key, 1) for key in keys], 75)]
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
 
-    assert refine(["a" * n for n in range(1500)], "deep") == refine(list(map(str, range(1500))), "flat")
+    deep, shallow = ["a" * n for n in range(1500)], [str(n) for n in range(1500)]
+    assert refine(deep, "deep") == refine(shallow, "shallow")
 
 
 def test_the_summary_does_not_grow_with_the_rows(spark):

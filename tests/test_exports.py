@@ -92,7 +92,8 @@ def test_increments_go_on_from_the_stored_position_and_can_be_repeated(spark, pa
     timed = table(spark, "k string, at timestamp_ntz", [("a", None), ("b", october), ("c", None)])
     for until in (july, july, october, july, None, None, october):
         export = writers.export_increment(timed, "k", path, "at", until)
-    assert rows(export.read(), "k", "run_no", "partition_id") == [("a", 1, 0), ("b", 3, 0), ("c", 1, 1)]
+    stored = rows(export.read(), "k", "run_no", "partition_id")
+    assert stored == [("a", 1, 0), ("b", 3, 0), ("c", 1, 1)]
 
 
 def test_merge_rewrites_only_changed_partitions_and_can_empty_one(spark, documents, path):

@@ -28,8 +28,8 @@ def test_slot_bounds_must_be_32_bit_integers(bound):
 
 
 def test_slots_label_only_plain_spellings(spark):
-    keys = key_table(spark, ["-2147483648", "2147483647", "0", "-0", "00", "2147483648", "1\n", None])
-    labelled = Slots(-(2**31), 2**31 - 1).label(keys, "k").dropna()
+    keys = ["-2147483648", "2147483647", "0", "-0", "00", "2147483648", "1\n", None]
+    labelled = Slots(-(2**31), 2**31 - 1).label(key_table(spark, keys), "k").dropna()
     assert rows(labelled) == [("-2147483648", 0), ("0", 2**31), ("2147483647", 2**32 - 1)]
 
 
@@ -48,14 +48,15 @@ def test_range_plan_has_open_ends_and_puts_a_cut_above(spark):
 
 def test_filter_on_the_label_of_a_large_plan_stays_small(spark):
     cuts = tuple(f"{n:05d}" for n in range(1, 5000))
-    labelled = RangePlan(cuts, (1,) * 5000).label(spark.range(9000).selectExpr("lpad(id, 5, 0) k"), "k")
-    chosen = labelled.where("partition_id = 4321")
+    keys = spark.range(9000).selectExpr("lpad(id, 5, 0) AS k")
+    chosen = RangePlan(cuts, (1,) * 5000).label(keys, "k").where("partition_id = 4321")
     assert rows(chosen) == [("04321", 4321)]
     assert physical_plan(chosen).count("04321") == 1
 
 
 def test_option_names_ignore_case_and_the_last_spelling_wins():
-    options = {"COLLECTION": "c", "Partitioner": "ranges", "readBatchSize": "0", "READBATCHSIZE": "+010"}
+    options = {"COLLECTION": "c", "Partitioner": "ranges"}
+    options |= {"readBatchSize": "0", "READBATCHSIZE": "+010"}
     assert ReadOptions.parse(options) == ReadOptions("c", "_id", Budget(1000, 10))
 
 

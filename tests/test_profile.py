@@ -2,10 +2,10 @@
 
 import pytest
 
-from keyslice import Budget, Slots, filter_key_equals, filter_key_range, number_slots
-from keyslice import prefix_histogram
+from keyslice import Budget, Slots, number_slots, prefix_histogram
+from keyslice.jobs.shop import load_table
+from keyslice.operators.filters import filter_key_equals, filter_key_range
 from keyslice.operators.skew import equal_depth_cuts, heavy_prefixes, hot_keys
-from keyslice.sources.tables import load_table
 from tests.support import key_table, physical_plan, rows
 
 STORE_IDS = ["1", "1", "2", "5", "6", "0", "-1", "01", "+1", " 1", "1.0", "10", "x", "", None]
@@ -13,7 +13,13 @@ STORE_IDS = ["1", "1", "2", "5", "6", "0", "-1", "01", "+1", " 1", "1.0", "10",
 
 @pytest.mark.parametrize(
     ("slots", "counts"),
-    [(Slots(1, 5), [2, 1, 0, 0, 1]), (Slots(-1, 1), [1, 1, 2]), (Slots(2, 2), [1]), (Slots(5, 1), [])],
+    [
+        (Slots(1, 5), [2, 1, 0, 0, 1]),
+        (Slots(-1, 1), [1, 1, 2]),
+        (Slots(2, 2), [1]),
+        (Slots(5, 1), []),
+        (Slots(-2000, 1), [0] * 1999 + [1, 1, 2]),
+    ],
 )
 def test_number_slots(spark, slots, counts):
     found = number_slots(key_table(spark, STORE_IDS), "k", slots)

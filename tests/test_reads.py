@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from keyslice import Budget, OptionError, RangePlan, Slots, balanced_plan, cli
+from keyslice.jobs.shop import load_table
 from keyslice.operators.scan import copartitioned_join, scan_string_numbers, scan_string_ranges
 from keyslice.sources import configured, dump, jdbc, pushed
-from keyslice.sources.tables import load_table
 from tests.support import arrow_table, key_table, misplaced, physical_plan, query, rows, table
 
 NAMES = ["", "O'Neil", "O'Neil ", "a\\", "a\\'", 'q"', "\xe9", "\U0001f600"]
@@ -73,7 +73,7 @@ def test_pushed_slots_reach_the_source(spark, sample_folder):
 
 def test_jdbc_predicates_select_each_row_once():
     with duckdb.connect() as database:
-        names = database.from_arrow(arrow_table('`the "key"` string', [(k,) for k in [*NAMES, None]]))
+        names = database.from_arrow(arrow_table('`the "key"` string', zip([*NAMES, None])))
         predicates = jdbc.slice_predicates('the "key"', PLAN_OF_NAMES, where="1 = 0 OR 1 = 1")
         assert [names.filter(test).fetchall() for test in predicates] == [[(k,)] for k in NAMES]
 
@@ -113,7 +113,7 @@ def test_rejected_read_jobs_say_why_and_stop_no_other(spark):
     assert rows(outcomes) == [
         ("bare", False, None, None, "option collection is required"),
         ("good", True, 20, 2, None),
-        ("nulls", False, None, None, "1 rows have a null key; filter them out or choose another key"),
+        ("nulls", False, None, None, "1 rows have a null key; filter them out first"),
         ("unknown", False, None, None, "partitioner must be 'ranges' or 'numbers', not 'sample'"),
     ]
 

@@ -1,6 +1,7 @@
 """Streams under late and repeated changes, restarts, and batches that Spark has to run again."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -25,7 +26,11 @@ def change(change_id, receipt, change_type, store, minutes_late=0):
     return change_id, receipt, change_type, NOON, published, store, None, None
 
 
-FIRST = [change(5, "a", "delete", None), change(6, "b", "replace", "1"), change(7, "x", "insert", "1")]
+FIRST = [
+    change(5, "a", "delete", None),
+    change(6, "b", "replace", "1"),
+    change(7, "x", "insert", "1"),
+]
 # One change comes again, and the others are older than those that were already applied.
 SECOND = [
     FIRST[2],
@@ -70,12 +75,13 @@ def follow(spark, tmp_path, monkeypatch):
 
 @pytest.fixture
 def ranges(spark):
-    return RangeSet(table(spark, "range_id long, lo string, hi string", [(9, None, "c"), (4, "b", "x")]))
+    overlapping = [(9, None, "c"), (4, "b", "x")]
+    return RangeSet(table(spark, "range_id long, lo string, hi string", overlapping))
 
 
 @pytest.fixture
 def receipts(spark):
-    return table(spark, "_id string, store_id string", [("a", "1"), ("b", "2"), ("c", "2"), ("d", "3")])
+    return table(spark, "_id string, store_id string", zip("abcd", "1223"))
 
 
 def test_slot_counts(spark, follow):
@@ -97,9 +103,8 @@ def test_a_hot_key_is_withdrawn(spark, follow):
 
 
 def test_each_change_is_routed_once(spark, follow, ranges, tmp_path):
-    _, second = follow(
-        lambda path: ChangeRouter(spark, path, "_id", ranges, CHANGE_SCHEMA), "change_id", "range_id"
-    )
+    router = partial(ChangeRouter, spark, key="_id", ranges=ranges, schema=CHANGE_SCHEMA)
+    _, second = follow(router, "change_id", "range_id")
     assert second == [(1, 9), (2, 4), (3, 4), (5, 9), (6, 4), (7, None)]
     folders = {folder.name for folder in tmp_path.glob("job/changes/range=*")}
     assert folders == {"range=4", "range=9", "range=remainder"}
@@ -107,7 +112,9 @@ def test_each_change_is_routed_once(spark, follow, ranges, tmp_path):
 
 def test_older_changes_do_not_undo_newer_ones(spark, follow, receipts, tmp_path):
     copy = export_slots(receipts, "store_id", Slots(1, 2), f"{tmp_path}/copy", keep_remainder=False)
-    first, second = follow(lambda path: CopyUpdater(Export(spark, copy.path), path, "_id", ["store_id"]))
+    first, second = follow(
+        lambda path: CopyUpdater(Export(spark, copy.path), path, "_id", ["store_id"])
+    )
     assert first == second == [("b", "1", 0), ("c", "2", 1), ("x", "1", 0)]
 
 
@@ -118,7 +125,8 @@ def test_audit_follows_inserts_and_deletes(follow, receipts, tmp_path):
 
 
 def test_a_new_plan_is_published_after_each_batch(spark, follow):
-    first, second = follow(lambda path: Replanner(spark, path, "_id", TWO_TASKS), "min_key", "n_rows")
+    replanner = partial(Replanner, spark, key="_id", budget=TWO_TASKS)
+    first, second = follow(replanner, "min_key", "n_rows")
     assert first == [("a", 1), ("b", 1), ("x", 1)]
     assert second == [("a", 2), ("b", 3), ("x", 1)]
 
