@@ -28,7 +28,8 @@ class Lookup:
     """A side table that is evaluated once, measured, and joined in the way that its size allows.
 
     Without join columns it must have one row, whose values become constants. Otherwise it is
-    broadcast if it is small, and if not, shuffled with its hot join keys salted.
+    broadcast if it is small, and if not, shuffled with its hot join keys salted. A stream's hot
+    keys cannot be counted ahead, so a stream is shuffled unsalted, one batch at a time.
 
     Attributes:
         table: The side table.
@@ -51,6 +52,8 @@ class Lookup:
             return rows.select("*", F.inline(values))
         if (self._own_measure or 0) <= MAX_BROADCAST_BYTES:
             return join_groups(rows, F.broadcast(self.table), self._on, how)
+        if rows.isStreaming:
+            return join_groups(rows, self.table, self._on, how)
         return self._salted_join(rows, how)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Matching rows against a user's ranges, which may overlap, repeat, be empty or leave gaps.
 
-A range table has an id column and the half-open bounds ``lo`` and ``hi``; null is unbounded. The
-bounds cut the keys into cells, so each range is a span of whole cells. A row finds its cell by
-binary search and is never compared with the ranges one by one.
+A range table has a unique ``range_id`` and the half-open bounds ``lo`` and ``hi``, where null is
+unbounded. The bounds cut the keys into cells, so each range is a span of whole cells. A row finds
+its cell by binary search and is never compared with the ranges one by one.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ _CELL = "__range_cell"
 class RangeSet:
     """A range table, indexed once for any number of lookups."""
 
-    def __init__(self, ranges: DataFrame, range_id: str = "range_id") -> None:
-        self.range_id = range_id
-        self.table = ranges.select(range_id, "lo", "hi")
+    def __init__(self, ranges: DataFrame) -> None:
+        self.table = ranges.select("range_id", "lo", "hi")
         self._cells = cells_between(self.table.select(F.explode(F.array("lo", "hi"))))
         spans = self._cells.locate(self.table, string_key(ranges, "lo"), "first_cell")
         spans = self._cells.locate(spans, string_key(ranges, "hi"), "end_cell")
@@ -42,7 +41,7 @@ class RangeSet:
     def assign(self, df: DataFrame, key: Key) -> DataFrame:
         """Return each row once for every range that holds its key, with that range's id."""
         members = self._spans.where("first_cell < end_cell").select(
-            self.range_id, F.expr(f"explode(sequence(first_cell, end_cell - 1)) AS {_CELL}")
+            "range_id", F.expr(f"explode(sequence(first_cell, end_cell - 1)) AS {_CELL}")
         )
         return Lookup(members, [_CELL]).attach(self._with_cell(df, key)).drop(_CELL)
 
@@ -92,12 +91,12 @@ class RangeSet:
             .selectExpr("*", "stack(2, if(a % 2 = 1, a, NULL), if(b % 2 = 1, b - 1, NULL)) AS run")
             .dropna(subset="run")
             .groupBy("width", "run")
-            .agg(F.count("*").alias("n_ranges"), F.min(self.range_id).alias(self.range_id))
+            .agg(F.count("*").alias("n_ranges"), F.min("range_id").alias("range_id"))
         )
         per_cell = (
             runs.withColumn(_CELL, F.expr("explode(sequence(run * width, (run + 1) * width - 1))"))
             .groupBy(_CELL)
-            .agg(F.sum("n_ranges").alias("n_ranges"), F.min(self.range_id).alias(self.range_id))
+            .agg(F.sum("n_ranges").alias("n_ranges"), F.min("range_id").alias("range_id"))
         )
         return Lookup(per_cell, [_CELL])
 

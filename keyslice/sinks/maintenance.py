@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyslice.operators.changes import apply_changes, latest_changes
 from keyslice.operators.replica import reconcile
+from keyslice.plans import RangePlan
 from keyslice.sinks.export import Export, VerificationError, partition_ids
 from keyslice.workspace import materialize
 
@@ -60,7 +61,7 @@ def repair(export: Export, source: DataFrame) -> list[int]:
 
 
 def _damaged_partitions(export: Export, source: DataFrame) -> list[int]:
-    if export.plan.count == 0:
-        return [folder.partition_id for folder in export.folders]
-    report = reconcile(source, export.read(), export.key, export.schema.names, export.plan)
+    # A plan made from no rows still puts whatever there is now into partition 0.
+    plan = export.plan if export.plan.count else RangePlan(sizes=(0,))
+    report = reconcile(source, export.read(), export.key, export.schema.names, plan)
     return partition_ids(report.where("NOT is_equal"))

@@ -37,7 +37,7 @@ class ChangeRouter(FeedJob):
         return routed.selectExpr("* EXCEPT (range)", "bigint(nullif(range, 'remainder')) range_id")
 
     def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        folder = F.coalesce(F.col(self._ranges.range_id).cast("string"), F.lit("remainder"))
+        folder = F.expr("coalesce(string(range_id), 'remainder')")
         routed = self._ranges.cover(distinct_changes(changes), self._key)
         # The rows stay spread by change id, so all tasks share the writing of a busy range.
         writer = routed.select(*changes.columns, folder.alias("range")).writeStream

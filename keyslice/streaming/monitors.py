@@ -13,8 +13,7 @@ from keyslice.operators.range_sets import RangeSet
 from keyslice.operators.slots import with_empty_slots
 from keyslice.plans import Budget, Slots
 from keyslice.streaming.feed import FeedJob, distinct_changes
-from keyslice.streaming.results import BatchLog, Snapshots
-from keyslice.workspace import materialize
+from keyslice.streaming.results import RunningTotals, Snapshots
 
 
 class SlotCounts(FeedJob):
@@ -23,20 +22,19 @@ class SlotCounts(FeedJob):
     def __init__(self, spark: SparkSession, path: str, key: str, slots: Slots) -> None:
         super().__init__(spark, path)
         self._key, self._slots = key, slots
-        schema = "partition_id int, n_changes bigint, n_inserts bigint"
-        self._counts = Snapshots(spark, f"{path}/counts", schema)
+        self._counts = RunningTotals(
+            spark, f"{path}/counts", "partition_id int", ["n_changes", "n_inserts"]
+        )
 
     def result(self) -> DataFrame:
         """Return ``partition_id``, ``key_value``, ``n_changes`` and ``n_inserts`` of all slots."""
         return with_empty_slots(self._counts.read(), self._slots)
 
     def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        counts = (
-            distinct_changes(self._slots.select(changes, self._key))
-            .groupBy("partition_id")
-            .agg(F.expr("count(*) n_changes"), F.expr("count_if(change_type = 'insert') n_inserts"))
+        counted = distinct_changes(self._slots.select(changes, self._key)).selectExpr(
+            "partition_id", "1 AS n_changes", "int(change_type = 'insert') AS n_inserts"
         )
-        return counts.writeStream.outputMode("complete").foreachBatch(self._counts.publish)
+        return counted.writeStream.foreachBatch(self._counts.publish)
 
 
 class RangeLoad(FeedJob):
@@ -55,36 +53,30 @@ class RangeLoad(FeedJob):
     ) -> None:
         super().__init__(spark, path)
         self._key, self._ranges, self._late_after = key, ranges, late_after
-        counts = "n_changes bigint, net_rows bigint, n_late bigint"
-        schema = f"hour_start timestamp_ntz, range_id bigint, {counts}"
-        self._revisions = BatchLog(spark, f"{path}/load", schema, self._latest_revisions)
+        self._load = RunningTotals(
+            spark,
+            f"{path}/load",
+            "hour_start timestamp_ntz, range_id bigint",
+            ["n_changes", "net_rows", "n_late"],
+        )
 
     def result(self) -> DataFrame:
         """Return ``hour_start``, ``range_id``, ``n_changes``, ``net_rows`` and ``n_late``."""
-        return self._revisions.combined()
+        return self._load.read()
 
     def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        range_id = F.col(self._ranges.range_id).cast("long")
+        # date_trunc would pass through the session's time zone, in which some hours do not exist.
+        hour = "timestampadd(HOUR, hour(changed_at), to_timestamp_ntz(date(changed_at)))"
         is_late = F.col("published_at") > F.col("changed_at") + F.lit(self._late_after)
-        net_rows = F.expr("count_if(change_type = 'insert') - count_if(change_type = 'delete')")
-        load = (
-            distinct_changes(self._ranges.cover(changes, self._key).where("n_ranges > 0"))
-            .groupBy(F.window("changed_at", "1 hour"), range_id.alias("range_id"))
-            .agg(
-                F.expr("count(*) AS n_changes"),
-                net_rows.alias("net_rows"),
-                F.count_if(is_late).alias("n_late"),
-            )
-            .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
+        in_ranges = self._ranges.cover(distinct_changes(changes), self._key).where("n_ranges > 0")
+        counted = in_ranges.select(
+            F.expr(hour).alias("hour_start"),
+            F.col("range_id").cast("bigint"),
+            F.lit(1).alias("n_changes"),
+            F.expr("int(change_type = 'insert') - int(change_type = 'delete') AS net_rows"),
+            is_late.cast("int").alias("n_late"),
         )
-        return load.writeStream.outputMode("update").foreachBatch(self._revisions.publish)
-
-    @staticmethod
-    def _latest_revisions(revisions: DataFrame) -> DataFrame:
-        # Every revision of an hour has more changes than the one before.
-        latest = F.max(F.struct("n_changes", "net_rows", "n_late")).alias("latest")
-        hours = revisions.groupBy("hour_start", "range_id").agg(latest)
-        return hours.select("hour_start", "range_id", "latest.*")
+        return counted.writeStream.foreachBatch(self._load.publish)
 
 
 class DailyHotKeys(FeedJob):
@@ -93,35 +85,31 @@ class DailyHotKeys(FeedJob):
     def __init__(self, spark: SparkSession, path: str, key: str, budget: Budget = Budget()) -> None:
         super().__init__(spark, path)
         self._key, self._budget = key, budget
-        schema = "change_day date, key_value string, n_changes bigint"
-        self._counts = BatchLog(spark, f"{path}/counts", schema, self._add_up)
-        self._hot = Snapshots(spark, f"{path}/hot", f"{schema}, target bigint")
+        groups = "change_day date, key_value string"
+        self._counts = RunningTotals(spark, f"{path}/counts", groups, ["n_changes"])
+        self._hot = Snapshots(spark, f"{path}/hot", f"{groups}, n_changes bigint, target bigint")
 
     def result(self) -> DataFrame:
         """Return ``change_day``, ``key_value``, ``n_changes`` and the day's ``target``."""
         return self._hot.read()
 
     def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        keyed = changes.select(
-            "change_id",
+        key = string_key(changes, self._key)
+        counted = distinct_changes(changes.where(key.isNotNull())).select(
             F.to_date("changed_at").alias("change_day"),
-            string_key(changes, self._key).alias("key_value"),
-        ).dropna(subset="key_value")
-        return distinct_changes(keyed).writeStream.foreachBatch(self._revise)
+            key.alias("key_value"),
+            F.lit(1).alias("n_changes"),
+        )
+        return counted.writeStream.foreachBatch(self._revise)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         """Judge anew the days that the batch adds to, and keep the verdicts on all other days."""
-        added = materialize(self._add_up(batch.withColumn("n_changes", F.lit(1))))
-        self._counts.publish(added, batch_id)
-        # Both broadcast tables have one row per calendar day.
-        days = F.broadcast(added.select("change_day").distinct())
-        counts = self._add_up(self._counts.read(batch_id).join(days, "change_day", "left_semi"))
+        self._counts.publish(batch, batch_id)
+        # What is fetched and broadcast here has one row per calendar day.
+        days = self._counts.added(batch_id).select("change_day").distinct().collect()
+        is_revised = F.col("change_day").isin([day for (day,) in days])
+        counts = self._counts.read(batch_id).where(is_revised)
         target = self._budget.target_column(F.sum("n_changes")).alias("target")
         targets = F.broadcast(counts.groupBy("change_day").agg(target))
         revised = counts.join(targets, "change_day").where("n_changes > target")
-        settled = self._hot.read(batch_id - 1).join(days, "change_day", "left_anti")
-        self._hot.publish(revised.unionByName(settled), batch_id)
-
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("change_day", "key_value").agg(F.sum("n_changes").alias("n_changes"))
+        self._hot.publish(revised.union(self._hot.read(batch_id - 1).where(~is_revised)), batch_id)

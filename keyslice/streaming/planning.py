@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from keyslice.functions.keys import string_key
 from keyslice.operators.balance import plan_ranges
 from keyslice.operators.changes import latest_changes
-from keyslice.operators.skew import key_counts
 from keyslice.plans import Budget
 from keyslice.sinks.export import Export, partition_ids
 from keyslice.streaming.feed import FeedJob, distinct_changes
-from keyslice.streaming.results import BatchLog, Snapshots
+from keyslice.streaming.results import RunningTotals, Snapshots
 from keyslice.workspace import materialize
 
-_KEY_COUNTS = "key_value string, n_rows bigint"
-
 
 class PlanAuditor(FeedJob):
     """Keeps count of the live keys in each partition of a plan.
 
-    Each batch logs the keys that it brought to life (+1) or deleted (-1), and moves the counts by
+    Each batch notes the keys that it brought to life (+1) or deleted (-1), and moves the counts by
     just these.
 
     Args:
@@ -31,7 +29,7 @@ class PlanAuditor(FeedJob):
     def __init__(self, baseline: Export, path: str) -> None:
         super().__init__(baseline.spark, path)
         self._baseline = baseline
-        self._flips = BatchLog(self.spark, f"{path}/flips", _KEY_COUNTS, _add_up)
+        self._flips = RunningTotals(self.spark, f"{path}/flips", "key_value string", ["n_rows"])
         schema = "partition_id int, expected long, actual long, is_equal boolean, oversized boolean"
         self._audits = Snapshots(self.spark, f"{path}/audit", schema)
 
@@ -50,11 +48,10 @@ class PlanAuditor(FeedJob):
         now, plan = materialize(batch), self._baseline.plan
         touched = partition_ids(plan.label(now, "key_value"))
         planned = self._baseline.read(touched).select(self._baseline.key, F.lit(1))
-        before = self._flips.read(batch_id - 1).union(planned).join(now, "key_value", "left_semi")
-        flips = _add_up(before.selectExpr("key_value", "-n_rows AS n_rows").union(now))
-        flips = materialize(flips.where("n_rows != 0"))
-        self._flips.publish(flips, batch_id)
+        before = self._flips.parts(batch_id - 1).union(planned).join(now, "key_value", "left_semi")
+        self._flips.publish(before.withColumn("n_rows", -F.col("n_rows")).union(now), batch_id)
 
+        flips = self._flips.added(batch_id)
         drift = self._audits.read(batch_id - 1).selectExpr("partition_id", "0", "actual - expected")
         audit = (
             plan.table(self.spark)
@@ -73,13 +70,13 @@ class PlanAuditor(FeedJob):
 class Replanner(FeedJob):
     """Publishes after each batch the range plan that balances all changes so far.
 
-    It plans from a log of changes per key, so no finished batch of the feed is read again.
+    It plans from the stored counts per key, so no finished batch of the feed is read again.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, budget: Budget = Budget()) -> None:
         super().__init__(spark, path)
         self._key, self._budget = key, budget
-        self._load = BatchLog(spark, f"{path}/load", _KEY_COUNTS, _add_up)
+        self._load = RunningTotals(spark, f"{path}/load", "key_value string", ["n_rows"])
         schema = "partition_id int, min_key string, max_key string, n_rows long, oversized boolean"
         self._plans = Snapshots(spark, f"{path}/plan", schema)
 
@@ -88,16 +85,15 @@ class Replanner(FeedJob):
         return self._plans.read()
 
     def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        keys = changes.select("change_id", F.col(self._key).alias("key"))
-        return distinct_changes(keys).writeStream.foreachBatch(self._replan)
+        key = string_key(changes, self._key)
+        counted = distinct_changes(changes.where(key.isNotNull())).select(
+            key.alias("key_value"), F.lit(1).alias("n_rows")
+        )
+        return counted.writeStream.foreachBatch(self._replan)
 
     def _replan(self, batch: DataFrame, batch_id: int) -> None:
-        self._load.publish(key_counts(batch, "key"), batch_id)
-        load = self._load.read(batch_id)
+        self._load.publish(batch, batch_id)
+        load = self._load.parts(batch_id)
         plan = plan_ranges(load, "key_value", self._budget, weight=F.col("n_rows"))
         columns = ("partition_id", "min_key", "max_key", "weight AS n_rows", "oversized")
         self._plans.publish(plan.selectExpr(*columns), batch_id)
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key_value").agg(F.sum("n_rows").alias("n_rows"))

@@ -7,21 +7,23 @@ folder. When Spark repeats a batch after a failure, the first record stands.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from keyslice.files import Journal
 from keyslice.functions.literals import empty_table
 
-# A log that has grown to this many folders is rewritten as one.
-MAX_LOG_FOLDERS = 32
+# Running totals that have grown to this many folders are rewritten as one.
+MAX_FOLDERS = 32
 
 
 class Snapshots:
     """A table of which every batch publishes a complete new version."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
         self._spark, self._path, self._schema = spark, path, schema
         self._journal = Journal(spark, f"{path}/published")
 
@@ -31,44 +33,63 @@ class Snapshots:
             # Spark saves a batch's state only if all of its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            self._journal.publish(batch_id, self._store(batch_id, rows))
+            self._journal.publish(batch_id, self._store(rows, batch_id))
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """Read the table as of a batch, by default the last. Before batch 0 it is empty."""
-        folders = self._folders(self._journal.last_number() if batch_id is None else batch_id)
+        return self._read_folders(self._folders(batch_id))
+
+    def _folders(self, batch_id: int | None) -> list[str]:
+        number = self._journal.last_number() if batch_id is None else batch_id
+        return self._journal.read(number) if number >= 0 else []
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema)
         return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
 
-    def _folders(self, batch_id: int) -> list[str]:
-        return self._journal.read(batch_id) if batch_id >= 0 else []
-
-    def _store(self, batch_id: int, rows: DataFrame) -> list[str]:
+    def _store(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Write a batch, and return the folders that make up the table after it."""
         folder = f"batch-{batch_id}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/{folder}")
         return [folder]
 
 
-class BatchLog(Snapshots):
-    """A table to which every batch adds only what is new.
+class RunningTotals(Snapshots):
+    """Sums per group, for which every batch publishes only the rows to add.
+
+    A group whose sums are all zero has no row.
 
     Args:
-        combine: Reduces the rows of several batches to rows of the same columns and meaning.
+        groups: The grouping columns, as DDL.
+        sums: The names of the integer columns to add up.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self._combine = combine
+    def __init__(self, spark: SparkSession, path: str, groups: str, sums: Sequence[str]) -> None:
+        self._groups, self._sums = StructType.fromDDL(groups), sums
+        fields = [*self._groups, *(StructField(name, LongType()) for name in sums)]
+        super().__init__(spark, path, StructType(fields))
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """Read the totals as of a batch, by default the last."""
+        return self._add_up(self.parts(batch_id))
+
+    def parts(self, batch_id: int | None = None) -> DataFrame:
+        """Read the rows that add up to the totals, which spares a shuffle where they suffice."""
+        return super().read(batch_id)
+
+    def added(self, batch_id: int) -> DataFrame:
+        """Read what one batch added to each group."""
+        return self._read_folders(self._folders(batch_id)[-1:])
 
-    def combined(self, batch_id: int | None = None) -> DataFrame:
-        """Read the log as of a batch, and combine it."""
-        return self._combine(self.read(batch_id))
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._sums)
+        is_not_zero = " OR ".join(f"{name} != 0" for name in self._sums)
+        return rows.groupBy(*self._groups.names).agg(*sums).where(is_not_zero)
 
-    def _store(self, batch_id: int, rows: DataFrame) -> list[str]:
+    def _store(self, rows: DataFrame, batch_id: int) -> list[str]:
         earlier = self._folders(batch_id - 1)
-        if len(earlier) >= MAX_LOG_FOLDERS:
-            earlier = super()._store(batch_id - 1, self.combined(batch_id - 1))
-        return earlier + super()._store(batch_id, rows)
+        if len(earlier) >= MAX_FOLDERS:
+            earlier = super()._store(self.read(batch_id - 1), batch_id - 1)
+        return earlier + super()._store(self._add_up(rows), batch_id)

@@ -59,7 +59,7 @@ def odd_rows(seed=1):
         amount = rng.choice([None, Decimal("50.00"), Decimal(rng.randrange(-999, 9999)) / 100])
         return skewed("3", *STORE_IDS), skewed("paid", "refunded", "open", "PAID", None), amount
 
-    receipt_ids = distinct(1800, "", "68a8", "6916", "68", "6")
+    receipt_ids = distinct(4000, "", "68a8", "6916", "68", "6")
     moments = [None, datetime(2024, 12, 31), datetime(2026, 1, 1), datetime(2025, 3, 30, 2, 30)]
     moments += [datetime(2025, month, 1) for month in (1, 7, 10, 12)]
     receipts = []

@@ -131,10 +131,11 @@ def test_a_new_plan_is_published_after_each_batch(spark, follow):
     assert second == [("a", 2), ("b", 3), ("x", 1)]
 
 
-def test_a_long_log_is_compacted_without_loss(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(results, "MAX_LOG_FOLDERS", 2)
-    log = results.BatchLog(spark, str(tmp_path), "n long", lambda df: df.selectExpr("sum(n) AS n"))
+def test_running_totals_are_compacted_without_loss(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(results, "MAX_FOLDERS", 2)
+    totals = results.RunningTotals(spark, str(tmp_path), "g string", ["n"])
     for batch_id in (0, 1, 2, 2, 3):
-        log.publish(table(spark, "n long", [(10**batch_id,)]), batch_id)
-    assert rows(log.read()) == [(111,), (1000,)]
-    assert rows(log.combined(1)) == [(11,)]
+        totals.publish(table(spark, "g string, n int", [(None, 10**batch_id)]), batch_id)
+    assert rows(totals.parts()) == [(None, 111), (None, 1000)]
+    assert rows(totals.added(2)) == [(None, 100)]
+    assert rows(totals.read(1)) == [(None, 11)]
