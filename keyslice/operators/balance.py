@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from keyslice.functions.keys import Key
 from keyslice.functions.text import bound_above, shared_prefix
 from keyslice.operators.buckets import key_buckets
-from keyslice.operators.packing import pack_small_groups
+from keyslice.operators.packing import pack_small_groups, sum_of_items
 from keyslice.plans import Budget, RangePlan
 
 
@@ -95,7 +95,10 @@ def merge_into_leaves(buckets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .withColumn("leaf_no", leaf_no)
         .groupBy(*by, "target", "leaf_no")
         .agg(
-            *_merged(),
+            F.expr("min(min_key) AS min_key"),
+            F.expr("max(max_key) AS max_key"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(weight) AS weight"),
             F.expr("min_by(seam, min_key) AS seam"),
             F.expr("min_by(seam_weight, min_key) AS seam_weight"),
         )
@@ -106,20 +109,16 @@ def merge_into_leaves(buckets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def pack_leaves(leaves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pack leaves into partitions, and give each its key bounds, size and ``oversized`` flag."""
     items = leaves.select(*by, "target", "min_key", "max_key", "n_rows", "weight")
-    return (
-        pack_small_groups(items, "min_key", by)
-        .groupBy(*by, "target", "partition_id")
-        .agg(*_merged(), F.expr("sum(weight) > target AS oversized"))
+    partitions = pack_small_groups(items, "min_key", by).select(
+        *by,
+        "target",
+        "partition_id",
+        F.expr("items[0].min_key AS min_key"),
+        F.expr("element_at(items, -1).max_key AS max_key"),
+        sum_of_items("item.n_rows").alias("n_rows"),
+        sum_of_items("item.weight").alias("weight"),
     )
-
-
-def _merged() -> list[Column]:
-    return [
-        F.min("min_key").alias("min_key"),
-        F.max("max_key").alias("max_key"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("weight").alias("weight"),
-    ]
+    return partitions.selectExpr("*", "weight > target AS oversized")
 
 
 def _with_seam_weights(seams: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -34,6 +34,8 @@ MAX_PLANNED_TASKS = 100_000
 # A heavy prefix is expected to be drawn three times as often; about one in ten million is missed.
 SAMPLE_DENSITY = 48
 CANDIDATE_RUN = 16
+# Looking at every fourth drawn key is enough to notice each run.
+_STRIDE = 4
 
 
 class NullKeyError(ValueError):
@@ -69,7 +71,8 @@ def key_buckets(
         if least_target <= density:
             # A group no larger than its sample would be is not sampled: each key is a bucket.
             grouping.append(F.expr(f"if(target <= {density}, key, NULL) AS own_bucket"))
-        bucketed = _with_bucket_no(keys, _candidate_prefixes(keys, by, density))
+        candidates = _candidate_prefixes(_draw_sample(keys, by, density), by)
+        bucketed = _with_bucket_no(keys, candidates)
         counted = bucketed.groupBy(*grouping).agg(
             F.expr("max(target) AS target"),
             F.expr("min(key) AS min_key"),
@@ -95,25 +98,30 @@ def _with_targets(
     return targets.attach(keys), targets.measures["least"] or 1
 
 
-def _candidate_prefixes(keys: DataFrame, by: Sequence[str], density: int) -> Lookup:
-    """List the longest prefixes that runs of sampled keys share, and refuse null keys.
-
-    A group draws ``density`` keys per task. A key that lies between two of the ``borders`` shares
-    more with the one of the ``candidates`` between them than with any other.
-    """
+def _draw_sample(keys: DataFrame, by: Sequence[str], density: int) -> DataFrame:
+    """Draw about ``density`` keys per task from each group, by weight, and count its null keys."""
     draws = f"int(least(weight / target * {density} + rand(0), {CANDIDATE_RUN}))"
-    sample = (
+    in_order = "sort_array(flatten(collect_list(copies)))"
+    return (
         keys.selectExpr("*", f"if(target > {density}, {draws}, 0) AS draws")
         .where("draws > 0 OR key IS NULL")
         .selectExpr("*", "if(key IS NULL, NULL, array_repeat(key, draws)) AS copies")
         .groupBy(*by)
         .agg(
-            F.expr("sort_array(flatten(collect_list(copies))) AS drawn"),
+            F.expr(f"filter({in_order}, (copy, i) -> i % {_STRIDE} = 0) AS drawn"),
             F.expr("count_if(key IS NULL) AS null_keys"),
         )
     )
+
+
+def _candidate_prefixes(sample: DataFrame, by: Sequence[str]) -> Lookup:
+    """List the longest prefixes that runs of drawn keys share, and refuse null keys.
+
+    A key that lies between two of the ``borders`` shares more with the one of the ``candidates``
+    between them than with any other.
+    """
     shared = shared_length_sql("a", "b")
-    runs = _over_pairs("drawn", CANDIDATE_RUN - 1, f"left(a, {shared})")
+    runs = _over_pairs("drawn", CANDIDATE_RUN // _STRIDE - 1, f"left(a, {shared})")
     unextended = _over_pairs("prefixes", 1, "if(startswith(b, a), NULL, a)")
     borders = _over_pairs("candidates", 1, f"left(b, {shared} + 1)")
     candidates = Lookup(
@@ -137,6 +145,7 @@ def _over_pairs(array: str, distance: int, value: str) -> str:
 
 
 def _with_bucket_no(keys: DataFrame, candidates: Lookup) -> DataFrame:
+    """Number each key's bucket: what it shares with its nearest candidate, and one more letter."""
     borders, longest = candidates.measures["borders"], candidates.measures["longest"]
     keys = with_rank_in_array(candidates.attach(keys, "left"), "place", "key", "borders", borders)
     keys = with_bisection(

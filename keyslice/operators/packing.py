@@ -25,22 +25,27 @@ from keyslice.workspace import materialize
 ITEMS_PER_FOLD = 50_000
 
 # The offsets at which partitions start in the array `items`. `fill` is the weight that the open
-# partition already has, and null if no partition is open.
+# partition already has, and null if no partition is open. Spark copies a fold's state at every
+# step, so the items are folded in chunks, each of which carries only the starts that it found.
 _PARTITION_STARTS = """
     aggregate(
-        items.weight,
-        named_struct('seen', 0, 'fill', fill, 'starts', array(0)),
-        (state, weight) -> if(
-            state.fill + weight > target,
-            named_struct(
-                'seen', state.seen + 1,
-                'fill', weight,
-                'starts', concat(state.starts, array(state.seen))),
-            named_struct(
-                'seen', state.seen + 1,
-                'fill', coalesce(state.fill, 0) + weight,
-                'starts', state.starts)),
-        state -> state.starts)
+        sequence(0, size(items) - 1, 512),
+        struct(fill AS fill, array(0) AS starts),
+        (done, offset) -> aggregate(
+            slice(items, offset + 1, 512),
+            struct(offset AS seen, done.fill AS fill, array()::ARRAY<INT> AS starts),
+            (chunk, item) -> if(
+                chunk.fill + item.weight > target,
+                struct(
+                    chunk.seen + 1 AS seen,
+                    item.weight AS fill,
+                    chunk.starts || array(chunk.seen) AS starts),
+                struct(
+                    chunk.seen + 1 AS seen,
+                    coalesce(chunk.fill, 0) + item.weight AS fill,
+                    chunk.starts AS starts)),
+            chunk -> struct(chunk.fill AS fill, done.starts || chunk.starts AS starts)),
+        done -> done.starts)
 """
 _PARTITION_ITEMS = """
     transform(starts, (start, i) ->
@@ -49,37 +54,53 @@ _PARTITION_ITEMS = """
 _NOTHING_OPEN = ("0 AS first_id", "bigint(NULL) AS fill")
 
 
+def sum_of_items(value: str) -> Column:
+    """Add up a SQL expression of each ``item`` over the array column ``items``."""
+    return F.expr(f"aggregate(items, 0L, (total, item) -> total + {value})")
+
+
 def pack_small_groups(items: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``partition_id`` to items that have a ``weight`` and their group's ``target``.
+    """Pack items that have a ``weight`` and their group's ``target``.
 
     Each group is held in one task, so the caller must know that groups are of bounded size.
+
+    Returns:
+        One row per partition: ``by``, ``target``, ``partition_id`` and its ``items`` in order.
     """
-    opened = items.selectExpr("*", *_NOTHING_OPEN)
-    return _fold(_gather(opened, order, [*by, "target", "first_id", "fill"]))
+    return _fold(_gather(items, order, [*by, "target"]).selectExpr("*", *_NOTHING_OPEN))
 
 
 def pack_groups(items: DataFrame, order: str, budget: Budget, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``target`` and ``partition_id`` to items with a ``weight``, in groups of any size.
+    """Pack items with a ``weight``, in groups of any size, each to its own share of its weight.
 
-    A group's target is the budget's share of its total weight.
+    Returns:
+        One row per partition: ``by``, ``partition_id``, its ``first`` and ``last`` item,
+        ``n_items``, ``weight`` and ``oversized``.
     """
-    own_target = budget.target_column(_total(F.col("items.weight")))
+    own_target = budget.target_column(sum_of_items("item.weight"))
     blocks = split_large_groups(items, by, [order], ITEMS_PER_FOLD)
     if blocks is None:
-        groups = _gather(items, order, by).selectExpr("*", *_NOTHING_OPEN)
-        return _fold(groups.withColumn("target", own_target))
-
-    pieces = _gather(blocks, order, [*by, BLOCK])
-    pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()))
-    entries = _entry_table(pieces, _enter_pieces(pieces, _cut_groups(pieces, by, budget)))
-    entered = pieces.join(entries, "piece", "left").withColumns(
-        {"target": F.coalesce("target", own_target), "first_id": F.coalesce("first_id", F.lit(0))}
+        whole = _gather(items, order, by).selectExpr("*", *_NOTHING_OPEN)
+        entered = whole.withColumn("target", own_target)
+    else:
+        pieces = _gather(blocks, order, [*by, BLOCK])
+        pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()))
+        entries = _entry_table(pieces, _enter_pieces(pieces, _cut_groups(pieces, by, budget)))
+        entered = pieces.join(entries, "piece", "left").fillna({"first_id": 0})
+        entered = entered.withColumn("target", F.coalesce("target", own_target))
+    return (
+        _fold(entered)
+        .withColumn("weight", sum_of_items("item.weight"))
+        .selectExpr("*", "get(items, 0) AS first", "try_element_at(items, -1) AS last")
+        .groupBy(*by, "partition_id")
+        .agg(
+            F.expr("min(first) AS first"),
+            F.expr("max(last) AS last"),
+            F.expr("sum(size(items)) AS n_items"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(weight) > max(target) AS oversized"),
+        )
     )
-    return _fold(entered).drop(BLOCK, "piece")
-
-
-def _total(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0).cast("long"), lambda total, weight: total + weight)
 
 
 def _gather(items: DataFrame, order: str, by: Sequence[str]) -> DataFrame:
@@ -89,12 +110,12 @@ def _gather(items: DataFrame, order: str, by: Sequence[str]) -> DataFrame:
 
 
 def _fold(groups: DataFrame) -> DataFrame:
-    """Turn rows of ``items``, ``target``, ``first_id`` and ``fill`` back into numbered items."""
+    """Split rows of ``items``, ``target``, ``first_id`` and ``fill`` into one per partition."""
     kept = [name for name in groups.columns if name not in ("items", "first_id", "fill")]
     return (
         groups.withColumn("starts", F.expr(_PARTITION_STARTS))
         .select(*kept, "first_id", F.expr(f"posexplode({_PARTITION_ITEMS}) AS (place, part)"))
-        .select(*kept, F.expr("first_id + place AS partition_id"), F.inline("part"))
+        .select(*kept, F.expr("first_id + place AS partition_id"), F.expr("part AS items"))
     )
 
 
@@ -134,13 +155,12 @@ class _CutGroup:
 def _cut_groups(pieces: DataFrame, by: Sequence[str], budget: Budget) -> list[_CutGroup]:
     """Fetch the weights of the pieces of the groups that were cut: at most two rows per cut."""
     group = Window.partitionBy(*by)
-    weights = F.col("items.weight")
     summary = pieces.select(
         *by,
         BLOCK,
         "piece",
-        _total(weights).alias("weight"),
-        _total(F.filter(weights, lambda weight: weight > 0)).alias("positive_weight"),
+        sum_of_items("item.weight").alias("weight"),
+        sum_of_items("greatest(item.weight, 0)").alias("positive_weight"),
     ).withColumns({"group_no": F.min("piece").over(group), "n_pieces": F.count("*").over(group)})
     cut = summary.where("n_pieces > 1")
     rows = sorted(cut.select("group_no", BLOCK, "piece", "weight", "positive_weight").collect())
@@ -167,7 +187,7 @@ def _enter_pieces(pieces: DataFrame, groups: list[_CutGroup]) -> list[_Entry]:
             return entries
         probes = _entry_table(pieces, [entry for entry in entries if entry.piece in waiting])
         folded = _fold(weights.join(probes, "piece"))
-        filled = folded.groupBy("piece", "partition_id").agg(F.sum("weight").alias("weight"))
+        filled = folded.withColumn("weight", sum_of_items("item.weight"))
         last = filled.groupBy("piece").agg(F.max(F.struct("partition_id", "weight")))
         for piece, (partition_id, weight) in last.collect():
             waiting[piece].leave_piece(partition_id, weight)

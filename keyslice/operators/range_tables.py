@@ -41,16 +41,14 @@ def pack_ranges(
         ``by``, ``partition_id``, ``lo``, ``hi``, ``n_ranges``, ``n_rows`` and ``oversized``.
     """
     items = ranges.select(*by, "lo", "hi", F.col("n_rows").cast("long").alias("weight"))
-    return (
-        pack_groups(items, "lo", budget, by)
-        .groupBy(*by, "partition_id")
-        .agg(
-            F.expr("min(lo) AS lo"),
-            F.expr("max_by(hi, lo) AS hi"),
-            F.expr("count(*) AS n_ranges"),
-            F.expr("sum(weight) AS n_rows"),
-            F.expr("sum(weight) > max(target) AS oversized"),
-        )
+    return pack_groups(items, "lo", budget, by).select(
+        *by,
+        "partition_id",
+        "first.lo",
+        "last.hi",
+        F.col("n_items").alias("n_ranges"),
+        F.col("weight").alias("n_rows"),
+        "oversized",
     )
 
 

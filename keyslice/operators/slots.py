@@ -33,15 +33,12 @@ def pack_number_slots(
         ``partition_id``, its ``lowest`` and ``highest`` number, ``n_rows`` and ``oversized``.
     """
     sizes = number_slots(df, key, slots).selectExpr("int(key_value) AS number", "n_rows AS weight")
-    return (
-        pack_groups(materialize(sizes), "number", budget)
-        .groupBy("partition_id")
-        .agg(
-            F.expr("min(number) AS lowest"),
-            F.expr("max(number) AS highest"),
-            F.expr("sum(weight) AS n_rows"),
-            F.expr("sum(weight) > max(target) AS oversized"),
-        )
+    return pack_groups(materialize(sizes), "number", budget).selectExpr(
+        "partition_id",
+        "first.number AS lowest",
+        "last.number AS highest",
+        "weight AS n_rows",
+        "oversized",
     )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_rows, write_tables
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +17,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # The tests run many tiny queries, which the JVM's optimizing compiler only slows down.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.default.parallelism", "8")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
@@ -31,10 +35,16 @@ def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
-def shop_folder(request, spark, tmp_path_factory):
+@pytest.fixture(scope="session")
+def shop_folders(spark, sample_folder, tmp_path_factory):
     """The shop's tables in three forms: as sampled, full of awkward rows, and without rows."""
-    if request.param == "sample":
-        return request.getfixturevalue("sample_folder")
-    tables = odd_rows() if request.param == "odd" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), tables)
+    return {
+        "sample": sample_folder,
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_rows()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def shop_folder(request, shop_folders):
+    return shop_folders[request.param]

@@ -65,4 +65,5 @@ def assert_matches_sql(df, folder, sql):
     expected = query(folder, sql)
     assert df.columns == expected.column_names
     found, wanted = counted(row.asDict(True) for row in df.collect()), counted(expected.to_pylist())
-    assert found == wanted, f"extra {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
+    extra, missing = list(found - wanted), list(wanted - found)
+    assert not extra and not missing, f"on {folder}: extra {extra[:3]}, missing {missing[:3]}"

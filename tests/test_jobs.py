@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,6 +19,16 @@ def jobs_with_sql():
                 yield pytest.param(names[job], sql, id=job)
 
 
+@pytest.fixture(scope="module")
+def pool():
+    """On tables this small Spark mostly waits, so the three forms are run side by side."""
+    with ThreadPoolExecutor(3) as executor:
+        yield executor
+
+
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, shop_folder, job, sql):
-    assert_matches_sql(job(spark, shop_folder), shop_folder, sql)
+def test_job_matches_its_sql(spark, shop_folders, pool, job, sql):
+    def check(folder):
+        assert_matches_sql(job(spark.newSession(), folder), folder, sql)
+
+    list(pool.map(check, shop_folders.values()))

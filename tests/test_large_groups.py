@@ -13,6 +13,14 @@ from tests import brute_force
 from tests.support import in_order, physical_plan, rows, table
 
 
+def partitions(weights, tasks):
+    """Yield each partition's number, first and last position, length and weight."""
+    numbers = brute_force.next_fit(weights, max(1, sum(weights) // tasks))
+    for number, run in groupby(range(len(weights)), numbers.__getitem__):
+        places = list(run)
+        yield number, places[0], places[-1], len(places), sum(weights[n] for n in places)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows are in the null group, a third in group 'hot', the rest in small ones."""
@@ -53,13 +61,19 @@ def test_packing_across_blocks_equals_packing_in_one_go(spark, monkeypatch, weig
     items = [(group, *item) for group in groups for item in enumerate(groups[group])]
     df = table(spark, "g string, n int, weight long", rng.sample(items, len(items)))
     packed = packing.pack_groups(df, "n", Budget.of_tasks(4), ["g"])
-    assert rows(packed, "g", "n", "partition_id") == in_order(
-        (group, *numbered)
-        for group, own in groups.items()
-        for numbered in enumerate(brute_force.next_fit(own, max(1, sum(own) // 4)))
+    assert rows(packed, "g", "partition_id", "first.n", "last.n", "n_items", "weight") == in_order(
+        (group, *partition) for group, own in groups.items() for partition in partitions(own, 4)
     )
 
 
+def test_packing_into_very_many_partitions(spark):
+    weights = random.Random(0).choices(range(9), k=3000)
+    df = table(spark, "n int, weight long", enumerate(weights))
+    packed = packing.pack_groups(df, "n", Budget.of_tasks(900))
+    found = rows(packed, "partition_id", "first.n", "last.n", "n_items", "weight")
+    assert found == list(partitions(weights, 900))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, monkeypatch, skewed, how):
     side = table(spark, "g string, x int", [(None, 1), ("hot", 2), ("hot", 3), ("5", 4), ("no", 5)])
