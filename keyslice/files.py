@@ -51,6 +51,11 @@ class Journal:
         names = (name for name in list_names(self._spark, self._folder) if name.endswith(".json"))
         return max((int(name.removesuffix(".json")) for name in names), default=-1)
 
+    def has(self, number: int) -> bool:
+        """Tell whether a record was published, without listing them all."""
+        file_system, location = _resolve(self._spark, self._path(number))
+        return file_system.exists(location)
+
     def read(self, number: int) -> Any:
         """Read one record."""
         return read_json(self._spark, self._path(number))

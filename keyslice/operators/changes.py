@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyslice.operators.joins import Lookup
+
 
 def latest_changes(changes: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
     """Keep each document's deciding change. A busy document's are combined on the map side."""
@@ -20,17 +22,37 @@ def latest_changes(changes: DataFrame, row_id: str, columns: Sequence[str]) -> D
     return latest.select(row_id, "__change.*")
 
 
-def apply_changes(
-    documents: DataFrame, latest: DataFrame, row_id: str, columns: Sequence[str]
-) -> DataFrame:
-    """Apply one change per document to ``columns``. Other columns stay, and are null in inserts."""
-    change = F.col("__change")
-    updates = latest.select(row_id, F.struct("change_type", *columns).alias("__change"))
-    return (
-        documents.join(updates, row_id, "full")
-        .where(~change["change_type"].eqNullSafe("delete"))
-        .withColumns(
-            {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in columns}
+class ChangeSet:
+    """The deciding change of each document, computed once. A small set is joined by broadcast.
+
+    Args:
+        columns: The columns that a change overwrites.
+    """
+
+    def __init__(self, changes: DataFrame, row_id: str, columns: Sequence[str]) -> None:
+        self._row_id, self._columns = row_id, columns
+        change = F.struct("change_type", *columns).alias("__change")
+        latest = latest_changes(changes, row_id, columns)
+        self._latest = Lookup(latest.select(row_id, change), [row_id])
+
+    def table(self) -> DataFrame:
+        """Return each changed document's id, ``change_type`` and new values."""
+        return self._latest.table.select(self._row_id, "__change.*")
+
+    def affected(self, documents: DataFrame) -> DataFrame:
+        """Keep the documents that have a change."""
+        return self._latest.semi_join(documents)
+
+    def apply(self, documents: DataFrame) -> DataFrame:
+        """Return the documents after the changes. Other columns stay, and are null in inserts."""
+        change = F.col("__change")
+        values = {
+            name: F.when(change.isNull(), F.col(name)).otherwise(change[name])
+            for name in self._columns
+        }
+        return (
+            self._latest.full_join(documents)
+            .where(~change["change_type"].eqNullSafe("delete"))
+            .withColumns(values)
+            .select(*documents.columns)
         )
-        .select(*documents.columns)
-    )

@@ -27,9 +27,7 @@ def join_groups(
 class Lookup:
     """A side table that is evaluated once, measured, and joined in the way that its size allows.
 
-    Without join columns it must have one row, whose values become constants. Otherwise it is
-    broadcast if it is small, and if not, shuffled with its hot join keys salted. A stream's hot
-    keys cannot be counted ahead, so a stream is shuffled unsalted, one batch at a time.
+    Without join columns it must have one row, whose values become constants.
 
     Attributes:
         table: The side table.
@@ -38,24 +36,52 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: Sequence[str], **measures: Column) -> None:
         self._on = list(on)
-        self.table = materialize(table) if on else table
         row_text = F.to_json(F.struct("*"))
-        own = F.sum(F.octet_length(row_text)) if on else F.first(row_text)
-        self._own_measure, *values = self.table.agg(own, *measures.values()).first()
+        if on:
+            self.table = materialize(table)
+            size = F.coalesce(F.sum(F.octet_length(row_text)), F.lit(0))
+            self._bytes, *values = self.table.agg(size, *measures.values()).first()
+        else:
+            self.table = table
+            self._only_row, *values = table.agg(F.first(row_text), *measures.values()).first()
+            self._bytes = len(self._only_row)
         self.measures = dict(zip(measures, values))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self._bytes <= MAX_BROADCAST_BYTES
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the table's other columns to ``rows`` by an ``inner`` or ``left`` join."""
+        """Add the table's other columns to ``rows`` by an ``inner`` or ``left`` join.
+
+        Null matches null. A large table is shuffled, with the hot join keys of ``rows`` salted.
+        Those of a stream cannot be counted ahead, so its batches are shuffled unsalted.
+        """
         if not self._on:
             # A plain literal would be copied into every expression that uses it.
-            values = constant([json.loads(self._own_measure)], ArrayType(self.table.schema))
+            values = constant([json.loads(self._only_row)], ArrayType(self.table.schema))
             return rows.select("*", F.inline(values))
-        if (self._own_measure or 0) <= MAX_BROADCAST_BYTES:
-            return join_groups(rows, F.broadcast(self.table), self._on, how)
-        if rows.isStreaming:
-            return join_groups(rows, self.table, self._on, how)
+        if self.is_small or rows.isStreaming:
+            return join_groups(rows, self._side(), self._on, how)
         return self._salted_join(rows, how)
 
+    def semi_join(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that have a match. Their join keys must not be hot."""
+        return rows.join(self._side(), self._on, "left_semi")
+
+    def full_join(self, rows: DataFrame) -> DataFrame:
+        """Join, keeping the unmatched rows of both sides. The keys must be unique and not null."""
+        if not self.is_small:
+            return rows.join(self.table, self._on, "full")
+        # Spark cannot broadcast in a full join, and would shuffle all the rows.
+        unmatched = self.table.join(self.semi_join(rows), self._on, "left_anti")
+        matched = rows.join(self._side(), self._on, "left")
+        return matched.unionByName(unmatched, allowMissingColumns=True)
+
+    def _side(self) -> DataFrame:
+        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
+
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counts = materialize(rows.groupBy(*self._on).agg(F.count("*").alias("__rows")))

@@ -19,11 +19,16 @@ from keyslice.operators.joins import Lookup
 from keyslice.operators.ordered import look_back
 from keyslice.workspace import materialize
 
-_CELL = "__range_cell"
+CELL = "__range_cell"
 
 
 class RangeSet:
-    """A range table, indexed once for any number of lookups."""
+    """A range table, indexed once for any number of lookups.
+
+    Attributes:
+        table: The ranges: ``range_id``, ``lo`` and ``hi``.
+        spans: The ranges with the cells that they hold, ``first_cell <= cell < end_cell``.
+    """
 
     def __init__(self, ranges: DataFrame) -> None:
         self.table = ranges.select("range_id", "lo", "hi")
@@ -31,38 +36,46 @@ class RangeSet:
         spans = self._cells.locate(self.table, string_key(ranges, "lo"), "first_cell")
         spans = self._cells.locate(spans, string_key(ranges, "hi"), "end_cell")
         end_cell = f"greatest(first_cell, if(hi IS NULL, {self._cells.count}, end_cell))"
-        self._spans = spans.withColumn("end_cell", F.expr(end_cell))
+        self.spans = spans.withColumn("end_cell", F.expr(end_cell))
 
     @cached_property
     def size(self) -> int:
         """The number of ranges."""
         return self.table.count()
 
-    def assign(self, df: DataFrame, key: Key) -> DataFrame:
-        """Return each row once for every range that holds its key, with that range's id."""
-        members = self._spans.where("first_cell < end_cell").select(
-            "range_id", F.expr(f"explode(sequence(first_cell, end_cell - 1)) AS {_CELL}")
+    def locate(self, df: DataFrame, key: Key) -> DataFrame:
+        """Add each row's ``CELL``, which is null for a null key."""
+        column = string_key(df, key)
+        located = self._cells.locate(df, column, CELL)
+        return located.withColumn(CELL, F.when(column.isNotNull(), F.col(CELL)))
+
+    def assign(self, located: DataFrame) -> DataFrame:
+        """Return each located row once for every range that holds it, with the ``range_id``."""
+        members = self.spans.where("first_cell < end_cell").select(
+            "range_id", F.expr(f"explode(sequence(first_cell, end_cell - 1)) AS {CELL}")
         )
-        return Lookup(members, [_CELL]).attach(self._with_cell(df, key)).drop(_CELL)
+        return Lookup(members, [CELL]).attach(located).drop(CELL)
 
     def cover(self, df: DataFrame, key: Key) -> DataFrame:
         """Add to each row ``n_ranges``, how many ranges hold it, and the smallest of their ids."""
-        covered = self._coverage.attach(self._with_cell(df, key), "left")
-        return covered.fillna({"n_ranges": 0}).drop(_CELL)
+        covered = self._coverage.attach(self.locate(df, key), "left")
+        return covered.fillna({"n_ranges": 0}).drop(CELL)
 
-    def count(self, df: DataFrame, key: Key) -> DataFrame:
-        """Return the ranges with ``n_rows``. However they overlap, each row is counted once only.
+    def count(self, located: DataFrame, weight: str = "1") -> DataFrame:
+        """Return the ranges with ``n_rows``, the total ``weight`` of the located rows in them.
 
-        A range holds the rows before its last cell's end, less those before its first cell.
+        That is the weight before the end of a range's last cell less the weight before its first,
+        so overlapping ranges cost nothing extra.
         """
-        per_cell = self._with_cell(df, key).groupBy(_CELL).count().dropna()
-        edges = self._spans.select(
-            *self.table.columns, F.expr(f"stack(2, first_cell, -1, end_cell, 1) AS ({_CELL}, sign)")
+        per_cell = located.groupBy(CELL).agg(F.expr(f"sum({weight}) AS weight")).dropna()
+        edges = self.spans.select(
+            *self.table.columns, F.expr(f"stack(2, first_cell, -1, end_cell, 1) AS ({CELL}, sign)")
         )
+        # An edge has no weight, and so sorts before the rows of its cell.
         marks = look_back(
             edges.unionByName(per_cell, allowMissingColumns=True),
-            [_CELL, "count"],
-            sums={"before": F.col("count")},
+            [CELL, "weight"],
+            sums={"before": F.col("weight")},
             at_most=2 * self.size + self._cells.count,
         )
         return (
@@ -71,11 +84,6 @@ class RangeSet:
             .agg(F.expr("sum(sign * before) AS n_rows"))
         )
 
-    def _with_cell(self, df: DataFrame, key: Key) -> DataFrame:
-        column = string_key(df, key)
-        located = self._cells.locate(df, column, _CELL)
-        return located.withColumn(_CELL, F.when(column.isNotNull(), F.col(_CELL)))
-
     @cached_property
     def _coverage(self) -> Lookup:
         """Count the ranges over each cell without listing every cell of every range.
@@ -85,7 +93,7 @@ class RangeSet:
         """
         widths = [1 << level for level in range(self._cells.count.bit_length())]
         runs = (
-            self._spans.withColumn("width", F.explode(F.lit(widths).cast("array<bigint>")))
+            self.spans.withColumn("width", F.explode(F.lit(widths).cast("array<bigint>")))
             .selectExpr("*", "(first_cell + width - 1) div width AS a", "end_cell div width AS b")
             .where("a < b")
             .selectExpr("*", "stack(2, if(a % 2 = 1, a, NULL), if(b % 2 = 1, b - 1, NULL)) AS run")
@@ -94,27 +102,29 @@ class RangeSet:
             .agg(F.count("*").alias("n_ranges"), F.min("range_id").alias("range_id"))
         )
         per_cell = (
-            runs.withColumn(_CELL, F.expr("explode(sequence(run * width, (run + 1) * width - 1))"))
-            .groupBy(_CELL)
+            runs.withColumn(CELL, F.expr("explode(sequence(run * width, (run + 1) * width - 1))"))
+            .groupBy(CELL)
             .agg(F.sum("n_ranges").alias("n_ranges"), F.min("range_id").alias("range_id"))
         )
-        return Lookup(per_cell, [_CELL])
+        return Lookup(per_cell, [CELL])
 
 
 def assign_ranges(df: DataFrame, key: Key, ranges: DataFrame) -> DataFrame:
     """Label each row with the ``range_id`` of every range that holds it; drop rows in none."""
-    return RangeSet(ranges).assign(df, key)
+    range_set = RangeSet(ranges)
+    return range_set.assign(range_set.locate(df, key))
 
 
 def range_counts(df: DataFrame, key: Key, ranges: DataFrame) -> DataFrame:
     """Return ``range_id``, ``lo``, ``hi`` and ``n_rows`` for every range, empty ones included."""
-    return RangeSet(ranges).count(df, key)
+    range_set = RangeSet(ranges)
+    return range_set.count(range_set.locate(df, key))
 
 
 def range_report(df: DataFrame, key: Key, ranges: DataFrame) -> DataFrame:
     """Extend ``range_counts`` by ``range_no``, the place in key order, and ``total_rows``."""
     range_set = RangeSet(ranges)
-    counts = materialize(range_set.count(df, key))
+    counts = materialize(range_set.count(range_set.locate(df, key)))
     numbered = look_back(
         counts, ["lo", "range_id"], sums={"range_no": F.lit(1)}, at_most=range_set.size
     )
@@ -134,19 +144,22 @@ def collation_shift(df: DataFrame, key: Key, ranges: DataFrame) -> DataFrame:
         ``range_id``; ``n_exact`` and ``n_loose``, the rows that it holds here and there; and
         ``n_lost`` and ``n_gained``, the rows that it holds only here and only there.
     """
-    key_column = string_key(df, key)
-    keys = df.select(key_column.alias("key"), fold_case_and_padding(key_column).alias("folded"))
-    folded = ranges.select(
-        "range_id", *(fold_case_and_padding(F.col(end)).alias(end) for end in ("lo", "hi"))
-    )
-    held = Lookup(folded, ["range_id"]).attach(assign_ranges(keys, "key", ranges))
-    exact = held.groupBy("range_id").agg(
-        F.expr("count(*) AS n_exact"),
-        F.expr("count_if((lo IS NULL OR lo <= folded) AND (hi IS NULL OR folded < hi)) AS n_both"),
+    folded_bounds = {end: fold_case_and_padding(F.col(end)) for end in ("lo", "hi")}
+    exact, loose = RangeSet(ranges), RangeSet(ranges.withColumns(folded_bounds))
+    located = loose.locate(df, fold_case_and_padding(string_key(df, key)))
+    located = exact.locate(located.withColumnRenamed(CELL, "loose_cell"), key)
+    moves = materialize(located.groupBy(CELL, "loose_cell").count())
+
+    stays = "loose_cell >= first_cell AND loose_cell < end_cell"
+    held = (
+        exact.assign(moves)
+        .join(loose.spans, "range_id")
+        .groupBy("range_id")
+        .agg(F.expr("sum(count) AS n_exact"), F.expr(f"sum(if({stays}, count, 0)) AS n_both"))
     )
     return (
-        range_counts(keys, "folded", folded)
-        .join(exact, "range_id", "left")
+        loose.count(moves.withColumn(CELL, F.col("loose_cell")), weight="count")
+        .join(held, "range_id", "left")
         .fillna(0)
         .selectExpr(
             "range_id",

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyslice.operators.changes import apply_changes, latest_changes
+from keyslice.operators.changes import ChangeSet
 from keyslice.operators.replica import reconcile
 from keyslice.plans import RangePlan
 from keyslice.sinks.export import Export, VerificationError, partition_ids
-from keyslice.workspace import materialize
 
 
 def merge_changes(
@@ -29,15 +28,14 @@ def merge_changes(
     Returns:
         The partitions that were rewritten.
     """
-    latest = materialize(latest_changes(changes, row_id, columns))
-    touched = export.place(latest).select("partition_id")
+    change_set = ChangeSet(changes, row_id, columns)
+    touched = export.place(change_set.table()).select("partition_id")
     if export.key != row_id:
-        holders = export.read().join(latest, row_id, "left_semi")
-        touched = touched.union(holders.select("partition_id"))
+        touched = touched.union(change_set.affected(export.read()).select("partition_id"))
     partitions = partition_ids(touched)
     if partitions:
         stored = export.read(partitions).select(*export.schema.names)
-        merged = export.place(apply_changes(stored, latest, row_id, columns))
+        merged = export.place(change_set.apply(stored))
         export.commit(export.write(merged, export.next_run), replacing=partitions)
     return partitions
 

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from keyslice.functions.keys import string_key
 from keyslice.operators.balance import plan_ranges
 from keyslice.operators.changes import latest_changes
+from keyslice.operators.joins import Lookup
 from keyslice.plans import Budget
 from keyslice.sinks.export import Export, partition_ids
 from keyslice.streaming.feed import FeedJob, distinct_changes
 from keyslice.streaming.results import RunningTotals, Snapshots
-from keyslice.workspace import materialize
 
 
 class PlanAuditor(FeedJob):
@@ -45,11 +45,12 @@ class PlanAuditor(FeedJob):
         return states.writeStream.outputMode("update").foreachBatch(self._audit)
 
     def _audit(self, batch: DataFrame, batch_id: int) -> None:
-        now, plan = materialize(batch), self._baseline.plan
-        touched = partition_ids(plan.label(now, "key_value"))
+        now, plan = Lookup(batch, ["key_value"]), self._baseline.plan
+        touched = partition_ids(plan.label(now.table, "key_value"))
         planned = self._baseline.read(touched).select(self._baseline.key, F.lit(1))
-        before = self._flips.parts(batch_id - 1).union(planned).join(now, "key_value", "left_semi")
-        self._flips.publish(before.withColumn("n_rows", -F.col("n_rows")).union(now), batch_id)
+        before = now.semi_join(self._flips.parts(batch_id - 1).union(planned))
+        difference = before.withColumn("n_rows", -F.col("n_rows")).union(now.table)
+        self._flips.publish(difference, batch_id)
 
         flips = self._flips.added(batch_id)
         drift = self._audits.read(batch_id - 1).selectExpr("partition_id", "0", "actual - expected")

@@ -29,7 +29,7 @@ class Snapshots:
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, unless that batch was published before."""
-        if batch_id <= self._journal.last_number():
+        if self._journal.has(batch_id):
             # Spark saves a batch's state only if all of its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyslice import Budget
 from keyslice.operators import joins, ordered, packing
+from keyslice.operators.changes import ChangeSet
 from tests import brute_force
 from tests.support import in_order, physical_plan, rows, table
 
@@ -84,3 +85,15 @@ def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, monkeypatch, sk
     assert "__salt" in physical_plan(salted) and "__salt" not in physical_plan(broadcast)
     expected = skewed.join(side, skewed.g.eqNullSafe(side.g), how).drop(side.g)
     assert rows(salted) == rows(broadcast) == rows(expected)
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_documents_are_shuffled_only_for_a_large_change_set(spark, monkeypatch, is_small):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000 if is_small else 10)
+    documents = table(spark, "k string, v int, note string", zip("abc", (1, 2, 3), "xyz"))
+    changes = [(2, "a", "replace", None), (1, "a", "delete", None), (3, "b", "delete", None)]
+    changes += [(4, "d", "insert", 4), (5, "e", "delete", None)]
+    feed = table(spark, "change_id long, k string, change_type string, v int", changes)
+    changed = ChangeSet(feed, "k", ["v"]).apply(documents)
+    assert ("FullOuter" in physical_plan(changed)) != is_small
+    assert rows(changed) == [("a", None, "x"), ("c", 3, "z"), ("d", 4, None)]

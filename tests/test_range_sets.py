@@ -38,7 +38,7 @@ def keys(spark):
 
 
 def test_assign(range_set, keys):
-    assigned = range_set.assign(keys, "k")
+    assigned = range_set.assign(range_set.locate(keys, "k"))
     assert assigned.columns == ["n", "k", "range_id"]
     assert rows(assigned, "n", "range_id") == in_order((n, r) for n in HOLDERS for r in HOLDERS[n])
     assert not any(join in physical_plan(assigned) for join in ("NestedLoop", "Cartesian"))
@@ -46,7 +46,7 @@ def test_assign(range_set, keys):
 
 def test_count(range_set, keys):
     expected = [(r, lo, hi, sum(r in ids for ids in HOLDERS.values())) for r, lo, hi in RANGES]
-    assert rows(range_set.count(keys, "k")) == in_order(expected)
+    assert rows(range_set.count(range_set.locate(keys, "k"))) == in_order(expected)
 
 
 def test_cover(range_set, keys):
