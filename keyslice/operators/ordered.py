@@ -46,14 +46,21 @@ def sample_quantiles(df: DataFrame, value: Column, parts: int, total: int) -> li
 
 
 def split_large_groups(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], rows_per_task: int, min_tasks: int = 1
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    rows_per_task: int,
+    *,
+    min_tasks: int = 1,
+    total: int | None = None,
 ) -> DataFrame | None:
     """Add a ``BLOCK`` number that rises with ``order``, or return None if no group is large.
 
     A group is large if it has more than about ``rows_per_task`` rows, or more than one in
-    ``min_tasks`` of all rows. Only large groups span several blocks.
+    ``min_tasks`` of the ``total`` rows, which are counted unless given. Only large groups span
+    several blocks.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     tasks = min(max(min_tasks, math.ceil(total / rows_per_task)), _MAX_TASKS)
     if tasks == 1:
         return None
@@ -82,13 +89,13 @@ def look_back(
         order: The columns that order a group's rows.
         sums: New column names and what to add up. They are 0 in a group's first row.
         maxima: New column names and what to take the maximum of. They are null in the first row.
-        at_most: A known bound on the number of rows, which spares small tables the blocks.
+        at_most: A close bound on the number of rows. It spares a count, and few rows the blocks.
     """
     sums, maxima = sums or {}, maxima or {}
     blocks = None
     if at_most is None or at_most > FEW_ROWS:
         cores = df.sparkSession.sparkContext.defaultParallelism
-        blocks = split_large_groups(df, by, order, ROWS_PER_TASK, min_tasks=cores)
+        blocks = split_large_groups(df, by, order, ROWS_PER_TASK, min_tasks=cores, total=at_most)
     if blocks is None:
         return df.withColumns(_over_earlier(Window.partitionBy(*by).orderBy(*order), sums, maxima))
 

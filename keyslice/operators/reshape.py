@@ -86,7 +86,9 @@ def read_batch_bounds(df: DataFrame, key: Key, plan: RangePlan, batch_size: int)
         ``partition_id``, ``batch_no``, ``first_key``, ``last_key`` and ``n_rows``.
     """
     keys = plan.label(df.select(string_key(df, key).alias("key")).dropna(), "key")
-    numbered = look_back(keys, ["key"], ["partition_id"], sums={"place": F.lit(1)})
+    numbered = look_back(
+        keys, ["key"], ["partition_id"], sums={"place": F.lit(1)}, at_most=sum(plan.sizes)
+    )
     return numbered.groupBy("partition_id", F.expr(f"place div {batch_size} AS batch_no")).agg(
         F.min("key").alias("first_key"),
         F.max("key").alias("last_key"),
