@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.functions.keys import Key, string_key
+from keyslice.functions.literals import constant
 from keyslice.functions.text import fold_case_and_padding
 from keyslice.operators.cells import cells_between
 from keyslice.operators.joins import Lookup
@@ -51,10 +52,12 @@ class RangeSet:
 
     def assign(self, located: DataFrame) -> DataFrame:
         """Return each located row once for every range that holds it, with the ``range_id``."""
-        members = self.spans.where("first_cell < end_cell").select(
-            "range_id", F.expr(f"explode(sequence(first_cell, end_cell - 1)) AS {CELL}")
-        )
-        return Lookup(members, [CELL]).attach(located).drop(CELL)
+        runs = Lookup(self._runs(), ["__width", "__run"], widths=F.collect_set("__width"))
+        # A cell is part of one run of each width. Disjoint ranges have only runs of width 1.
+        widths = F.explode(constant(sorted(runs.measures["widths"]), "array<bigint>"))
+        probes = located.withColumn("__width", widths)
+        probes = probes.withColumn("__run", F.expr(f"{CELL} div __width"))
+        return runs.attach(probes).drop(CELL, "__width", "__run")
 
     def cover(self, df: DataFrame, key: Key) -> DataFrame:
         """Add to each row ``n_ranges``, how many ranges hold it, and the smallest of their ids."""
@@ -84,27 +87,34 @@ class RangeSet:
             .agg(F.expr("sum(sign * before) AS n_rows"))
         )
 
-    @cached_property
-    def _coverage(self) -> Lookup:
-        """Count the ranges over each cell without listing every cell of every range.
+    def _runs(self) -> DataFrame:
+        """Split every span into aligned runs of 1, 2, 4, ... cells, at most two of each width.
 
-        A span is the union of at most two aligned runs of 1, 2, 4, ... cells each. The ranges are
-        aggregated per run, and each cell then gathers the runs that it is part of.
+        Listing the cells themselves would be quadratic for ranges that overlap widely.
         """
         widths = [1 << level for level in range(self._cells.count.bit_length())]
-        runs = (
-            self.spans.withColumn("width", F.explode(F.lit(widths).cast("array<bigint>")))
+        # Runs a to b - 1 lie within the span. Those that do not pair up into a wider run are kept.
+        unpaired = "stack(2, if(a % 2 = 1, a, NULL), if(b % 2 = 1, b - 1, NULL))"
+        return (
+            self.spans.withColumn("width", F.explode(constant(widths, "array<bigint>")))
             .selectExpr("*", "(first_cell + width - 1) div width AS a", "end_cell div width AS b")
             .where("a < b")
-            .selectExpr("*", "stack(2, if(a % 2 = 1, a, NULL), if(b % 2 = 1, b - 1, NULL)) AS run")
-            .dropna(subset="run")
-            .groupBy("width", "run")
-            .agg(F.count("*").alias("n_ranges"), F.min("range_id").alias("range_id"))
+            .selectExpr("range_id", "width AS __width", f"{unpaired} AS __run")
+            .dropna(subset="__run")
         )
+
+    @cached_property
+    def _coverage(self) -> Lookup:
+        """Aggregate the ranges per run, and then the runs per cell."""
+        first_id = F.min("range_id").alias("range_id")
+        cells = F.expr("explode(sequence(__run * __width, (__run + 1) * __width - 1))")
         per_cell = (
-            runs.withColumn(CELL, F.expr("explode(sequence(run * width, (run + 1) * width - 1))"))
+            self._runs()
+            .groupBy("__width", "__run")
+            .agg(F.count("*").alias("n_ranges"), first_id)
+            .withColumn(CELL, cells)
             .groupBy(CELL)
-            .agg(F.sum("n_ranges").alias("n_ranges"), F.min("range_id").alias("range_id"))
+            .agg(F.sum("n_ranges").alias("n_ranges"), first_id)
         )
         return Lookup(per_cell, [CELL])
 

@@ -128,6 +128,11 @@ class Export:
         """The number for a run that starts now."""
         return max((folder.run_no for folder in self.folders), default=0) + 1
 
+    @property
+    def pending(self) -> int:
+        """How many partitions the job that began the export has yet to write."""
+        return self.progress.get("pending", 0)
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Read some or all partitions, with ``run_no`` and ``partition_id``. No other is opened."""
         wanted = None if partitions is None else set(partitions)

@@ -28,6 +28,9 @@ def merge_changes(
     Returns:
         The partitions that were rewritten.
     """
+    _require_complete(export)
+    if export.key.split(".")[0] not in (row_id, *columns):
+        raise ValueError(f"the changes do not set {export.key}, so inserts could not be placed")
     change_set = ChangeSet(changes, row_id, columns)
     touched = export.place(change_set.table()).select("partition_id")
     if export.key != row_id:
@@ -49,6 +52,7 @@ def repair(export: Export, source: DataFrame) -> list[int]:
     Raises:
         VerificationError: if some range still differs afterwards.
     """
+    _require_complete(export)
     damaged = _damaged_partitions(export, source)
     if damaged:
         rows = export.place(source).where(F.col("partition_id").isin(damaged))
@@ -58,6 +62,11 @@ def repair(export: Export, source: DataFrame) -> list[int]:
     return damaged
 
 
+def _require_complete(export: Export) -> None:
+    if export.plan is None or export.pending:
+        raise ValueError(f"{export.path} is not a finished export laid out by one plan")
+
+
 def _damaged_partitions(export: Export, source: DataFrame) -> list[int]:
     # A plan made from no rows still puts whatever there is now into partition 0.
     plan = export.plan if export.plan.count else RangePlan(sizes=(0,))

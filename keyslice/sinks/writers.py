@@ -39,18 +39,19 @@ def export_ranges(
     """
     export = Export.resume(df.sparkSession, path, key, RangePlan)
     if export is None:
-        export = Export.create(df, key, balanced_plan(df, key, budget), path)
+        plan = balanced_plan(df, key, budget)
+        export = Export.create(df, key, plan, path, pending=plan.count)
     run_no = export.next_run
     for wave in pending_waves(export, partitions_per_commit, stop_before):
         written = write_wave(export, df, wave, run_no)
         require_sizes(written, {partition: export.plan.sizes[partition] for partition in wave})
-        export.commit(written, completed=wave.stop)
+        export.commit(written, pending=export.pending - len(wave))
     return export
 
 
 def pending_waves(export: Export, size: int, stop_before: int | None = None) -> Sequence[range]:
     """Group the partitions that a range export has not completed into consecutive waves."""
-    pending = range(export.plan.count)[export.progress.get("completed", 0) : stop_before]
+    pending = range(export.plan.count)[export.plan.count - export.pending : stop_before]
     return [pending[start : start + size] for start in range(0, len(pending), size)]
 
 
@@ -69,10 +70,11 @@ def export_slots(
     """
     export = Export.resume(df.sparkSession, path, key, Slots)
     if export is None:
-        export = Export.create(df, key, slots, path, keep_remainder=keep_remainder)
-    if "completed" not in export.progress:
+        pending = slots.count + keep_remainder
+        export = Export.create(df, key, slots, path, keep_remainder=keep_remainder, pending=pending)
+    if export.pending:
         rows = export.place(df) if keep_remainder else slots.select(df, key)
-        export.commit(export.write(rows, export.next_run), completed=slots.count)
+        export.commit(export.write(rows, export.next_run), pending=0)
     return export
 
 

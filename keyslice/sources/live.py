@@ -54,18 +54,19 @@ def scan_live(
         position = _last_change(feed)
         documents = collection.documents()
         plan = balanced_plan(documents, key, budget)
-        export = Export.create(documents, key, plan, path, feed_position=position)
+        export = Export.create(documents, key, plan, path, pending=plan.count, position=position)
 
     run_no = export.next_run
     for wave in pending_waves(export, partitions_per_commit):
-        export.commit(write_wave(export, collection.documents(), wave, run_no), completed=wave.stop)
+        written = write_wave(export, collection.documents(), wave, run_no)
+        export.commit(written, pending=export.pending - len(wave))
 
     missed = collection.changes()
-    if (position := export.progress["feed_position"]) is not None:
+    if (position := export.progress["position"]) is not None:
         missed = missed.where(F.col("change_id") > position)
     if (end := _last_change(missed)) is not None:
         merge_changes(export, missed.where(F.col("change_id") <= end), key, columns)
-        export.commit([], feed_position=end)
+        export.commit([], position=end)
     return export
 
 

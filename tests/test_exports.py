@@ -116,6 +116,16 @@ def test_merge_moves_documents_between_slots_and_the_remainder(spark, documents,
     assert moved == [("b", "2", 1), ("c", "02", REMAINDER), ("d", "1", 0)]
 
 
+def test_merges_that_would_lose_or_repeat_documents_are_refused(spark, documents, path):
+    changes = table(spark, CHANGE_SCHEMA, [(1, "z", "insert", "2")])
+    unfinished = export_ranges(documents, "k", path, THREE_TASKS, stop_before=0)
+    with pytest.raises(ValueError, match="not a finished export"):
+        merge_changes(unfinished, changes, "k", ["store"])
+    by_note = Export.create(documents, "note", RangePlan(), f"{path}-by-note")
+    with pytest.raises(ValueError, match="do not set note"):
+        merge_changes(by_note, changes, "k", ["store"])
+
+
 def test_repair_copies_only_damaged_ranges(spark, documents, path):
     copy = table(spark, DOCUMENT_SCHEMA, [*DOCUMENTS[:5], DOCUMENTS[0], ("g", "1", None)])
     export = Export.create(copy, "k", RangePlan(("d", "f"), (2, 2, 2)), path)
