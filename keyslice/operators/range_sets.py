@@ -17,7 +17,7 @@ from keyslice.functions.literals import constant
 from keyslice.functions.text import fold_case_and_padding
 from keyslice.operators.cells import cells_between
 from keyslice.operators.joins import Lookup
-from keyslice.operators.ordered import look_back
+from keyslice.operators.ordered import FEW_ROWS, look_back
 from keyslice.workspace import materialize
 
 CELL = "__range_cell"
@@ -74,13 +74,13 @@ class RangeSet:
         edges = self.spans.select(
             *self.table.columns, F.expr(f"stack(2, first_cell, -1, end_cell, 1) AS ({CELL}, sign)")
         )
+        marks = edges.unionByName(per_cell, allowMissingColumns=True)
+        most = 2 * self.size + self._cells.count
+        if most > FEW_ROWS:
+            # So many marks are read several times, which must not scan the rows again.
+            marks = materialize(marks)
         # An edge has no weight, and so sorts before the rows of its cell.
-        marks = look_back(
-            edges.unionByName(per_cell, allowMissingColumns=True),
-            [CELL, "weight"],
-            sums={"before": F.col("weight")},
-            at_most=2 * self.size + self._cells.count,
-        )
+        marks = look_back(marks, [CELL, "weight"], sums={"before": F.col("weight")}, at_most=most)
         return (
             marks.dropna(subset="sign")
             .groupBy(*self.table.columns)

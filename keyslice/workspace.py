@@ -43,7 +43,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the user has not chosen."""
+    """Within the block, apply those of the settings that the user has not chosen.
+
+    Other threads of the session see them meanwhile, so they must not affect any result.
+    """
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from keyslice.operators import cells, joins, ordered
+from keyslice.operators import cells, joins, ordered, range_sets
 from keyslice.operators.range_sets import RangeSet
 from tests.brute_force import holds
 from tests.support import in_order, physical_plan, rows, table
@@ -29,6 +29,7 @@ def range_set(request, spark):
             patch.setattr(cells, "CUTS_PER_PAGE", 4)
             patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
             patch.setattr(ordered, "FEW_ROWS", 0)
+            patch.setattr(range_sets, "FEW_ROWS", 0)
         yield RangeSet(table(spark, "range_id long, lo string, hi string", RANGES))
 
 
