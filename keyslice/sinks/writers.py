@@ -31,6 +31,7 @@ def export_ranges(
 
     Args:
         partitions_per_commit: How many partitions are written together, and are lost in a crash.
+            Each such wave reads the source once, filtered to its keys.
         stop_before: End this run before the given partition, say to fit a maintenance window.
 
     Raises:
@@ -72,6 +73,8 @@ def export_slots(
     if export is None:
         pending = slots.count + keep_remainder
         export = Export.create(df, key, slots, path, keep_remainder=keep_remainder, pending=pending)
+    elif export.plan != slots:
+        raise ValueError(f"{path} holds an export by another interval, {export.plan}")
     if export.pending:
         rows = export.place(df) if keep_remainder else slots.select(df, key)
         export.commit(export.write(rows, export.next_run), pending=0)

@@ -71,6 +71,9 @@ def test_an_export_by_another_key_is_not_continued(documents, path):
         export_ranges(documents, "note", path)
     with pytest.raises(ValueError, match="another"):
         export_slots(documents, "k", Slots(1, 2), path)
+    by_slots = Export.create(documents, "store", Slots(1, 2), f"{path}-by-slots")
+    with pytest.raises(ValueError, match="another"):
+        export_slots(documents, "store", Slots(1, 3), by_slots.path)
 
 
 def test_lookups_open_only_needed_folders_and_damage_is_noticed(documents, path):
