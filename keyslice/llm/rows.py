@@ -51,8 +51,12 @@ def unwrap(wrapped: DataFrame, *names: str, **results: Column) -> DataFrame:
     """Return the wrapped rows' own columns, then the columns ``names`` and the ``results``."""
     results = {name: F.col(name) for name in names} | results
     own = (name for name in wrapped.schema["row"].dataType.names if name.lower() not in results)
-    columns = {name: F.col("row")[name] for name in own} | results
-    return wrapped.select(*(column.alias(name) for name, column in columns.items()))
+    # In one step, a name in a result's lambda could resolve to one of the row's own columns.
+    computed = wrapped.select("row", *(value.alias(f"new_{name}") for name, value in results.items()))
+    return computed.select(
+        *(F.col("row")[name].alias(name) for name in own),
+        *(F.col(f"new_{name}").alias(name) for name in results),
+    )
 
 
 def doc_id_of(key_id: Column) -> Column:
