@@ -75,7 +75,7 @@ def plan_mix(
             )
         )
     taken = F.col("size") * F.col("copies")
-    return unwrap(rows.join(plan.side, KEY), "size", "source_size", "target", "copies", taken=taken)
+    return unwrap(rows.join(plan.df, KEY), "size", "source_size", "target", "copies", taken=taken)
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:

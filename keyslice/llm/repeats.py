@@ -66,23 +66,24 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 200) -> DataFrame:
         start = F.col("start") + F.col("offset")
         span = F.struct(start.alias("start"), (start + F.col("run") + min_bytes - 1).alias("end"))
         found = scratch.keep(
-            occurrences.join(runs.side, _SEGMENT)
+            occurrences.join(runs.df, _SEGMENT)
             .groupBy(*KEY)
             .agg(F.collect_set(span).alias("spans"))
         )
     schema = "removed_spans array<struct<start:int,end:int>>, kept_bytes binary"
     cut = text_function(_cut_spans, schema)(F.col("text"), F.coalesce("spans", F.array()))
-    cleaned = rows.join(found.side, KEY, "left").select("row", cut.alias("cut"))
+    cleaned = rows.join(found.df, KEY, "left").select("row", cut.alias("cut"))
     return unwrap(cleaned.select("row", "cut.*"), "removed_spans", "kept_bytes")
 
 
 def _segments_with_rivals(rows: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """List the segments, without their bytes, that have any window to be compared with."""
     schema = "id long, digest long, start int, load int, bucket long, content long, periodic boolean"
-    segments = scratch.store(map_texts(rows, partial(_segments, width), schema, *KEY)).df
     claims = F.sum(1 + F.col("periodic").cast("int")).alias("claims")
-    contested = scratch.store(segments.groupBy("bucket").agg(claims).where("claims > 1"))
-    return scratch.store(segments.join(contested.side, "bucket").drop("claims", "periodic")).df
+    with Scratch(rows.sparkSession, "segments") as briefly:
+        segments = briefly.store(map_texts(rows, partial(_segments, width), schema, *KEY)).df
+        contested = briefly.store(segments.groupBy("bucket").agg(claims).where("claims > 1")).df
+        return scratch.store(segments.join(contested, "bucket").drop("claims", "periodic")).df
 
 
 def _segments(width: int, texts: Texts, ids: pa.Array, digests: pa.Array) -> Columns:
@@ -160,7 +161,7 @@ def _with_bytes(segments: DataFrame, rows: DataFrame, width: int, scratch: Scrat
         return wanted | {"bytes": [texts.raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]}
 
     schema = "bucket long, content long, copies long, parts long, load int, bytes binary"
-    holders = rows.select(*KEY, "text").dropDuplicates(KEY).join(by_doc.side, KEY)
+    holders = rows.select(*KEY, "text").dropDuplicates(KEY).join(by_doc.df, KEY)
     return map_texts(holders, fetch, schema, "segments")
 
 

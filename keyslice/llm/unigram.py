@@ -45,7 +45,7 @@ def score_unigrams(docs: DataFrame, training: DataFrame, *, smoothing: float = 0
     mass = n_training + smoothing * (vocabulary.n_rows + (n_ends > 0) + 1)
     n_tokens = F.col("n_words") + 1
     return unwrap(
-        rows.join(sums.side, KEY),
+        rows.join(sums.df, KEY),
         n_tokens=n_tokens,
         n_known=F.col("n_known") + int(n_ends > 0),
         train_tokens=F.lit(n_training).cast("long"),
