@@ -15,22 +15,26 @@ from keyslice.operators.profile import (
 )
 from keyslice.operators.range_sets import assign_ranges, range_counts, range_report
 from keyslice.operators.range_tables import close_gaps, pack_ranges
-from keyslice.operators.scan import scan_string_numbers, scan_string_ranges
+from keyslice.operators.report import PlanReport
+from keyslice.operators.scan import LayoutError, scan_string_numbers, scan_string_ranges
 from keyslice.operators.skew import hot_keys
 from keyslice.operators.slots import number_slots
 from keyslice.plans import Budget, RangePlan, Slots
 from keyslice.plans.options import OptionError
 from keyslice.sinks.export import Export
 from keyslice.sinks.writers import export_ranges, export_slots
-from keyslice.sources.configured import scan_configured
+from keyslice.sources.configured import load_configured, scan_configured
 from keyslice.sources.jdbc import scan_jdbc
-from keyslice.sources.pushed import scan_pushed
+from keyslice.sources.pushed import KeyedFiles, scan_pushed, store_in_key_order
 
 __all__ = [
     "Budget",
     "Export",
+    "KeyedFiles",
+    "LayoutError",
     "NullKeyError",
     "OptionError",
+    "PlanReport",
     "RangePlan",
     "Slots",
     "assign_ranges",
@@ -48,6 +52,7 @@ __all__ = [
     "filter_match",
     "hot_keys",
     "key_bounds",
+    "load_configured",
     "number_slots",
     "pack_ranges",
     "plan_ranges",
@@ -61,4 +66,5 @@ __all__ = [
     "scan_string_numbers",
     "scan_string_ranges",
     "size_partitions",
+    "store_in_key_order",
 ]

@@ -1,4 +1,4 @@
-"""The command line: count, plan or export a collection as an option map describes it."""
+"""The command line: count, plan, report on or export a collection as an option map describes it."""
 
 from __future__ import annotations
 
@@ -6,44 +6,68 @@ import argparse
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from keyslice.operators.balance import plan_ranges
 from keyslice.operators.buckets import NullKeyError
 from keyslice.operators.filters import filter_match
+from keyslice.operators.report import PlanReport
+from keyslice.operators.scan import LayoutError
 from keyslice.operators.slots import number_slots
 from keyslice.plans import Slots
-from keyslice.plans.options import OPTION_NAMES, OptionError, ReadOptions
+from keyslice.plans.options import (
+    OPTION_NAMES,
+    SOURCE_OPTION_NAMES,
+    OptionError,
+    ReadOptions,
+    SourceOptions,
+)
 from keyslice.sinks.writers import export_ranges, export_slots
-from keyslice.sources.configured import open_collection, print_count
-from keyslice.sources.tables import Collections
+from keyslice.sources.configured import load_configured, open_source
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Wrong options end it with status 2 before any row is read."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    options = dict(arguments.options)
     try:
-        read = ReadOptions.parse(options)
-        spark = SparkSession.builder.getOrCreate()
-        collections = Collections(spark, arguments.tables, arguments.format)
+        options = _option_map(arguments)
+        source = SourceOptions.parse(options)
+        spark, read = SparkSession.builder.getOrCreate(), source.read
         if arguments.command == "count":
-            print_count(collections, options, arguments.match)
+            print(load_configured(spark, options).count())
             return
-        rows = filter_match(open_collection(collections, read), arguments.match)
+        rows = filter_match(open_source(spark, source), source.match)
         if arguments.command == "plan":
-            _print_plan(rows, read)
+            plan = number_slots if isinstance(read.strategy, Slots) else plan_ranges
+            _print_rows(plan(rows, read.key, read.strategy).orderBy("partition_id"))
+        elif arguments.command == "report":
+            _print_report(rows, read)
         else:
             _export(rows, read, arguments.to)
-    except (OptionError, NullKeyError) as error:
+    except (OptionError, NullKeyError, LayoutError, AnalysisException) as error:
         parser.error(str(error))
 
 
-def _print_plan(rows: DataFrame, read: ReadOptions) -> None:
-    plan = number_slots if isinstance(read.strategy, Slots) else plan_ranges
-    for partition in plan(rows, read.key, read.strategy).orderBy("partition_id").toLocalIterator():
-        print(json.dumps(partition.asDict()))
+def _option_map(arguments: argparse.Namespace) -> dict[str, str]:
+    """Turn the flags into the options that they stand for."""
+    options = {"format": arguments.format, "match": arguments.match} | dict(arguments.options)
+    if arguments.tables:
+        collection = ReadOptions.parse(options).collection
+        options["path"] = f"{arguments.tables}/{collection}.{options['format']}"
+    return options
+
+
+def _print_rows(df: DataFrame) -> None:
+    for row in df.toLocalIterator():
+        print(json.dumps(row.asDict()))
+
+
+def _print_report(rows: DataFrame, read: ReadOptions) -> None:
+    if isinstance(read.strategy, Slots):
+        raise OptionError("slots are not planned from the data; 'plan' lists their rows")
+    _print_rows(PlanReport(rows, read.key, read.strategy).table().orderBy("section", "entry_no"))
 
 
 def _export(rows: DataFrame, read: ReadOptions, path: str) -> None:
@@ -51,8 +75,7 @@ def _export(rows: DataFrame, read: ReadOptions, path: str) -> None:
         export = export_slots(rows, read.key, read.strategy, path)
     else:
         export = export_ranges(rows, read.key, path, read.strategy)
-    n_rows = sum(folder.n_rows for folder in export.folders)
-    print(f"{n_rows} rows in {len(export.folders)} folders")
+    print(f"{export.n_rows} rows in {len(export.folders)} folders")
 
 
 def _option(text: str) -> tuple[str, str]:
@@ -64,16 +87,16 @@ def _option(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--tables", required=True, help="folder of <collection>.<format> tables")
+    common.add_argument("--tables", help="folder of <collection>.<format> tables, instead of path=")
     common.add_argument("--format", default="parquet", help="their Spark format (default: parquet)")
-    common.add_argument("--match", help="a SQL condition that the rows must meet")
-    common.add_argument(
-        "options", nargs="+", type=_option, metavar="NAME=VALUE", help=", ".join(OPTION_NAMES)
-    )
+    common.add_argument("--match", default="", help="a SQL condition that the rows must meet")
+    names = ", ".join(OPTION_NAMES + SOURCE_OPTION_NAMES) + ", and any option of Spark's reader"
+    common.add_argument("options", nargs="+", type=_option, metavar="NAME=VALUE", help=names)
     parser = argparse.ArgumentParser(prog="keyslice", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("count", parents=[common], help="read in slices and print the row count")
     commands.add_parser("plan", parents=[common], help="print the slices as JSON lines")
+    commands.add_parser("report", parents=[common], help="print leaves and ranges, each recounted")
     export = commands.add_parser("export", parents=[common], help="write one folder per slice")
     export.add_argument("--to", required=True, help="the export to begin or to go on with")
     return parser

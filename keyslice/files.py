@@ -19,6 +19,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path as a full URI, which means the same to readers that lack Spark's settings."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a record."""
     file_system, location = _resolve(spark, path)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyslice.jobs import sql
-from keyslice.jobs.shop import STORES, load_table
+from keyslice.jobs.shop import CHANGED_COLUMNS, PAID, STORES, load_table
 from keyslice.operators import evaluate
 from keyslice.operators.balance import balanced_plan
+from keyslice.operators.changes import ChangeSet
+from keyslice.operators.report import PlanReport
 from keyslice.plans import Budget
 
 BEFORE_OCTOBER = "created_at IS NULL OR created_at < '2025-10-01'"
@@ -29,6 +31,28 @@ FROM plan LEFT JOIN receipts ON {sql.holds("_id")} GROUP BY partition_id, lo, hi
 """
 
 
+def plan_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan a read of the paid receipts, and recount its leaves and ranges after the change feed."""
+    receipts = load_table(spark, folder, "receipts").select("_id", *CHANGED_COLUMNS)
+    changes = ChangeSet(load_table(spark, folder, "receipt_changes"), "_id", CHANGED_COLUMNS)
+    return PlanReport(receipts, match=PAID).table(now=changes.apply(receipts))
+
+
+PLAN_REPORT_JOB_SQL = f"""
+WITH RECURSIVE {sql.plan_ctes(f"receipts WHERE {PAID}", "_id")}, {sql.CURRENT_RECEIPTS},
+entries AS (
+    SELECT 'leaf' AS section, (leaf_no - 1)::INT AS entry_no, if(leaf_no > 1, min_key, NULL) AS lo,
+        lead(min_key) OVER (ORDER BY leaf_no) AS hi, n_rows AS expected
+    FROM plan_leaves
+    UNION ALL SELECT 'partition', partition_id, lo, hi, n_rows FROM plan)
+SELECT entries.*, count(_id) AS actual, expected = actual AS is_equal,
+    sum(expected) OVER (PARTITION BY section)::BIGINT AS total_expected,
+    sum(actual) OVER (PARTITION BY section)::BIGINT AS total_actual
+FROM entries LEFT JOIN current_receipts ON {sql.holds("_id")} AND {PAID}
+GROUP BY section, entry_no, lo, hi, expected
+"""
+
+
 def replan_movement(spark: SparkSession, folder: str) -> DataFrame:
     """Count the receipts that would move from September's plan to each partition of a fresh one."""
     receipts = load_table(spark, folder, "receipts")

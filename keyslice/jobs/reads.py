@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyslice.functions.keys import compound_key
 from keyslice.functions.literals import constant_table
 from keyslice.jobs import sql
-from keyslice.jobs.shop import PAID, STORES, load_table, total_amount
+from keyslice.jobs.shop import PAID, SCHEMAS, STORES, load_table, total_amount
 from keyslice.operators import scan
 from keyslice.operators.balance import balanced_plan
 from keyslice.operators.slots import with_empty_slots
 from keyslice.plans import Slots
-from keyslice.plans.options import ReadOptions
+from keyslice.plans.options import ReadOptions, SourceOptions
 from keyslice.sources import configured, pushed
 from keyslice.workspace import materialize, scratch_folder
 
@@ -27,6 +29,18 @@ STORE_COUNT_OPTIONS = {
     "highestNumber": "5",
 }
 
+PUSHED_READS = (
+    {"partitioner": "ranges", "approxDocsPerSecond": "20000"},
+    {
+        "partitioner": "numbers",
+        "partitionKey": "store_id",
+        "lowestNumber": "1",
+        "highestNumber": "5",
+    },
+)
+
+TAB_SEPARATED = {"header": "true", "sep": "\t", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+
 
 def store_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the receipts of stores 1 to 5, one partition per store, and print their count."""
@@ -58,7 +72,7 @@ SELECT receipts.*, partition_id FROM receipts JOIN plan ON {sql.holds("_id")} WH
 def scan_compound_key(spark: SparkSession, folder: str) -> DataFrame:
     """Read all receipts in ranges of store and id, so that even a huge store overloads no task."""
     receipts = load_table(spark, folder, "receipts").select("_id", "store_id", "amount")
-    return scan.scan_string_ranges(receipts, compound_key("store_id", "_id"), report=False)
+    return scan.scan_string_ranges(receipts, compound_key("store_id", "_id"), report=None)
 
 
 SCAN_COMPOUND_KEY_SQL = f"""
@@ -143,8 +157,7 @@ def scan_pushed_ranges(spark: SparkSession, folder: str) -> DataFrame:
     members = load_table(spark, folder, "members").select("_id", "display_name")
     path, named = scratch_folder(spark, "members-by-name"), "display_name IS NOT NULL"
     stored = pushed.store_in_key_order(members, "display_name", "_id", path)
-    plan = balanced_plan(stored.where(named), "display_name")
-    return pushed.scan_pushed(stored, "display_name", plan, named)
+    return pushed.scan_pushed(stored, balanced_plan(members.where(named), "display_name"), named)
 
 
 SCAN_PUSHED_RANGES_SQL = f"""
@@ -158,7 +171,7 @@ def scan_pushed_slots(spark: SparkSession, folder: str) -> DataFrame:
     receipts = load_table(spark, folder, "receipts").select("_id", "store_id", "status", "amount")
     path, stores = scratch_folder(spark, "receipts-by-store"), Slots(-1, 20)
     stored = pushed.store_in_key_order(receipts, "store_id", "_id", path)
-    refunds = pushed.scan_pushed(stored, "store_id", stores, "status = 'refunded'")
+    refunds = pushed.scan_pushed(stored, stores, "status = 'refunded'")
     totals = refunds.groupBy("partition_id").agg(F.count("*").alias("n_rows"), total_amount())
     return with_empty_slots(totals, stores)
 
@@ -171,6 +184,55 @@ GROUP BY ALL
 """
 
 
+def pushed_read_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the paid receipts by ranges and by stores, from option maps, sliced by the source.
+
+    Each read gets the receipts stored in the order of its key.
+    """
+    receipts = load_table(spark, folder, "receipts").select("_id", "store_id", "status", "amount")
+
+    def read(slicing: dict[str, str]) -> DataFrame:
+        options = slicing | {"path": scratch_folder(spark, "receipts"), "pushdown": "true"}
+        source = SourceOptions.parse(options)
+        pushed.store_in_key_order(receipts, source.read.key, "_id", source.path)
+        rows = configured.load_configured(spark, options | {"match": PAID}).drop("status")
+        return rows.select(F.lit(slicing["partitioner"]).alias("strategy"), "*")
+
+    by_ranges, by_stores = map(read, PUSHED_READS)
+    return by_ranges.union(by_stores)
+
+
+PUSHED_READ_JOB_SQL = f"""
+WITH RECURSIVE {sql.plan_ctes(f"receipts WHERE {PAID}", "_id", target="sum(w) // 400")}
+SELECT 'ranges' AS strategy, _id, store_id, amount, partition_id
+FROM receipts JOIN plan ON {sql.holds("_id")} WHERE {PAID}
+UNION ALL
+SELECT 'numbers', _id, store_id, amount, partition_id
+FROM receipts JOIN {sql.slots(1, 5)} ON store_id = key_value WHERE {PAID}
+"""
+
+
+def load_delimited_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand the members over as tab-separated text, and load that in balanced ranges of their id."""
+    # Spark takes even a quoted null marker for null, so it must be a text that no member has.
+    dialect = TAB_SEPARATED | {"nullValue": f"null-{uuid.uuid4().hex}"}
+    path = scratch_folder(spark, "members-text")
+    members = load_table(spark, folder, "members")
+    files = members.repartition(max(2, spark.sparkContext.defaultParallelism), "_id")
+    files.write.options(**dialect).csv(
+        path, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    source = {"format": "csv", "path": path, "schema": SCHEMAS["members"], "partitioner": "ranges"}
+    strict = {"multiLine": "true", "mode": "FAILFAST"}
+    return configured.load_configured(spark, source | dialect | strict)
+
+
+LOAD_DELIMITED_JOB_SQL = f"""
+WITH RECURSIVE {sql.plan_ctes("members", "_id")}
+SELECT members.*, partition_id FROM members JOIN plan ON {sql.holds("_id")}
+"""
+
+
 def copartitioned_join(spark: SparkSession, folder: str) -> DataFrame:
     """Total the receipts of each member, with both tables laid out by one plan of member ids.
 

@@ -5,7 +5,8 @@ Leaves are packed into partitions in key order. So equal keys stay together, onl
 make a partition exceed the target, and the plan does not depend on the layout of the input.
 
 Only ``key_buckets`` reads the rows. Everything here works on its summary, in which the size of a
-group is set by the budget.
+group is set by the budget. A large budget is therefore planned in blocks of the key space, which
+are the leaves of a smaller budget. No leaf spans two of those, so the result is the same.
 """
 
 from __future__ import annotations
@@ -15,19 +16,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keyslice.functions.keys import Key
+from keyslice.functions.keys import Key, string_key
 from keyslice.functions.text import bound_above, shared_prefix
 from keyslice.operators.buckets import key_buckets
-from keyslice.operators.packing import pack_small_groups, sum_of_items
-from keyslice.plans import Budget, RangePlan
+from keyslice.operators.cells import cells_between
+from keyslice.operators.ordered import BLOCK
+from keyslice.operators.packing import pack_blocks, pack_small_groups, sum_of_items
+from keyslice.plans import Budget, FixedTarget, RangePlan
+from keyslice.workspace import materialize
+
+# A plan for more tasks than this is made in blocks, each with the rows of at most so many tasks.
+TASKS_IN_ONE_PIECE = 5_000
+TASKS_PER_BLOCK = 1_000
 
 
 def refine_ranges(
     df: DataFrame, key: Key, budget: Budget = Budget(), *, by: Sequence[str] = ()
 ) -> DataFrame:
     """Return the leaves of a key: ``by``, ``min_key``, ``max_key`` and ``n_rows``."""
-    leaves = merge_into_leaves(key_buckets(df, key, budget, by=by), by)
-    return leaves.select(*by, "min_key", "max_key", "n_rows")
+    return key_leaves(df, key, budget, by=by).select(*by, "min_key", "max_key", "n_rows")
 
 
 def plan_ranges(
@@ -56,9 +63,13 @@ def plan_ranges(
         TypeError: if the key is not a string.
         NullKeyError: if some row has no key.
     """
-    buckets = key_buckets(df, key, budget, by=by, weight=weight, shared_target=shared_target)
-    partitions = pack_leaves(merge_into_leaves(buckets, by), by)
-    lo, hi = F.col("min_key"), F.lead("min_key").over(within_plan(by).orderBy("partition_id"))
+    leaves = key_leaves(df, key, budget, by=by, weight=weight, shared_target=shared_target)
+    partitions, lo = pack_leaves(leaves, by), F.col("min_key")
+    if BLOCK in leaves.columns:
+        following = partitions.selectExpr("partition_id - 1 AS partition_id", "min_key AS next_key")
+        partitions, hi = partitions.join(following, "partition_id", "left"), F.col("next_key")
+    else:
+        hi = F.lead("min_key").over(within_plan(by).orderBy("partition_id"))
     if bounded:
         hi = F.coalesce(hi, bound_above(F.col("max_key")))
     else:
@@ -71,8 +82,29 @@ def balanced_plan(
     df: DataFrame, key: Key, budget: Budget = Budget(), *, weight: Column | None = None
 ) -> RangePlan:
     """Plan ranges as ``plan_ranges`` does, as a value that can label rows and be stored."""
-    buckets = key_buckets(df, key, budget, weight=weight)
-    return RangePlan.from_table(pack_leaves(merge_into_leaves(buckets)))
+    return RangePlan.from_table(pack_leaves(key_leaves(df, key, budget, weight=weight)))
+
+
+def key_leaves(
+    df: DataFrame,
+    key: Key,
+    budget: Budget,
+    *,
+    by: Sequence[str] = (),
+    weight: Column | None = None,
+    shared_target: bool = False,
+) -> DataFrame:
+    """Return the leaves for ``pack_leaves``. Those of a large plan also have their ``BLOCK``."""
+    if not by and budget.tasks > TASKS_IN_ONE_PIECE:
+        total = df.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0
+        target = budget.target(total)
+        if total > TASKS_IN_ONE_PIECE * target:
+            coarser = Budget.of_tasks(total // target // TASKS_PER_BLOCK + 1)
+            coarse = materialize(key_leaves(df, key, coarser, weight=weight).select("min_key"))
+            df = cells_between(coarse).locate(df, string_key(df, key), BLOCK)
+            by, shared_target, budget = [BLOCK], True, FixedTarget(size=target)
+    buckets = key_buckets(df, key, budget, by=by, weight=weight, shared_target=shared_target)
+    return merge_into_leaves(buckets, by)
 
 
 def within_plan(by: Sequence[str] = ()) -> WindowSpec:
@@ -95,10 +127,7 @@ def merge_into_leaves(buckets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .withColumn("leaf_no", leaf_no)
         .groupBy(*by, "target", "leaf_no")
         .agg(
-            F.expr("min(min_key) AS min_key"),
-            F.expr("max(max_key) AS max_key"),
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(weight) AS weight"),
+            *_extent(),
             F.expr("min_by(seam, min_key) AS seam"),
             F.expr("min_by(seam_weight, min_key) AS seam_weight"),
         )
@@ -108,8 +137,10 @@ def merge_into_leaves(buckets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def pack_leaves(leaves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pack leaves into partitions, and give each its key bounds, size and ``oversized`` flag."""
-    items = leaves.select(*by, "target", "min_key", "max_key", "n_rows", "weight")
-    partitions = pack_small_groups(items, "min_key", by).select(
+    in_blocks = BLOCK in leaves.columns
+    items = leaves.drop("seam", "seam_weight")
+    packed = pack_blocks(items, "min_key") if in_blocks else pack_small_groups(items, "min_key", by)
+    partitions = packed.select(
         *by,
         "target",
         "partition_id",
@@ -118,9 +149,17 @@ def pack_leaves(leaves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         sum_of_items("item.n_rows").alias("n_rows"),
         sum_of_items("item.weight").alias("weight"),
     )
+    if in_blocks:
+        partitions = materialize(partitions.groupBy("target", "partition_id").agg(*_extent()))
     return partitions.selectExpr("*", "weight > target AS oversized")
 
 
+def _extent() -> list[Column]:
+    """Return the aggregates that join neighbouring stretches of keys into one."""
+    bounds = ["min(min_key) AS min_key", "max(max_key) AS max_key"]
+    return [F.expr(sql) for sql in (*bounds, "sum(n_rows) AS n_rows", "sum(weight) AS weight")]
+
+
 def _with_seam_weights(seams: DataFrame, by: Sequence[str]) -> DataFrame:
     """Weigh each seam: the running weight where its extensions end, less that where they begin."""
     # No UTF-8 text contains the byte FF, so it sorts after every extension of a prefix.

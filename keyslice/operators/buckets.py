@@ -27,9 +27,6 @@ from keyslice.operators.joins import Lookup
 from keyslice.plans import Budget
 from keyslice.workspace import materialize
 
-# The sample, the buckets and the plan all grow with the number of tasks, so that is bounded.
-MAX_PLANNED_TASKS = 100_000
-
 # Keys drawn per target's worth of rows, and the run of drawn keys that makes a prefix a candidate.
 # A heavy prefix is expected to be drawn three times as often; about one in ten million is missed.
 SAMPLE_DENSITY = 48
@@ -59,8 +56,6 @@ def key_buckets(
         A stored table of ``by``, the group's ``target``, and each bucket's ``min_key``,
         ``max_key``, ``n_rows`` and ``weight``.
     """
-    if budget.tasks > MAX_PLANNED_TASKS:
-        raise ValueError(f"ranges can be planned for at most {MAX_PLANNED_TASKS} tasks")
     row_weight = F.lit(1) if weight is None else weight
     keys = df.select(*by, string_key(df, key).alias("key"), row_weight.cast("long").alias("weight"))
     keys, least_target = _with_targets(keys, budget, by, shared_target)

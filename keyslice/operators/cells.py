@@ -39,10 +39,13 @@ class ListedCells:
 
 
 class PagedCells:
-    """Many cuts, kept in Spark as sorted pages. A key finds its page, joins it and searches it."""
+    """Many cuts, kept in Spark as sorted pages. A key finds its page, joins it and searches it.
 
-    def __init__(self, cuts: DataFrame) -> None:
-        numbered = look_back(materialize(cuts.distinct()), ["cut"], sums={"place": F.lit(1)})
+    Args:
+        numbered: Each ``cut`` with its ``place`` in key order, from 0.
+    """
+
+    def __init__(self, numbered: DataFrame) -> None:
         pages = numbered.groupBy(F.expr(f"place div {CUTS_PER_PAGE} AS __page")).agg(
             F.expr("sort_array(collect_list(cut)) AS __cuts")
         )
@@ -72,5 +75,6 @@ def cells_between(cuts: DataFrame) -> ListedCells | PagedCells:
     short = F.when(F.octet_length("cut") <= MAX_LISTED_BYTES, F.col("cut"))
     listed = [row[0] for row in cuts.select(short).take(MAX_LISTED_CUTS + 1)]
     if len(listed) > MAX_LISTED_CUTS or None in listed:
-        return PagedCells(cuts)
+        distinct = materialize(cuts.distinct())
+        return PagedCells(look_back(distinct, ["cut"], sums={"place": F.lit(1)}))
     return ListedCells(cuts.sparkSession, sorted(set(listed)))

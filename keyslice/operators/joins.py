@@ -27,7 +27,7 @@ def join_groups(
 class Lookup:
     """A side table that is evaluated once, measured, and joined in the way that its size allows.
 
-    Without join columns it must have one row, whose values become constants.
+    Without join columns it must have one row, whose values become constants if they are small.
 
     Attributes:
         table: The side table.
@@ -58,6 +58,9 @@ class Lookup:
         Null matches null. A large table is shuffled, with the hot join keys of ``rows`` salted.
         Those of a stream cannot be counted ahead, so its batches are shuffled unsalted.
         """
+        if not self._on and not self.is_small:
+            everything = Lookup(self.table.withColumn("__all", F.lit(0)), ["__all"])
+            return everything.attach(rows.withColumn("__all", F.lit(0)), how).drop("__all")
         if not self._on:
             # A plain literal would be copied into every expression that uses it.
             values = constant([json.loads(self._only_row)], ArrayType(self.table.schema))

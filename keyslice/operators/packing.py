@@ -51,6 +51,29 @@ _PARTITION_ITEMS = """
     transform(starts, (start, i) ->
         slice(items, start + 1, coalesce(get(starts, i + 1), size(items)) - start))
 """
+# For each item that can be the first of its block to start a partition: the weight up to and with
+# it, and if it does, how many partitions the block starts and how full it leaves the last.
+_BLOCK_OUTCOMES = """
+    transform(
+        aggregate(
+            items,
+            struct(0L AS total, array()::ARRAY<BIGINT> AS reached),
+            (seen, item) -> if(
+                seen.total > target,
+                seen,
+                struct(
+                    seen.total + item.weight AS total,
+                    seen.reached || array(seen.total + item.weight) AS reached)),
+            seen -> seen.reached),
+        (reached, place) -> aggregate(
+            slice(items.weight, place + 1, size(items)),
+            struct(0 AS started, target AS fill),
+            (state, weight) -> if(
+                state.fill + weight > target,
+                struct(state.started + 1 AS started, weight AS fill),
+                struct(state.started AS started, state.fill + weight AS fill)),
+            state -> array(reached, state.started, state.fill)))
+"""
 _NOTHING_OPEN = ("0 AS first_id", "bigint(NULL) AS fill")
 
 
@@ -70,6 +93,29 @@ def pack_small_groups(items: DataFrame, order: str, by: Sequence[str] = ()) -> D
     return _fold(_gather(items, order, [*by, "target"]).selectExpr("*", *_NOTHING_OPEN))
 
 
+def pack_blocks(items: DataFrame, order: str) -> DataFrame:
+    """Pack one long run of items, with positive weights and one ``target``, block by ``BLOCK``.
+
+    Each block first works out every way in which it could be entered: at most one more than a
+    partition has items. Chaining these then tells each block the true one, all in a single pass.
+
+    Returns:
+        The columns of ``pack_small_groups``, with a row for each block that a partition reaches.
+    """
+    pieces = materialize(_gather(items, order, [BLOCK, "target"]).withColumnRenamed(BLOCK, "piece"))
+    summary = pieces.select("piece", "target", sum_of_items("item.weight"), F.expr(_BLOCK_OUTCOMES))
+    entries, first_id, fill = [], 0, None
+    for piece, target, weight, outcomes in sorted(summary.collect()):
+        entries.append(_Entry(piece, target, first_id, fill))
+        if fill is None:
+            first_id, fill = -1, target
+        overflowing = (outcome for reached, *outcome in outcomes if fill + reached > target)
+        started, fill = next(overflowing, (0, fill + weight))
+        first_id += started
+    entered = pieces.join(_entry_table(pieces, entries), ["piece", "target"])
+    return _fold(entered).where("size(items) > 0")
+
+
 def pack_groups(items: DataFrame, order: str, budget: Budget, by: Sequence[str] = ()) -> DataFrame:
     """Pack items with a ``weight``, in groups of any size, each to its own share of its weight.
 

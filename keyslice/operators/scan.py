@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from keyslice.functions.keys import Key
-from keyslice.operators.balance import merge_into_leaves, pack_leaves
-from keyslice.operators.buckets import MAX_PLANNED_TASKS, key_buckets
-from keyslice.operators.evaluate import audit_ranges
+from keyslice.operators.balance import balanced_plan
 from keyslice.operators.filters import Match, filter_match
+from keyslice.operators.report import PlanReport
 from keyslice.plans import Budget, Plan, RangePlan, Slots
 
-log = logging.getLogger(__name__)
+# The most partitions that Spark's shuffle can number.
+MAX_PARTITIONS = 2**24
 
 
-def lay_out(labelled: DataFrame, plan: Plan) -> DataFrame:
-    """Move each row into the physical partition numbered by its ``partition_id``.
+class LayoutError(ValueError):
+    """A plan has more slices than Spark can have partitions."""
+
+
+def require_layout(plan: Plan) -> None:
+    """Raise ``LayoutError`` unless each slice can be a partition of its own."""
+    if plan.count > MAX_PARTITIONS:
+        raise LayoutError(f"{plan.count} slices exceed Spark's {MAX_PARTITIONS} partitions")
 
-    Slots too many to schedule one by one share tasks instead; each still stays whole.
-    """
-    if plan.count == 0:
-        return labelled.limit(0)
-    if isinstance(plan, Slots) and plan.count > MAX_PLANNED_TASKS:
-        return labelled.repartition("partition_id")
-    return labelled.repartitionById(plan.count, "partition_id")
+
+def lay_out(labelled: DataFrame, plan: Plan) -> DataFrame:
+    """Move each row into the physical partition numbered by its ``partition_id``."""
+    require_layout(plan)
+    return labelled.repartitionById(plan.count, "partition_id") if plan.count else labelled.limit(0)
 
 
 def scan_string_ranges(
@@ -34,23 +38,25 @@ def scan_string_ranges(
     budget: Budget = Budget(),
     match: Match = None,
     *,
-    report: bool = True,
+    report: Callable[[PlanReport], None] | None = PlanReport.log,
 ) -> DataFrame:
     """Return each matching row once, in balanced key ranges, with its ``partition_id``.
 
     Args:
-        report: Log the leaves, and recount the partitions at the cost of one more scan of the key.
+        report: Is given the plan's leaves and audit. The default logs them, at the cost of one more
+            scan of the key. None skips that.
 
     Raises:
         TypeError: if the key is not a string.
         NullKeyError: if some matching row has no key.
     """
     rows = filter_match(df, match)
-    leaves = merge_into_leaves(key_buckets(rows, key, budget))
-    plan = RangePlan.from_table(pack_leaves(leaves))
     if report:
-        _log_leaves(leaves)
-        _log_audit(audit_ranges(rows, key, plan))
+        planned = PlanReport(df, key, budget, match)
+        report(planned)
+        plan = planned.plan
+    else:
+        plan = balanced_plan(rows, key, budget)
     return lay_out(plan.label(rows, key), plan)
 
 
@@ -70,23 +76,3 @@ def copartitioned_join(left: DataFrame, right: DataFrame, key: str, plan: RangeP
         return lay_out(plan.label(side.dropna(subset=key), key), plan)
 
     return laid_out(left).join(laid_out(right).hint("merge"), ["partition_id", key])
-
-
-def _log_leaves(leaves: DataFrame) -> None:
-    total = 0
-    in_order = leaves.select("min_key", "max_key", "n_rows").sortWithinPartitions("min_key")
-    for leaf in in_order.toLocalIterator():
-        log.info("leaf %r to %r: %d rows", *leaf)
-        total += leaf.n_rows
-    log.info("all leaves: %d rows", total)
-
-
-def _log_audit(audit: DataFrame) -> None:
-    partitions = sorted(audit.drop("total_actual").collect())
-    for row in partitions:
-        log.log(
-            logging.INFO if row.is_equal else logging.WARNING,
-            "partition %(partition_id)d [%(lo)r, %(hi)r): expected %(expected)d, actual %(actual)d",
-            row.asDict(),
-        )
-    log.info("all partitions: %d rows", sum(row.actual for row in partitions))

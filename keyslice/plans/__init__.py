@@ -1,9 +1,9 @@
 """Small immutable descriptions of how a collection is sliced."""
 
-from keyslice.plans.budget import Budget
+from keyslice.plans.budget import Budget, FixedTarget
 from keyslice.plans.ranges import RangePlan
 from keyslice.plans.slots import Slots
 
 Plan = RangePlan | Slots
 
-__all__ = ["Budget", "Plan", "RangePlan", "Slots"]
+__all__ = ["Budget", "FixedTarget", "Plan", "RangePlan", "Slots"]

@@ -42,3 +42,18 @@ class Budget:
     def target_column(self, total: Column) -> Column:
         """Return ``target`` as a Spark expression."""
         return F.greatest(F.lit(1), F.call_function("div", total, F.lit(self.tasks)))
+
+
+@dataclass(frozen=True)
+class FixedTarget(Budget):
+    """A budget whose target is already settled, whatever the rows that it is applied to."""
+
+    size: int = 1
+
+    def target(self, total: int) -> int:
+        """Return the settled size."""
+        return self.size
+
+    def target_column(self, total: Column) -> Column:
+        """Return the settled size as a Spark expression."""
+        return F.lit(self.size).cast("long")

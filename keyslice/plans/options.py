@@ -19,6 +19,8 @@ OPTION_NAMES = (
     "lowestNumber",
     "highestNumber",
 )
+# Further options of a map that also says where the rows are. All others belong to Spark's reader.
+SOURCE_OPTION_NAMES = ("path", "format", "schema", "match", "pushdown")
 DEFAULT_KEY = "_id"
 
 
@@ -58,6 +60,45 @@ class ReadOptions:
         raise OptionError(f"partitioner must be 'ranges' or 'numbers', not {partitioner!r}")
 
 
+@dataclass(frozen=True)
+class SourceOptions:
+    """Where a read finds its rows, how they are parsed and filtered, and how they are sliced.
+
+    Attributes:
+        schema: The columns as DDL, if the format cannot tell them.
+        match: A SQL condition that the rows must meet.
+        pushdown: Whether the source evaluates each slice, instead of Spark shuffling the rows.
+        reader_options: All options that are not ours, exactly as they were given.
+    """
+
+    path: str
+    format: str
+    schema: str | None
+    match: str | None
+    pushdown: bool
+    reader_options: Mapping[str, str]
+    read: ReadOptions
+
+    @classmethod
+    def parse(cls, options: Mapping[str, str]) -> SourceOptions:
+        """Check an option map as ``ReadOptions.parse`` does. Its path names the collection."""
+        given = _OptionMap(options)
+        path, source_format = given.text("path"), given.text("format", "parquet")
+        pushdown = given.flag("pushdown")
+        if pushdown and source_format != "parquet":
+            raise OptionError(f"a {source_format} source cannot evaluate slices; only parquet can")
+        ours = {name.lower() for name in OPTION_NAMES + SOURCE_OPTION_NAMES}
+        return cls(
+            path,
+            source_format,
+            schema=given.text("schema", "") or None,
+            match=given.text("match", "") or None,
+            pushdown=pushdown,
+            reader_options={k: v for k, v in options.items() if k.lower() not in ours},
+            read=ReadOptions.parse({"collection": path, **options}),
+        )
+
+
 class _OptionMap:
     def __init__(self, options: Mapping[str, str]) -> None:
         self._values = {name.lower(): value for name, value in options.items() if name.isascii()}
@@ -75,6 +116,12 @@ class _OptionMap:
             raise OptionError(f"option {name} must be a 32-bit integer, not {value!r}")
         return number
 
+    def flag(self, name: str) -> bool:
+        value = self.text(name, "false")
+        if value not in ("true", "false"):
+            raise OptionError(f"option {name} must be 'true' or 'false', not {value!r}")
+        return value == "true"
+
     def budget(self) -> Budget:
         rate = self.integer("approxDocsPerSecond", Budget.rows_per_second)
         batch_size = self.integer("readBatchSize", Budget.batch_size)

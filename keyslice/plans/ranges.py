@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from keyslice.functions.keys import Key, in_range, string_key
 from keyslice.functions.literals import constant_table
 from keyslice.functions.search import with_rank_in_cuts
+from keyslice.operators.cells import PagedCells
+
+# Larger cuts are not sent with every task, but kept in Spark and looked up.
+MAX_INLINE_CUT_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -61,9 +65,15 @@ class RangePlan:
         return in_range(key, *self.bounds(partition_id))
 
     def label(self, df: DataFrame, key: Key) -> DataFrame:
-        """Add ``partition_id`` without a join or shuffle. It is null for a null key."""
-        ranked = with_rank_in_cuts(df, "partition_id", string_key(df, key), ("", *self.cuts))
-        return ranked.withColumn("partition_id", F.expr("nullif(partition_id, 0) - 1"))
+        """Add ``partition_id``, null for a null key. Only a very large plan needs a join."""
+        column = string_key(df, key)
+        if sum(len(cut.encode()) + 16 for cut in self.cuts) <= MAX_INLINE_CUT_BYTES:
+            ranked = with_rank_in_cuts(df, "partition_id", column, ("", *self.cuts))
+            return ranked.withColumn("partition_id", F.expr("nullif(partition_id, 0) - 1"))
+        cuts = df.sparkSession.createDataFrame(enumerate(self.cuts), "place long, cut string")
+        located = PagedCells(cuts).locate(df, column, "__partition")
+        partition_id = F.when(column.isNotNull(), F.col("__partition").cast("int"))
+        return located.withColumn("partition_id", partition_id).drop("__partition")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """Return one row per partition: ``partition_id``, ``lo``, ``hi`` and ``n_rows``."""

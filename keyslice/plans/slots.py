@@ -40,6 +40,10 @@ class Slots:
         """Return the one key that a slot holds."""
         return str(self.lowest + partition_id)
 
+    def bounds(self, partition_id: int) -> tuple[str, str]:
+        """Return the half-open range ``(lo, hi)`` that holds just the slot's key."""
+        return self.key_value(partition_id), self.key_value(partition_id) + "\0"
+
     def holds(self, key: Column, partition_id: int) -> Column:
         """Return the test that selects one slot."""
         return key == self.key_value(partition_id)

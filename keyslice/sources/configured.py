@@ -8,16 +8,18 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from keyslice.functions.literals import constant_table
-from keyslice.operators.buckets import MAX_PLANNED_TASKS, NullKeyError
-from keyslice.operators.filters import Match
-from keyslice.operators.scan import scan_string_numbers, scan_string_ranges
-from keyslice.plans import Budget, Slots
-from keyslice.plans.options import OPTION_NAMES, OptionError, ReadOptions
+from keyslice.operators.balance import balanced_plan
+from keyslice.operators.buckets import NullKeyError
+from keyslice.operators.filters import Match, filter_match
+from keyslice.operators.scan import MAX_PARTITIONS, lay_out
+from keyslice.plans import Plan, Slots
+from keyslice.plans.options import OPTION_NAMES, OptionError, ReadOptions, SourceOptions
+from keyslice.sources.pushed import KeyedFiles, scan_pushed
 
 log = logging.getLogger(__name__)
 
@@ -40,21 +42,44 @@ def scan_configured(
     Raises:
         OptionError: before anything is read, if the options are wrong.
         NullKeyError: if ranges are asked for and some row has no key.
+        LayoutError: if there are more slices than Spark can have partitions.
     """
-    read = ReadOptions.parse(options)
-    df = open_collection(collections, read)
-    if isinstance(read.strategy, Slots):
-        return scan_string_numbers(df, read.key, read.strategy, match)
-    # A budget only allows parallelism, so one beyond what can be planned need not be used up.
-    budget = Budget.of_tasks(min(read.tasks, MAX_PLANNED_TASKS))
-    return scan_string_ranges(df, read.key, budget, match, report=False)
+    return lay_out(*_labelled(collections, ReadOptions.parse(options), match))
+
+
+def open_source(spark: SparkSession, source: SourceOptions) -> DataFrame:
+    """Open a source with its reader options, and raise ``OptionError`` unless it has the key."""
+    df = spark.read.options(**source.reader_options).load(source.path, source.format, source.schema)
+    return open_collection({source.read.collection: df}, source.read)
+
+
+def load_configured(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """Run a whole read from one option map: open the source, filter it, plan and slice.
+
+    Beside the partitioner's options, the map has those of ``SourceOptions`` and any that Spark's
+    reader should get. The errors are those of ``scan_configured``.
+    """
+    source = SourceOptions.parse(options)
+    df, read = open_source(spark, source), source.read
+    labelled, plan = _labelled({read.collection: df}, read, source.match)
+    if source.pushdown:
+        return scan_pushed(KeyedFiles.of(df, read.key, source.path), plan, source.match)
+    return lay_out(labelled, plan)
+
+
+def count_configured(
+    collections: Mapping[str, DataFrame], options: Mapping[str, str], match: Match = None
+) -> int:
+    """Count the rows of ``scan_configured``, also where its slices are too many to lay out."""
+    labelled, plan = _labelled(collections, ReadOptions.parse(options), match)
+    return (lay_out(labelled, plan) if plan.count <= MAX_PARTITIONS else labelled).count()
 
 
 def print_count(
     collections: Mapping[str, DataFrame], options: Mapping[str, str], match: Match = None
 ) -> int:
     """Load a collection as the options say, then print and return the number of rows loaded."""
-    n_rows = scan_configured(collections, options, match).count()
+    n_rows = count_configured(collections, options, match)
     print(n_rows)
     return n_rows
 
@@ -78,7 +103,7 @@ def run_read_jobs(
     @inheritable_thread_target(spark)
     def run(job: Row) -> dict:
         try:
-            n_rows = scan_configured(collections, job.options).count()
+            n_rows = count_configured(collections, job.options)
         except (OptionError, NullKeyError) as error:
             log.warning("read job %s rejected: %s", job.job_name, error)
             return {"job_name": job.job_name, "accepted": False, "reason": str(error)}
@@ -91,6 +116,17 @@ def run_read_jobs(
     return constant_table(spark, outcomes, schema)
 
 
+def _labelled(
+    collections: Mapping[str, DataFrame], read: ReadOptions, match: Match
+) -> tuple[DataFrame, Plan]:
+    """Plan a read, and return the rows that it takes with their ``partition_id``."""
+    rows = filter_match(open_collection(collections, read), match)
+    if isinstance(read.strategy, Slots):
+        return read.strategy.select(rows, read.key), read.strategy
+    plan = balanced_plan(rows, read.key, read.strategy)
+    return plan.label(rows, read.key), plan
+
+
 def _option_maps(option_table: DataFrame) -> DataFrame:
     """Reduce each job to the winning values of the few options that have an effect."""
     name = F.translate("option_name", string.ascii_uppercase, string.ascii_lowercase)

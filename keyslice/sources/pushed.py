@@ -1,57 +1,113 @@
-"""Reading a table without a shuffle: one task per slice, its predicate evaluated by the source.
+"""Reading Parquet without a shuffle: one task per slice, its predicate evaluated by the source.
 
-This pays off where the source can skip what a predicate excludes: a database with an index on the
-key, or files in key order. Elsewhere every task would scan the whole table, and the single shuffle
-of ``scan_string_ranges`` is cheaper.
+Each task opens only the files whose key bounds overlap its slice. This pays off for files in key
+order. Elsewhere every task would open every file, and the single shuffle of ``scan_string_ranges``
+is cheaper.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from keyslice.functions.keys import Key, string_key
+from keyslice.files import list_names, publish_json, qualified, read_json
+from keyslice.functions.keys import string_key
+from keyslice.functions.literals import empty_table
 from keyslice.operators.filters import Match, filter_match
+from keyslice.operators.scan import require_layout
 from keyslice.plans import Plan
+from keyslice.sources.sliced_parquet import SlicedParquet
+from keyslice.workspace import scratch_folder
+
+_BOUNDS_RECORD = "_key_bounds.json"
+# A slice reads whole row groups, so they are kept well below the size of a typical slice.
+_ROW_GROUP_BYTES = 16 * 2**20
+
+
+@dataclass(frozen=True)
+class KeyedFiles:
+    """The files of a Parquet table that have any key.
+
+    Attributes:
+        bounds: The smallest key, the largest key and the URI of each file, sorted.
+    """
+
+    spark: SparkSession
+    key: str
+    schema: StructType
+    bounds: list[tuple[str, str, str]]
 
-# Every slice is a scan of its own in Spark's query plan.
-MAX_PUSHED_SLICES = 5000
+    @classmethod
+    def of(cls, table: DataFrame, key: str, path: str) -> KeyedFiles:
+        """Describe ``table``, which is a plain read of ``path``.
 
+        The bounds are those recorded when it was stored. If there are none, or its files have
+        changed since, they take one scan of the key.
 
-def store_in_key_order(df: DataFrame, key: str, row_id: str, path: str) -> DataFrame:
-    """Write Parquet whose statistics act as an index on ``key``, and return the stored table.
+        Raises:
+            ValueError: if some columns are in the names of folders instead of in the files.
+        """
+        spark, names = table.sparkSession, list_names(table.sparkSession, path)
+        if any("=" in name for name in names):
+            raise ValueError(f"{path} is partitioned into folders; read it with a shuffled scan")
+        record = _BOUNDS_RECORD in names and read_json(spark, f"{path}/{_BOUNDS_RECORD}")
+        if not record or (record["key"], record["files"]) != (key, sorted(table.inputFiles())):
+            record = _measure(table, key)
+        return cls(spark, key, table.schema, record["bounds"])
+
+
+def store_in_key_order(df: DataFrame, key: str, row_id: str, path: str) -> KeyedFiles:
+    """Write Parquet in the order of ``key``, and record each file's key bounds beside it.
 
     The unique ``row_id`` lets a hot key spread over several files and tasks.
     """
-    df.repartitionByRange(key, row_id).sortWithinPartitions(key, row_id).write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    ordered = df.repartitionByRange(key, row_id).sortWithinPartitions(key, row_id)
+    ordered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    record = _measure(stored, key)
+    publish_json(df.sparkSession, f"{path}/{_BOUNDS_RECORD}", record)
+    return KeyedFiles(df.sparkSession, key, stored.schema, record["bounds"])
 
 
-def scan_pushed(table: DataFrame, key: Key, plan: Plan, match: Match = None) -> DataFrame:
+def scan_pushed(files: KeyedFiles, plan: Plan, match: Match = None) -> DataFrame:
     """Read each range or slot of a plan by its own task, and add that task's ``partition_id``.
 
-    Bounds travel as typed filter values, never as query text, so no character needs escaping.
-
-    Args:
-        table: A plain read of any Spark source that accepts filters.
+    The read is one scan, however many slices there are. Bounds travel as values, never as query
+    text, so no character needs escaping. The source also evaluates the plain comparisons in
+    ``match``, for which this turns on the session's filter pushdown to Python data sources.
     """
-    if plan.count > MAX_PUSHED_SLICES:
-        raise ValueError(f"{plan.count} slices are too many; use scan_jdbc or a shuffled scan")
-    column, rows = string_key(table, key), filter_match(table, match)
-    slices = [
-        rows.where(plan.holds(column, number)).withColumn("partition_id", F.lit(number)).coalesce(1)
-        for number in range(plan.count)
-    ]
-    # Spark runs a union of only single partitions as one task. A last input without any partition
-    # keeps the slices apart.
-    nothing = table.sparkSession.range(0).select(
-        *(F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema),
-        F.col("id").cast("int").alias("partition_id"),
-    )
-    return _union([*slices, nothing])
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    """Unite in order, by halves, so that Spark does not analyse an ever longer chain."""
-    middle = len(parts) // 2
-    return _union(parts[:middle]).union(_union(parts[middle:])) if middle else parts[0]
+    require_layout(plan)
+    spark = files.spark
+    own_fields = (field for field in files.schema if field.name != "partition_id")
+    schema = StructType([*own_fields, StructField("partition_id", IntegerType())])
+    if not plan.count:
+        return empty_table(spark, schema)
+    # In an option, the whole list would be sent to every task.
+    slices_path = f"{scratch_folder(spark, 'slices')}/slices.json"
+    publish_json(spark, slices_path, sorted(_slices(files, plan)))
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(SlicedParquet)
+    reader = spark.read.format(SlicedParquet.name()).schema(schema)
+    return filter_match(reader.load(key=files.key, slices=qualified(spark, slices_path)), match)
+
+
+def _measure(table: DataFrame, key: str) -> dict:
+    keys = table.select(string_key(table, key).alias("key"), "_metadata.file_path").dropna()
+    found = keys.groupBy("file_path").agg(F.min("key"), F.max("key")).collect()
+    bounds = sorted((lowest, highest, uri) for uri, lowest, highest in found)
+    return {"key": key, "files": sorted(table.inputFiles()), "bounds": bounds}
+
+
+def _slices(files: KeyedFiles, plan: Plan) -> Iterator[tuple]:
+    """Sweep slices and files in key order, and yield each slice's number, bounds and files."""
+    waiting, overlapping = files.bounds[::-1], []
+    for number in sorted(range(plan.count), key=lambda number: plan.bounds(number)[0] or ""):
+        lo, hi = plan.bounds(number)
+        while waiting and (hi is None or waiting[-1][0] < hi):
+            overlapping.append(waiting.pop())
+        overlapping = [file for file in overlapping if file[1] >= (lo or "")]
+        yield number, lo or "", hi, [uri for _, _, uri in overlapping]

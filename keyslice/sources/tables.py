@@ -10,17 +10,21 @@ from keyslice.files import list_names
 
 
 class Collections(Mapping[str, DataFrame]):
-    """The collections of a folder, each opened only when it is asked for."""
+    """The collections of a folder, each opened when asked for, with the reader's ``options``."""
 
-    def __init__(self, spark: SparkSession, folder: str, source_format: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, source_format: str = "parquet", **options: str
+    ) -> None:
         self._spark, self._folder, self._format = spark, folder, source_format
+        self._reader_options = options
         entries = (entry.rpartition(".") for entry in list_names(spark, folder))
         self._names = [name for name, _, suffix in entries if suffix == source_format]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
             raise KeyError(name)
-        return self._spark.read.load(f"{self._folder}/{name}.{self._format}", self._format)
+        reader = self._spark.read.options(**self._reader_options)
+        return reader.load(f"{self._folder}/{name}.{self._format}", self._format)
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._names)

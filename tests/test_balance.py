@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyslice import Budget, NullKeyError, balanced_plan, plan_ranges, refine_ranges
-from keyslice.operators import buckets, joins
+from keyslice.operators import balance, buckets, joins, ordered
+from keyslice.plans import ranges
 from tests import brute_force
 from tests.odd_tables import LETTERS
 from tests.support import key_table, physical_plan, rows, table
@@ -129,5 +130,39 @@ def test_what_cannot_be_planned_is_refused(spark):
         plan_ranges(key_table(spark, [None, "a"]), "k")
     with pytest.raises(TypeError):
         plan_ranges(spark.range(3), "id")
-    with pytest.raises(ValueError, match="at most"):
-        plan_ranges(key_table(spark, "a"), "k", Budget.of_tasks(10**9))
+
+
+def test_no_budget_is_too_large(spark):
+    assert balanced_plan(key_table(spark, "abbc"), "k", Budget.of_tasks(10**9)).sizes == (1, 2, 1)
+
+
+@pytest.mark.parametrize(("tasks", "weights"), [(40, [1]), (300, [1, 1, 2, 50]), (10**6, [1])])
+def test_planning_in_blocks_matches_brute_force(spark, monkeypatch, tasks, weights):
+    monkeypatch.setattr(balance, "TASKS_IN_ONE_PIECE", 30)
+    monkeypatch.setattr(balance, "TASKS_PER_BLOCK", 9)
+    rng = random.Random(tasks)
+    keys = random_keys(rng, 900) + [f"{rng.getrandbits(16):x}" for _ in range(1400)]
+    weighted = [(key, rng.choice(weights)) for key in keys]
+    df, budget = table(spark, "k string, w long", weighted), Budget.of_tasks(tasks)
+    plan = rows(plan_ranges(df, "k", budget, weight=F.col("w")), *PARTITION, "lo", "hi")
+    assert [row[:5] for row in plan] == brute_force.plan(weighted, tasks)
+    cuts = [row[1] for row in plan[1:]]
+    assert [row[5:] for row in plan] == list(zip([None, *cuts], [*cuts, None]))
+
+
+def test_no_block_of_a_large_plan_holds_many_of_its_leaves(spark):
+    keys = spark.range(60_000).selectExpr("md5(string(id)) AS k")
+    leaves = balance.key_leaves(keys, "k", Budget.of_tasks(400_000))
+    sizes = [size for _, size in leaves.groupBy(ordered.BLOCK).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) <= balance.TASKS_PER_BLOCK
+
+
+def test_large_cuts_and_candidates_are_joined_instead_of_sent_along(spark, monkeypatch):
+    keys = key_table(spark, random_keys(random.Random(7), 3000))
+    plan, probes = balanced_plan(keys, "k"), keys.union(key_table(spark, [None, ""]))
+    expected = rows(plan.label(probes, "k"))
+    monkeypatch.setattr(ranges, "MAX_INLINE_CUT_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    labelled = plan.label(probes, "k")
+    assert "Join" in physical_plan(labelled) and rows(labelled) == expected
+    assert balanced_plan(keys, "k") == plan

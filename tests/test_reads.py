@@ -2,15 +2,22 @@
 
 import json
 import logging
+from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrameReader
 
-from keyslice import Budget, OptionError, RangePlan, Slots, balanced_plan, cli
+from keyslice import Budget, LayoutError, OptionError, RangePlan, Slots, balanced_plan, cli
+from keyslice.jobs import reads
 from keyslice.jobs.shop import load_table
 from keyslice.operators.scan import copartitioned_join, scan_string_numbers, scan_string_ranges
 from keyslice.sources import configured, dump, jdbc, pushed
+from keyslice.sources.tables import Collections
+from tests.odd_tables import write_tables
 from tests.support import arrow_table, key_table, misplaced, physical_plan, query, rows, table
 
 NAMES = ["", "O'Neil", "O'Neil ", "a\\", "a\\'", 'q"', "\xe9", "\U0001f600"]
@@ -53,22 +60,120 @@ def test_copartitioned_join_shuffles_each_side_once(spark):
     assert rows(joined) == [(1, "m", 2, 5), (1, "m", 3, 5)] and not misplaced(joined)
 
 
+def test_every_number_of_slots_has_the_same_layout_or_is_refused(spark):
+    keys, options = key_table(spark, ["2", "-7", "x"]), {
+        "collection": "c", "partitioner": "numbers"
+    }
+    assert "shufflepartitionidpassthrough" in physical_plan(
+        scan_string_numbers(keys, "k", Slots(1, 100_001))
+    )
+    options |= {"partitionKey": "k", "lowestNumber": str(-(2**31)), "highestNumber": str(2**31 - 1)}
+    with pytest.raises(LayoutError, match="4294967296 slices"):
+        configured.scan_configured({"c": keys}, options)
+    assert configured.count_configured({"c": keys}, options) == 2
+
+
+def test_the_planner_gets_the_budget_that_the_options_ask_for(spark, monkeypatch):
+    budgets = []
+    monkeypatch.setattr(configured, "balanced_plan", lambda *a: budgets.append(a[2]) or RangePlan())
+    options = {"collection": "c", "partitioner": "ranges", "approxDocsPerSecond": "20000000"}
+    configured.scan_configured({"c": key_table(spark, "a").toDF("_id")}, options)
+    assert [budget.tasks for budget in budgets] == [400_000]
+
+
+def test_the_report_shows_where_the_collection_has_left_its_plan(spark):
+    reports, keys = [], key_table(spark, ["b", "ca", "cb", "cc", "d", "x"])
+    scan_string_ranges(keys, "k", Budget.of_tasks(2), "k != 'x'", report=reports.append)
+    (report,), now = reports, key_table(spark, ["a", "b", "cb", "cbb", "cc", "d", "x", None])
+    assert rows(report.leaves, "min_key") == [("b",), ("ca",), ("cb",), ("cc",), ("d",)]
+    assert rows(report.audit(now), "partition_id", "is_equal") == [(0, True), (1, False), (2, True)]
+    assert rows(report.table(now)) == [
+        ("leaf", 0, None, "ca", 1, 2, False, 5, 6),
+        ("leaf", 1, "ca", "cb", 1, 0, False, 5, 6),
+        ("leaf", 2, "cb", "cc", 1, 2, False, 5, 6),
+        ("leaf", 3, "cc", "d", 1, 1, True, 5, 6),
+        ("leaf", 4, "d", None, 1, 1, True, 5, 6),
+        ("partition", 0, None, "cb", 2, 2, True, 5, 6),
+        ("partition", 1, "cb", "d", 2, 3, False, 5, 6),
+        ("partition", 2, "d", None, 1, 1, True, 5, 6),
+    ]
+
+
 def test_pushed_ranges_take_one_task_each_and_no_shuffle(spark, tmp_path):
     names = table(spark, "n int, k string", list(enumerate([*NAMES, None])))
-    stored = pushed.store_in_key_order(names, "k", "n", f"{tmp_path}/names")
-    scanned = pushed.scan_pushed(stored, "k", balanced_plan(stored.dropna(), "k"), "n != 2")
+    stored = pushed.store_in_key_order(names, "k", "n", f"{tmp_path}/the names")
+    scanned = pushed.scan_pushed(stored, balanced_plan(names.dropna(), "k"), "n != 2")
     assert rows(scanned, "partition_id", "k") == [(n, k) for n, k in enumerate(NAMES) if n != 2]
     assert scanned.rdd.getNumPartitions() == len(NAMES) and not misplaced(scanned)
     plan = physical_plan(scanned)
-    assert "Exchange" not in plan
-    assert "Not(EqualTo(n,2)), GreaterThanOrEqual(k,a\\), LessThan(k,a\\')" in plan
-
-
-def test_pushed_slots_reach_the_source(spark, sample_folder):
-    receipts = load_table(spark, sample_folder, "receipts")
-    scanned = pushed.scan_pushed(receipts, "store_id", Slots(-3, 3))
-    assert scanned.rdd.getNumPartitions() == 7 and not misplaced(scanned)
-    assert "EqualTo(store_id,-3)" in physical_plan(scanned)
+    assert plan.count(") BatchScan") == 1 and "Exchange" not in plan and ") Filter" not in plan
+    assert "Not(EqualTo(n,2))" in plan
+
+
+def test_pushed_slots_return_what_a_shuffled_scan_does(spark, sample_folder):
+    path, match = f"{sample_folder}/receipts.parquet", "status = 'paid' AND amount > 20"
+    options = {"path": path, "match": match, "partitioner": "numbers", "partitionKey": "store_id"}
+    options |= {"lowestNumber": "-3", "highestNumber": "11"}
+    scanned = configured.load_configured(spark, options | {"PushDown": "true"})
+    assert scanned.rdd.getNumPartitions() == 15 and not misplaced(scanned)
+    assert "Exchange" not in physical_plan(scanned)
+    assert rows(scanned) == rows(configured.load_configured(spark, options)) != []
+
+
+def test_a_pushed_slice_opens_only_the_files_that_overlap_it(spark, tmp_path):
+    moment = datetime(9999, 1, 2, 3, 4, 5)
+    for keys in (["1", "10"], ["2", "3"], ["7", "8"]):
+        dated = table(spark, "k string, at timestamp", [(key, moment) for key in keys])
+        dated.coalesce(1).write.mode("append").parquet(str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path))
+    expected = rows(scan_string_numbers(stored, "k", Slots(1, 6)))
+    files = pushed.KeyedFiles.of(stored, "k", str(tmp_path))
+    Path(urlparse(files.bounds[-1][2]).path).write_text("damaged on purpose")
+    assert rows(pushed.scan_pushed(files, Slots(1, 6))) == expected
+    with pytest.raises(PythonException):
+        pushed.scan_pushed(files, Slots(1, 7)).collect()
+
+
+def test_other_options_reach_the_reader_unchanged(spark, tmp_path, capsys):
+    (tmp_path / "c.csv").write_text("_idXname\n007XN/A\n7X a \n")
+    options = {"format": "csv", "partitioner": "ranges", "Header": "true", "sep": "X"}
+    loaded = configured.load_configured(
+        spark, options | {"path": str(tmp_path), "nullValue": "N/A"}
+    )
+    assert rows(loaded) == [("007", None, 0), ("7", " a ", 1)] and not misplaced(loaded)
+    assert Collections(spark, str(tmp_path), "csv", header="true", sep="X")["c"].count() == 2
+    cli.main(["report", "--tables", str(tmp_path), "collection=c", *map("=".join, options.items())])
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [(row["section"], row["lo"]) for row in printed] == [
+        ("leaf", None),
+        ("leaf", "7"),
+        ("partition", None),
+        ("partition", "7"),
+    ]
+    with pytest.raises(OptionError, match="only parquet"):
+        configured.load_configured(spark, options | {"path": str(tmp_path), "pushdown": "true"})
+
+
+def test_delimited_text_keeps_every_character(spark, tmp_path):
+    names = [
+        None,
+        "",
+        " a ",
+        "\t",
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb\r",
+        "#",
+        "\0",
+        "\ufeff",
+        "\\N",
+    ]
+    members = [(f"{n:03}", name, name, None, n or None) for n, name in enumerate(names)]
+    loaded = reads.load_delimited_job(spark, write_tables(tmp_path, {"members": members}))
+    assert rows(loaded.drop("partition_id")) == members
 
 
 def test_jdbc_predicates_select_each_row_once():
