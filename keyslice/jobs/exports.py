@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import asdict
 from datetime import datetime
 
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 from keyslice.functions.literals import constant_table
 from keyslice.jobs import sql
 from keyslice.jobs.shop import CHANGED_COLUMNS, STORES, load_table, total_amount
-from keyslice.sinks import maintenance, writers
+from keyslice.sinks import maintenance, reshaping, writers
+from keyslice.sinks.export import Export
 from keyslice.workspace import scratch_folder
 
 INCREMENT_ENDS = (datetime(2025, 7, 1), datetime(2025, 10, 1), None)
+EXPIRED = "created_at < '2025-07-01'"
+
+_EXPORT_TARGET = "(SELECT count(*) // 20 FROM receipts)"
 
 
 def export_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +108,10 @@ def pruned_range_read(spark: SparkSession, folder: str) -> DataFrame:
     """Export the receipts, then total the ids from '68a8' to '6916' from the folders needed."""
     receipts, lookup = load_table(spark, folder, "receipts"), ("68a8", "6916")
     export = writers.export_ranges(receipts, "_id", scratch_folder(spark, "receipts"))
-    entries = map(asdict, export.folders_for(*lookup))
+    entries = (
+        {"partition_id": stored.partition_id, "n_rows": stored.n_rows}
+        for stored in export.folders_for(*lookup)
+    )
     needed = constant_table(spark, entries, "partition_id int, n_rows bigint")
     found = export.read_range(*lookup).groupBy("partition_id")
     return (
@@ -120,3 +128,76 @@ SELECT partition_id, n_rows AS n_stored, count(_id) AS n_rows,
 FROM plan LEFT JOIN receipts ON {sql.holds("_id")} AND _id >= '68a8' AND _id < '6916'
 WHERE min_key < '6916' AND max_key >= '68a8' GROUP BY ALL
 """
+
+
+def rebalance_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the receipts, merge the change feed in, and split the folders that have outgrown."""
+    receipts = load_table(spark, folder, "receipts")
+    export = writers.export_ranges(receipts, "_id", scratch_folder(spark, "receipts"))
+    changes = load_table(spark, folder, "receipt_changes")
+    maintenance.merge_changes(export, changes, "_id", CHANGED_COLUMNS)
+    return _read_back(export, reshaping.rebalance(export)).selectExpr(
+        "first AS folder_id", "piece", "lo", "n_rows", "total_amount", "is_new AS was_split"
+    )
+
+
+REBALANCE_EXPORT_SQL = f"""
+WITH RECURSIVE {sql.plan_ctes("receipts", "_id")}, {sql.CURRENT_RECEIPTS},
+folders AS (
+    SELECT partition_id AS folder_id, lo, hi FROM plan
+    UNION ALL SELECT 0, NULL, NULL WHERE NOT EXISTS (FROM receipts)),
+merged AS (SELECT folder_id, _id, amount FROM current_receipts JOIN folders ON {sql.holds("_id")}),
+{sql.plan_ctes("merged", "_id", target=_EXPORT_TARGET, group="folder_id", name="pieces")}
+SELECT folders.folder_id, coalesce(partition_id, 0) AS piece, coalesce(pieces.lo, folders.lo) AS lo,
+    count(_id) AS n_rows, coalesce(sum(amount), 0)::DECIMAL(22, 2) AS total_amount,
+    count(*) OVER (PARTITION BY folders.folder_id) > 1 AS was_split
+FROM folders LEFT JOIN pieces ON g = folder_id LEFT JOIN merged ON _id BETWEEN min_key AND max_key
+GROUP BY 1, 2, 3
+"""
+
+
+def expire_and_compact_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the receipts, delete those from before July, and merge the folders left small."""
+    receipts = load_table(spark, folder, "receipts")
+    export = writers.export_ranges(receipts, "_id", scratch_folder(spark, "receipts"))
+    losses = maintenance.expire(export, EXPIRED)
+    lineages = reshaping.compact(export) if export.plan.count else []
+    return _read_back(export, lineages, losses).selectExpr(
+        "first AS first_folder", "last AS last_folder", "lo", "n_rows", "n_expired", "total_amount"
+    )
+
+
+EXPIRE_AND_COMPACT_EXPORT_SQL = f"""
+WITH RECURSIVE {sql.plan_ctes("receipts", "_id")},
+folders AS MATERIALIZED (
+    SELECT partition_id, lo, target, count(*) FILTER ({EXPIRED}) AS n_expired,
+        count(*) - n_expired AS n_left,
+        sum(amount) FILTER (({EXPIRED}) IS NOT TRUE) AS amount_left
+    FROM plan JOIN receipts ON {sql.holds("_id")} GROUP BY 1, 2, 3),
+walk(partition_id, first_folder, fill) AS (
+    SELECT 0, 0, n_left FROM folders WHERE partition_id = 0
+    UNION ALL
+    SELECT folders.partition_id, if(fill + n_left <= target, first_folder, folders.partition_id),
+        if(fill + n_left <= target, fill + n_left, n_left)
+    FROM walk JOIN folders ON folders.partition_id = walk.partition_id + 1)
+SELECT first_folder, max(partition_id) AS last_folder, first(lo ORDER BY partition_id) AS lo,
+    sum(n_left)::BIGINT AS n_rows, sum(n_expired)::BIGINT AS n_expired,
+    coalesce(sum(amount_left), 0)::DECIMAL(22, 2) AS total_amount
+FROM walk JOIN folders USING (partition_id) GROUP BY first_folder
+"""
+
+
+def _read_back(
+    export: Export, lineages: list[reshaping.Lineage], losses: dict[int, int] | None = None
+) -> DataFrame:
+    """Describe each partition of a reshaped export by its lineage and the rows stored in it."""
+    lost = Counter(losses)
+    expired = [sum(lost[old_id] for old_id in each.old_ids) for each in lineages]
+    entries = (
+        asdict(each) | {"partition_id": number, "n_expired": expired[number]}
+        for number, each in enumerate(lineages)
+    )
+    schema = "partition_id int, first int, last int, piece int, lo string, is_new boolean"
+    totals = export.read().groupBy("partition_id").agg(F.count("*").alias("n_rows"), total_amount())
+    described = constant_table(export.spark, entries, f"{schema}, n_expired long")
+    return described.join(totals, "partition_id", "left").fillna(0)

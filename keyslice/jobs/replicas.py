@@ -50,8 +50,7 @@ def repair_replica(spark: SparkSession, folder: str) -> DataFrame:
     plan = balanced_plan(members, "_id", Budget.of_tasks(200))
     export = Export.create(copy, "_id", plan, scratch_folder(spark, "replica"))
     export.commit(export.write(export.place(copy), run_no=1))
-    repair(export, members)
-    recopied = (F.col("run_no") > 1).alias("recopied")
+    recopied = F.col("partition_id").isin(repair(export, members)).alias("recopied")
     return export.read().select(*copy.columns, "partition_id", recopied)
 
 

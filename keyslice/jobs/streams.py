@@ -7,6 +7,7 @@ stream has published in the end.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,8 @@ from keyslice.streaming.planning import PlanAuditor, Replanner
 from keyslice.workspace import scratch_folder
 
 CHANGE_SCHEMA = SCHEMAS["receipt_changes"]
+MIN_STORES = 4
+CHANGES_PER_STORE = 1_000_000
 
 _CHANGES = "changes AS (SELECT DISTINCT * FROM receipt_changes)"
 _ROUTED = f"""routed AS (
@@ -32,7 +35,10 @@ _ROUTED = f"""routed AS (
 
 def _backfill(spark: SparkSession, folder: str, open_job: Callable[[str], FeedJob]) -> DataFrame:
     archive, path = load_table(spark, folder, "receipt_changes"), scratch_folder(spark, "stream")
-    return replay(archive, CHANGE_SCHEMA, f"{path}/inbox", lambda: open_job(f"{path}/job"))
+    # The job ends with the archive, so its state can be sized by that.
+    stores = MIN_STORES + archive.count() // CHANGES_PER_STORE
+    job = partial(open_job, f"{path}/job")
+    return replay(archive, CHANGE_SCHEMA, f"{path}/inbox", job, state_partitions=stores)
 
 
 def stream_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +100,7 @@ def stream_upsert_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a copy of the receipts of stores 1 to 5 current, moving those that change store."""
     receipts = load_table(spark, folder, "receipts").select("_id", *CHANGED_COLUMNS)
     copy = scratch_folder(spark, "stores")
-    export_slots(receipts, "store_id", Slots(1, 5), copy, keep_remainder=False)
+    export_slots(receipts, "store_id", Slots(1, 5), copy, keep_remainder=False, row_id="_id")
     return _backfill(
         spark, folder, lambda path: CopyUpdater(Export(spark, copy), path, "_id", CHANGED_COLUMNS)
     )

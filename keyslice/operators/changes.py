@@ -27,21 +27,20 @@ class ChangeSet:
 
     Args:
         columns: The columns that a change overwrites.
+
+    Attributes:
+        by_document: The changes as a side table, to be joined on the documents' id.
     """
 
     def __init__(self, changes: DataFrame, row_id: str, columns: Sequence[str]) -> None:
         self._row_id, self._columns = row_id, columns
         change = F.struct("change_type", *columns).alias("__change")
         latest = latest_changes(changes, row_id, columns)
-        self._latest = Lookup(latest.select(row_id, change), [row_id])
+        self.by_document = Lookup(latest.select(row_id, change), [row_id])
 
     def table(self) -> DataFrame:
         """Return each changed document's id, ``change_type`` and new values."""
-        return self._latest.table.select(self._row_id, "__change.*")
-
-    def affected(self, documents: DataFrame) -> DataFrame:
-        """Keep the documents that have a change."""
-        return self._latest.semi_join(documents)
+        return self.by_document.table.select(self._row_id, "__change.*")
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """Return the documents after the changes. Other columns stay, and are null in inserts."""
@@ -51,7 +50,7 @@ class ChangeSet:
             for name in self._columns
         }
         return (
-            self._latest.full_join(documents)
+            self.by_document.full_join(documents)
             .where(~change["change_type"].eqNullSafe("delete"))
             .withColumns(values)
             .select(*documents.columns)

@@ -8,14 +8,20 @@
 Rows always go to new folders, are counted by reading them back, and only then enter the next
 manifest. So a job that dies halfway leaves the export as it was, a partition can be rebuilt from
 its own old rows, and no file is ever changed or deleted. One job at a time may write to an export.
+
+The manifest also has the id bounds of every file, so a change reaches only the files that can hold
+its document. When ranges are split or merged, the other folders keep their paths and get their new
+numbers from the manifest.
 """
 
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, replace
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +31,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from keyslice.files import Journal, list_names
 from keyslice.functions.keys import in_range, string_key
 from keyslice.functions.literals import empty_table
+from keyslice.operators.joins import Lookup
 from keyslice.plans import Plan, RangePlan, Slots
+from keyslice.sinks.manifest import DataFile, Folder, attempt_name
 from keyslice.workspace import default_settings
 
 # The partition of the rows that a plan has no place for.
@@ -41,34 +49,12 @@ class VerificationError(RuntimeError):
     """The stored rows are not what they should be."""
 
 
-@dataclass(frozen=True)
-class Folder:
-    """The manifest's entry for the rows that one run wrote to one partition."""
-
-    run_no: int
-    attempt: str
-    partition_id: int
-    min_key: str | None
-    max_key: str | None
-    n_rows: int
-
-    @property
-    def name(self) -> str:
-        """The folder's path within the export."""
-        return f"{_attempt_name(self.run_no, self.attempt)}/partition_id={self.partition_id}"
-
-    def may_hold(self, lo: str | None, hi: str | None) -> bool:
-        """Tell from the folder's key bounds whether it can have a key in ``lo <= key < hi``."""
-        if self.min_key is None or self.max_key is None:
-            return False
-        return (lo is None or self.max_key >= lo) and (hi is None or self.min_key < hi)
-
-
 class Export:
     """A stored collection as its latest manifest describes it.
 
     Attributes:
         key: The name of the key column.
+        row_id: The string column whose bounds are recorded for each file; by default the key.
         plan: The plan that the rows are laid out by; None if each run has its own.
         folders: The folders that hold the rows.
         progress: What the writing job noted in order to go on after a restart.
@@ -81,9 +67,10 @@ class Export:
             raise FileNotFoundError(f"no export at {path}")
         self._manifest = manifest = _manifests(spark, path).read(self._version)
         self.key: str = manifest["key"]
+        self.row_id: str = manifest["row_id"]
         self.schema = StructType.fromJson(manifest["schema"])
         self.plan = manifest["plan"] and _PLAN_TYPES[manifest["plan_type"]](**manifest["plan"])
-        self.folders = [Folder(**entry) for entry in manifest["folders"]]
+        self.folders = [Folder.from_json(entry) for entry in manifest["folders"]]
         self.progress: dict[str, Any] = manifest["progress"]
 
     @classmethod
@@ -104,15 +91,19 @@ class Export:
         plan: Plan | None,
         path: str,
         *,
+        row_id: str | None = None,
         keep_remainder: bool = False,
         **progress: Any,
     ) -> Export:
         """Store the plan and the schema of ``like``, but no rows yet."""
         string_key(like, key)
+        string_key(like, row_id or key)
         if reserved := sorted(_FOLDER_COLUMNS.keys() & set(like.columns)):
             raise ValueError(f"the columns {reserved} name the export's folders; rename them")
         manifest = {
             "key": key,
+            "row_id": row_id or key,
+            "last_run": 0,
             "schema": like.schema.jsonValue(),
             "plan_type": plan and type(plan).__name__,
             "plan": plan and asdict(plan),
@@ -126,7 +117,17 @@ class Export:
     @property
     def next_run(self) -> int:
         """The number for a run that starts now."""
-        return max((folder.run_no for folder in self.folders), default=0) + 1
+        return self._manifest["last_run"] + 1
+
+    @property
+    def sizes(self) -> Counter[int]:
+        """The rows that each partition holds now."""
+        return _sizes(self.folders)
+
+    @property
+    def n_rows(self) -> int:
+        """The rows of all partitions."""
+        return self.sizes.total()
 
     @property
     def pending(self) -> int:
@@ -135,9 +136,39 @@ class Export:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Read some or all partitions, with ``run_no`` and ``partition_id``. No other is opened."""
-        wanted = None if partitions is None else set(partitions)
-        names = [f.name for f in self.folders if wanted is None or f.partition_id in wanted]
-        return self._read_folders(names).drop("attempt")
+        return self.read_from(self.folders if partitions is None else self.folders_of(partitions))
+
+    def folders_of(self, partitions: Collection[int]) -> list[Folder]:
+        """Return the folders of some partitions."""
+        wanted = set(partitions)
+        return [folder for folder in self.folders if folder.partition_id in wanted]
+
+    def read_from(self, folders: Iterable[Folder]) -> DataFrame:
+        """Read, as ``read`` does, just the files that these entries list."""
+        folders = list(folders)
+        rows = self._open(folders).drop("attempt", "__file")
+        return self.place(rows) if any(f.partition_id != f.written_id for f in folders) else rows
+
+    def files_for(self, ids: DataFrame) -> list[Folder]:
+        """Narrow the folders to the files whose bounds admit any of a one-column table of ids."""
+        files = [file for f in self.folders for file in f.files if file.min_id is not None]
+        cuts = sorted({bound for file in files for bound in (file.min_id, file.max_id + "\0")})
+        cells = RangePlan(cuts, [0] * (len(cuts) + 1)).label(ids.toDF("id").dropna(), "id")
+        wanted = [cuts[cell - 1] for cell in partition_ids(cells) if cell]
+
+        def admits_any(file: DataFile) -> bool:
+            below = file.max_id is not None and bisect_right(wanted, file.max_id)
+            return bool(below) and wanted[below - 1] >= file.min_id
+
+        return [part for folder in self.folders if (part := folder.only(admits_any)).files]
+
+    def files_holding(self, ids: Lookup) -> list[Folder]:
+        """Narrow the folders to the files that do hold any ``row_id`` of a side table."""
+        candidates = self.files_for(ids.table.select(self.row_id))
+        found = ids.semi_join(self._open(candidates)).select("partition_id", "__file").distinct()
+        holding = set(map(tuple, found.collect()))
+        parts = (f.only(lambda file: (f.written_id, file.name) in holding) for f in candidates)
+        return [part for part in parts if part.files]
 
     def folders_for(self, lo: str | None, hi: str | None) -> list[Folder]:
         """Choose from the manifest the folders that can have a key in ``lo <= key < hi``."""
@@ -145,8 +176,7 @@ class Export:
 
     def read_range(self, lo: str | None, hi: str | None) -> DataFrame:
         """Read the rows with ``lo <= key < hi`` from only the folders that can hold any."""
-        rows = self._read_folders([folder.name for folder in self.folders_for(lo, hi)])
-        return rows.where(in_range(F.col(self.key), lo, hi)).drop("attempt")
+        return self.read_from(self.folders_for(lo, hi)).where(in_range(F.col(self.key), lo, hi))
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Label rows by the plan. Those it has no place for go to the remainder, if one is kept."""
@@ -161,31 +191,45 @@ class Export:
         Returns:
             The folders, described from reading their keys back.
         """
-        name = _attempt_name(run_no, uuid.uuid4().hex)
-        # Rebalancing gathers each partition's rows, yet lets many tasks write a large partition.
-        rows = labelled.select(*self.schema.names, "partition_id").hint("rebalance", "partition_id")
-        writer = rows.sortWithinPartitions("partition_id", self.key).write
+        name = attempt_name(run_no, uuid.uuid4().hex)
+        rows = labelled.select(*self.schema.names, "partition_id")
+        # Either way each partition's rows are gathered, yet many tasks write a large partition.
+        if self.row_id == self.key:
+            rows = rows.hint("rebalance", "partition_id")
+        else:
+            rows = rows.repartitionByRange("partition_id", self.row_id)
+        writer = rows.sortWithinPartitions("partition_id", self.row_id).write
+        writer = writer.option("maxRecordsPerFile", DataFile.MAX_ROWS)
         # Merging small tasks would save no file here, only write the same files one after another.
         with default_settings(rows.sparkSession, {_SMALLEST_TASK: "1KB"}):
             writer.partitionBy("partition_id").parquet(f"{self.path}/{name}")
-        return self._describe([name])
+        self._manifest["last_run"] = max(self._manifest["last_run"], run_no)
+        return self._describe(self._open_paths([name]))
 
     def commit(
-        self, written: Iterable[Folder], *, replacing: Collection[int] = (), **progress: Any
+        self, written: Iterable[Folder], *, replacing: Iterable[Folder] = (), **progress: Any
+    ) -> None:
+        """In one step, add folders, drop the files listed in ``replacing``, and note progress."""
+        self._publish(self._without(replacing) + list(written), self.plan, self.progress | progress)
+
+    def commit_plan(
+        self, plan: RangePlan, written: Iterable[Folder], renumbered: Mapping[int, int]
     ) -> None:
-        """In one step, add folders, drop the old ones of ``replacing``, and note progress."""
-        replaced = set(replacing)
-        folders = [f for f in self.folders if f.partition_id not in replaced] + list(written)
-        progress = self.progress | progress
-        manifest = self._manifest | {"folders": [asdict(f) for f in folders], "progress": progress}
-        _manifests(self.spark, self.path).publish(self._version + 1, manifest)
-        self._version, self.folders, self.progress = self._version + 1, folders, progress
+        """In one step, change the plan, add folders, and keep only ``renumbered`` partitions."""
+        kept = [
+            replace(folder, partition_id=renumbered[folder.partition_id])
+            for folder in self.folders
+            if folder.partition_id in renumbered
+        ]
+        self._publish(kept + list(written), plan, self.progress)
 
     def verify(self) -> None:
-        """Read all folders back, and raise unless their counts and bounds are the manifest's."""
-        found = self._describe([folder.name for folder in self.folders])
-        if differing := set(found) ^ set(self.folders):
-            names = sorted({folder.name for folder in differing})
+        """Read all folders back, and raise unless their files are as the manifest describes."""
+        found, listed = (
+            {(folder.name, file) for folder in folders for file in folder.files}
+            for folders in (self._describe(self._open(self.folders)), self.folders)
+        )
+        if names := sorted({name for name, _ in found ^ listed}):
             raise VerificationError(f"folders differ from the manifest: {names}")
 
     def unused_folders(self) -> list[str]:
@@ -201,21 +245,41 @@ class Export:
         used = {folder.name for folder in self.folders}
         return [f"{self.path}/{name}" for name in names if name not in used]
 
-    def _read_folders(self, names: list[str]) -> DataFrame:
+    def _without(self, replaced: Iterable[Folder]) -> list[Folder]:
+        gone = {(folder.name, file) for folder in replaced for file in folder.files}
+        parts = (f.only(lambda file: (f.name, file) not in gone) for f in self.folders)
+        return [part for part in parts if part.files]
+
+    def _publish(self, folders: list[Folder], plan: Plan | None, progress: dict[str, Any]) -> None:
+        entries = [asdict(folder) for folder in folders]
+        changed = {"folders": entries, "plan": plan and asdict(plan), "progress": progress}
+        _manifests(self.spark, self.path).publish(self._version + 1, self._manifest | changed)
+        self._version += 1
+        self.folders, self.plan, self.progress = folders, plan, progress
+
+    def _open(self, folders: Iterable[Folder]) -> DataFrame:
+        return self._open_paths([path for folder in folders for path in folder.paths])
+
+    def _open_paths(self, names: Sequence[str]) -> DataFrame:
+        """Read folders or files, with the columns in their paths and the ``__file`` name."""
         folder_fields = [StructField(*column) for column in _FOLDER_COLUMNS.items()]
         schema = StructType([*self.schema, *folder_fields])
         if not names:
-            return empty_table(self.spark, schema)
+            return empty_table(self.spark, schema.add("__file", StringType()))
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         # Left to itself, Spark would start one task per folder just to list it.
         cores = self.spark.sparkContext.defaultParallelism
         with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
-            return reader.parquet(*(f"{self.path}/{name}" for name in names))
+            rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
+        return rows.withColumn("__file", F.col("_metadata.file_name"))
 
-    def _describe(self, names: list[str]) -> list[Folder]:
-        per_folder = self._read_folders(names).groupBy("run_no", "attempt", "partition_id")
-        found = per_folder.agg(F.min(self.key), F.max(self.key), F.count("*"))
-        return [Folder(*row) for row in sorted(found.collect())]
+    def _describe(self, opened: DataFrame) -> list[Folder]:
+        bounds = (f(column) for column in (self.key, self.row_id) for f in (F.min, F.max))
+        found = opened.groupBy(*_FOLDER_COLUMNS, "__file").agg(*bounds, F.count("*")).collect()
+        return [
+            Folder(run_no, attempt, number, number, tuple(DataFile(*row[3:]) for row in files))
+            for (run_no, attempt, number), files in groupby(sorted(found), lambda row: row[:3])
+        ]
 
 
 def partition_ids(labelled: DataFrame) -> list[int]:
@@ -225,7 +289,7 @@ def partition_ids(labelled: DataFrame) -> list[int]:
 
 def require_sizes(folders: Iterable[Folder], expected: Mapping[int, int]) -> None:
     """Raise unless the folders have the expected number of rows for each partition."""
-    found = Counter({folder.partition_id: folder.n_rows for folder in folders})
+    found = _sizes(folders)
     found.subtract(expected)
     if surplus := {partition: rows for partition, rows in found.items() if rows}:
         raise VerificationError(f"rows written minus rows planned, per partition: {surplus}")
@@ -235,5 +299,8 @@ def _manifests(spark: SparkSession, path: str) -> Journal:
     return Journal(spark, f"{path}/manifest")
 
 
-def _attempt_name(run_no: int, attempt: str) -> str:
-    return f"data/run_no={run_no}/attempt={attempt}"
+def _sizes(folders: Iterable[Folder]) -> Counter[int]:
+    sizes: Counter[int] = Counter()
+    for folder in folders:
+        sizes[folder.partition_id] += folder.n_rows
+    return sizes

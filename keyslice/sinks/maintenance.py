@@ -1,16 +1,16 @@
-"""Bringing an export up to date by rewriting only the partitions that need it."""
+"""Bringing an export up to date by rewriting only the files that need it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.operators.changes import ChangeSet
 from keyslice.operators.replica import reconcile
 from keyslice.plans import RangePlan
-from keyslice.sinks.export import Export, VerificationError, partition_ids
+from keyslice.sinks.export import Export, VerificationError, partition_ids, require_sizes
 
 
 def merge_changes(
@@ -21,28 +21,51 @@ def merge_changes(
     A document whose key changes moves to its new partition. If the plan has none for it, it goes
     to the remainder, or leaves an export that keeps no remainder.
 
+    Only the files that hold a changed document are rewritten, and with them the small files of the
+    same partitions, so that those do not pile up.
+
     Args:
         changes: The changes to merge, none older than one merged before for the same document.
         columns: The columns that a change overwrites.
 
     Returns:
-        The partitions that were rewritten.
+        The partitions that changed.
     """
-    _require_complete(export)
+    require_complete(export)
     if export.key.split(".")[0] not in (row_id, *columns):
         raise ValueError(f"the changes do not set {export.key}, so inserts could not be placed")
     change_set = ChangeSet(changes, row_id, columns)
-    touched = export.place(change_set.table()).select("partition_id")
-    if export.key != row_id:
-        touched = touched.union(change_set.affected(export.read()).select("partition_id"))
-    partitions = partition_ids(touched)
+    placed = export.place(change_set.table())
+    if row_id == export.row_id:
+        holding = export.files_holding(change_set.by_document)
+    else:
+        holding = export.folders_of(partition_ids(change_set.by_document.semi_join(export.read())))
+    partitions = sorted({*partition_ids(placed), *(folder.partition_id for folder in holding)})
     if partitions:
-        stored = export.read(partitions).select(*export.schema.names)
-        merged = export.place(change_set.apply(stored))
-        export.commit(export.write(merged, export.next_run), replacing=partitions)
+        stale = _with_small_files(holding, export.folders_of(partitions))
+        merged = change_set.apply(export.read_from(stale).select(*export.schema.names))
+        export.commit(export.write(export.place(merged), export.next_run), replacing=stale)
     return partitions
 
 
+def expire(export: Export, condition: Column | str) -> dict[int, int]:
+    """Delete the rows for which a condition is true. Partitions without any are left untouched.
+
+    Returns:
+        How many rows each of the other partitions lost.
+    """
+    require_complete(export)
+    expired = F.expr(condition) if isinstance(condition, str) else condition
+    losses = dict(export.read().where(expired).groupBy("partition_id").count().collect())
+    if losses:
+        remaining = export.read(losses).where(~expired.eqNullSafe(True))
+        written = export.write(remaining, export.next_run)
+        sizes = export.sizes
+        require_sizes(written, {partition: sizes[partition] - n for partition, n in losses.items()})
+        export.commit(written, replacing=export.folders_of(losses))
+    return losses
+
+
 def repair(export: Export, source: DataFrame) -> list[int]:
     """Copy again from ``source`` the ranges in which an export differs from it, then check it.
 
@@ -52,21 +75,32 @@ def repair(export: Export, source: DataFrame) -> list[int]:
     Raises:
         VerificationError: if some range still differs afterwards.
     """
-    _require_complete(export)
+    require_complete(export)
     damaged = _damaged_partitions(export, source)
     if damaged:
         rows = export.place(source).where(F.col("partition_id").isin(damaged))
-        export.commit(export.write(rows, export.next_run), replacing=damaged)
+        export.commit(export.write(rows, export.next_run), replacing=export.folders_of(damaged))
         if remaining := _damaged_partitions(export, source):
             raise VerificationError(f"partitions {remaining} still differ from the source")
     return damaged
 
 
-def _require_complete(export: Export) -> None:
+def require_complete(export: Export) -> None:
+    """Raise unless an export is finished and has one plan, as every kind of upkeep needs."""
     if export.plan is None or export.pending:
         raise ValueError(f"{export.path} is not a finished export laid out by one plan")
 
 
+def _with_small_files(chosen: list[Folder], folders: list[Folder]) -> list[Folder]:
+    """Narrow folders to the chosen files and those that are far from full."""
+    taken = {(folder.name, file) for folder in chosen for file in folder.files}
+    return [
+        folder.only(
+            lambda file: file.is_small or (folder.name, file) in taken
+        ) for folder in folders
+    ]
+
+
 def _damaged_partitions(export: Export, source: DataFrame) -> list[int]:
     # A plan made from no rows still puts whatever there is now into partition 0.
     plan = export.plan if export.plan.count else RangePlan(sizes=(0,))

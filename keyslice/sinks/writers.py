@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from types import NoneType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.operators.balance import balanced_plan
 from keyslice.operators.filters import filter_key_range
 from keyslice.plans import Budget, RangePlan, Slots
-from keyslice.sinks.export import Export, Folder, require_sizes
+from keyslice.sinks.export import Export, Folder, VerificationError, require_sizes
 
 
 def export_ranges(
@@ -63,16 +63,27 @@ def write_wave(export: Export, df: DataFrame, wave: range, run_no: int) -> list[
 
 
 def export_slots(
-    df: DataFrame, key: str, slots: Slots, path: str, *, keep_remainder: bool = True
+    df: DataFrame,
+    key: str,
+    slots: Slots,
+    path: str,
+    *,
+    keep_remainder: bool = True,
+    row_id: str | None = None,
 ) -> Export:
     """Export one folder per slot that has rows, unless the export at ``path`` is complete.
 
-    With ``keep_remainder``, the rows that no slot reads go to the partition ``REMAINDER``.
+    Args:
+        keep_remainder: Put the rows that no slot reads in the partition ``REMAINDER``.
+        row_id: The documents' id, if changes are to be merged in. Each slot's files then hold
+            separate ranges of it, so that a change finds and rewrites one file.
     """
     export = Export.resume(df.sparkSession, path, key, Slots)
     if export is None:
         pending = slots.count + keep_remainder
-        export = Export.create(df, key, slots, path, keep_remainder=keep_remainder, pending=pending)
+        export = Export.create(
+            df, key, slots, path, row_id=row_id, keep_remainder=keep_remainder, pending=pending
+        )
     elif export.plan != slots:
         raise ValueError(f"{path} holds an export by another interval, {export.plan}")
     if export.pending:
@@ -97,20 +108,32 @@ def export_increment(
     Args:
         time: The name of a timestamp column.
         until: The exclusive end of this run. None takes all the rest and ends the export.
+
+    Raises:
+        VerificationError: if the source has gained or lost rows in the time already exported, as
+            when one arrives late. Nothing is written then. Ending each run well before the present
+            avoids it.
     """
     export = Export.resume(df.sparkSession, path, key, NoneType)
     if export is None:
         export = Export.create(df, key, None, path)
+
+    def is_before(moment: str | None) -> Column:
+        limit = F.lit(moment).cast(df.schema[time].dataType)
+        return F.isnull(time) | (F.col(time) < limit) if moment else F.lit(True)
+
     runs, reached = export.progress.get("runs", 0), export.progress.get("reached")
-    if runs and (reached is None or (until and until <= datetime.fromisoformat(reached))):
-        return export
+    if runs:
+        if (n_due := df.where(is_before(reached)).count()) != export.n_rows:
+            raise VerificationError(
+                f"the source has {n_due} rows in the time exported, but the export {export.n_rows}"
+            )
+        if reached is None or (until and until <= datetime.fromisoformat(reached)):
+            return export
+        df = df.where(~is_before(reached))
 
     end = until and until.isoformat()
-    time_type = df.schema[time].dataType
-    if reached:
-        df = df.where(F.col(time) >= F.lit(reached).cast(time_type))
-    if end:
-        df = df.where(F.isnull(time) | (F.col(time) < F.lit(end).cast(time_type)))
+    df = df.where(is_before(end))
     plan = balanced_plan(df, key, budget)
     written = export.write(plan.label(df, key), runs + 1)
     require_sizes(written, dict(enumerate(plan.sizes)))

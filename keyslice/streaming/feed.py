@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from keyslice.workspace import default_settings
+from keyslice.workspace import default_settings, settings
 
 # State grows with the feed, so it is kept off the heap unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -31,12 +31,19 @@ class FeedJob(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
 
-    def start(self, changes: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Consume a stream of changes. Without a ``trigger``, stop when none are left."""
+    def start(
+        self, changes: DataFrame, *, state_partitions: int | None = None, **trigger: Any
+    ) -> StreamingQuery:
+        """Consume a stream of changes. Without a ``trigger``, stop when none are left.
+
+        Args:
+            state_partitions: How many stores share the state, each of which every batch must
+                commit. By default they are as many as the session's shuffle partitions. The first
+                start fixes the number for good, so choose it for the size that the feed will reach.
+        """
         writer = self._writer(changes).option("checkpointLocation", f"{self.path}/checkpoint")
-        # Every shuffle partition has a state store of its own, which each batch must commit.
-        stores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with default_settings(self.spark, _STATE_DEFAULTS | stores):
+        stores = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with default_settings(self.spark, _STATE_DEFAULTS), settings(self.spark, stores):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     @abstractmethod
@@ -64,6 +71,7 @@ def replay(
     inbox: str,
     open_job: Callable[[], FeedJob],
     deliveries: int = 3,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Backfill a job from an archived feed, and return its result.
 
@@ -77,5 +85,6 @@ def replay(
     for delivery in range(deliveries):
         archive.where(delivery_no == delivery).write.mode("append").parquet(inbox)
         job = open_job()
-        job.start(read_feed(spark, inbox, schema)).awaitTermination()
+        changes = read_feed(spark, inbox, schema)
+        job.start(changes, state_partitions=state_partitions).awaitTermination()
     return job.result()

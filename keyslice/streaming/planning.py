@@ -11,7 +11,7 @@ from keyslice.operators.balance import plan_ranges
 from keyslice.operators.changes import latest_changes
 from keyslice.operators.joins import Lookup
 from keyslice.plans import Budget
-from keyslice.sinks.export import Export, partition_ids
+from keyslice.sinks.export import Export
 from keyslice.streaming.feed import FeedJob, distinct_changes
 from keyslice.streaming.results import RunningTotals, Snapshots
 
@@ -46,8 +46,8 @@ class PlanAuditor(FeedJob):
 
     def _audit(self, batch: DataFrame, batch_id: int) -> None:
         now, plan = Lookup(batch, ["key_value"]), self._baseline.plan
-        touched = partition_ids(plan.label(now.table, "key_value"))
-        planned = self._baseline.read(touched).select(self._baseline.key, F.lit(1))
+        files = self._baseline.files_for(now.table.select("key_value"))
+        planned = self._baseline.read_from(files).select(self._baseline.key, F.lit(1))
         before = now.semi_join(self._flips.parts(batch_id - 1).union(planned))
         difference = before.withColumn("n_rows", -F.col("n_rows")).union(now.table)
         self._flips.publish(difference, batch_id)

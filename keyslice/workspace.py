@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,16 +42,26 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the user has not chosen.
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within the block.
 
     Other threads of the session see them meanwhile, so they must not affect any result.
     """
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(
+    spark: SparkSession, defaults: Mapping[str, str]
+) -> AbstractContextManager[None]:
+    """Apply within the block those of the ``settings`` that the user has not chosen."""
+    return settings(spark, {k: v for k, v in defaults.items() if spark.conf.get(k, None) is None})

@@ -7,11 +7,15 @@ from pathlib import Path
 import pytest
 
 from keyslice import Budget, Export, RangePlan, Slots, export_ranges, export_slots
+from keyslice.jobs.replicas import repair_replica
 from keyslice.sinks import writers
 from keyslice.sinks.export import REMAINDER, VerificationError
-from keyslice.sinks.maintenance import merge_changes, repair
+from keyslice.sinks.maintenance import expire, merge_changes, repair
+from keyslice.sinks.manifest import DataFile
+from keyslice.sinks.reshaping import compact, rebalance
 from keyslice.sources.live import scan_live
-from tests.support import rows, table
+from tests.odd_tables import write_tables
+from tests.support import key_table, rows, table
 
 THREE_TASKS = Budget.of_tasks(3)
 DOCUMENTS = [(key, "1", f"note {key}") for key in "bcdefg"]
@@ -138,6 +142,87 @@ def test_repair_copies_only_damaged_ranges(spark, documents, path):
     assert {f.partition_id: f.run_no for f in export.folders} == {0: 2, 1: 1, 2: 2}
 
 
+def test_an_empty_replica_is_recopied_whole(spark, tmp_path):
+    members = [(str(n), "Ann", "1", "gold", n) for n in range(3)]
+    repaired = repair_replica(spark, write_tables(tmp_path, {"members": members}))
+    assert rows(repaired, "_id", "partition_id", "recopied") == [
+        (str(n), n, True) for n in range(3)
+    ]
+
+
+def test_a_run_that_writes_nothing_still_counts(spark, documents, path):
+    export = Export.create(documents, "k", RangePlan(), path)
+    export.commit(export.write(export.place(documents.limit(0)), export.next_run))
+    assert Export(spark, path).next_run == 2
+
+
+@pytest.mark.parametrize("first_end", [datetime(2025, 7, 1), None])
+def test_a_row_that_arrives_after_its_increment_stops_the_export(spark, path, first_end):
+    timed = table(spark, "k string, at timestamp_ntz", zip("ab", [datetime(2025, 6, 30)] * 2))
+    writers.export_increment(timed.where("k = 'a'"), "k", path, "at", first_end)
+    with pytest.raises(VerificationError, match="source has 2 rows .* the export 1"):
+        writers.export_increment(timed, "k", path, "at", None)
+
+
+def test_one_change_reaches_one_file_of_a_slot(spark, path, monkeypatch):
+    monkeypatch.setattr(DataFile, "MAX_ROWS", 5)
+    many = [(f"{n:02}", str(1 + n % 2), "note") for n in range(40)]
+    export = export_slots(
+        table(spark, DOCUMENT_SCHEMA, many), "store", Slots(1, 2), path, row_id="k"
+    )
+    before = set(export.read().inputFiles())
+    merge_changes(export, table(spark, CHANGE_SCHEMA, [(1, "14", "delete", None)]), "k", ["store"])
+    merged = Export(spark, path)
+    assert len(before) >= 8 and len(before - set(merged.read().inputFiles())) == 1
+    assert rows(merged.read(), "k", "store", "note") == many[:14] + many[15:]
+    merged.verify()
+
+
+def test_a_lookup_of_ids_opens_only_the_files_whose_bounds_admit_them(spark, path, monkeypatch):
+    monkeypatch.setattr(DataFile, "MAX_ROWS", 2)
+    export = export_ranges(key_table(spark, "bdfhjlnp"), "k", path, Budget.of_tasks(1))
+    files = export.files_for(key_table(spark, ["a", "d", "e", "j", "z", None]))
+    assert rows(export.read_from(files), "k") == list(zip("bdjl"))
+
+
+def test_rebalancing_splits_only_the_overgrown_folder(spark, documents, path):
+    export = export_ranges(documents, "k", path, THREE_TASKS)
+    changes = [(n, key, "insert", "2") for n, key in enumerate(["d1", "d2", "e1", "e2"])]
+    merge_changes(
+        export, table(spark, CHANGE_SCHEMA, [*changes, (9, "d", "delete", None)]), "k", ["store"]
+    )
+    others = set(export.read([0, 2]).inputFiles())
+    assert [(each.first, each.piece, each.lo, each.n_rows) for each in rebalance(export)] == [
+        (0, 0, None, 2),
+        (1, 0, "d", 2),
+        (1, 1, "e", 2),
+        (1, 2, "e2", 1),
+        (2, 0, "f", 2),
+    ]
+    reopened, before = Export(spark, path), stored_files(path)
+    assert set(reopened.read([0, 4]).inputFiles()) == others
+    assert rows(reopened.read([3, 4]), "k", "partition_id") == [("e2", 3), ("f", 4), ("g", 4)]
+    assert not any(each.is_new for each in rebalance(reopened)) and stored_files(path) == before
+    merge_changes(
+        reopened, table(spark, CHANGE_SCHEMA, [(10, "g", "delete", None)]), "k", ["store"]
+    )
+    reopened.verify()
+    assert reopened.sizes == {0: 2, 1: 2, 2: 2, 3: 1, 4: 1}
+
+
+def test_expiry_and_compaction_leave_the_other_folders_alone(spark, path):
+    aged = table(spark, "k string, age int", zip("abcdefgh", [9, 9, 9, None, 9, 1, 1, 1]))
+    export = export_ranges(aged, "k", path, Budget.of_tasks(4))
+    last = export.read([3]).inputFiles()
+    assert expire(export, "age > 5") == {0: 2, 1: 1, 2: 1}
+    assert [
+        (each.first, each.last, each.lo) for each in compact(export)
+    ] == [(0, 2, None), (3, 3, "g")]
+    reopened = Export(spark, path)
+    assert rows(reopened.read(), "k", "partition_id") == [("d", 0), ("f", 0), ("g", 1), ("h", 1)]
+    assert reopened.read([1]).inputFiles() == last and len(reopened.folders) == 2
+
+
 class BusyStore:
     """Applies the next group of writes right after each read of its documents."""
 

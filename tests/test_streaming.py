@@ -139,3 +139,13 @@ def test_running_totals_are_compacted_without_loss(spark, tmp_path, monkeypatch)
     assert rows(totals.parts()) == [(None, 111), (None, 1000)]
     assert rows(totals.added(2)) == [(None, 100)]
     assert rows(totals.read(1)) == [(None, 11)]
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(3, 3), (None, 8)])
+def test_state_has_the_chosen_partitions_or_those_of_the_session(spark, tmp_path, chosen, expected):
+    table(spark, CHANGE_SCHEMA, FIRST).write.parquet(f"{tmp_path}/inbox")
+    job = SlotCounts(spark, f"{tmp_path}/job", "store_id", Slots(1, 2))
+    changes = read_feed(spark, f"{tmp_path}/inbox", CHANGE_SCHEMA)
+    job.start(changes, state_partitions=chosen).awaitTermination()
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
