@@ -2,9 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyslice.functions.oversized import oversized_fields
+
+# Spark's parser refuses a thousand digits, a thousand levels, and very long names and strings.
+_ALWAYS_WITHIN_LIMITS_BYTES = 1000
+
+
+def with_fields(lines: DataFrame, name: str, text: str) -> DataFrame:
+    """Add column ``name``: the top-level fields of each line's document, or null if it has none.
+
+    It maps case-sensitive names to variants. The rare line that may have failed only for the limits
+    of Spark's parser gets a second look, after which its nested values are empty.
+    """
+    line, parsed = F.col(text), F.col(name)
+    is_long = F.octet_length(line) > _ALWAYS_WITHIN_LIMITS_BYTES
+    is_braced = line.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
+    doubtful = F.when(parsed.isNull() & is_long & is_braced, line)
+    first_look = lines.withColumn(name, parse_document(line).cast("map<string, variant>"))
+    return first_look.withColumn(name, F.coalesce(parsed, oversized_fields(doubtful)))
+
 
 def parse_document(text: Column) -> Column:
     """Parse text that is exactly one strict JSON object without repeated names, else give null."""
@@ -18,12 +37,6 @@ def parse_document(text: Column) -> Column:
     return F.get(values, F.when(is_whole & is_object, 0))
 
 
-def top_level_field(document: Column, name: str) -> Column:
-    """Return the value of a field, whose name is case-sensitive, or null if it is absent."""
-    quote = "'" if '"' in name else '"'
-    return F.variant_get(document, f"$[{quote}{name}{quote}]", "variant")
-
-
 def json_kind(value: Column) -> Column:
     """Name a value's JSON type: ``string``, ``number``, ``null`` or ``other``; null if absent."""
     spark_type = F.schema_of_variant(value)
@@ -38,3 +51,23 @@ def json_kind(value: Column) -> Column:
 def json_string(value: Column) -> Column:
     """Return the decoded text of a JSON string. Numbers and all other values give null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def json_decimal(value: Column, precision: int, scale: int) -> Column:
+    """Round a JSON number, halves away from zero. Other values and overflows give null."""
+    rounded = value.cast("string").try_cast(f"decimal({precision}, {scale})")
+    return F.when(json_kind(value) == "number", rounded)
+
+
+def json_integer(value: Column) -> Column:
+    """Return the 32-bit integer that a JSON number equals, as 3.0 does, else null."""
+    exact = json_decimal(value, 38, 28)
+    whole = exact.try_cast("int")
+    return F.when((exact == whole) & (value.try_cast("double") == whole), whole)
+
+
+def json_utc_time(value: Column) -> Column:
+    """Return the time in a valid JSON string of the form ``YYYY-MM-DDThh:mm:ssZ``, else null."""
+    text = json_string(value)
+    moment = F.regexp_extract(text, r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z", 1)
+    return moment.try_cast("timestamp_ntz")

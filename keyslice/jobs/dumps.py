@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyslice.functions.documents import json_decimal, json_integer, json_string, json_utc_time
 from keyslice.jobs import sql
-from keyslice.jobs.shop import load_table
+from keyslice.jobs.shop import STORES, load_table
 from keyslice.plans import Slots
 from keyslice.sources import dump
 from keyslice.workspace import scratch_folder
@@ -70,3 +72,51 @@ SELECT field.key AS field_name, count(*) FILTER (type = 'VARCHAR') AS n_string,
     (SELECT count(document) FROM parsed) = n_string AS usable
 FROM parsed, json_each(document) field GROUP BY field_name
 """
+
+
+def _store_id(fields: Column) -> Column:
+    value = fields["storeId"]
+    return F.coalesce(json_string(value), json_integer(value).cast("string"))
+
+
+RECEIPT_COLUMNS: dict[str, dump.Extractor] = {
+    "store_id": _store_id,
+    "status": lambda fields: json_string(fields["status"]),
+    "amount": lambda fields: json_decimal(fields["amount"], 12, 2),
+    "created_at": lambda fields: json_utc_time(fields["createdAt"]),
+}
+
+
+def migrate_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each dumped receipt's last version, typed, in its store's folder, and read it back.
+
+    A store id that was dumped as a number becomes text, so that slots can match it.
+    """
+    lines, path = load_table(spark, folder, "receipt_dump"), scratch_folder(spark, "migration")
+    export = dump.migrate_dump(lines, "_id", RECEIPT_COLUMNS, "store_id", STORES, path)
+    return export.read().select("_id", "line_id", *RECEIPT_COLUMNS, "partition_id")
+
+
+_FIELD = "if(json_type(document, '$.{0}') IN ({1}), json_extract_string(document, '$.{0}'), NULL)"
+_STRING, _NUMBER = "'VARCHAR'", "'BIGINT', 'UBIGINT', 'DOUBLE'"
+
+MIGRATE_DUMP_SQL = f"""
+WITH {_PARSED_LINES},
+fields AS (
+    SELECT line_id, {_FIELD.format("_id", _STRING)} AS _id,
+        {_FIELD.format("storeId", _STRING)} AS store_text,
+        try_cast({_FIELD.format("storeId", _NUMBER)} AS DOUBLE) AS store_number,
+        {_FIELD.format("status", _STRING)} AS status,
+        {_FIELD.format("amount", _NUMBER)} AS amount,
+        {_FIELD.format("createdAt", _STRING)} AS created
+    FROM parsed),
+typed AS (
+    SELECT _id, line_id,
+        coalesce(store_text, try_cast(if(store_number % 1 = 0, store_number, NULL) AS INT)::VARCHAR)
+            AS store_id,
+        status, try_cast(amount AS DECIMAL(12, 2)) AS amount,
+        try_strptime(if(length(created) = 20, created, NULL), '%Y-%m-%dT%H:%M:%SZ') AS created_at
+    FROM fields WHERE _id IS NOT NULL QUALIFY line_id = max(line_id) OVER (PARTITION BY _id))
+SELECT typed.*, coalesce(partition_id, -1) AS partition_id
+FROM typed LEFT JOIN {sql.slots(1, 200)} ON store_id = key_value
+"""

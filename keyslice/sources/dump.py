@@ -6,17 +6,23 @@ however broken, fails a job.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyslice.functions.documents import json_kind, json_string, parse_document, top_level_field
+from keyslice.functions.documents import json_kind, json_string, with_fields
 from keyslice.operators.scan import scan_string_ranges
 from keyslice.operators.slots import with_empty_slots
 from keyslice.plans import Budget, Slots
+from keyslice.sinks.export import Export, VerificationError
+from keyslice.sinks.writers import export_slots
 from keyslice.workspace import materialize
 
+# Computes a typed column from the map of a document's top-level fields.
+Extractor = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class LoadedDump:
@@ -31,8 +37,15 @@ class LoadedDump:
     rejected: DataFrame
 
 
-def judge_lines(lines: DataFrame, field: str, text: str = "body") -> DataFrame:
-    """Add each line's ``verdict`` and, if it is ``loaded``, the value of ``field`` as ``key``."""
+def judge_lines(
+    lines: DataFrame, field: str, text: str = "body", columns: Mapping[str, Extractor] | None = None
+) -> DataFrame:
+    """Add each line's ``verdict`` and, if it is ``loaded``, the value of ``field`` as ``key``.
+
+    Args:
+        columns: Further columns to take from the document while it is parsed.
+    """
+    extracted = {name: extract(F.col("__document")) for name, extract in (columns or {}).items()}
     verdict = """CASE
         WHEN __document IS NULL THEN 'malformed'
         WHEN __kind IS NULL OR __kind = 'null' THEN 'no_key'
@@ -40,8 +53,8 @@ def judge_lines(lines: DataFrame, field: str, text: str = "body") -> DataFrame:
         ELSE 'not_string'
     END"""
     return (
-        lines.withColumn("__document", parse_document(F.col(text)))
-        .withColumn("__value", top_level_field(F.col("__document"), field))
+        with_fields(lines, "__document", text)
+        .withColumns(extracted | {"__value": F.col("__document")[field]})
         .withColumn("__kind", json_kind(F.col("__value")))
         .withColumn("verdict", F.expr(verdict))
         .withColumn("key", F.expr("if(__kind = 'string', string(__value), NULL)"))
@@ -57,20 +70,53 @@ def load_dump_by_ranges(
     Each line is parsed once and stored under ``path``: in ``area=quarantine`` if it is rejected,
     else in ``area=loaded``, from where planning reads only the keys.
     """
-    area = F.expr("if(verdict = 'loaded', 'loaded', 'quarantine')")
-    judged = judge_lines(lines, field, text).withColumn("area", area)
-    judged.write.partitionBy("area").parquet(path)
-    stored = lines.sparkSession.read.schema(judged.schema).parquet(path)
-    loaded = stored.where("area = 'loaded'").drop("area")
-    return LoadedDump(
-        documents=scan_string_ranges(loaded, "key", budget, report=False),
-        rejected=stored.where("area = 'quarantine'").drop("area", "key"),
+    loaded, rejected = _set_aside(judge_lines(lines, field, text), path)
+    return LoadedDump(scan_string_ranges(loaded, "key", budget, report=None), rejected.drop("key"))
+
+
+def migrate_dump(
+    lines: DataFrame,
+    id_field: str,
+    columns: Mapping[str, Extractor],
+    key: str,
+    slots: Slots,
+    path: str,
+    text: str = "body",
+    position: str = "line_id",
+) -> Export:
+    """Store the last version of each document, whole and with typed columns, in a folder per slot.
+
+    The export is at ``<path>/documents``. Lines without a document that has a string ``id_field``
+    go to ``<path>/lines/area=quarantine``, with their ``verdict``.
+
+    Args:
+        key: The one of the ``columns`` that names the slot. Other documents go to the remainder.
+        position: The column whose greatest value marks a document's last version.
+
+    Raises:
+        VerificationError: unless the stored, superseded and quarantined lines add up to all lines.
+    """
+    loaded, rejected = _set_aside(judge_lines(lines, id_field, text, columns), f"{path}/lines")
+    versions = materialize(
+        loaded.groupBy(F.col("key").alias(id_field)).agg(
+            F.max_by(F.struct(*lines.columns, *columns), position).alias("last"),
+            (F.count("*") - 1).alias("n_superseded"),
+        )
     )
+    export = export_slots(versions.select(id_field, "last.*"), key, slots, f"{path}/documents")
+    counts = {
+        "stored": export.n_rows,
+        "superseded": versions.agg(F.sum("n_superseded")).first()[0] or 0,
+        "quarantined": rejected.count(),
+    }
+    if sum(counts.values()) != (n_lines := lines.count()):
+        raise VerificationError(f"{counts} do not add up to {n_lines} lines")
+    return export
 
 
 def load_dump_by_slots(lines: DataFrame, field: str, slots: Slots, text: str = "body") -> DataFrame:
     """Count the documents in each slot, as ``number_slots`` does."""
-    values = lines.select(top_level_field(parse_document(F.col(text)), field).alias("value"))
+    values = with_fields(lines, "__fields", text).select(F.col("__fields")[field].alias("value"))
     # Counting before the slot test keeps Spark from parsing each line again inside that test.
     counts = values.groupBy(json_string(F.col("value")).alias("key")).count()
     in_slots = slots.label(counts, "key").groupBy("partition_id")
@@ -84,18 +130,19 @@ def key_type_census(lines: DataFrame, text: str = "body") -> DataFrame:
         ``field_name``; the documents in which it is ``n_string``, ``n_number``, ``n_null``,
         ``n_other`` or ``n_missing``; and ``usable``, whether it is a string in all of them.
     """
-    documents = lines.select(parse_document(F.col(text)).alias("document"))
-    fields = lines.sparkSession.tvf.variant_explode_outer(F.col("document").outer())
+    documents = with_fields(lines, "__fields", text)
     kinds = ("string", "number", "null", "other")
     census = materialize(
-        documents.lateralJoin(fields)
+        documents.select(
+            F.isnotnull("__fields").alias("is_document"), F.posexplode_outer("__fields")
+        )
         .withColumn("kind", json_kind(F.col("value")))
         .groupBy(F.col("key").alias("field_name"))
         .agg(
             *(F.expr(f"count_if(kind = '{kind}') AS n_{kind}") for kind in kinds),
             F.expr("count(*) AS n_present"),
             # Each document is counted at its first field, or at the null field if it has none.
-            F.expr("count_if(document IS NOT NULL AND coalesce(pos, 0) = 0) AS n_documents"),
+            F.expr("count_if(is_document AND coalesce(pos, 0) = 0) AS n_documents"),
         )
     )
     total = census.agg(F.sum("n_documents")).scalar()
@@ -105,3 +152,12 @@ def key_type_census(lines: DataFrame, text: str = "body") -> DataFrame:
         .withColumn("usable", F.expr("n_string = n_present AND n_missing = 0"))
         .drop("n_present", "n_documents")
     )
+
+
+def _set_aside(judged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store judged lines in their areas, and return the loaded and the rejected ones."""
+    judged = judged.withColumn("area", F.expr("if(verdict = 'loaded', 'loaded', 'quarantine')"))
+    judged.write.partitionBy("area").parquet(path)
+    stored = judged.sparkSession.read.schema(judged.schema).parquet(path)
+    is_loaded = F.col("area") == "loaded"
+    return stored.where(is_loaded).drop("area"), stored.where(~is_loaded).drop("area")

@@ -2,8 +2,14 @@
 
 import json
 import random
+from datetime import datetime
+from decimal import Decimal
 
-from keyslice.sources.dump import judge_lines
+import pytest
+
+from keyslice import Slots
+from keyslice.jobs.dumps import RECEIPT_COLUMNS
+from keyslice.sources.dump import judge_lines, key_type_census, load_dump_by_slots, migrate_dump
 from tests.support import rows, table
 
 VALUES = [
@@ -46,10 +52,57 @@ def judge(line):
     return "no_key" if key is None else "not_string", None
 
 
-def test_verdicts_on_damaged_lines(spark):
-    lines = list(damaged_lines(20_000))
+@pytest.mark.parametrize(
+    "opening", ["{", '{"huge":' + "7" * 1001 + ","], ids=["plain", "oversized"]
+)
+def test_verdicts_on_damaged_lines(spark, opening):
+    lines = [line.replace("{", opening, 1) for line in damaged_lines(20_000)]
     judged = judge_lines(table(spark, "n int, body string", enumerate(lines)), "_id")
     found = [row[1:] for row in rows(judged, "n", "verdict", "key")]
     wrong = [line for line, verdict in zip(lines, found, strict=True) if verdict != judge(line)]
     assert wrong[:5] == []
     assert len({verdict for verdict, _ in found}) == 4
+
+
+def test_documents_beyond_the_limits_of_the_parser_load_and_are_counted(spark):
+    extras = [
+        '"n":' + "1" * 1001, '"deep":' + "[" * 50_000 + "]" * 50_000, f'"{"x" * 50_001}":null'
+    ]
+    bodies = [f'{{"storeId":"2",{extra}}}' for extra in extras] + [
+        f'{{"storeId":"2",{extras[1]}]}}'
+    ]
+    lines = table(spark, "body string", zip(bodies))
+    verdicts = rows(judge_lines(lines, "storeId"), "verdict", "key")
+    assert verdicts == [("loaded", "2")] * 3 + [("malformed", None)]
+    assert rows(load_dump_by_slots(lines, "storeId", Slots(1, 2))) == [(0, "1", 0), (1, "2", 3)]
+    census = rows(key_type_census(lines), "n_string", "n_number", "n_null", "n_other", "n_missing")
+    assert census == [(0, 0, 0, 1, 2), (0, 0, 1, 0, 2), (0, 1, 0, 0, 2), (3, 0, 0, 0, 0)]
+
+
+def test_migration_keeps_last_versions_and_types_only_what_is_valid(spark, tmp_path):
+    bodies = [
+        '{"_id": "a", "storeId": "9"}',
+        '{"_id": "a", "storeId": 3.0, "amount": -1.005, "createdAt": "2024-02-29T23:59:59Z"}',
+        '{"_id": "b", "storeId": "03", "amount": "1", "createdAt": "2023-02-29T00:00:00Z"}',
+        '{"_id": "c", "storeId": 2e1, "amount": 9999999999.995, "status": "paid"}',
+        '{"_id": "d", "storeId": 3.5, "amount": 25e-3, "status": 1, "createdAt": "2024-01-01"}',
+        '{"_id": "e", "storeId": 2147483648, "createdAt": "2024-01-01T24:00:00Z"}',
+        '{"_id": "f", "storeId": -0.0, "amount": 1e400, "createdAt": 5}',
+        '{"_id": "g", "storeId": true, "amount": true}',
+        '{"_id": "a", "x": {"y": 1, "y": 2}}',
+        '{"_id": 5}',
+    ]
+    lines = table(spark, "line_id long, body string", enumerate(bodies))
+    export = migrate_dump(lines, "_id", RECEIPT_COLUMNS, "store_id", Slots(1, 200), str(tmp_path))
+    assert rows(export.read(), "_id", *RECEIPT_COLUMNS, "partition_id") == [
+        ("a", "3", None, Decimal("-1.01"), datetime(2024, 2, 29, 23, 59, 59), 2),
+        ("b", "03", None, None, None, -1),
+        ("c", "20", "paid", None, None, 19),
+        ("d", None, None, Decimal("0.03"), None, -1),
+        ("e", None, None, None, None, -1),
+        ("f", "0", None, None, None, -1),
+        ("g", None, None, None, None, -1),
+    ]
+    assert rows(export.read(), "line_id", "body") == list(enumerate(bodies))[1:8]
+    quarantine = spark.read.parquet(f"{tmp_path}/lines/area=quarantine")
+    assert rows(quarantine, "line_id", "verdict") == [(8, "malformed"), (9, "not_string")]
