@@ -2,11 +2,14 @@
 
 import importlib
 import pkgutil
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import keyslice.jobs
+from keyslice.jobs.shop import SCHEMAS
+from tests.odd_tables import odd_rows, write_tables
 from tests.support import assert_matches_sql
 
 
@@ -32,3 +35,26 @@ def test_job_matches_its_sql(spark, shop_folders, pool, job, sql):
         assert_matches_sql(job(spark.newSession(), folder), folder, sql)
 
     list(pool.map(check, shop_folders.values()))
+
+
+def tables_in(sql):
+    return [name for name in SCHEMAS if re.search(rf"(FROM|JOIN) {name}\b", sql)]
+
+
+@pytest.fixture(scope="module")
+def folders_lacking(tmp_path_factory):
+    """For each table, the awkward tables with just that one empty."""
+    tables = odd_rows()
+    return {
+        name: write_tables(tmp_path_factory.mktemp(name), tables | {name: []}) for name in tables
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"), [each for each in jobs_with_sql() if len(tables_in(each.values[1])) > 1]
+)
+def test_job_matches_its_sql_with_one_table_empty(spark, folders_lacking, pool, job, sql):
+    def check(folder):
+        assert_matches_sql(job(spark.newSession(), folder), folder, sql)
+
+    list(pool.map(check, [folders_lacking[name] for name in tables_in(sql)]))
