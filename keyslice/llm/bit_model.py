@@ -63,10 +63,13 @@ class Contexts:
         return _BITS.take(self.bytes_of(events), 0)
 
     def slots(self, events: np.ndarray) -> np.ndarray:
-        """Return the table slot by order, event and bit. Those of one context lie close together."""
+        """Return the table slot by order, event and bit. One context's slots are adjacent."""
         longest = self.orders[-1]
         contexts = np.stack(
-            [(events >> 8 * (longest - order) & 256**order - 1) | 256**order for order in self.orders]
+            [
+                (events >> 8 * (longest - order) & 256**order - 1) | 256**order
+                for order in self.orders
+            ]
         )
         homes = (scramble(contexts) >> 64 - self.table_bits).astype(np.intp)
         return homes[..., None] ^ _BITS_SO_FAR.take(self.bytes_of(events), 0)
@@ -90,7 +93,7 @@ class BitModel:
     corrections: np.ndarray
 
     def evidence(self, events: np.ndarray) -> np.ndarray:
-        """Return the log odds of each true bit: by event, bit, and first the model, then each order."""
+        """Return by event and bit the true bit's log odds: the model's, then each order's."""
         slots, predicted = self.contexts.slots(events), self.contexts.bytes_of(events)
         inputs = self.log_odds.take(slots)
         mixed = (self.weights.take(_gates(self.levels.take(slots[-2:])), 1) * inputs).sum(0)
@@ -145,7 +148,9 @@ class OnlineMixer:
         def by_gate(values: np.ndarray) -> np.ndarray:
             return np.bincount(gates.ravel(), values.ravel(), N_GATES)
 
-        self._curvature += np.array([[by_gate(x * y) for x in inputs] for y in variances * inputs]).T
+        self._curvature += np.array(
+            [[by_gate(x * y) for x in inputs] for y in variances * inputs]
+        ).T
         gradients = np.array([by_gate(x) for x in errors * inputs]).T
         steps = np.linalg.solve(self._curvature, gradients[..., None])[..., 0]
         # A gate's first few events could be fitted exactly, with absurd weights.

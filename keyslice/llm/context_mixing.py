@@ -52,9 +52,9 @@ def fit_context_mixer(training: DataFrame, contexts: Contexts = Contexts()) -> B
 def score_texts(docs: DataFrame, model: BitModel, *, learning_rate: float = 0.0005) -> DataFrame:
     """Score each whole text, without a shuffle.
 
-    The mixer goes on learning while it reads: every text starts from the model's weights and adjusts
-    them by gradient steps of ``learning_rate``, always after predicting. Nothing carries over from
-    one text to the next, so repeated rows get the same result. No rows give none.
+    The mixer goes on learning while it reads: every text starts from the model's weights and
+    adjusts them by gradient steps of ``learning_rate``, always after predicting. Nothing carries
+    over from one text to the next, so repeated rows get the same result. No rows give none.
 
     Adds, or replaces, ``score``, the log10 probability of the text; ``bits``, its code length; and
     ``bits_per_byte`` of the text as the model reads it. A null or empty text is just its end.
@@ -102,7 +102,9 @@ def _bit_counts(events: DataFrame, contexts: Contexts) -> np.ndarray:
     def stripes(table: np.ndarray) -> Iterator[pa.RecordBatch]:
         for number, stripe in enumerate(table.reshape(-1, stripe_size)):
             if stripe.any():
-                yield pa.record_batch({"stripe": [number], "counts": [stripe.astype("f4").tobytes()]})
+                yield pa.record_batch(
+                    {"stripe": [number], "counts": [stripe.astype("f4").tobytes()]}
+                )
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(n_values)

@@ -1,7 +1,8 @@
 """Finding passages of test sets in a corpus, with an Aho-Corasick automaton over words.
 
-The words of the test sets are numbered, and the automaton reads each word as the three digits of its
-number. A text is translated so and scanned once, and the matches are mapped back to its characters.
+The words of the test sets are numbered, and the automaton reads each word as the three digits of
+its number. A text is translated so and scanned once, and the matches are mapped back to its
+characters.
 """
 
 from __future__ import annotations
@@ -168,9 +169,10 @@ def _as_array(texts: Texts, words: Words) -> pa.Array:
 def _spell(numbers: pa.Array) -> str:
     """Write word numbers as digits. Null, for a word outside the vocabulary, is a number too.
 
-    Each place has digits of its own, so a match cannot begin inside a word. A single letter per word
-    would be slower, as the automaton searches a state's branches one by one.
+    Each place has digits of its own, so a match cannot begin inside a word. A single letter per
+    word would be slower, as the automaton searches a state's branches one by one.
     """
     places = np.arange(_DIGITS, dtype=np.int32)
-    digits = (numbers.fill_null(-1).to_numpy()[:, None] + 1 >> _DIGIT_BITS * places) % 2**_DIGIT_BITS
+    from_one = numbers.fill_null(-1).to_numpy() + 1
+    digits = (from_one[:, None] >> _DIGIT_BITS * places) & (2**_DIGIT_BITS - 1)
     return (digits + (places << _DIGIT_BITS)).astype("<u2").tobytes().decode("utf-16-le")

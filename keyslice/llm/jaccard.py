@@ -168,7 +168,8 @@ def _cheapest_boundary(prefixes: DataFrame) -> int:
     """Return the size up to which writing out subsets saves most over scanning lists."""
     subset_cost = F.size("prefix") * (F.size("prefix") - 1)
     by_size = prefixes.where(F.col("size") <= MAX_SMALL_SIZE).groupBy("size")
-    sizes, savings = zip((0, 0), *sorted(by_size.agg(F.sum(F.col("scan_cost") - subset_cost)).collect()))
+    saved = by_size.agg(F.sum(F.col("scan_cost") - subset_cost))
+    sizes, savings = zip((0, 0), *sorted(saved.collect()))
     return sizes[int(np.argmax(np.cumsum(savings)))]
 
 
@@ -178,12 +179,14 @@ def _link(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -
     def links(seats: DataFrame) -> DataFrame:
         tiles = seats.select("group", "node", "label").join(sets, "node")
         loaded = tiles.withColumnRenamed("size", "load")
-        return map_groups(loaded, partial(_link_tiles, percent), "a long, b long", _SHINGLES_PER_CALL)
+        return map_groups(
+            loaded, partial(_link_tiles, percent), "a long, b long", _SHINGLES_PER_CALL
+        )
 
     crowded = scratch.store(
         members.groupBy("circle").agg(_n_blocks(F.lit(True)).alias("blocks")).where("blocks > 1")
     )
-    # A crowded circle is dealt into blocks twice, which ties the groups of different blocks together.
+    # A crowded circle is dealt into blocks twice, which ties the blocks' groups together.
     deals = F.sequence(F.lit(0), F.col("blocks").isNotNull().cast("int"))
     dealt = members.join(crowded.side, "circle", "left").withColumn("deal", F.explode(deals))
     tile = F.xxhash64("circle", "deal", F.pmod(F.xxhash64("circle", "node", "deal"), "blocks"))
@@ -191,7 +194,9 @@ def _link(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -
     labels = connected_components(links(seats), scratch)
     if not crowded.n_rows:
         return labels
-    unsettled = unsettled_circles(members.join(crowded.side, "circle", "left_semi"), labels, scratch)
+    unsettled = unsettled_circles(
+        members.join(crowded.side, "circle", "left_semi"), labels, scratch
+    )
     return merge_components(labels, links(_stray_tiles(unsettled.df, scratch)), scratch)
 
 

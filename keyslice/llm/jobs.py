@@ -1,7 +1,8 @@
 """Each corpus operator applied to a whole folder of tables, with the settings used in production.
 
-The folder has ``documents``, their ``labels`` and the test items in ``benchmark``. A job is a function
-of ``(spark, folder)``. Models are judged on a fold that they do not learn from, marked ``held_out``.
+The folder has ``documents``, their ``labels`` and the test items in ``benchmark``. A job is a
+function of ``(spark, folder)``. Models are judged on a fold that they do not learn from, marked
+``held_out``.
 """
 
 from __future__ import annotations
@@ -55,7 +56,9 @@ def toxic_spans(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one occurrence of each group of equal or nearly equal lines in the corpus."""
     return dedup_lines(read_table(spark, folder, "documents")).select(
-        "doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "kept_text"
+        "doc_id", "n_lines", F.size(
+            "removed_lines"
+        ).alias("n_removed"), "removed_lines", "kept_text"
     )
 
 
@@ -120,7 +123,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token shards in the shared folder, and describe every sequence."""
-    return write_and_describe(read_table(spark, folder, "documents"), scratch_folder(spark, "shards"))
+    return write_and_describe(
+        read_table(spark, folder, "documents"), scratch_folder(spark, "shards")
+    )
 
 
 def write_and_describe(docs: DataFrame, to: str, vocabulary_path: str | None = None) -> DataFrame:

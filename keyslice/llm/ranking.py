@@ -72,7 +72,9 @@ def fit_ranker(
     """
     distinct = pairs.select("winner", "loser").dropna().distinct()
     sample = distinct.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs).collect()
-    ids = docs.sparkSession.createDataFrame({(each,) for pair in sample for each in pair}, "id long")
+    ids = docs.sparkSession.createDataFrame(
+        {(each,) for pair in sample for each in pair}, "id long"
+    )
     features = _features()
     wanted = docs.select("doc_id", "text").join(F.broadcast(ids.toDF("doc_id")), "doc_id")
     measured = measure_texts(wanted).groupBy("doc_id").agg(*map(F.avg, features.values()))

@@ -78,7 +78,9 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 200) -> DataFrame:
 
 def _segments_with_rivals(rows: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """List the segments, without their bytes, that have any window to be compared with."""
-    schema = "id long, digest long, start int, load int, bucket long, content long, periodic boolean"
+    schema = (
+        "id long, digest long, start int, load int, bucket long, content long, periodic boolean"
+    )
     claims = F.sum(1 + F.col("periodic").cast("int")).alias("claims")
     with Scratch(rows.sparkSession, "segments") as briefly:
         segments = briefly.store(map_texts(rows, partial(_segments, width), schema, *KEY)).df
@@ -233,6 +235,8 @@ def _cut_spans(texts: Texts, lists: pa.ListArray) -> Columns:
         resume_at[owner] = end
     tails = (texts.raw[start : end - 1] for start, end in zip(resume_at, texts.bounds[1:]))
     return {
-        "removed_spans": struct_lists(len(texts), owners, start=starts - origins, end=ends - origins),
+        "removed_spans": struct_lists(
+            len(texts), owners, start=starts - origins, end=ends - origins
+        ),
         "kept_bytes": [b"".join([*pieces, tail]) for pieces, tail in zip(kept, tails)],
     }

@@ -52,7 +52,9 @@ def unwrap(wrapped: DataFrame, *names: str, **results: Column) -> DataFrame:
     results = {name: F.col(name) for name in names} | results
     own = (name for name in wrapped.schema["row"].dataType.names if name.lower() not in results)
     # In one step, a name in a result's lambda could resolve to one of the row's own columns.
-    computed = wrapped.select("row", *(value.alias(f"new_{name}") for name, value in results.items()))
+    computed = wrapped.select(
+        "row", *(value.alias(f"new_{name}") for name, value in results.items())
+    )
     return computed.select(
         *(F.col("row")[name].alias(name) for name in own),
         *(F.col(f"new_{name}").alias(name) for name in results),
@@ -140,7 +142,9 @@ def map_groups(
             bounds = np.append(run_starts(batch["group"].to_numpy()), len(batch))
             loads = np.add.reduceat(batch["load"].to_numpy(), bounds[:-1])
             for groups in portions(loads, load_per_call):
-                yield _batch(kernel(batch[bounds[groups.start] : bounds[groups.stop]]), arrow_fields)
+                yield _batch(
+                    kernel(batch[bounds[groups.start] : bounds[groups.stop]]), arrow_fields
+                )
 
     return df.repartition("group").sortWithinPartitions("group").mapInArrow(apply, schema)
 

@@ -2,8 +2,8 @@
 
 Documents are packed into sequences of one length. A keyed Feistel permutation gives each sequence
 its *slot* in the training order, and each range of slots is one *shard*: a file of records of one
-size, the *stride*. A record is a sequence's little-endian ids followed by one zero id. Slot ``s`` is
-record ``s % sequences_per_shard`` of shard ``s // sequences_per_shard``, so a reader can resume
+size, the *stride*. A record is a sequence's little-endian ids followed by one zero id. Slot ``s``
+is record ``s % sequences_per_shard`` of shard ``s // sequences_per_shard``, so a reader can resume
 anywhere without an index.
 """
 
@@ -25,7 +25,9 @@ from keyslice.llm.packing import id_type, pack_sequences
 from keyslice.llm.scratch import Scratch, freeing_shuffles
 from keyslice.llm.tokenizer import load_encoding
 
-_INDEX_SCHEMA = "slot long, sequence_no long, n_tokens int, doc_ids array<long>, doc_starts array<int>"
+_INDEX_SCHEMA = (
+    "slot long, sequence_no long, n_tokens int, doc_ids array<long>, doc_starts array<int>"
+)
 _RECORDS_PER_BATCH = 512
 
 
@@ -36,8 +38,8 @@ class Layout:
     Attributes:
         id_bytes: The width of a token id, 2 or 4.
         end_id: The id after each document, which also pads a sequence that is not full.
-        shards_per_wave: Shard ``n`` is the one data file in ``wave=W/shard=n``, where ``W`` is ``n``
-            divided by this.
+        shards_per_wave: Shard ``n`` is the one data file in ``wave=W/shard=n``, where ``W`` is
+            ``n`` divided by this.
     """
 
     n_sequences: int
@@ -91,7 +93,7 @@ class TokenShards:
         )
 
     def read(self, from_slot: int = 0) -> DataFrame:
-        """Return ``slot`` and ``tokens``, as bytes, from a slot on. Earlier shards are not opened."""
+        """Return ``slot`` and ``tokens``, as bytes, from a slot on, skipping earlier shards."""
         layout, schema = self.layout, "slot long, tokens binary"
         if from_slot >= layout.n_sequences:
             return self._spark.createDataFrame([], schema)

@@ -59,7 +59,9 @@ def linkable_sets(rows: DataFrame, width: int, percent: int, scratch: Scratch) -
             "digest": digests,
             "size": sizes,
             "node": pa.array(np.diff(sums[bounds]).view(np.int64), mask=is_out),
-            "shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64), mask=pa.array(is_out)),
+            "shingles": pa.ListArray.from_arrays(
+                bounds, shingles.view(np.int64), mask=pa.array(is_out)
+            ),
         }
 
     schema = "id long, digest long, size long, node long, shingles array<long>"

@@ -19,7 +19,9 @@ SHALLOW_BYTES = 24
 _LEADING_ZEROS = np.array([8 - value.bit_length() for value in range(256)])
 
 
-def rank_suffixes(raw: bytes, starts: np.ndarray, bucket_sizes: np.ndarray, depth: int) -> np.ndarray:
+def rank_suffixes(
+    raw: bytes, starts: np.ndarray, bucket_sizes: np.ndarray, depth: int
+) -> np.ndarray:
     """Rank suffixes by their bucket and then by their first ``depth`` bytes, at least eight.
 
     Sorting ``starts`` by the ranks gives the suffix array. Two ranks are equal just if the suffixes
@@ -53,7 +55,8 @@ def _multikey_quicksort(
         is_equal, is_above = keys == pivot, keys > pivot
         thirds = 3 * lows + is_equal + 2 * is_above
         sizes = np.bincount(thirds, minlength=3 * len(starts))
-        ranks[active] = lows + (is_equal | is_above) * sizes[3 * lows] + is_above * sizes[thirds - 1]
+        n_smaller = (is_equal | is_above) * sizes[3 * lows] + is_above * sizes[thirds - 1]
+        ranks[active] = lows + n_smaller
         depths += 8 * is_equal
         has_rivals = sizes[thirds] > 1
         is_tied[active[has_rivals & (depths == limit)]] = True

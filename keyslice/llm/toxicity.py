@@ -161,5 +161,6 @@ def _has_cue(texts: Texts, words: Words, in_toxic: np.ndarray) -> np.ndarray:
         holders = np.unique(kinds[toxic] * len(texts) + toxic_owners) // len(texts)
         surprising = toxic.mean() ** n_toxic * len(values) < _CHANCE_CUES
         widespread = np.bincount(holders, minlength=len(values)) >= _CUE_DOCUMENTS
-        has_cue |= np.isin(trait, values[surprising & widespread & (n_toxic >= _CUE_PURITY * n_uses)])
+        one_sided = n_toxic >= _CUE_PURITY * n_uses
+        has_cue |= np.isin(trait, values[surprising & widespread & one_sided])
     return has_cue

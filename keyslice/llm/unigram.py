@@ -102,7 +102,7 @@ def _sum_over_words(
     schema = "id long, digest long, n_frequent long, logs double, rare array<struct<word:long>>"
     looked_up = map_texts(rows, look_up, schema, *KEY, block_bytes=_BLOCK_BYTES)
     partial_sums = scratch.store(looked_up.dropDuplicates(KEY)).df
-    rare = partial_sums.select(*KEY, F.inline("rare")).join(vocabulary, "word", "left").fillna(0, "n")
+    rare = partial_sums.select(*KEY, F.inline("rare")).join(vocabulary, "word", "left").fillna(0)
     terms = partial_sums.selectExpr(*KEY, "n_frequent n_words", "n_frequent n_known", "logs").union(
         rare.select(*KEY, F.lit(1), (F.col("n") > 0).cast("int"), F.log10(F.col("n") + smoothing))
     )

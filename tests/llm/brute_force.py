@@ -62,7 +62,9 @@ def jaccard_components(pairs, width=5, percent=80):
     for number, shingles in enumerate(sets):
         for shingle in shingles:
             holders[shingle].append(number)
-    overlapping = {pair for each in set(map(tuple, holders.values())) for pair in combinations(each, 2)}
+    overlapping = {
+        pair for each in set(map(tuple, holders.values())) for pair in combinations(each, 2)
+    }
     links = [
         (a, b)
         for a, b in overlapping
@@ -92,7 +94,12 @@ def unigram_scores(texts, training):
     seen = [[counts[token] for token in [*words(lower(text)), None]] for text in texts]
     n_training = counts.total()
     return [
-        (len(each), sum(map(bool, each)), n_training, sum(math.log10((c + 0.5) / mass) for c in each))
+        (
+            len(each),
+            sum(map(bool, each)),
+            n_training,
+            sum(math.log10((c + 0.5) / mass) for c in each),
+        )
         for each in seen
     ]
 

@@ -28,7 +28,9 @@ def expected(pairs, items, width=13):
 
 
 @pytest.mark.parametrize("automaton_bytes", [2**20, 1500])
-def test_overlapping_and_short_items_match_brute_force_in_one_pass_or_several(spark, automaton_bytes):
+def test_overlapping_and_short_items_match_brute_force_in_one_pass_or_several(
+    spark, automaton_bytes
+):
     rng = random.Random(0)
 
     def babble(n):
@@ -53,7 +55,9 @@ def test_spans_point_into_the_original_text(spark):
         [("q1", "How tall is the café?", "Nine metres")],
     )
     text = "😀é — HOW  tall,is\nthe café... I think nine-metres; ninety metres is too tall"
-    (row,) = find_contamination(documents(spark, [(1, text)]), items, ["question", "answer"]).collect()
+    (row,) = find_contamination(
+        documents(spark, [(1, text)]), items, ["question", "answer"]
+    ).collect()
     quoted = [text[span.start : span.end] for span in row.hit_spans]
     assert (quoted, row.item_ids) == (["HOW  tall,is\nthe café", "nine-metres"], ["q1"])
 
@@ -63,7 +67,10 @@ def test_exactly_a_twentieth_is_contamination_and_matches_stay_within_a_document
     docs = table(spark, "doc_id long, text string", pairs).coalesce(1)
     found = find_contamination(docs, items_table(spark, [(1, "red fox")]))
     assert rows(found, "doc_id", "n_hit", "contaminated") == [
-        *((1, 2, True), (2, 2, False), (3, 0, False), (4, 0, False))
+        (1, 2, True),
+        (2, 2, False),
+        (3, 0, False),
+        (4, 0, False),
     ]
     assert "Exchange" not in physical_plan(found)
 

@@ -24,7 +24,9 @@ from tests.support import in_order, physical_plan, rows
 
 
 def normalised(line):
-    return re.sub(f"[{re.escape(string.punctuation + string.whitespace)}]+", " ", line.lower()).strip()
+    return re.sub(
+        f"[{re.escape(string.punctuation + string.whitespace)}]+", " ", line.lower()
+    ).strip()
 
 
 def expected_texts(docs, pairs):
@@ -35,7 +37,8 @@ def expected_texts(docs, pairs):
 
     def linked(a, b):
         broken_blocks = {bit % 6 for bit in range(64) if (simhash[a] ^ simhash[b]) >> bit & 1}
-        return len(broken_blocks) <= 3 and 5 * brute_force.edit_distance(a, b) <= max(len(a), len(b))
+        longer = max(len(a), len(b))
+        return len(broken_blocks) <= 3 and 5 * brute_force.edit_distance(a, b) <= longer
 
     group_of = brute_force.groups(simhash, [p for p in combinations(simhash, 2) if linked(*p)])
     seen, kept = set(), {doc: [] for doc, _ in pairs}
@@ -70,7 +73,9 @@ def test_the_first_occurrence_stays_as_it_was_written(spark):
 
 
 @pytest.mark.parametrize("is_large", [False, True])
-def test_groups_match_brute_force_also_where_unlike_lines_share_buckets(spark, monkeypatch, is_large):
+def test_groups_match_brute_force_also_where_unlike_lines_share_buckets(
+    spark, monkeypatch, is_large
+):
     if is_large:
         monkeypatch.setattr(fuzzy_lines, "MEMBERS_PER_TASK", 4)
         monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", -1)

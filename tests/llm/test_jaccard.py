@@ -38,13 +38,23 @@ def test_sets_link_at_exactly_the_limit_and_through_chains(spark):
     pairs = [(doc_id, " ".join(words[a:b])) for doc_id, (a, b) in spans.items()]
     pairs += [(6, "Two WORDS"), (7, "two\n words "), (8, "words two"), (9, "É"), (10, "é")]
     assert rows(jaccard_components(documents(spark, pairs)), *RESULT, "component_size") == [
-        *((1, 9, 1, 3), (2, 9, 1, 3), (3, 9, 1, 3), (4, 8, 4, 1), (5, 8, 5, 1)),
-        *((6, 1, 6, 2), (7, 1, 6, 2), (8, 1, 8, 1), (9, 1, 9, 1), (10, 1, 10, 1)),
+        (1, 9, 1, 3),
+        (2, 9, 1, 3),
+        (3, 9, 1, 3),
+        (4, 8, 4, 1),
+        (5, 8, 5, 1),
+        (6, 1, 6, 2),
+        (7, 1, 6, 2),
+        (8, 1, 8, 1),
+        (9, 1, 9, 1),
+        (10, 1, 10, 1),
     ]
 
 
 @pytest.mark.parametrize(
-    ("boundary", "width", "percent"), [(None, 5, 80), (0, 5, 80), (10, 5, 80), (200, 5, 80), (7, 2, 45)]
+    ("boundary", "width", "percent"), [
+        (None, 5, 80), (0, 5, 80), (10, 5, 80), (200, 5, 80), (7, 2, 45)
+    ]
 )
 def test_every_boundary_gives_the_brute_force_components(spark, boundary, width, percent):
     pairs = overlapping_texts()
@@ -67,7 +77,9 @@ def test_a_loose_group_of_near_copies_loses_no_link_when_cut_into_tiles(spark, m
 
 def test_awkward_rows_match_brute_force(spark):
     pairs = [*AWKWARD, (9, edited(AWKWARD[-1][1], 0, 100))]
-    result = jaccard_components(with_clashing_columns(documents(spark, pairs), "component_id", "size"))
+    result = jaccard_components(
+        with_clashing_columns(documents(spark, pairs), "component_id", "size")
+    )
     assert_passes_columns_through(result, "component_id")
     assert rows(result, *RESULT) == in_order(brute_force.jaccard_components(pairs))
 

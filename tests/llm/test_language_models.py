@@ -112,7 +112,9 @@ def test_word_frequencies_are_exact_however_many_are_broadcast(
     scores = brute_force.unigram_scores(texts, texts[:n_training])
     expected = in_order((doc_id, *each) for doc_id, each in zip(ids, scores))
     found = rows(scored, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
-    assert found == [(*counts, pytest.approx(score, rel=1e-9, abs=1e-6)) for *counts, score in expected]
+    assert found == [
+        (*counts, pytest.approx(score, rel=1e-9, abs=1e-6)) for *counts, score in expected
+    ]
 
 
 def test_word_frequencies_of_no_rows_give_none(spark):

@@ -35,7 +35,9 @@ def assert_meets_targets(planned, weights, ratio, max_copies):
         largest[row.source] = max(largest[row.source], together)
     targets = brute_force.targets(sizes, weights, ratio, max_copies)
     for row in planned:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
         assert abs(taken[row.source] - row.target) <= largest[row.source] / 2 + 1e-6
 
 

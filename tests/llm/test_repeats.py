@@ -32,7 +32,9 @@ def assert_matches_brute_force(result, pairs, width):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(CHUNKS), max_size=40), st.sampled_from([8, 21, 24, 60, 200]), st.data())
+@given(
+    st.lists(st.sampled_from(CHUNKS), max_size=40), st.sampled_from([8, 21, 24, 60, 200]), st.data()
+)
 def test_ranks_order_suffixes_as_a_plain_sort_does(chunks, depth, data):
     raw = b"".join(chunks) + b"a" * depth
     starts = np.arange(len(raw) - depth + 1)
@@ -55,7 +57,9 @@ def test_a_string_goes_at_exactly_the_minimum_length_and_never_spans_documents(s
         (7, "y" * 201),
     ]
     found = rows(remove_repeats(documents(spark, pairs, 1)), "doc_id", "removed_spans")
-    assert [each for each in found if each[1]] == [(1, [(1, 201)]), (2, [(201, 401)]), (7, [(0, 201)])]
+    assert [each for each in found if each[1]] == [
+        (1, [(1, 201)]), (2, [(201, 401)]), (7, [(0, 201)])
+    ]
 
 
 @pytest.mark.parametrize("width", [16, 37, 200])
@@ -67,7 +71,9 @@ def test_periodic_and_edited_texts_match_brute_force(spark, width):
         texts.append(prose(period + 50, 9) + (unit * 300)[: width + period + rng.randint(-2, 2)])
     texts += ["".join(rng.choices(["ab" * 9, "a", "é"], k=rng.randrange(60))) for _ in range(30)]
     pairs = list(enumerate(texts))
-    assert_matches_brute_force(remove_repeats(documents(spark, pairs), min_bytes=width), pairs, width)
+    assert_matches_brute_force(
+        remove_repeats(documents(spark, pairs), min_bytes=width), pairs, width
+    )
 
 
 def test_a_passage_in_most_documents_is_sorted_in_parts(spark, monkeypatch):

@@ -31,7 +31,9 @@ def encoding():
 @pytest.fixture(scope="module")
 def shards(spark, tmp_path_factory):
     docs = with_clashing_columns(documents(spark, CORPUS), "bin", "slot", "tokens", "copies")
-    return write_token_shards(docs, str(tmp_path_factory.mktemp("shards")), VOCABULARY_PATH, **SHAPE)
+    return write_token_shards(
+        docs, str(tmp_path_factory.mktemp("shards")), VOCABULARY_PATH, **SHAPE
+    )
 
 
 def decoded_documents(shards, encoding):
@@ -113,14 +115,18 @@ def test_the_order_follows_from_the_key_and_not_from_the_partitioning(spark, sha
 def test_a_row_repeated_very_often_is_spread_over_bins(spark, encoding, monkeypatch, tmp_path):
     monkeypatch.setattr(packing, "BIN_BYTES", 500)
     pairs = [(1, prose(1, 20))] * 300
-    written = write_token_shards(documents(spark, pairs, 6), str(tmp_path), VOCABULARY_PATH, **SHAPE)
+    written = write_token_shards(
+        documents(spark, pairs, 6), str(tmp_path), VOCABULARY_PATH, **SHAPE
+    )
     assert decoded_documents(written, encoding) == pairs
     assert written.index().where("n_tokens < 256").count() > 2
 
 
 def test_a_large_vocabulary_gets_four_byte_ids(spark, tmp_path):
     path = tmp_path / "wide.tiktoken"
-    path.write_text("".join(f"{base64.b64encode(bytes([n])).decode()} {70_000 + n}\n" for n in range(256)))
+    path.write_text(
+        "".join(f"{base64.b64encode(bytes([n])).decode()} {70_000 + n}\n" for n in range(256))
+    )
     written = write_token_shards(documents(spark, [(1, "a é")]), str(tmp_path / "out"), str(path))
     assert written.layout.id_bytes == 4
     assert decoded_documents(written, load_encoding(str(path))) == [(1, "a é")]

@@ -76,7 +76,9 @@ def test_the_sample_keeps_its_bounds_and_ignores_unusable_labels(spark, labelled
     assert len(label_tokens(docs, labels, rows_per_class=7)) == 14
     small = label_tokens(docs, labels, bytes_per_class=2000)
     assert 0 < sum(len(example.text.encode()) for example in small) <= 4000
-    odd = labels_table(spark, [(1, None), (None, 1), (2, 0), (2, 1), (3, 0), (3, 0), (4, 7), (-1, 1)])
+    odd = labels_table(
+        spark, [(1, None), (None, 1), (2, 0), (2, 1), (3, 0), (3, 0), (4, 7), (-1, 1)]
+    )
     assert [example.text for example in label_tokens(docs, odd)] == [prose(3, 60)]
 
 
@@ -86,7 +88,9 @@ def test_awkward_rows_are_harmless_but_an_insult_after_a_long_text_is_found(spar
     tagged = tag_toxicity(with_clashing_columns(docs, "score", "spans"), tagger)
     assert_passes_columns_through(tagged, "score", "spans")
     assert tagged.where("score BETWEEN 0 AND 1").count() == len(AWKWARD) + 1
-    assert rows(tagged.where("score >= 0.3"), "doc_id", "spans.start") == [(9, [len(long_text) + 1])]
+    assert rows(
+        tagged.where("score >= 0.3"), "doc_id", "spans.start"
+    ) == [(9, [len(long_text) + 1])]
 
 
 def test_without_labels_nothing_is_toxic_and_no_rows_give_none(spark):
