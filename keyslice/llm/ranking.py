@@ -6,6 +6,7 @@ to another are e to the power of the difference of their strengths.
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -21,6 +22,13 @@ _MAX_STRENGTH = 30.0
 _STRENGTH_DECIMALS = 3
 _NEWTON_STEPS = 30
 
+# The measures that are taken as a share of another.
+_SHARES = {
+    "word_chars": ("n_symbols", "n_capitals", "n_digits", "n_stops", "n_exclamations", "n_words"),
+    "n_words": ("n_distinct_words", "n_repeat_words", "n_dup_lines"),
+}
+_KNOTS = (0, 0.03, 0.1, 0.3, 0.6, 1)
+
 
 @dataclass(frozen=True)
 class Ranker:
@@ -126,16 +134,16 @@ def cut_at_quantile(
 
 
 def _features() -> dict[str, Column]:
-    def share(part: str, whole: str) -> Column:
-        return F.col(part) / (F.col(whole) + 1)
-
-    of_characters = ("n_symbols", "n_capitals", "n_digits", "n_stops", "n_exclamations", "n_words")
-    of_words = ("n_distinct_words", "n_repeat_words", "n_dup_lines")
-    return (
-        {"log_words": F.log1p("n_words"), "brevity": 1 / F.sqrt(F.col("n_words") + 1)}
-        | {f"{name}_per_char": share(name, "word_chars") for name in of_characters}
-        | {f"{name}_per_word": share(name, "n_words") for name in of_words}
-    )
+    """Describe a text by its length, and by how far each share has come between two knots.
+
+    So a share's effect can bend, and no extreme value can outweigh all the other evidence.
+    """
+    features = {"log_words": F.log1p("n_words"), "brevity": 1 / F.sqrt(F.col("n_words") + 1)}
+    for whole, parts in _SHARES.items():
+        for part, (low, high) in itertools.product(parts, itertools.pairwise(_KNOTS)):
+            way = f"({part} / ({whole} + 1) - {low}D) / {high - low}D"
+            features[f"{part} / {whole} from {low}"] = F.expr(f"least(greatest({way}, 0D), 1D)")
+    return features
 
 
 def _fit_differences(differences: np.ndarray, ridge: float) -> np.ndarray:
