@@ -18,11 +18,13 @@ from keyslice.llm.texts import ALPHANUMERIC, Texts, Words
 
 _STEM_BYTES = (4, 5, 6, 7)
 _BATCH_BYTES = 2**15
-# The share of a cue's uses that must be in toxic documents, and in how many of them at least.
-_CUE_PURITY = 0.97
+# How many times more frequent a cue must be in toxic documents, and in how many of them at least.
+_CUE_LIFT = 10
 _CUE_DOCUMENTS = 2
 # How many of all words may be expected to look as one-sided as a cue by chance.
 _CHANCE_CUES = 0.05
+# Token probabilities are raised to this power before they are combined into a document's score.
+_SHARPNESS = 8
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ def label_tokens(
 ) -> list[Annotated]:
     """Derive labelled tokens for ``fit_tagger`` where only whole documents are labelled.
 
-    A word or word stem is a *cue* if nearly all its uses are in toxic documents, and too many for
+    A word or word stem is a *cue* if it is far more frequent in toxic documents, and not by
     chance. The tokens of toxic documents that have a cue are labelled toxic.
 
     Args:
@@ -75,7 +77,8 @@ def tag_toxicity(docs: DataFrame, tagger: ChainCrf, *, threshold: float = 0.3) -
 
     Adds, or replaces:
 
-    - ``score``: the highest probability of any token being toxic. Length alone does not raise it.
+    - ``score``: a noisy-or of the tokens' probabilities of being toxic. They are sharpened first,
+      so one certain token or a few likely ones raise it, but the many doubts of a long text do not.
     - ``toxic_share``: the expected share of toxic tokens.
     - ``spans``: the runs of tokens whose probability is at least ``threshold``, each with its code
       point offsets ``start`` and ``end`` (exclusive) and its own ``score``.
@@ -89,8 +92,8 @@ def tag_toxicity(docs: DataFrame, tagger: ChainCrf, *, threshold: float = 0.3) -
         words, tokens = _tokenize(texts)
         owners = words.owners
         likelihood, _ = ChainCrf(weights.value).marginals(tokens)
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, owners, likelihood)
+        log_harmless = np.log1p(-np.minimum(likelihood**_SHARPNESS, 1 - 1e-12))
+        scores = np.abs(np.expm1(np.bincount(owners, log_harmless, len(texts))))
         firsts, lasts = true_runs(likelihood >= threshold, owners)
         spans = struct_lists(
             len(texts),
@@ -100,7 +103,7 @@ def tag_toxicity(docs: DataFrame, tagger: ChainCrf, *, threshold: float = 0.3) -
             score=np.maximum.reduceat(likelihood, firsts),
         )
         shares = np.bincount(owners, likelihood, len(texts)) / np.maximum(words.counts, 1)
-        return {"score": np.minimum(scores, 1), "toxic_share": shares, "spans": spans}
+        return {"score": scores, "toxic_share": shares, "spans": spans}
 
     schema = "score double, toxic_share double, spans array<struct<start:int,end:int,score:double>>"
     return annotate(docs, tag, schema)
@@ -159,8 +162,15 @@ def _has_cue(texts: Texts, words: Words, in_toxic: np.ndarray) -> np.ndarray:
         values, kinds, n_uses = np.unique(trait[uses], return_inverse=True, return_counts=True)
         n_toxic = np.bincount(kinds[toxic], minlength=len(values))
         holders = np.unique(kinds[toxic] * len(texts) + toxic_owners) // len(texts)
-        surprising = toxic.mean() ** n_toxic * len(values) < _CHANCE_CUES
+        surprising = _chance(n_toxic, n_uses, toxic.mean()) * len(values) < _CHANCE_CUES
         widespread = np.bincount(holders, minlength=len(values)) >= _CUE_DOCUMENTS
-        one_sided = n_toxic >= _CUE_PURITY * n_uses
+        one_sided = n_toxic / toxic.sum() >= _CUE_LIFT * (n_uses - n_toxic) / np.sum(~toxic)
         has_cue |= np.isin(trait, values[surprising & widespread & one_sided])
     return has_cue
+
+
+def _chance(hits: np.ndarray, trials: np.ndarray, rate: float) -> np.ndarray:
+    """Bound, after Chernoff, the probability of at least so many hits at a given rate."""
+    share = np.clip(hits / trials, rate, 1 - 1e-12)
+    divergence = share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate))
+    return np.exp(-trials * divergence)
