@@ -66,8 +66,7 @@ def jaccard_components(
             the speed.
     """
     rows = wrap(docs)
-    found = _components(rows, shingle_words, min_percent, boundary)
-    joined = rows.join(found.side, KEY)
+    joined = rows.join(_components(rows, shingle_words, min_percent, boundary), KEY)
     return unwrap(joined, "n_shingles", "component_id", "component_size", "is_first")
 
 
@@ -76,11 +75,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, unchanged, the first row of each of the ``jaccard_components``, once if it repeats."""
     rows = wrap(docs)
-    firsts = _components(rows, shingle_words, min_percent, None).side.where("is_first")
+    firsts = _components(rows, shingle_words, min_percent, None).where("is_first")
     return unwrap(rows.select(*KEY, "row").dropDuplicates(KEY).join(firsts, KEY, "left_semi"))
 
 
-def _components(rows: DataFrame, width: int, percent: int, boundary: int | None) -> Stored:
+def _components(rows: DataFrame, width: int, percent: int, boundary: int | None) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word at least, and the percentage must be 1 to 100")
     with Scratch(rows.sparkSession, "jaccard") as scratch:
@@ -106,7 +105,7 @@ def _components(rows: DataFrame, width: int, percent: int, boundary: int | None)
                 F.col("n_rows").alias("component_size"),
                 (key == F.col("first")).alias("is_first"),
             )
-        )
+        ).df
 
 
 def _circles(sets: DataFrame, percent: int, boundary: int | None, scratch: Scratch) -> DataFrame:

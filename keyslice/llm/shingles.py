@@ -65,7 +65,7 @@ def linkable_sets(rows: DataFrame, width: int, percent: int, scratch: Scratch) -
         }
 
     schema = "id long, digest long, size long, node long, shingles array<long>"
-    return map_texts(held.join(shared.side, "holder", "left"), describe, schema, *KEY, "n_shared")
+    return map_texts(held.join(shared.df, "holder", "left"), describe, schema, *KEY, "n_shared")
 
 
 def _shared_counts(held: DataFrame, width: int) -> DataFrame:
@@ -77,8 +77,10 @@ def _shared_counts(held: DataFrame, width: int) -> DataFrame:
     n_bytes = held.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(_MIN_SHARDS, math.ceil(n_bytes / _TEXT_BYTES_PER_SHARD))
     schema = "group long, load int, marks binary, holders binary"
+    # In a fixed order, a task that is run again forms the same blocks and so picks the same shards.
+    ordered = held.sortWithinPartitions("digest", "id")
     packets = map_texts(
-        held, partial(_pack, width, n_shards), schema, "holder", block_bytes=_BLOCK_BYTES
+        ordered, partial(_pack, width, n_shards), schema, "holder", block_bytes=_BLOCK_BYTES
     )
     sharing = map_groups(packets, _holders_of_shared, "holder long", _SHINGLES_PER_CALL)
     return sharing.groupBy("holder").agg(F.count("*").alias("n_shared"))
