@@ -245,6 +245,16 @@ class Export:
         used = {folder.name for folder in self.folders}
         return [f"{self.path}/{name}" for name in names if name not in used]
 
+    def unused_files(self) -> list[str]:
+        """List the replaced files of the folders that are still in use."""
+        return [
+            f"{self.path}/{folder.name}/{name}"
+            for folder in self.folders
+            if not folder.is_whole
+            for name in list_names(self.spark, f"{self.path}/{folder.name}")
+            if f"{folder.name}/{name}" not in folder.paths
+        ]
+
     def _without(self, replaced: Iterable[Folder]) -> list[Folder]:
         gone = {(folder.name, file) for folder in replaced for file in folder.files}
         parts = (f.only(lambda file: (f.name, file) not in gone) for f in self.folders)

@@ -175,6 +175,7 @@ def test_one_change_reaches_one_file_of_a_slot(spark, path, monkeypatch):
     merged = Export(spark, path)
     assert len(before) >= 8 and len(before - set(merged.read().inputFiles())) == 1
     assert rows(merged.read(), "k", "store", "note") == many[:14] + many[15:]
+    assert len(merged.unused_files()) == 1 and merged.unused_folders() == []
     merged.verify()
 
 
