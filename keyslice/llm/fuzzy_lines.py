@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import itertools
 import string
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ AGREEING_BLOCKS = 3
 # About how many members of one circle meet its strays in one task.
 MEMBERS_PER_TASK = 1_000
 
-_SEPARATORS = "[" + "".join(f"\\x{ord(c):02x}" for c in string.whitespace + string.punctuation) + "]+"
+_SEPARATORS = "[" + "".join(
+    f"\\x{ord(c):02x}" for c in string.whitespace + string.punctuation
+) + "]+"
 # Shorter words are too common to tell lines apart, and are hashed together with the next word.
 _TELLING_BYTES = 5
 # Votes for four bits are added up in one integer, in lanes of 16 bits that must not overflow.
@@ -38,7 +41,7 @@ _LANES = range(0, 64, _LANE_BITS)
 _CARRY_BIT = 14
 _MAX_VOTES = 2**_CARRY_BIT - 1
 # Most near copies prove similar in pieces this short, which is much cheaper than in one piece.
-_QUICK_PIECE_CHARS = 400
+_QUICK_PIECE_CHARS = (60, 400)
 
 
 def dedup_lines(
@@ -60,11 +63,11 @@ def dedup_lines(
     are one document and get the same result. No rows give none.
 
     Args:
-        piece_chars: Edit distance takes quadratic time, so longer lines are compared whole but
-            piece by piece. The sum over the pieces may overstate the distance, never understate it.
+        piece_chars: Edit distance takes quadratic time, so lines that differ over a longer stretch
+            are compared piece by piece. The sum may overstate the distance, never understate it.
     """
     rows = wrap(docs)
-    similar = _are_similar(F.col("line_a"), F.col("line_b"), min_similarity_percent, piece_chars)
+    verify = partial(_similar_pairs, min_similarity_percent, piece_chars)
     with Scratch(docs.sparkSession, "lines") as scratch:
         occurrences = scratch.store(fingerprint_lines(rows)).df
         lines = scratch.store(
@@ -73,7 +76,7 @@ def dedup_lines(
                 *(F.first(name).alias(name) for name in (*KEY, "line_no")),
             )
         ).df
-        labels = _similar_groups(rows, lines, similar, scratch)
+        labels = _similar_groups(rows, lines, verify, scratch)
         repeated = lines.where("times > 1").select("node").union(labels.df.select("node"))
         groups = scratch.store(with_labels(repeated.distinct(), labels))
         removals = scratch.keep(_removals(occurrences.join(groups.side, "node"), scratch))
@@ -148,17 +151,13 @@ def _circles(lines: DataFrame, scratch: Scratch) -> Stored:
     return scratch.store(members.join(pivots.side, "bucket").drop("bucket").distinct())
 
 
-def _similar_groups(rows: DataFrame, lines: DataFrame, similar: Column, scratch: Scratch) -> Stored:
-    """Label the lines linked to a different one. ``similar`` tests ``line_a`` and ``line_b``."""
+def _similar_groups(
+    rows: DataFrame, lines: DataFrame, verify: Callable, scratch: Scratch
+) -> Stored:
+    """Label the lines that are linked to a different line."""
     circles = _circles(lines, scratch)
     candidates = lines.join(circles.side.select("node"), "node", "left_semi")
-    spellings = scratch.store(_spellings(rows, candidates, scratch))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
-            pairs = pairs.join(spellings.side.toDF(end, f"line_{end}"), end)
-        return pairs.where(similar)
-
+    verified = partial(verify, scratch.store(_spellings(rows, candidates, scratch)).df)
     spokes = circles.df.select(F.col("circle").alias("a"), F.col("node").alias("b"))
     labels = connected_components(verified(spokes.where("a <> b")).select("a", "b"), scratch)
     unsettled = unsettled_circles(circles.df, labels, scratch)
@@ -169,27 +168,56 @@ def _similar_groups(rows: DataFrame, lines: DataFrame, similar: Column, scratch:
 
 
 def _spellings(rows: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Fetch the normalised text of these lines only, each from one of its occurrences."""
+    """Fetch the normalised words of these lines only, each from one of its occurrences."""
     wanted = F.collect_list(F.struct("node", "line_no")).alias("wanted")
     by_doc = scratch.store(lines.dropDuplicates(["node"]).groupBy(*KEY).agg(wanted))
     split = pin(rows.join(by_doc.side, KEY), "wanted", lines=F.split("text", "\n"))
-    spelling = F.trim(F.array_join(_words(F.col("lines")[F.col("line_no")]), " "))
-    return split.select("lines", F.inline("wanted")).select("node", spelling.alias("line")).distinct()
+    spelling = F.array_join(_words(F.col("lines")[F.col("line_no")]), " ").alias("line")
+    return split.select("lines", F.inline("wanted")).select("node", spelling).distinct()
 
 
-def _are_similar(a: Column, b: Column, percent: int, piece_chars: int) -> Column:
-    longer = F.greatest(F.length(a), F.length(b)).cast("long")
+def _similar_pairs(
+    percent: int, piece_chars: int, spellings: DataFrame, pairs: DataFrame
+) -> DataFrame:
+    """Keep the pairs of lines ``a`` and ``b`` that are similar, trying cheap proofs first."""
+    spelled = pairs.join(spellings.toDF("a", "line_a"), "a").join(
+        spellings.toDF("b", "line_b"), "b"
+    )
+    longer = F.greatest(F.length("line_a"), F.length("line_b")).cast("long") - 2
+    allowed, x, y = F.col("allowed"), F.col("x"), F.col("y")
+    worded = pin(
+        spelled,
+        *pairs.columns,
+        allowed=F.floor(longer * (100 - percent) / 100),
+        x=F.split("line_a", " "),
+        y=F.split("line_b", " "),
+    )
+
+    def n_common(left: Column, right: Column) -> Column:
+        return (F.array_position(F.zip_with(left, right, F.equal_null), False) - 1).cast("int")
 
-    def distance(x: Column, y: Column) -> Column:
-        return F.coalesce(F.levenshtein(x, y), F.length(x), F.length(y))
+    def middle(words: Column) -> Column:
+        tail = F.least("tail", F.size(x) - F.col("head"), F.size(y) - F.col("head"))
+        differing = F.slice(words, F.col("head") + 1, F.size(words) - F.col("head") - tail)
+        return F.array_join(F.array_append(differing, ""), " ")
 
-    def in_pieces_of(size: int) -> Column:
-        pieces = (F.regexp_extract_all(line, F.lit(f"(?s).{{1,{size}}}"), 0) for line in (a, b))
-        edits = F.aggregate(F.zip_with(*pieces, distance), longer * 0, lambda total, n: total + n)
-        return 100 * edits <= (100 - percent) * longer
+    def distance(left: Column, right: Column) -> Column:
+        return F.coalesce(F.levenshtein(left, right), F.length(left), F.length(right))
 
-    quick = min(_QUICK_PIECE_CHARS, piece_chars)
-    return F.when(in_pieces_of(quick), True).otherwise((longer > quick) & in_pieces_of(piece_chars))
+    # Words that both lines begin or end with do not change their distance.
+    ends = pin(
+        worded, *worded.columns, head=n_common(x, y), tail=n_common(F.reverse(x), F.reverse(y))
+    )
+    trimmed = pin(ends, *pairs.columns, "allowed", x=middle(x), y=middle(y))
+    stretch = F.greatest(F.length(x), F.length(y))
+    verdict = F.when(stretch <= allowed, True).when(
+        F.abs(F.length(x) - F.length(y)) > allowed, False
+    )
+    for size in [*(size for size in _QUICK_PIECE_CHARS if size < piece_chars), piece_chars]:
+        pieces = (F.regexp_extract_all(line, F.lit(f"(?s).{{1,{size}}}"), 0) for line in (x, y))
+        edits = F.aggregate(F.zip_with(*pieces, distance), allowed * 0, lambda total, n: total + n)
+        verdict = verdict.when(edits <= allowed, True).when(stretch <= size, False)
+    return pin(trimmed, *pairs.columns, is_similar=verdict).where("is_similar")
 
 
 def _stray_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
