@@ -27,6 +27,8 @@ from keyslice.llm.scratch import Scratch, Stored
 N_BLOCKS = 6
 AGREEING_BLOCKS = 3
 
+# So many lines have their buckets counted in one task, whose table then needs no spill.
+LINES_PER_TASK = 50_000
 # About how many members of one circle meet its strays in one task.
 MEMBERS_PER_TASK = 1_000
 
@@ -75,9 +77,9 @@ def dedup_lines(
                 F.count("*").alias("times"),
                 *(F.first(name).alias(name) for name in (*KEY, "line_no")),
             )
-        ).df
+        )
         labels = _similar_groups(rows, lines, verify, scratch)
-        repeated = lines.where("times > 1").select("node").union(labels.df.select("node"))
+        repeated = lines.df.where("times > 1").select("node").union(labels.df.select("node"))
         groups = scratch.store(with_labels(repeated.distinct(), labels))
         removals = scratch.keep(_removals(occurrences.join(groups.side, "node"), scratch))
 
@@ -139,24 +141,25 @@ def _block_masks() -> list[int]:
     return [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
 
 
-def _circles(lines: DataFrame, scratch: Scratch) -> Stored:
-    """Join lines on their blocks. A bucket's lines join the circle of its smallest ``node``."""
+def _circles(lines: Stored, scratch: Scratch) -> Stored:
+    """Join lines on their halves. A bucket's lines join the circle of its smallest ``node``."""
     buckets = F.array(
         *(F.xxhash64(F.col("simhash").bitwiseAND(mask), F.lit(mask)) for mask in _block_masks())
     )
-    entries = lines.select("node", "simhash", F.explode(buckets).alias("bucket"))
-    shared = scratch.store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    bucket = F.explode(buckets).alias("bucket")
+    spread = lines.df.select("simhash").repartition(lines.n_rows // LINES_PER_TASK + 1)
+    counts = spread.select(bucket).groupBy("bucket").count()
+    shared = scratch.store(counts.where("count > 1").select("bucket"))
+    entries = lines.df.select("node", "simhash", bucket)
     members = scratch.store(entries.join(shared.side, "bucket")).df
     pivots = scratch.store(members.groupBy("bucket").agg(F.min("node").alias("circle")))
     return scratch.store(members.join(pivots.side, "bucket").drop("bucket").distinct())
 
 
-def _similar_groups(
-    rows: DataFrame, lines: DataFrame, verify: Callable, scratch: Scratch
-) -> Stored:
+def _similar_groups(rows: DataFrame, lines: Stored, verify: Callable, scratch: Scratch) -> Stored:
     """Label the lines that are linked to a different line."""
     circles = _circles(lines, scratch)
-    candidates = lines.join(circles.side.select("node"), "node", "left_semi")
+    candidates = lines.df.join(circles.side.select("node"), "node", "left_semi")
     verified = partial(verify, scratch.store(_spellings(rows, candidates, scratch)).df)
     spokes = circles.df.select(F.col("circle").alias("a"), F.col("node").alias("b"))
     labels = connected_components(verified(spokes.where("a <> b")).select("a", "b"), scratch)
