@@ -81,13 +81,16 @@ def dedup_lines(
         labels = _similar_groups(rows, lines, verify, scratch)
         repeated = lines.df.where("times > 1").select("node").union(labels.df.select("node"))
         groups = scratch.store(with_labels(repeated.distinct(), labels))
-        removals = scratch.keep(_removals(occurrences.join(groups.side, "node"), scratch))
+        grouped = scratch.store(occurrences.join(groups.side, "node").drop("node", "simhash"))
+        removals = scratch.keep(_removals(grouped.df, scratch))
 
     removed = F.coalesce("removed_lines", F.array())
-    marked = rows.join(removals.side, KEY, "left")
+    marked = rows.join(removals.df, KEY, "left")
     split = pin(marked, "row", lines=F.split("text", "\n"), removed_lines=removed)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines.line_no")
-    kept_text = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
+    remaining = F.transform(kept, lambda line_no: F.col("lines")[line_no])
+    is_whole = F.size("removed_lines") == 0
+    kept_text = F.array_join(F.when(is_whole, F.col("lines")).otherwise(remaining), "\n")
     return unwrap(split, "removed_lines", n_lines=F.size("lines"), kept_text=kept_text)
 
 
