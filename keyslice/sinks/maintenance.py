@@ -94,11 +94,7 @@ def require_complete(export: Export) -> None:
 def _with_small_files(chosen: list[Folder], folders: list[Folder]) -> list[Folder]:
     """Narrow folders to the chosen files and those that are far from full."""
     taken = {(folder.name, file) for folder in chosen for file in folder.files}
-    return [
-        folder.only(
-            lambda file: file.is_small or (folder.name, file) in taken
-        ) for folder in folders
-    ]
+    return [f.only(lambda file: file.is_small or (f.name, file) in taken) for f in folders]
 
 
 def _damaged_partitions(export: Export, source: DataFrame) -> list[int]:

@@ -216,9 +216,8 @@ def test_expiry_and_compaction_leave_the_other_folders_alone(spark, path):
     export = export_ranges(aged, "k", path, Budget.of_tasks(4))
     last = export.read([3]).inputFiles()
     assert expire(export, "age > 5") == {0: 2, 1: 1, 2: 1}
-    assert [
-        (each.first, each.last, each.lo) for each in compact(export)
-    ] == [(0, 2, None), (3, 3, "g")]
+    merged = [(each.first, each.last, each.lo) for each in compact(export)]
+    assert merged == [(0, 2, None), (3, 3, "g")]
     reopened = Export(spark, path)
     assert rows(reopened.read(), "k", "partition_id") == [("d", 0), ("f", 0), ("g", 1), ("h", 1)]
     assert reopened.read([1]).inputFiles() == last and len(reopened.folders) == 2

@@ -122,9 +122,8 @@ def test_a_gap_goes_to_the_range_after_it(spark):
 
 def test_ranges_merge_up_to_exactly_the_target(spark):
     sized = [(None, lo, lo + "z", n) for lo, n in zip("abcde", [2, 3, 0, 9, 1])]
-    assert rows(
-        range_tables.pack_ranges(measured(spark, *sized), Budget.of_tasks(3), by=["g"])
-    ) == [
+    packed = range_tables.pack_ranges(measured(spark, *sized), Budget.of_tasks(3), by=["g"])
+    assert rows(packed) == [
         (None, 0, "a", "cz", 3, 5, False),
         (None, 1, "d", "dz", 1, 9, True),
         (None, 2, "e", "ez", 1, 1, False),
