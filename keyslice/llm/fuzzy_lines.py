@@ -8,6 +8,7 @@ three blocks agree, which by the pigeonhole principle they do if at most three b
 from __future__ import annotations
 
 import itertools
+import re
 import string
 from collections.abc import Callable
 from functools import partial, reduce
@@ -15,6 +16,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyslice.llm.edit_similarity import keep_similar
 from keyslice.llm.graph import (
     connected_components,
     merge_components,
@@ -32,9 +34,7 @@ LINES_PER_TASK = 50_000
 # About how many members of one circle meet its strays in one task.
 MEMBERS_PER_TASK = 1_000
 
-_SEPARATORS = "[" + "".join(
-    f"\\x{ord(c):02x}" for c in string.whitespace + string.punctuation
-) + "]+"
+_SEPARATORS = f"[{re.escape(string.whitespace + string.punctuation)}]+"
 # Shorter words are too common to tell lines apart, and are hashed together with the next word.
 _TELLING_BYTES = 5
 # Votes for four bits are added up in one integer, in lanes of 16 bits that must not overflow.
@@ -42,8 +42,6 @@ _LANE_BITS = 16
 _LANES = range(0, 64, _LANE_BITS)
 _CARRY_BIT = 14
 _MAX_VOTES = 2**_CARRY_BIT - 1
-# Most near copies prove similar in pieces this short, which is much cheaper than in one piece.
-_QUICK_PIECE_CHARS = (60, 400)
 
 
 def dedup_lines(
@@ -69,7 +67,7 @@ def dedup_lines(
             are compared piece by piece. The sum may overstate the distance, never understate it.
     """
     rows = wrap(docs)
-    verify = partial(_similar_pairs, min_similarity_percent, piece_chars)
+    verify = partial(keep_similar, percent=min_similarity_percent, piece_chars=piece_chars)
     with Scratch(docs.sparkSession, "lines") as scratch:
         occurrences = scratch.store(fingerprint_lines(rows)).df
         lines = scratch.store(
@@ -163,7 +161,11 @@ def _similar_groups(rows: DataFrame, lines: Stored, verify: Callable, scratch: S
     """Label the lines that are linked to a different line."""
     circles = _circles(lines, scratch)
     candidates = lines.df.join(circles.side.select("node"), "node", "left_semi")
-    verified = partial(verify, scratch.store(_spellings(rows, candidates, scratch)).df)
+    spellings = scratch.store(_spellings(rows, candidates, scratch)).df
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return verify(pairs.join(spellings.toDF("a", "x"), "a").join(spellings.toDF("b", "y"), "b"))
+
     spokes = circles.df.select(F.col("circle").alias("a"), F.col("node").alias("b"))
     labels = connected_components(verified(spokes.where("a <> b")).select("a", "b"), scratch)
     unsettled = unsettled_circles(circles.df, labels, scratch)
@@ -178,54 +180,10 @@ def _spellings(rows: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame
     wanted = F.collect_list(F.struct("node", "line_no")).alias("wanted")
     by_doc = scratch.store(lines.dropDuplicates(["node"]).groupBy(*KEY).agg(wanted))
     split = pin(rows.join(by_doc.side, KEY), "wanted", lines=F.split("text", "\n"))
-    spelling = F.array_join(_words(F.col("lines")[F.col("line_no")]), " ").alias("line")
+    spelling = F.trim(F.array_join(_words(F.col("lines")[F.col("line_no")]), " ")).alias("line")
     return split.select("lines", F.inline("wanted")).select("node", spelling).distinct()
 
 
-def _similar_pairs(
-    percent: int, piece_chars: int, spellings: DataFrame, pairs: DataFrame
-) -> DataFrame:
-    """Keep the pairs of lines ``a`` and ``b`` that are similar, trying cheap proofs first."""
-    spelled = pairs.join(spellings.toDF("a", "line_a"), "a").join(
-        spellings.toDF("b", "line_b"), "b"
-    )
-    longer = F.greatest(F.length("line_a"), F.length("line_b")).cast("long") - 2
-    allowed, x, y = F.col("allowed"), F.col("x"), F.col("y")
-    worded = pin(
-        spelled,
-        *pairs.columns,
-        allowed=F.floor(longer * (100 - percent) / 100),
-        x=F.split("line_a", " "),
-        y=F.split("line_b", " "),
-    )
-
-    def n_common(left: Column, right: Column) -> Column:
-        return (F.array_position(F.zip_with(left, right, F.equal_null), False) - 1).cast("int")
-
-    def middle(words: Column) -> Column:
-        tail = F.least("tail", F.size(x) - F.col("head"), F.size(y) - F.col("head"))
-        differing = F.slice(words, F.col("head") + 1, F.size(words) - F.col("head") - tail)
-        return F.array_join(F.array_append(differing, ""), " ")
-
-    def distance(left: Column, right: Column) -> Column:
-        return F.coalesce(F.levenshtein(left, right), F.length(left), F.length(right))
-
-    # Words that both lines begin or end with do not change their distance.
-    ends = pin(
-        worded, *worded.columns, head=n_common(x, y), tail=n_common(F.reverse(x), F.reverse(y))
-    )
-    trimmed = pin(ends, *pairs.columns, "allowed", x=middle(x), y=middle(y))
-    stretch = F.greatest(F.length(x), F.length(y))
-    verdict = F.when(stretch <= allowed, True).when(
-        F.abs(F.length(x) - F.length(y)) > allowed, False
-    )
-    for size in [*(size for size in _QUICK_PIECE_CHARS if size < piece_chars), piece_chars]:
-        pieces = (F.regexp_extract_all(line, F.lit(f"(?s).{{1,{size}}}"), 0) for line in (x, y))
-        edits = F.aggregate(F.zip_with(*pieces, distance), allowed * 0, lambda total, n: total + n)
-        verdict = verdict.when(edits <= allowed, True).when(stretch <= size, False)
-    return pin(trimmed, *pairs.columns, is_similar=verdict).where("is_similar")
-
-
 def _stray_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Pair each stray with the candidates of other groups in its circle, which is cut in parts."""
     parts = F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyslice.llm import fuzzy_lines, scratch
+from keyslice.llm.edit_similarity import keep_similar
 from keyslice.llm.fuzzy_lines import dedup_lines, fingerprint_lines
 from keyslice.llm.rows import wrap
 from tests.llm import brute_force
@@ -20,13 +21,12 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
-from tests.support import in_order, physical_plan, rows
+from tests.support import in_order, physical_plan, rows, table
 
 
 def normalised(line):
-    return re.sub(
-        f"[{re.escape(string.punctuation + string.whitespace)}]+", " ", line.lower()
-    ).strip()
+    separators = re.escape(string.punctuation + string.whitespace)
+    return re.sub(f"[{separators}]+", " ", line.lower()).strip()
 
 
 def expected_texts(docs, pairs):
@@ -58,6 +58,26 @@ def test_each_simhash_bit_is_the_majority_of_the_words(spark):
         assert [simhash >> bit & 1 for bit in range(64)] == [2 * each > n for each in votes]
 
 
+@pytest.mark.parametrize("percent", [80, 50])
+def test_shortcuts_never_change_the_verdict_on_a_pair(spark, percent):
+    rng, pairs = random.Random(percent), set()
+    while len(pairs) < 1500:
+        words = rng.choices(["a", "bé", "cab", "dddd", "e😀", "fa", "gg"], k=rng.randint(1, 14))
+        other = words.copy()
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randint(0, len(other))
+            other[at : at + rng.randrange(2)] = rng.choices(words + ["b"], k=rng.randrange(3))
+        if other and other != words:
+            pairs.add((" ".join(words), " ".join(other)))
+    numbered = [(n, x, y) for n, (x, y) in enumerate(pairs)]
+    similar = keep_similar(table(spark, "n int, x string, y string", numbered), percent, 999)
+    assert rows(similar) == [
+        (n,)
+        for n, x, y in numbered
+        if 100 * brute_force.edit_distance(x, y) <= (100 - percent) * max(len(x), len(y))
+    ]
+
+
 def test_the_first_occurrence_stays_as_it_was_written(spark):
     long_line = prose(1, 400)
     pairs = [
