@@ -10,7 +10,8 @@ from __future__ import annotations
 import itertools
 import re
 import string
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,10 +28,10 @@ from keyslice.llm.rows import KEY, doc_id_of, pin, unwrap, wrap
 from keyslice.llm.scratch import Scratch, Stored
 
 N_BLOCKS = 6
-AGREEING_BLOCKS = 3
+_CHOICES = list(itertools.combinations(range(N_BLOCKS), 3))
 
 # So many lines have their buckets counted in one task, whose table then needs no spill.
-LINES_PER_TASK = 50_000
+LINES_PER_TASK = 30_000
 # About how many members of one circle meet its strays in one task.
 MEMBERS_PER_TASK = 1_000
 
@@ -135,23 +136,47 @@ def _words(line: Column) -> Column:
     return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), _SEPARATORS)
 
 
-def _block_masks() -> list[int]:
-    """Return the bits of each choice of agreeing blocks, as signed integers."""
-    blocks = [sum(1 << bit for bit in range(block, 64, N_BLOCKS)) for block in range(N_BLOCKS)]
-    masks = map(sum, itertools.combinations(blocks, AGREEING_BLOCKS))
-    return [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
+def _mask(blocks: Iterable[int]) -> int:
+    """Return the bits of some blocks, as a signed integer."""
+    mask = sum(1 << bit for block in blocks for bit in range(block, 64, N_BLOCKS))
+    return mask - 2**64 if mask >= 2**63 else mask
 
 
-def _circles(lines: Stored, scratch: Scratch) -> Stored:
-    """Join lines on their halves. A bucket's lines join the circle of its smallest ``node``."""
-    buckets = F.array(
-        *(F.xxhash64(F.col("simhash").bitwiseAND(mask), F.lit(mask)) for mask in _block_masks())
+def _bucket(mask: Column) -> Column:
+    return F.xxhash64(F.col("simhash").bitwiseAND(mask), mask)
+
+
+def _masks(choices: Iterable[tuple[int, ...]]) -> Column:
+    return F.array(*(F.lit(_mask(blocks)) for blocks in choices))
+
+
+def _shared_buckets(lines: Stored) -> DataFrame:
+    """Return the buckets of two lines or more.
+
+    Of any three blocks, two are in the same half of the fingerprint. So each distinct fingerprint
+    is shuffled just once for each such pair, and its buckets are then counted where it lands.
+    """
+    by_pair = defaultdict(list)
+    for blocks in _CHOICES:
+        by_pair[blocks[:2] if blocks[1] < N_BLOCKS // 2 else blocks[1:]].append(blocks)
+    pairs = F.array(*(_bucket(F.lit(_mask(pair))) for pair in by_pair))
+    landed = (
+        lines.df.groupBy("simhash")
+        .count()
+        .select("*", F.posexplode(pairs).alias("pair_no", "pair"))
+        .repartition(lines.n_rows // LINES_PER_TASK + 1, "pair")
     )
-    bucket = F.explode(buckets).alias("bucket")
-    spread = lines.df.select("simhash").repartition(lines.n_rows // LINES_PER_TASK + 1)
-    counts = spread.select(bucket).groupBy("bucket").count()
-    shared = scratch.store(counts.where("count > 1").select("bucket"))
-    entries = lines.df.select("node", "simhash", bucket)
+    masks = F.array(*map(_masks, by_pair.values()))[F.col("pair_no")]
+    entries = landed.select("*", F.explode(masks).alias("mask"))
+    counts = entries.groupBy("pair", _bucket(F.col("mask")).alias("bucket")).sum("count")
+    return counts.where(F.col("sum(count)") > 1).select("bucket")
+
+
+def _circles(lines: Stored, scratch: Scratch) -> Stored:
+    """Join lines on their blocks. A bucket's lines join the circle of its smallest ``node``."""
+    shared = scratch.store(_shared_buckets(lines))
+    masked = lines.df.select("node", "simhash", F.explode(_masks(_CHOICES)).alias("mask"))
+    entries = masked.select("node", "simhash", _bucket(F.col("mask")).alias("bucket"))
     members = scratch.store(entries.join(shared.side, "bucket")).df
     pivots = scratch.store(members.groupBy("bucket").agg(F.min("node").alias("circle")))
     return scratch.store(members.join(pivots.side, "bucket").drop("bucket").distinct())
@@ -196,7 +221,7 @@ def _stray_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
     strays = side(sized.where("label <> circle"), "a", F.expr("explode(sequence(0, parts - 1))"))
     others = side(sized, "b", F.pmod("node", "parts"))
     differing = F.col("simhash_a").bitwiseXOR(F.col("simhash_b"))
-    agree = reduce(lambda a, b: a | b, (differing.bitwiseAND(m) == 0 for m in _block_masks()))
+    agree = reduce(lambda a, b: a | b, (differing.bitwiseAND(_mask(c)) == 0 for c in _CHOICES))
     once = F.expr("label_b = circle OR label_a < label_b")
     pairs = strays.join(others, ["circle", "part"]).where(once & agree)
     return pairs.select("a", "b", "label_a", "label_b").distinct()
