@@ -148,9 +148,8 @@ class OnlineMixer:
         def by_gate(values: np.ndarray) -> np.ndarray:
             return np.bincount(gates.ravel(), values.ravel(), N_GATES)
 
-        self._curvature += np.array(
-            [[by_gate(x * y) for x in inputs] for y in variances * inputs]
-        ).T
+        products = [[by_gate(x * y) for x in inputs] for y in variances * inputs]
+        self._curvature += np.array(products).T
         gradients = np.array([by_gate(x) for x in errors * inputs]).T
         steps = np.linalg.solve(self._curvature, gradients[..., None])[..., 0]
         # A gate's first few events could be fitted exactly, with absurd weights.

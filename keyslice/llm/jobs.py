@@ -55,10 +55,9 @@ def toxic_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def fuzzy_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one occurrence of each group of equal or nearly equal lines in the corpus."""
+    n_removed = F.size("removed_lines").alias("n_removed")
     return dedup_lines(read_table(spark, folder, "documents")).select(
-        "doc_id", "n_lines", F.size(
-            "removed_lines"
-        ).alias("n_removed"), "removed_lines", "kept_text"
+        "doc_id", "n_lines", n_removed, "removed_lines", "kept_text"
     )
 
 
@@ -123,9 +122,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token shards in the shared folder, and describe every sequence."""
-    return write_and_describe(
-        read_table(spark, folder, "documents"), scratch_folder(spark, "shards")
-    )
+    docs = read_table(spark, folder, "documents")
+    return write_and_describe(docs, scratch_folder(spark, "shards"))
 
 
 def write_and_describe(docs: DataFrame, to: str, vocabulary_path: str | None = None) -> DataFrame:

@@ -102,9 +102,9 @@ def _sources_with_targets(
     while True:
         is_full = F.col("weight") * level > cap
         now_full, spent, open_weight = sources.agg(
-            F.count_if(is_full), F.sum(F.when(is_full, cap)), F.sum(
-                F.when(~is_full, F.col("weight"))
-            )
+            F.count_if(is_full),
+            F.sum(F.when(is_full, cap)),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if now_full <= n_full or not open_weight:
             break

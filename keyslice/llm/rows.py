@@ -142,9 +142,8 @@ def map_groups(
             bounds = np.append(run_starts(batch["group"].to_numpy()), len(batch))
             loads = np.add.reduceat(batch["load"].to_numpy(), bounds[:-1])
             for groups in portions(loads, load_per_call):
-                yield _batch(
-                    kernel(batch[bounds[groups.start] : bounds[groups.stop]]), arrow_fields
-                )
+                members = batch[bounds[groups.start] : bounds[groups.stop]]
+                yield _batch(kernel(members), arrow_fields)
 
     return df.repartition("group").sortWithinPartitions("group").mapInArrow(apply, schema)
 

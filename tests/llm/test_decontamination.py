@@ -55,9 +55,8 @@ def test_spans_point_into_the_original_text(spark):
         [("q1", "How tall is the café?", "Nine metres")],
     )
     text = "😀é — HOW  tall,is\nthe café... I think nine-metres; ninety metres is too tall"
-    (row,) = find_contamination(
-        documents(spark, [(1, text)]), items, ["question", "answer"]
-    ).collect()
+    docs = documents(spark, [(1, text)])
+    (row,) = find_contamination(docs, items, ["question", "answer"]).collect()
     quoted = [text[span.start : span.end] for span in row.hit_spans]
     assert (quoted, row.item_ids) == (["HOW  tall,is\nthe café", "nine-metres"], ["q1"])
 

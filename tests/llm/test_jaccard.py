@@ -52,9 +52,8 @@ def test_sets_link_at_exactly_the_limit_and_through_chains(spark):
 
 
 @pytest.mark.parametrize(
-    ("boundary", "width", "percent"), [
-        (None, 5, 80), (0, 5, 80), (10, 5, 80), (200, 5, 80), (7, 2, 45)
-    ]
+    ("boundary", "width", "percent"),
+    [(None, 5, 80), (0, 5, 80), (10, 5, 80), (200, 5, 80), (7, 2, 45)],
 )
 def test_every_boundary_gives_the_brute_force_components(spark, boundary, width, percent):
     pairs = overlapping_texts()

@@ -88,9 +88,8 @@ def test_awkward_rows_are_harmless_but_an_insult_after_a_long_text_is_found(spar
     tagged = tag_toxicity(with_clashing_columns(docs, "score", "spans"), tagger)
     assert_passes_columns_through(tagged, "score", "spans")
     assert tagged.where("score BETWEEN 0 AND 1").count() == len(AWKWARD) + 1
-    assert rows(
-        tagged.where("score >= 0.3"), "doc_id", "spans.start"
-    ) == [(9, [len(long_text) + 1])]
+    offending = rows(tagged.where("score >= 0.3"), "doc_id", "spans.start")
+    assert offending == [(9, [len(long_text) + 1])]
 
 
 def test_without_labels_nothing_is_toxic_and_no_rows_give_none(spark):
