@@ -32,7 +32,9 @@ def keep_similar(pairs: DataFrame, percent: int, piece_chars: int) -> DataFrame:
         .when(_keeping_common_words(x, y) <= allowed, True)
     )
     for size in [*(size for size in _QUICK_PIECE_CHARS if size < piece_chars), piece_chars]:
-        verdict = verdict.when(_in_pieces(x, y, size) <= allowed, True).when(longer <= size, False)
+        verdict = verdict.when(_fits_in_pieces(x, y, size, allowed), True).when(
+            longer <= size, False
+        )
     judged = pin(_without_common_ends(limited), *others, is_similar=verdict)
     return judged.where("is_similar").drop("is_similar")
 
@@ -83,9 +85,13 @@ def _keeping_common_words(x: Column, y: Column) -> Column:
     return F.when(is_in_order, F.length(x) + F.length(y) - 2 * kept)
 
 
-def _in_pieces(x: Column, y: Column, size: int) -> Column:
-    def distance(left: Column, right: Column) -> Column:
-        return F.coalesce(F.levenshtein(left, right), F.length(left), F.length(right))
+def _fits_in_pieces(x: Column, y: Column, size: int, allowed: Column) -> Column:
+    """Tell whether the distances of the lines' pieces stay within the limit, stopping if not."""
+
+    def add(so_far: Column, piece: Column) -> Column:
+        left, right = piece["0"], piece["1"]
+        distance = F.coalesce(F.levenshtein(left, right), F.length(left), F.length(right))
+        return F.when(so_far > allowed, so_far).otherwise(so_far + distance)
 
     pieces = (F.regexp_extract_all(line, F.lit(f"(?s).{{1,{size}}}"), 0) for line in (x, y))
-    return _total(F.zip_with(*pieces, distance))
+    return F.aggregate(F.arrays_zip(*pieces), F.lit(0).cast("long"), add) <= allowed
