@@ -12,6 +12,7 @@ from dataclasses import astuple
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,11 @@ STEP_BYTES = 64
 
 _BLOCK_BYTES = 2**22
 _EVENTS_AT_ONCE = 2**20
+_EVENTS_PER_LOOKUP = 2**10
 _STRIPE_VALUES = 2**14
+# The product of two such odds still fits single precision.
+_MAX_LOG_ODDS = 40
+_MAX_GRADIENT = 100
 # In the second round, the mixers start from their merged weights and learn the map for those.
 _MIXER_ROUNDS = 2
 
@@ -167,14 +172,22 @@ def _code_lengths(read: Texts, model: BitModel, learning_rate: float) -> np.ndar
         for step in np.split(rows, np.cumsum(n_unfinished[steps])[:-1]):
             live = len(step)
             inputs = evidence.take(step, 0).reshape(live, 8 * STEP_BYTES, -1)
-            odds_against = np.exp(np.minimum(-(inputs @ weights[:live]), 40)).reshape(live, 1, -1)
-            inverse = 1 + odds_against
-            nats[:live] += np.log(inverse).sum((1, 2))
-            gradients = (odds_against / inverse) @ inputs
-            weights[:live, 1:, 0] += learning_rate * np.clip(gradients[:, 0, 1:], -100, 100)
+            nats[:live] += _predict_and_learn(inputs, weights[:live], learning_rate)
     return nats[np.argsort(by_size)]
 
 
+def _predict_and_learn(inputs: np.ndarray, weights: np.ndarray, learning_rate: float) -> np.ndarray:
+    """Return the nats of one step of each text, and then adjust its weights in place."""
+    odds_against = (inputs @ -weights).reshape(len(inputs), 1, -1)
+    np.exp(np.minimum(odds_against, _MAX_LOG_ODDS, out=odds_against), out=odds_against)
+    inverse = 1 + odds_against
+    gradients = np.divide(odds_against, inverse, out=odds_against) @ inputs
+    weights[:, 1:, 0] += learning_rate * gradients[:, 0, 1:].clip(-_MAX_GRADIENT, _MAX_GRADIENT)
+    # Multiplying in pairs first halves the logarithms.
+    half = inverse.shape[-1] // 2
+    return np.log(inverse[:, 0, :half] * inverse[:, 0, half:]).sum(1)
+
+
 def _evidence(
     read: Texts, model: BitModel, positions: np.ndarray, is_real: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -182,13 +195,13 @@ def _evidence(
 
     Positions past the end of their text get a row of certainties, which cost and teach nothing.
     """
-    encoded = pa.array(_events_at(read, model.contexts, positions[is_real])).dictionary_encode()
-    events = encoded.dictionary.to_numpy()
+    seen = _events_at(read, model.contexts, positions[is_real])
+    kinds, events = pd.factorize(seen, size_hint=len(seen) // 8)
     evidence = np.zeros((len(events) + 1, 8, 1 + len(model.contexts.orders)), np.float32)
-    evidence[-1, :, 0] = 200
-    for start in range(0, len(events), 2**11):
-        batch = events[start : start + 2**11]
+    evidence[-1, :, 0] = _MAX_LOG_ODDS
+    for start in range(0, len(events), _EVENTS_PER_LOOKUP):
+        batch = events[start : start + _EVENTS_PER_LOOKUP]
         evidence[start : start + len(batch)] = model.evidence(batch)
     rows = np.full(positions.shape, len(events))
-    rows[is_real] = encoded.indices.to_numpy()
+    rows[is_real] = kinds
     return evidence, rows
