@@ -36,6 +36,8 @@ MAX_SMALL_SIZE = 64
 # A circle is cut into blocks of about this many sets or shingles. A tile is one block or two.
 BLOCK_SETS = 250
 BLOCK_SHINGLES = 500_000
+# The first comparison needs only a few links per set, and smaller blocks find those more evenly.
+FIRST_BLOCK_SETS = 50
 
 _SHINGLES_PER_CALL = 2**18
 
@@ -182,9 +184,8 @@ def _link(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -
             loaded, partial(_link_tiles, percent), "a long, b long", _SHINGLES_PER_CALL
         )
 
-    crowded = scratch.store(
-        members.groupBy("circle").agg(_n_blocks(F.lit(True)).alias("blocks")).where("blocks > 1")
-    )
+    blocks = _n_blocks(F.lit(True), min(FIRST_BLOCK_SETS, BLOCK_SETS)).alias("blocks")
+    crowded = scratch.store(members.groupBy("circle").agg(blocks).where("blocks > 1"))
     # A crowded circle is dealt into blocks twice, which ties the blocks' groups together.
     deals = F.sequence(F.lit(0), F.col("blocks").isNotNull().cast("int"))
     dealt = members.join(crowded.side, "circle", "left").withColumn("deal", F.explode(deals))
@@ -199,16 +200,19 @@ def _link(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -
     return merge_components(labels, links(_stray_tiles(unsettled.df, scratch)), scratch)
 
 
-def _n_blocks(counts: Column) -> Column:
+def _n_blocks(counts: Column, sets_per_block: int) -> Column:
     shingles = F.sum(F.when(counts, F.col("size")))
-    return F.ceil(F.greatest(F.count_if(counts) / BLOCK_SETS, shingles / BLOCK_SHINGLES))
+    return F.ceil(F.greatest(F.count_if(counts) / sets_per_block, shingles / BLOCK_SHINGLES))
 
 
 def _stray_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Seat each block of strays with every block of its circle. The strays' blocks come first."""
     is_stray = F.col("label") != F.col("circle")
-    blocks = _n_blocks(is_stray).alias("strays"), _n_blocks(~is_stray).alias("hosts")
-    sized = members.join(scratch.store(members.groupBy("circle").agg(*blocks)).side, "circle")
+    blocks = members.groupBy("circle").agg(
+        _n_blocks(is_stray, BLOCK_SETS).alias("strays"),
+        _n_blocks(~is_stray, BLOCK_SETS).alias("hosts"),
+    )
+    sized = members.join(scratch.store(blocks).side, "circle")
     own = F.when(is_stray, F.pmod("node", "strays")).otherwise(F.expr("strays + pmod(node, hosts)"))
     n_partners = F.col("strays") + F.when(is_stray, F.col("hosts")).otherwise(0)
     seats = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
