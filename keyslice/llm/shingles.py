@@ -65,7 +65,8 @@ def linkable_sets(rows: DataFrame, width: int, percent: int, scratch: Scratch) -
         }
 
     schema = "id long, digest long, size long, node long, shingles array<long>"
-    return map_texts(held.join(shared.df, "holder", "left"), describe, schema, *KEY, "n_shared")
+    counted = held.join(shared.df.hint("merge"), "holder", "left")
+    return map_texts(counted, describe, schema, *KEY, "n_shared")
 
 
 def _shared_counts(held: DataFrame, width: int) -> DataFrame:
