@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.llm.arrays import bounds_of, covered, struct_lists, true_runs
-from keyslice.llm.rows import Columns, pin, text_function, unwrap, wrap
+from keyslice.llm.rows import Columns, limit_arrow_batches, pin, text_function, unwrap, wrap
 from keyslice.llm.scratch import Scratch
 from keyslice.llm.texts import ALPHANUMERIC, Texts, Words
 from keyslice.workspace import materialize
@@ -66,6 +66,7 @@ def find_contamination(
         automaton_bytes: The most windows, by their size, that are sent to the tasks at once. The
             automaton takes about 15 times as much. Larger test sets get several passes.
     """
+    limit_arrow_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     rows = wrap(docs).select(
         "row", F.array().cast(_SPANS).alias("hit_spans"), F.array().alias("item_ids")

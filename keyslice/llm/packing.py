@@ -13,15 +13,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keyslice.llm.arrays import portions
-from keyslice.llm.rows import KEY, wrap
+from keyslice.llm.rows import KEY, limit_arrow_batches, wrap
 from keyslice.llm.scratch import Scratch
 from keyslice.llm.tokenizer import encode_texts
 
@@ -32,7 +30,9 @@ MAX_BINS = 2**20
 _SCHEMA = (
     "bin long, number long, n_tokens int, doc_ids array<long>, doc_starts array<int>, tokens binary"
 )
-_BLOCK_BYTES = 2**23
+# The larger a block, the more of its words are repeats that need no encoding.
+_BLOCK_BYTES = 9 * 2**20
+_ROW_BYTES = 64
 _SEQUENCES_PER_BATCH = 512
 
 
@@ -45,12 +45,13 @@ def pack_sequences(
     docs: DataFrame, encoding: tiktoken.Encoding, length: int, scratch: Scratch
 ) -> DataFrame:
     """Return a row per sequence, with its ``bin``, its ``number`` there and its ``tokens``."""
+    limit_arrow_batches(docs.sparkSession)
     shared_encoding = docs.sparkSession.sparkContext.broadcast(encoding)
     fields = to_arrow_schema(StructType.fromDDL(_SCHEMA))
     blank = np.full(length, encoding.max_token_value, id_type(encoding))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = (doc for batch in batches for doc in _encode(batch, shared_encoding.value))
+        encoded = _encode(batches, shared_encoding.value)
         sequences = (
             {"bin": bin_no, "number": number} | sequence
             for bin_no, members in itertools.groupby(encoded, itemgetter(0))
@@ -90,12 +91,23 @@ def _in_bins(rows: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _encode(batch: pa.RecordBatch, encoding: tiktoken.Encoding) -> Iterator[tuple]:
+def _encode(batches: Iterable[pa.RecordBatch], encoding: tiktoken.Encoding) -> Iterator[tuple]:
     """Yield the bin, id and tokens of each document."""
-    for rows in portions(pc.binary_length(batch["text"]).to_numpy(), _BLOCK_BYTES):
-        block = batch[rows].to_pydict()
-        tokens, sizes = encode_texts(encoding, block["text"])
-        yield from zip(block["bin"], block["doc_id"], np.split(tokens, np.cumsum(sizes)))
+    for block in _blocks(row for batch in batches for row in zip(*batch.to_pydict().values())):
+        bins, doc_ids, texts = zip(*block)
+        yield from zip(bins, doc_ids, encode_texts(encoding, texts))
+
+
+def _blocks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    block, n_bytes = [], 0
+    for bin_no, doc_id, text in rows:
+        block.append((bin_no, doc_id, text))
+        n_bytes += len(text) + _ROW_BYTES
+        if n_bytes >= _BLOCK_BYTES:
+            yield block
+            block, n_bytes = [], 0
+    if block:
+        yield block
 
 
 def _sequences(members: Iterable[tuple], blank: np.ndarray) -> Iterator[dict]:

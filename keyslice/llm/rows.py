@@ -27,6 +27,7 @@ _NO_ID = 2**63 - 1
 
 # Work on a block takes some tens of times its size in memory, and is fastest if that fits a cache.
 BLOCK_BYTES = 2**19
+_ARROW_BATCH_BYTES = 4_000_000
 
 # Equally long numpy arrays, Arrow arrays or lists, by column name.
 Columns = Mapping[str, Any]
@@ -76,6 +77,17 @@ def pin(df: DataFrame, *names: str, **values: Column) -> DataFrame:
     return df.select(F.inline_outer(F.array(F.struct(*fields))))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark pass rows to Python in small batches, unless the session has chosen their size.
+
+    Each batch is held several times over outside the JVM's heap. The setting must stay, because the
+    operators' results are evaluated later.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, _ARROW_BATCH_BYTES)
+
+
 def text_function(kernel: Callable[..., Columns], schema: str, block_bytes: int = BLOCK_BYTES):
     """Make a column function of a text, and any further columns, that returns a struct.
 
@@ -101,6 +113,7 @@ def annotate(
     docs: DataFrame, kernel: Callable[[Texts], Columns], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add the columns that ``kernel`` computes from each text, without a shuffle."""
+    limit_arrow_batches(docs.sparkSession)
     found = text_function(kernel, schema, block_bytes)(F.col("text"))
     results = {name: F.col("found")[name] for name in StructType.fromDDL(schema).names}
     return unwrap(wrap(docs).select("row", found.alias("found")), **results)
@@ -117,6 +130,7 @@ def map_texts(
 
     It is called as in ``text_function``.
     """
+    limit_arrow_batches(df.sparkSession)
     arrow_fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from keyslice.llm.arrays import bounds_of, ranges
+from keyslice.llm.arrays import bounds_of, portions, ranges
 
 # How the byte-level vocabularies of the GPT-2 family split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -17,6 +19,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # That pattern never joins a visible character and a following space, so texts can be cut there into
 # pieces that encode alone. No piece can contain this string, so it can separate them.
 _BETWEEN_PIECES = "! !"
+_PIECES_AT_ONCE = 2**16
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
@@ -29,19 +32,14 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     )
 
 
-def encode_texts(encoding: tiktoken.Encoding, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Return the ids of all texts, each followed by the end id, and how many each text has.
+def encode_texts(encoding: tiktoken.Encoding, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+    """Yield the ids of each text, followed by the end id.
 
     No string in a text is special. Bytes that are not UTF-8 become replacement characters.
     """
     raw, end_id = b"".join(texts), encoding.max_token_value
-    data = np.frombuffer(raw, np.uint8)
     text_bounds = bounds_of(np.fromiter(map(len, texts), np.int64, len(texts)))
-    is_cut = np.zeros(len(raw) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-
+    cuts = _piece_bounds(np.frombuffer(raw, np.uint8), text_bounds)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw)]
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
     distinct = _BETWEEN_PIECES.encode().join([*pieces.dictionary.to_numpy(False), b""])
@@ -49,7 +47,18 @@ def encode_texts(encoding: tiktoken.Encoding, texts: list[bytes]) -> tuple[np.nd
     ends = np.flatnonzero(ids == end_id)
     sizes = np.diff(ends, prepend=-1) - 1
 
-    kinds = pieces.indices.to_numpy()
-    token_bounds = bounds_of(sizes[kinds])[np.searchsorted(cuts, text_bounds)]
-    tokens = ids[ranges((ends - sizes)[kinds], sizes[kinds])]
-    return np.insert(tokens, token_bounds[1:], end_id), np.diff(token_bounds) + 1
+    kinds, piece_bounds = pieces.indices.to_numpy(), np.searchsorted(cuts, text_bounds)
+    for few in portions(np.diff(piece_bounds), _PIECES_AT_ONCE):
+        bounds = piece_bounds[few.start : few.stop + 1]
+        own = kinds[bounds[0] : bounds[-1]]
+        text_ends = bounds_of(sizes[own])[bounds[1:] - bounds[0]]
+        tokens = np.insert(ids[ranges(ends[own] - sizes[own], sizes[own])], text_ends, end_id)
+        for start, end in pairwise([0, *(np.flatnonzero(tokens == end_id) + 1).tolist()]):
+            yield tokens[start:end]
+
+
+def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)

@@ -73,9 +73,9 @@ def test_the_permutation_scatters_neighbours_depends_on_the_key_and_needs_no_tab
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=5))
 def test_encoding_distinct_pieces_equals_encoding_each_text(encoding, texts):
-    tokens, sizes = encode_texts(encoding, [text.encode() for text in texts])
+    encoded = encode_texts(encoding, [text.encode() for text in texts])
     expected = [[*encoding.encode_ordinary(text), encoding.max_token_value] for text in texts]
-    assert (tokens.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
+    assert [tokens.tolist() for tokens in encoded] == expected
 
 
 def test_every_row_comes_back_from_the_files(shards, encoding):
