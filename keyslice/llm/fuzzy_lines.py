@@ -1,7 +1,8 @@
 """Removing lines that the corpus repeats, exactly or nearly, in built-in expressions only.
 
 Every line gets a 64-bit SimHash, which is cut into six blocks. Two lines are *candidates* if any
-three blocks agree, which by the pigeonhole principle they do if at most three bits differ. They are
+three blocks agree, which by the pigeonhole principle they do if at most three bits differ. Most near
+copies differ in more, so lines that share a bucket of ``line_buckets`` are candidates too. They are
 *linked* if their edit similarity is high enough. Each connected group keeps one occurrence.
 """
 
@@ -24,6 +25,7 @@ from keyslice.llm.graph import (
     unsettled_circles,
     with_labels,
 )
+from keyslice.llm.line_buckets import spelling_buckets
 from keyslice.llm.rows import KEY, doc_id_of, pin, unwrap, wrap
 from keyslice.llm.scratch import Scratch, Stored
 
@@ -51,7 +53,8 @@ def dedup_lines(
     """Keep only the first occurrence, by ``doc_id`` and line number, of each group of like lines.
 
     Lines are compared in lower case, with each run of ASCII punctuation and white space as one
-    space. Their similarity is 1 less the edit distance divided by the longer length.
+    space. Their similarity is 1 less the edit distance divided by the longer length. The pairs to
+    compare are found by hashing, which can miss one whose edits are spread densely over the line.
 
     Adds, or replaces:
 
@@ -71,13 +74,12 @@ def dedup_lines(
     verify = partial(keep_similar, percent=min_similarity_percent, piece_chars=piece_chars)
     with Scratch(docs.sparkSession, "lines") as scratch:
         occurrences = scratch.store(fingerprint_lines(rows)).df
-        lines = scratch.store(
-            occurrences.groupBy("node", "simhash").agg(
-                F.count("*").alias("times"),
-                *(F.first(name).alias(name) for name in (*KEY, "line_no")),
-            )
-        )
-        labels = _similar_groups(rows, lines, verify, scratch)
+        times = F.count("*").alias("times")
+        lines = scratch.store(occurrences.groupBy("node", "simhash").agg(times))
+        spellings = scratch.store(_spellings(rows))
+        by_spelling = spelling_buckets(spellings, min_similarity_percent, scratch)
+        members = reduce(DataFrame.unionByName, by_spelling, _block_buckets(lines, scratch))
+        labels = _similar_groups(members, spellings.df, verify, scratch)
         repeated = lines.df.where("times > 1").select("node").union(labels.df.select("node"))
         groups = scratch.store(with_labels(repeated.distinct(), labels))
         grouped = scratch.store(occurrences.join(groups.side, "node").drop("node", "simhash"))
@@ -98,13 +100,7 @@ def fingerprint_lines(rows: DataFrame) -> DataFrame:
 
     A line of more than 16,383 words gets one row, and SimHash, for each such stretch.
     """
-    lines = pin(rows, *KEY, lines=F.split("text", "\n")).select(
-        *KEY, F.posexplode("lines").alias("line_no", "line")
-    )
-    worded = pin(lines, *KEY, "line_no", words=_words(F.col("line"))).where(F.size("words") > 2)
-    spread = pin(worded, *KEY, "line_no", "words", node=F.xxhash64("words")).select(
-        "*", F.posexplode("words").alias("place", "word")
-    )
+    spread = _worded_lines(rows).select("*", F.posexplode("words").alias("place", "word"))
     is_telling = F.octet_length("word") >= _TELLING_BYTES
     feature = F.xxhash64("word", F.when(~is_telling, F.get("words", F.col("place") + 1)))
     features = spread.where(F.octet_length("word") > 0).select(
@@ -131,6 +127,14 @@ def fingerprint_lines(rows: DataFrame) -> DataFrame:
     return tallies.select(*KEY, "line_no", "node", F.expr(majorities).alias("simhash"))
 
 
+def _worded_lines(rows: DataFrame) -> DataFrame:
+    lines = pin(rows, *KEY, lines=F.split("text", "\n")).select(
+        *KEY, F.posexplode("lines").alias("line_no", "line")
+    )
+    worded = pin(lines, *KEY, "line_no", words=_words(F.col("line"))).where(F.size("words") > 2)
+    return pin(worded, *KEY, "line_no", "words", node=F.xxhash64("words"))
+
+
 def _words(line: Column) -> Column:
     """Return the normalised words, between two empty strings."""
     return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), _SEPARATORS)
@@ -172,21 +176,27 @@ def _shared_buckets(lines: Stored) -> DataFrame:
     return counts.where(F.col("sum(count)") > 1).select("bucket")
 
 
-def _circles(lines: Stored, scratch: Scratch) -> Stored:
-    """Join lines on their blocks. A bucket's lines join the circle of its smallest ``node``."""
+def _block_buckets(lines: Stored, scratch: Scratch) -> DataFrame:
+    """Join lines on their blocks, and return each shared ``bucket`` with each ``node`` in it."""
     shared = scratch.store(_shared_buckets(lines))
     masked = lines.df.select("node", "simhash", F.explode(_masks(_CHOICES)).alias("mask"))
-    entries = masked.select("node", "simhash", _bucket(F.col("mask")).alias("bucket"))
-    members = scratch.store(entries.join(shared.side, "bucket")).df
+    entries = masked.select("node", _bucket(F.col("mask")).alias("bucket"))
+    return scratch.store(entries.join(shared.side, "bucket")).df
+
+
+def _circles(members: DataFrame, scratch: Scratch) -> Stored:
+    """Have each bucket's lines join the circle of its smallest ``node``."""
     pivots = scratch.store(members.groupBy("bucket").agg(F.min("node").alias("circle")))
     return scratch.store(members.join(pivots.side, "bucket").drop("bucket").distinct())
 
 
-def _similar_groups(rows: DataFrame, lines: Stored, verify: Callable, scratch: Scratch) -> Stored:
+def _similar_groups(
+    members: DataFrame, lines: DataFrame, verify: Callable, scratch: Scratch
+) -> Stored:
     """Label the lines that are linked to a different line."""
-    circles = _circles(lines, scratch)
-    candidates = lines.df.join(circles.side.select("node"), "node", "left_semi")
-    spellings = scratch.store(_spellings(rows, candidates, scratch)).df
+    circles = _circles(members, scratch)
+    candidates = scratch.store(circles.df.select("node").distinct())
+    spellings = scratch.store(lines.join(candidates.side, "node", "left_semi")).df
 
     def verified(pairs: DataFrame) -> DataFrame:
         return verify(pairs.join(spellings.toDF("a", "x"), "a").join(spellings.toDF("b", "y"), "b"))
@@ -196,17 +206,16 @@ def _similar_groups(rows: DataFrame, lines: Stored, verify: Callable, scratch: S
     unsettled = unsettled_circles(circles.df, labels, scratch)
     if not unsettled.n_rows:
         return labels
-    links = verified(_stray_pairs(unsettled.df, scratch)).selectExpr("label_a a", "label_b b")
+    buckets = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    pairs = _stray_pairs(scratch.store(unsettled.df.join(buckets, "node")).df, scratch)
+    links = verified(pairs).selectExpr("label_a a", "label_b b")
     return merge_components(labels, links, scratch)
 
 
-def _spellings(rows: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Fetch the normalised words of these lines only, each from one of its occurrences."""
-    wanted = F.collect_list(F.struct("node", "line_no")).alias("wanted")
-    by_doc = scratch.store(lines.dropDuplicates(["node"]).groupBy(*KEY).agg(wanted))
-    split = pin(rows.join(by_doc.side, KEY), "wanted", lines=F.split("text", "\n"))
-    spelling = F.trim(F.array_join(_words(F.col("lines")[F.col("line_no")]), " ")).alias("line")
-    return split.select("lines", F.inline("wanted")).select("node", spelling).distinct()
+def _spellings(rows: DataFrame) -> DataFrame:
+    """Return each distinct normalised ``line`` and its ``node``."""
+    spelling = F.trim(F.array_join("words", " ")).alias("line")
+    return _worded_lines(rows).select("node", spelling).distinct()
 
 
 def _stray_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -215,13 +224,12 @@ def _stray_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
     sized = members.join(scratch.store(members.groupBy("circle").agg(parts)).side, "circle")
 
     def side(df: DataFrame, end: str, part: Column) -> DataFrame:
-        names = ["circle", "part", end, f"label_{end}", f"simhash_{end}"]
-        return df.select("circle", part, "node", "label", "simhash").toDF(*names)
+        names = ["circle", "part", end, f"label_{end}", f"buckets_{end}"]
+        return df.select("circle", part, "node", "label", "buckets").toDF(*names)
 
     strays = side(sized.where("label <> circle"), "a", F.expr("explode(sequence(0, parts - 1))"))
     others = side(sized, "b", F.pmod("node", "parts"))
-    differing = F.col("simhash_a").bitwiseXOR(F.col("simhash_b"))
-    agree = reduce(lambda a, b: a | b, (differing.bitwiseAND(_mask(c)) == 0 for c in _CHOICES))
+    agree = F.arrays_overlap("buckets_a", "buckets_b")
     once = F.expr("label_b = circle OR label_a < label_b")
     pairs = strays.join(others, ["circle", "part"]).where(once & agree)
     return pairs.select("a", "b", "label_a", "label_b").distinct()

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from functools import cache
 from itertools import combinations
 
 import pytest
@@ -29,18 +30,18 @@ def normalised(line):
     return re.sub(f"[{separators}]+", " ", line.lower()).strip()
 
 
-def expected_texts(docs, pairs):
-    """Compare every two lines whose fingerprints agree in three of the six blocks."""
-    lines = {(doc, n): line for doc, text in pairs for n, line in enumerate(text.split("\n"))}
-    prints = rows(fingerprint_lines(wrap(docs)), "id", "line_no", "simhash")
-    simhash = {normalised(lines[doc, n]): value for doc, n, value in prints}
+@cache
+def is_similar(a, b):
+    allowed = max(len(a), len(b)) // 5
+    return abs(len(a) - len(b)) <= allowed and brute_force.edit_distance(a, b) <= allowed
 
-    def linked(a, b):
-        broken_blocks = {bit % 6 for bit in range(64) if (simhash[a] ^ simhash[b]) >> bit & 1}
-        longer = max(len(a), len(b))
-        return len(broken_blocks) <= 3 and 5 * brute_force.edit_distance(a, b) <= longer
 
-    group_of = brute_force.groups(simhash, [p for p in combinations(simhash, 2) if linked(*p)])
+def expected_texts(pairs):
+    """Compare every two lines, by edit similarity alone."""
+    lines = {(doc, n): line for doc, text in pairs for n, line in enumerate(text.split("\n"))}
+    distinct = sorted(set(map(normalised, lines.values())))
+    links = [pair for pair in combinations(distinct, 2) if is_similar(*pair)]
+    group_of = brute_force.groups(distinct, links)
     seen, kept = set(), {doc: [] for doc, _ in pairs}
     for (doc, _), line in sorted(lines.items()):
         if normalised(line) not in seen:
@@ -112,11 +113,27 @@ def test_groups_match_brute_force_also_where_unlike_lines_share_buckets(
     rng.shuffle(lines)
     pairs = [(n, "\n".join(lines[n::20])) for n in range(20)]
     docs = documents(spark, pairs)
-    expected = expected_texts(docs, pairs)
+    expected = expected_texts(pairs)
     assert sum(len(text.splitlines()) for _, text in expected) < len(set(lines)) - 15
     assert rows(dedup_lines(docs), "doc_id", "kept_text") == expected
 
 
+def test_near_copies_are_found_however_their_words_hash(spark):
+    # Made-up lines with deliberate changes: other words, typos, and text without spaces.
+    lines = ["hello", "hallo", "add to basket", "ad to baskets", "read the next pages"]
+    lines += ["reed tha next page", "read the next pages now", "hell", "cat", "cut"]
+    unspaced = "".join(chr(0x4E00 + 7 * n) for n in range(70))
+    lines += [unspaced, unspaced[:30] + "水车" + unspaced[33:], unspaced[:58]]
+    for seed in range(12):
+        line = prose(100 + seed, 8 + seed)
+        typos = "".join("x" if at % 25 == 9 else char for at, char in enumerate(line))
+        lines += [line, edited(line, seed, 1 + seed // 6), typos]
+    pairs = list(enumerate(lines))
+    expected = expected_texts(pairs)
+    assert sum(not text for _, text in expected) > 25
+    assert rows(dedup_lines(documents(spark, pairs)), "doc_id", "kept_text") == expected
+
+
 def test_awkward_rows_and_a_line_of_very_many_words(spark):
     huge = prose(9, 40_000)
     pairs = [*AWKWARD, (9, huge), (10, edited(huge, 0, 1)), (11, "again " * 40_000)]
