@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from keyslice.llm.rows import pin
 
 _QUICK_PIECE_CHARS = (60, 400)
+# An anchor is a run of so many characters, and one is sought at such intervals.
+_ANCHOR_CHARS = 24
+_ANCHOR_INTERVAL = 400
 
 
 def keep_similar(pairs: DataFrame, percent: int, piece_chars: int) -> DataFrame:
     """Keep the rows whose lines ``x`` and ``y`` are ``percent`` similar, and drop these columns.
 
     The lines must differ, and have single spaces between their words. Where they differ over more
-    than ``piece_chars``, the distances of pieces of that length are added up.
+    than ``piece_chars``, cutting them at anchors is tried too. The verdict is exact either way.
     """
     others = [name for name in pairs.columns if name not in ("x", "y")]
     x, y, allowed = F.col("x"), F.col("y"), F.col("allowed")
@@ -31,10 +34,12 @@ def keep_similar(pairs: DataFrame, percent: int, piece_chars: int) -> DataFrame:
         .when(_replacing_words(x, y) <= allowed, True)
         .when(_keeping_common_words(x, y) <= allowed, True)
     )
-    for size in [*(size for size in _QUICK_PIECE_CHARS if size < piece_chars), piece_chars]:
-        verdict = verdict.when(_fits_in_pieces(x, y, size, allowed), True).when(
-            longer <= size, False
-        )
+    fits = _distance_up_to(x, y, allowed) <= allowed
+    for size in _QUICK_PIECE_CHARS:
+        verdict = verdict.when(longer <= size, fits)
+        verdict = verdict.when(_fits_in_pieces(x, y, size, allowed), True)
+    anchored = F.when(longer > piece_chars, _fits_between_anchors(x, y, allowed))
+    verdict = verdict.when(anchored, True).otherwise(fits)
     judged = pin(_without_common_ends(limited), *others, is_similar=verdict)
     return judged.where("is_similar").drop("is_similar")
 
@@ -95,3 +100,36 @@ def _fits_in_pieces(x: Column, y: Column, size: int, allowed: Column) -> Column:
 
     pieces = (F.regexp_extract_all(line, F.lit(f"(?s).{{1,{size}}}"), 0) for line in (x, y))
     return F.aggregate(F.arrays_zip(*pieces), F.lit(0).cast("long"), add) <= allowed
+
+
+def _fits_between_anchors(x: Column, y: Column, allowed: Column) -> Column:
+    """Like ``_fits_in_pieces``, but cut at runs of characters that occur once in each line.
+
+    An insertion is then paid for once, and does not shift the later pieces.
+    """
+
+    def cut_at(at: Column) -> Column:
+        anchor = x.substr(at, F.lit(_ANCHOR_CHARS))
+        in_x, in_y = (F.length(line) - F.length(F.replace(line, anchor)) for line in (x, y))
+        cut = F.struct(at.alias("x"), F.position(anchor, y).alias("y"))
+        return F.when((in_x == _ANCHOR_CHARS) & (in_y == _ANCHOR_CHARS), cut)
+
+    def advance(last: Column, cut: Column) -> Column:
+        left, right = (F.col(line).substr(last[line], cut[line] - last[line]) for line in "xy")
+        distance = _distance_up_to(left, right, allowed - last["cost"])
+        cost = last["cost"] + F.when(left == right, 0).otherwise(distance)
+        is_usable = (cut["y"] >= last["y"]) & (last["cost"] <= allowed)
+        return F.when(is_usable, cut.withField("cost", cost)).otherwise(last)
+
+    places = F.sequence(F.lit(1), F.length(x) + 1, F.lit(_ANCHOR_INTERVAL))
+    end = F.struct((F.length(x) + 1).alias("x"), (F.length(y) + 1).alias("y"))
+    cuts = F.concat(F.transform(places, cut_at), F.array(end))
+    start = F.expr("struct(1 AS x, 1 AS y, 0L AS cost)")
+    return F.aggregate(cuts, start, advance)["cost"] <= allowed
+
+
+def _distance_up_to(x: Column, y: Column, limit: Column) -> Column:
+    """Return the exact edit distance, or one more than ``limit`` if it is greater."""
+    distance = F.call_function("levenshtein", x, y, limit.cast("int"))
+    # Spark gives -1 beyond the limit. Wrapping that around spares a second evaluation.
+    return F.pmod(distance, limit + 2)

@@ -68,7 +68,7 @@ def dedup_lines(
 
     Args:
         piece_chars: Edit distance takes quadratic time, so lines that differ over a longer stretch
-            are compared piece by piece. The sum may overstate the distance, never understate it.
+            are first compared between shared anchors. This changes the time, never the result.
     """
     rows = wrap(docs)
     verify = partial(keep_similar, percent=min_similarity_percent, piece_chars=piece_chars)

@@ -79,6 +79,25 @@ def test_shortcuts_never_change_the_verdict_on_a_pair(spark, percent):
     ]
 
 
+def test_an_early_insertion_in_a_very_long_line_is_paid_for_once(spark):
+    line = normalised(prose(2, 10_000))
+    pairs = [(1, line, f"{normalised(prose(3, 500))} {line}s")]
+    similar = keep_similar(table(spark, "n int, x string, y string", pairs), 80, 10_000)
+    assert rows(similar) == [(1,)]
+
+
+@pytest.mark.parametrize("piece_chars", [100, 10_000])
+def test_long_lines_are_judged_exactly_at_the_limit_with_or_without_anchors(spark, piece_chars):
+    # Deliberately corrupted, made-up lines. Each "q" costs one edit, and 400 are allowed.
+    pairs = [
+        (edits, line, "q" * 399 + line[: 2000 - edits] + "q" * (edits - 399))
+        for line in (prose(4, 400)[:1600] + "a", "bä de fi go hu k" * 100 + "a")
+        for edits in (400, 401)
+    ]
+    similar = keep_similar(table(spark, "edits int, x string, y string", pairs), 80, piece_chars)
+    assert rows(similar) == [(400,), (400,)]
+
+
 def test_the_first_occurrence_stays_as_it_was_written(spark):
     long_line = prose(1, 400)
     pairs = [
