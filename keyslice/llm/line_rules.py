@@ -29,8 +29,10 @@ BOILERPLATE_PHRASES = (
     "we use cookies",
 )
 _NOTICE_BYTES = 200
-# A line this long is taken for a paragraph even if no sentence ends in it.
-_FRAGMENT_BYTES = 120
+# These marks end a sentence only before a gap. Those of other scripts do so anywhere.
+_SENTENCE_END = r"""[.!?…]["'”’“‘»«)\]]*(?:[\s\p{Z}]|$)|[。．｡！？؟۔।॥։።፧။។៕།᠃᙮]"""
+# Thai and Lao end their sentences with a mere space.
+_UNMARKED_SCRIPTS = r"\p{IsThai}\p{IsLao}"
 
 
 def _is_dense(line: Column, pattern: str, characters_per_match: int) -> Column:
@@ -55,9 +57,10 @@ def has_noisy_punctuation(line: Column) -> Column:
 
 
 def lacks_punctuation(line: Column) -> Column:
-    """Match buttons, captions and other short lines in which no sentence ends."""
-    ends_sentence = line.rlike(r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？؟।]""")
-    return (F.octet_length(line) <= _FRAGMENT_BYTES) & ~ends_sentence
+    """Match lines in which no sentence ends, unless they are mostly in a script that marks none."""
+    unmarked = F.regexp_count(line, F.lit(rf"[{_UNMARKED_SCRIPTS}&&\p{{L}}]"))
+    is_exempt = (unmarked > 0) & (2 * unmarked > F.regexp_count(line, F.lit(r"\p{L}")))
+    return ~line.rlike(_SENTENCE_END) & ~is_exempt
 
 
 LINE_RULES: Mapping[str, LineRule] = {

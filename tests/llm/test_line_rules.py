@@ -48,6 +48,18 @@ def test_each_rule_removes_its_lines_and_leaves_prose(spark):
     assert row.lost_share == lost / sum(len(line) for line, _ in lines)
 
 
+def test_a_line_of_any_length_needs_a_sentence_end_if_its_script_has_one(spark):
+    # Made-up junk: words that never come to a full stop.
+    junk = prose(2, 60).rstrip(".")
+    failing = [junk, f"{junk} น้ำ", "水车停了" * 20, "12345 " * 30]
+    passing = ["กังหันน้ำหยุดแล้ว " * 9 + "ok", "ສະບາຍດີ", f"„{junk}.“", "چکی رک گئی۔ " * 9]
+    texts = [f"{prose(1, 20)}\n{line}" for line in failing + passing]
+    judged = apply_quality_rules(documents(spark, enumerate(texts)))
+    found = rows(judged, "doc_id", "failed_lines", "lost_share", "kept")
+    assert [row[1] for row in found] == [[(1, "no_punctuation")]] * 4 + [[]] * 4
+    assert found[0][2:] == (len(junk) / (len(texts[0]) - 1), False)
+
+
 def test_documents_at_a_limit_are_kept_and_beyond_it_rejected(spark):
     numbered = [f"w{n}." for n in range(40)]
     twice = "a b c d e. {} a b c d e."
