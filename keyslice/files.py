@@ -11,9 +11,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system and path for a location, under the session's own settings."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names in a folder, or none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -21,27 +27,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Return a path as a full URI, which means the same to readers that lack Spark's settings."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a record."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
 
 
 def publish_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a new record, which readers see whole or not at all.
+    """Write a new record, as ``publish_bytes`` does."""
+    publish_bytes(spark, path, json.dumps(value).encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file, which readers see whole or not at all.
 
     Raises:
         FileExistsError: if the path is taken. Nothing is ever replaced.
     """
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     draft = location.suffix(f".draft-{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 
@@ -59,7 +70,7 @@ class Journal:
 
     def has(self, number: int) -> bool:
         """Tell whether a record was published, without listing them all."""
-        file_system, location = _resolve(self._spark, self._path(number))
+        file_system, location = resolve(self._spark, self._path(number))
         return file_system.exists(location)
 
     def read(self, number: int) -> Any:
@@ -72,8 +83,3 @@ class Journal:
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

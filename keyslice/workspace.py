@@ -7,9 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyslice.files import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,6 +38,43 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class WorkFolder:
+    """A new folder in the shared folder for the steps of one job, removed when the job ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._root = spark, scratch_folder(spark, purpose)
+        self._paths: list[str] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def new_path(self) -> str:
+        """Return an unused path in the folder."""
+        self._paths.append(f"{self._root}/{len(self._paths)}")
+        return self._paths[-1]
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Evaluate a step once, as a table in the folder."""
+        path = self.new_path()
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def release(self, path: str) -> None:
+        """Remove a step early. A path that ``new_path`` did not give raises ``ValueError``."""
+        self._delete(f"/{self._paths.index(path)}")
+
+    def remove(self) -> None:
+        """Remove all steps."""
+        self._delete("")
+
+    def _delete(self, within: str) -> None:
+        file_system, location = resolve(self._spark, self._root + within)
+        file_system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Evaluate ``df`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(df.sparkSession)
