@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any, Self
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from keyslice.workspace import default_settings, scratch_folder
+from keyslice.workspace import WorkFolder, default_settings, scratch_folder
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -29,6 +28,7 @@ class Stored:
     """
 
     df: DataFrame
+    path: str
     n_rows: int
     n_bytes: int
     measures: dict[str, Any]
@@ -47,19 +47,20 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark, self._purpose = spark, purpose
-        self._folder = scratch_folder(spark, f"{purpose}-steps")
-        self._numbers = itertools.count()
+        self._folder = WorkFolder(spark, f"{purpose}-steps")
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._folder.remove()
 
-    def store(self, df: DataFrame, **measures: Column) -> Stored:
-        """Evaluate a step of the job once."""
-        return _write(df, f"{self._folder}/{next(self._numbers)}", measures)
+    def store(self, df: DataFrame, replacing: Stored | None = None, **measures: Column) -> Stored:
+        """Evaluate a step of the job once, and then give up the earlier step that it replaces."""
+        stored = _write(df, self._folder.new_path(), measures)
+        if replacing:
+            self._folder.release(replacing.path)
+        return stored
 
     def keep(self, df: DataFrame, **measures: Column) -> Stored:
         """Evaluate a table that the job's result reads, and that therefore stays."""
@@ -81,7 +82,7 @@ def _write(df: DataFrame, path: str, measures: dict[str, Column]) -> Stored:
         observed.write.parquet(path, compression="zstd")
     values = observation.get
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return Stored(stored, values.pop("n_rows"), values.pop("n_bytes") or 0, values)
+    return Stored(stored, path, values.pop("n_rows"), values.pop("n_bytes") or 0, values)
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
