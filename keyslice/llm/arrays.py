@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +74,27 @@ def struct_lists(n_lists: int, owners: np.ndarray, **fields: np.ndarray) -> pa.L
     """Gather records, given field by field in the order of their owners, into one list each."""
     records = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_lists + 1)), records)
+
+
+def id_lists(ids: np.ndarray, sizes: np.ndarray, is_null: np.ndarray | None = None) -> pa.ListArray:
+    """Cut integers into lists of the given sizes."""
+    nulls = None if is_null is None else pa.array(is_null)
+    return pa.ListArray.from_arrays(bounds_of(sizes), ids.astype(np.int32), mask=nulls)
+
+
+def byte_strings(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the bytes of all strings end to end, and their ``bounds_of``."""
+    strings = strings.cast(pa.large_binary())
+    if not len(strings):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def in_order_of(places: Sequence[np.ndarray], parts: Sequence[pa.Array]) -> pa.Array:
+    """Put together an array whose parts were worked out apart, given the places of their values."""
+    targets = np.concatenate(places)
+    sources = np.empty_like(targets)
+    sources[targets] = np.arange(len(targets))
+    return pa.concat_arrays(parts).take(sources)
