@@ -1,17 +1,20 @@
 """Each corpus operator applied to a whole folder of tables, with the settings used in production.
 
-The folder has ``documents``, their ``labels`` and the test items in ``benchmark``. A job is a
-function of ``(spark, folder)``. Models are judged on a fold that they do not learn from, marked
-``held_out``.
+The folder has ``documents``, their ``labels``, the test items in ``benchmark``, and ``embeddings``.
+A job is a function of ``(spark, folder)``. Models are judged on a fold that they do not learn from,
+marked ``held_out``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyslice.functions.literals import constant
+from keyslice.llm.bpe import Vocabulary, compile_lexicon, decode_ids, encode_documents
 from keyslice.llm.context_mixing import fit_context_mixer, score_texts
 from keyslice.llm.decontamination import find_contamination
 from keyslice.llm.fuzzy_lines import dedup_lines
@@ -20,14 +23,20 @@ from keyslice.llm.line_rules import apply_quality_rules
 from keyslice.llm.mixing import plan_mix
 from keyslice.llm.ranking import cut_at_quantile, fit_ranker, preference_pairs, rank_documents
 from keyslice.llm.repeats import remove_repeats
+from keyslice.llm.rows import pin
 from keyslice.llm.shards import write_token_shards
 from keyslice.llm.toxicity import fit_tagger, label_tokens, tag_toxicity
 from keyslice.llm.unigram import score_unigrams
+from keyslice.llm.vector_codes import compress_vectors
+from keyslice.llm.vectors import with_finite_vectors
+from keyslice.llm.whitening import fit_whitening, identity_error, whiten, with_deviations
+from keyslice.operators.joins import Lookup
 from keyslice.workspace import materialize, scratch_folder
 
 SCORE_THRESHOLD = 0.3
 MIX = {"weights": (5, 2, 1), "total_ratio": 1.5, "max_copies": 2}
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +44,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def find_vocabulary(name: str, path: str | None = None) -> str:
+    """Return ``path``, or else that of the file ``name`` in the folder ``TOKENIZER_DIR``.
+
+    Raises:
+        FileNotFoundError: if there is no such file, or neither is given.
+    """
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError(f"give the path of {name}, or set TOKENIZER_DIR to its folder")
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+    if not os.path.isfile(path):
+        raise FileNotFoundError(f"there is no vocabulary at {path}")
+    return path
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Clean every document line by line, and tell which are worth keeping."""
     return apply_quality_rules(read_table(spark, folder, "documents")).select(
@@ -137,6 +160,56 @@ def write_and_describe(docs: DataFrame, to: str, vocabulary_path: str | None = N
     return shards.index().join(digests, "slot")
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every embedding to eight bytes, and tell what that loses, also per label."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    compressed = compress_vectors(vectors)
+    entries = ",".join(map(str, compressed.codebooks.entries.ravel().tolist()))
+    per_label = compressed.codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return (
+        Lookup(per_label, ["label"])
+        .attach(compressed.codes)
+        .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error")
+        .withColumn("codebooks_sha256", F.lit(hashlib.sha256(entries.encode()).hexdigest()))
+    )
+
+
+def bpe_round_trip(
+    spark: SparkSession, folder: str, vocabulary_path: str | None = None
+) -> DataFrame:
+    """Encode every document as token ids and decode these again, with a digest of both."""
+    vocabulary = Vocabulary(spark, find_vocabulary(WORD_VOCABULARY, vocabulary_path))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return encode_documents(docs, vocabulary, compile_lexicon(docs, vocabulary)).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.expr("sha2(concat_ws(' ', token_ids::ARRAY<STRING>), 256) AS ids_sha256"),
+        F.sha2(decode_ids("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten the embeddings, taken in steps of 1/64 above a million, along 32 components."""
+    stepped = F.expr("transform(embedding, c -> floor(64 * double(c)) + 1000000)")
+    vectors = with_finite_vectors(read_table(spark, folder, "embeddings"), "embedding")
+    vectors = pin(vectors, "vec_id", x=stepped)
+    whitening = fit_whitening(vectors, "x")
+    measured = whiten(with_deviations(vectors, "x"), whitening, "x")
+    explained = constant(whitening.explained.tolist(), "array<double>")
+    return (
+        pin(measured, "vec_id", "deviation", "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(whitening.n).cast("long").alias("n"),
+            *("deviation", "whitened"),
+            explained[F.col("place")].alias("explained"),
+            F.lit(identity_error(whiten(vectors, whitening, "x"))).alias("identity_error"),
+        )
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Tell whether a document is in a fold. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -137,3 +137,41 @@ def targets(sizes, weights, ratio, max_copies):
         if not over:
             return {name: float(value) for name, value in (shares | full).items()}
         full |= over
+
+
+def finite_rows(rows):
+    """Keep the ``(vec_id, vector, ...)`` rows whose vector has only finite numbers."""
+    return [
+        row
+        for row in rows
+        if row[1] is not None and all(x is not None and math.isfinite(x) for x in row[1])
+    ]
+
+
+def vector_codes(vectors, n_parts=8, n_entries=16, rounds=6, scale=4096):
+    """Run plain k-means on each part of vectors in id order: their codes, errors and codebooks."""
+    scaled = [[math.floor(scale * x) for x in vector] for vector in vectors]
+    width = len(scaled[0]) // n_parts
+    codes, errors, books = [[] for _ in scaled], [0] * len(scaled), []
+
+    def nearest(point, entries):
+        squares = (sum((a - b) ** 2 for a, b in zip(point, entry)) for entry in entries)
+        return min(zip(squares, range(len(entries))))
+
+    for start in range(0, n_parts * width, width):
+        points = [vector[start : start + width] for vector in scaled]
+        entries = points[:n_entries]
+        for _ in range(rounds):
+            members = [[] for _ in entries]
+            for point in points:
+                members[nearest(point, entries)[1]].append(point)
+            entries = [
+                [sum(values) // len(own) for values in zip(*own)] if own else entry
+                for own, entry in zip(members, entries)
+            ]
+        for number, point in enumerate(points):
+            square, index = nearest(point, entries)
+            codes[number].append(index)
+            errors[number] += square
+        books.append(entries)
+    return list(map(bytes, codes)), errors, books

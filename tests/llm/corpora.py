@@ -57,3 +57,18 @@ def assert_passes_columns_through(result, *results):
     for row in result.drop("text").collect():
         assert row["row"] == row["id"] == row["label"] == row["odd.name"] == "mine"
         assert all(row[name] != "mine" for name in results)
+
+
+def embeddings(spark, rows, partitions=3):
+    return table(spark, "vec_id long, embedding array<double>", rows).repartition(partitions)
+
+
+# Vectors that no operator can use.
+BROKEN_VECTORS = [
+    (-1, None),
+    (-2, [0.5, None, 0.5, 0.5]),
+    (-3, [0.5, float("nan"), 0.5, 0.5]),
+    (-4, [float("inf"), 0.5, 0.5, 0.5]),
+    (-5, [0.5, 0.5, 0.5, float("-inf")]),
+    (-6, [None] * 4),
+]
