@@ -10,6 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# Options under which Spark's JSON loses nothing of a time, and does not depend on the session.
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 
 def constant(value: list | dict, data_type: str | ArrayType | StructType) -> Column:
     """Return a nested value as one literal. ``F.lit`` would call into the JVM for each element."""

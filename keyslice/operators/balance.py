@@ -12,17 +12,20 @@ are the leaves of a smaller budget. No leaf spans two of those, so the result is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keyslice.functions.keys import Key, string_key
+from keyslice.functions.keys import Key, compound_key
+from keyslice.functions.literals import EXACT_JSON
 from keyslice.functions.text import bound_above, shared_prefix
-from keyslice.operators.buckets import key_buckets
+from keyslice.operators.buckets import WeighedKeys, key_buckets, weigh_keys
 from keyslice.operators.cells import cells_between
+from keyslice.operators.joins import join_groups
 from keyslice.operators.ordered import BLOCK
 from keyslice.operators.packing import pack_blocks, pack_small_groups, sum_of_items
-from keyslice.plans import Budget, FixedTarget, RangePlan
+from keyslice.plans import Budget, RangePlan
 from keyslice.workspace import materialize
 
 # A plan for more tasks than this is made in blocks, each with the rows of at most so many tasks.
@@ -64,10 +67,19 @@ def plan_ranges(
         NullKeyError: if some row has no key.
     """
     leaves = key_leaves(df, key, budget, by=by, weight=weight, shared_target=shared_target)
+    return ranges_of_leaves(leaves, by, bounded=bounded)
+
+
+def ranges_of_leaves(
+    leaves: DataFrame, by: Sequence[str] = (), *, bounded: bool = False
+) -> DataFrame:
+    """Pack the result of ``key_leaves`` into that of ``plan_ranges``."""
     partitions, lo = pack_leaves(leaves, by), F.col("min_key")
     if BLOCK in leaves.columns:
-        following = partitions.selectExpr("partition_id - 1 AS partition_id", "min_key AS next_key")
-        partitions, hi = partitions.join(following, "partition_id", "left"), F.col("next_key")
+        before = F.expr("partition_id - 1 AS partition_id")
+        following = partitions.select(*by, before, lo.alias("next_key"))
+        partitions = join_groups(partitions, following, [*by, "partition_id"], "left")
+        hi = F.col("next_key")
     else:
         hi = F.lead("min_key").over(within_plan(by).orderBy("partition_id"))
     if bounded:
@@ -95,16 +107,42 @@ def key_leaves(
     shared_target: bool = False,
 ) -> DataFrame:
     """Return the leaves for ``pack_leaves``. Those of a large plan also have their ``BLOCK``."""
-    if not by and budget.tasks > TASKS_IN_ONE_PIECE:
-        total = df.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0
-        target = budget.target(total)
-        if total > TASKS_IN_ONE_PIECE * target:
-            coarser = Budget.of_tasks(total // target // TASKS_PER_BLOCK + 1)
-            coarse = materialize(key_leaves(df, key, coarser, weight=weight).select("min_key"))
-            df = cells_between(coarse).locate(df, string_key(df, key), BLOCK)
-            by, shared_target, budget = [BLOCK], True, FixedTarget(size=target)
-    buckets = key_buckets(df, key, budget, by=by, weight=weight, shared_target=shared_target)
-    return merge_into_leaves(buckets, by)
+    return _leaves(weigh_keys(df, key, budget, by=by, weight=weight, shared_target=shared_target))
+
+
+def leaves_of_counts(counts: DataFrame, budget: Budget) -> DataFrame:
+    """Return the ``key_leaves`` of the rows that a table of ``key`` and ``n_rows`` stands for."""
+    leaves = key_leaves(counts, "key", budget, weight=F.col("n_rows"))
+    return leaves.withColumn("n_rows", F.col("weight"))
+
+
+def stand_ins(spans: DataFrame) -> DataFrame:
+    """Turn spans of ``min_key``, ``max_key`` and ``n_rows`` into counts of just their two ends.
+
+    If each span lies within a leaf, the counts have the same leaves as the keys in the spans.
+    """
+    return spans.selectExpr("stack(2, min_key, n_rows, max_key, 0L) AS (key, n_rows)")
+
+
+def _leaves(keys: WeighedKeys) -> DataFrame:
+    by = keys.by
+    if keys.most_tasks <= TASKS_IN_ONE_PIECE:
+        return merge_into_leaves(key_buckets(keys), by)
+
+    def position(key: str) -> Column:
+        return compound_key(F.to_json(F.struct(*by), EXACT_JSON), key) if by else F.col(key)
+
+    # Each group's first leaf needs no cut, so groups that fit one block add none.
+    seams = materialize(_leaves(keys.coarser(TASKS_PER_BLOCK)).where("seam IS NOT NULL"))
+    cells = cells_between(seams.select(position("min_key")))
+    blocks = replace(keys, table=cells.locate(keys.table, position("key"), BLOCK), by=(*by, BLOCK))
+    leaves = merge_into_leaves(key_buckets(blocks), blocks.by)
+    outer = seams.select(*by, "min_key", F.struct("seam", "seam_weight").alias("outer"))
+    return (
+        join_groups(leaves, outer, [*by, "min_key"], "left")
+        .withColumns({name: F.coalesce(f"outer.{name}", name) for name in ("seam", "seam_weight")})
+        .drop("outer")
+    )
 
 
 def within_plan(by: Sequence[str] = ()) -> WindowSpec:
@@ -139,7 +177,7 @@ def pack_leaves(leaves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pack leaves into partitions, and give each its key bounds, size and ``oversized`` flag."""
     in_blocks = BLOCK in leaves.columns
     items = leaves.drop("seam", "seam_weight")
-    packed = pack_blocks(items, "min_key") if in_blocks else pack_small_groups(items, "min_key", by)
+    packed = (pack_blocks if in_blocks else pack_small_groups)(items, "min_key", by)
     partitions = packed.select(
         *by,
         "target",
@@ -150,7 +188,7 @@ def pack_leaves(leaves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         sum_of_items("item.weight").alias("weight"),
     )
     if in_blocks:
-        partitions = materialize(partitions.groupBy("target", "partition_id").agg(*_extent()))
+        partitions = materialize(partitions.groupBy(*by, "target", "partition_id").agg(*_extent()))
     return partitions.selectExpr("*", "weight > target AS oversized")
 
 

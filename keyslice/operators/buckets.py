@@ -16,6 +16,7 @@ buckets depends on the budget, the alphabet and the length of the keys, not on t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,28 @@ class NullKeyError(ValueError):
     """Ranges were to be planned over rows without a key, which no range could hold."""
 
 
-def key_buckets(
+@dataclass(frozen=True)
+class WeighedKeys:
+    """The keys to plan, with what a count has told about their groups.
+
+    Attributes:
+        table: A row per input row: ``by``, ``key``, ``weight`` and the group's ``target``.
+        least_target: The smallest of the targets.
+        most_tasks: How many targets' worth the heaviest group has, at most.
+    """
+
+    table: DataFrame
+    by: tuple[str, ...]
+    least_target: int
+    most_tasks: int
+
+    def coarser(self, factor: int) -> WeighedKeys:
+        """Return the same keys with every target multiplied."""
+        table = self.table.withColumn("target", F.col("target") * factor)
+        return WeighedKeys(table, self.by, self.least_target * factor, self.most_tasks // factor)
+
+
+def weigh_keys(
     df: DataFrame,
     key: Key,
     budget: Budget,
@@ -47,23 +69,34 @@ def key_buckets(
     by: Sequence[str] = (),
     weight: Column | None = None,
     shared_target: bool = False,
-) -> DataFrame:
+) -> WeighedKeys:
+    """Count the groups, and give each its target. The arguments are those of ``plan_ranges``."""
+    row_weight = F.lit(1) if weight is None else weight
+    keys = df.select(*by, string_key(df, key).alias("key"), row_weight.cast("long").alias("weight"))
+    if shared_target or not by:
+        total = keys.agg(F.sum("weight")).first()[0] or 0
+        target = budget.target(total)
+        table = keys.selectExpr("*", f"{target}L AS target")
+        return WeighedKeys(table, tuple(by), target, total // target)
+    totals = keys.groupBy(*by).agg(F.sum("weight").alias("__total"))
+    own = totals.withColumn("target", budget.target_column(F.col("__total")))
+    targets = Lookup(own, by, least=F.min("target"), most=F.expr("max(__total div target)"))
+    least, most = targets.measures["least"] or 1, targets.measures["most"] or 0
+    return WeighedKeys(targets.attach(keys).drop("__total"), tuple(by), least, most)
+
+
+def key_buckets(weighed: WeighedKeys) -> DataFrame:
     """Summarize the keys as disjoint buckets, none of which spans two leaves.
 
-    The arguments are those of ``plan_ranges``.
-
     Returns:
         A stored table of ``by``, the group's ``target``, and each bucket's ``min_key``,
         ``max_key``, ``n_rows`` and ``weight``.
     """
-    row_weight = F.lit(1) if weight is None else weight
-    keys = df.select(*by, string_key(df, key).alias("key"), row_weight.cast("long").alias("weight"))
-    keys, least_target = _with_targets(keys, budget, by, shared_target)
-
+    keys, by = weighed.table, weighed.by
     density = SAMPLE_DENSITY
     while True:
         grouping = [*by, "bucket_no"]
-        if least_target <= density:
+        if weighed.least_target <= density:
             # A group no larger than its sample would be is not sampled: each key is a bucket.
             grouping.append(F.expr(f"if(target <= {density}, key, NULL) AS own_bucket"))
         candidates = _candidate_prefixes(_draw_sample(keys, by, density), by)
@@ -81,18 +114,6 @@ def key_buckets(
         density *= 4
 
 
-def _with_targets(
-    keys: DataFrame, budget: Budget, by: Sequence[str], shared_target: bool
-) -> tuple[DataFrame, int]:
-    """Add each row's ``target``, and return the least of all targets too."""
-    if shared_target or not by:
-        target = budget.target(keys.agg(F.sum("weight")).first()[0] or 0)
-        return keys.selectExpr("*", f"{target}L AS target"), target
-    own = keys.groupBy(*by).agg(budget.target_column(F.sum("weight")).alias("target"))
-    targets = Lookup(own, by, least=F.min("target"))
-    return targets.attach(keys), targets.measures["least"] or 1
-
-
 def _draw_sample(keys: DataFrame, by: Sequence[str], density: int) -> DataFrame:
     """Draw about ``density`` keys per task from each group, by weight, and count its null keys."""
     draws = f"int(least(weight / target * {density} + rand(0), {CANDIDATE_RUN}))"

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.functions.keys import Key, string_key
 from keyslice.functions.literals import constant, constant_table
-from keyslice.operators.balance import merge_into_leaves, pack_leaves, plan_ranges
-from keyslice.operators.buckets import key_buckets
+from keyslice.operators.balance import (
+    key_leaves,
+    leaves_of_counts,
+    merge_into_leaves,
+    pack_leaves,
+    plan_ranges,
+    stand_ins,
+)
+from keyslice.operators.ordered import BLOCK
 from keyslice.operators.slots import number_slots
-from keyslice.plans import Budget, RangePlan, Slots
+from keyslice.plans import Budget, FixedTarget, RangePlan, Slots
+from keyslice.workspace import materialize
 
 
 def audit_ranges(df: DataFrame, key: Key, plan: RangePlan) -> DataFrame:
@@ -51,21 +60,21 @@ def replan_movement(df: DataFrame, key: Key, old: RangePlan, new: RangePlan) ->
 def budget_sweep(df: DataFrame, key: Key, budgets: Sequence[Budget]) -> DataFrame:
     """Plan a key under several budgets, to see where more tasks stop helping.
 
-    The data is summarized once, for the largest budget, whose buckets suit all smaller ones too.
+    The data is read only for the largest budget, as the leaves of any smaller one are made of its.
 
     Returns:
         One row per budget: ``rows_per_second``, ``tasks``, ``target``, ``n_partitions``,
         ``n_oversized``, and the rows of the ``smallest`` and ``largest`` partition.
     """
-    buckets = key_buckets(df, key, max(budgets, key=lambda budget: budget.tasks))
-    total = buckets.agg(F.sum("weight")).first()[0] or 0
+    finest = materialize(key_leaves(df, key, max(budgets, key=lambda budget: budget.tasks)))
+    total = finest.agg(F.sum("weight")).first()[0] or 0
     settings = [
         {"rows_per_second": b.rows_per_second, "tasks": b.tasks, "target": b.target(total)}
         for b in budgets
     ]
-    targets = constant(sorted({setting["target"] for setting in settings}), "array<bigint>")
+    leaves = _coarsened(finest, sorted({setting["target"] for setting in settings}))
     outcomes = (
-        pack_leaves(merge_into_leaves(buckets.withColumn("target", F.explode(targets))))
+        reduce(DataFrame.unionByName, map(pack_leaves, leaves))
         .groupBy("target")
         .agg(
             F.expr("int(count(*)) AS n_partitions"),
@@ -103,3 +112,14 @@ def compare_strategies(
 
     ranges = plan_ranges(df.where(string_key(df, key).isNotNull()), key, budget)
     return summary("ranges", ranges).union(summary("numbers", number_slots(df, key, slots)))
+
+
+def _coarsened(leaves: DataFrame, targets: list[int]) -> Iterator[DataFrame]:
+    """Given the leaves for the first of some rising targets, yield tables with those for all."""
+    while BLOCK in leaves.columns:
+        yield leaves
+        if not (targets := targets[1:]):
+            return
+        leaves = materialize(leaves_of_counts(stand_ins(leaves), FixedTarget(size=targets[0])))
+    each_target = F.explode(constant(targets, "array<bigint>")).alias("target")
+    yield merge_into_leaves(leaves.select(each_target, "min_key", "max_key", "n_rows", "weight"))

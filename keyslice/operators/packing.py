@@ -8,9 +8,10 @@ folded separately once it is known how full the open partition is where each of
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -93,27 +94,26 @@ def pack_small_groups(items: DataFrame, order: str, by: Sequence[str] = ()) -> D
     return _fold(_gather(items, order, [*by, "target"]).selectExpr("*", *_NOTHING_OPEN))
 
 
-def pack_blocks(items: DataFrame, order: str) -> DataFrame:
-    """Pack one long run of items, with positive weights and one ``target``, block by ``BLOCK``.
+def pack_blocks(items: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
+    """Pack long runs of items, with positive weights and their group's ``target``, by ``BLOCK``.
 
     Each block first works out every way in which it could be entered: at most one more than a
     partition has items. Chaining these then tells each block the true one, all in a single pass.
+    Nothing is fetched for a group that has only one block.
 
     Returns:
         The columns of ``pack_small_groups``, with a row for each block that a partition reaches.
     """
-    pieces = materialize(_gather(items, order, [BLOCK, "target"]).withColumnRenamed(BLOCK, "piece"))
-    summary = pieces.select("piece", "target", sum_of_items("item.weight"), F.expr(_BLOCK_OUTCOMES))
-    entries, first_id, fill = [], 0, None
-    for piece, target, weight, outcomes in sorted(summary.collect()):
-        entries.append(_Entry(piece, target, first_id, fill))
-        if fill is None:
-            first_id, fill = -1, target
-        overflowing = (outcome for reached, *outcome in outcomes if fill + reached > target)
-        started, fill = next(overflowing, (0, fill + weight))
-        first_id += started
-    entered = pieces.join(_entry_table(pieces, entries), ["piece", "target"])
-    return _fold(entered).where("size(items) > 0")
+    pieces = _gather(items, order, [*by, BLOCK, "target"])
+    pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    group = Window.partitionBy(*by, "target")
+    places = pieces.select("piece", F.min("piece").over(group), F.count("*").over(group))
+    cut = pieces.join(places.toDF("piece", "group_no", "n_pieces").where("n_pieces > 1"), "piece")
+    outcomes = sum_of_items("item.weight"), F.expr(_BLOCK_OUTCOMES)
+    summary = sorted(cut.select("group_no", BLOCK, "piece", "target", *outcomes).collect())
+    entries = [entry for _, run in groupby(summary, itemgetter(0)) for entry in _chain_blocks(run)]
+    entered = pieces.join(_entry_table(pieces, entries).drop("target"), "piece", "left")
+    return _fold(entered.fillna({"first_id": 0})).where("size(items) > 0")
 
 
 def pack_groups(items: DataFrame, order: str, budget: Budget, by: Sequence[str] = ()) -> DataFrame:
@@ -174,6 +174,18 @@ class _Entry(NamedTuple):
     fill: int | None
 
 
+def _chain_blocks(summaries: Iterable[Row]) -> Iterator[_Entry]:
+    """Enter the blocks of one group in order, each as the one before it was left."""
+    first_id, fill = 0, None
+    for *_, piece, target, weight, outcomes in summaries:
+        yield _Entry(piece, target, first_id, fill)
+        if fill is None:
+            first_id, fill = -1, target
+        overflowing = (outcome for reached, *outcome in outcomes if fill + reached > target)
+        started, fill = next(overflowing, (0, fill + weight))
+        first_id += started
+
+
 @dataclass
 class _CutGroup:
     """A group that spans several pieces, and its open partition where the next piece begins."""

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.functions.keys import Key, string_key
-from keyslice.operators.balance import merge_into_leaves, within_plan
-from keyslice.operators.buckets import key_buckets
+from keyslice.operators.balance import key_leaves
 from keyslice.operators.joins import Lookup
-from keyslice.operators.ordered import look_back
+from keyslice.operators.ordered import BLOCK, look_back
 from keyslice.plans import Budget
 from keyslice.workspace import materialize
 
@@ -77,16 +76,21 @@ def heavy_prefixes(df: DataFrame, key: Key, budget: Budget = Budget()) -> DataFr
         One row per ``prefix``: its ``n_rows``, its ``depth`` in the tree, and ``own_rows``, those
         of its rows that lie under no longer prefix of the tree.
     """
-    leaves = merge_into_leaves(key_buckets(df, key, budget))
+    leaves = key_leaves(df, key, budget)
+    # The leaves of a plan that is made in one piece are few enough for one window.
+    n_leaves = (leaves := materialize(leaves)).count() if BLOCK in leaves.columns else 0
+    leaf = F.struct("min_key", "n_rows", "seam")
     # The split points are the seams between leaves and the keys that are heavy by themselves.
     # A leaf hangs from the longest one that it touches.
     points = (
-        leaves.withColumn("next_seam", F.lead("seam").over(within_plan().orderBy("min_key")))
+        look_back(leaves, ["min_key"], ["target"], maxima={"prior": leaf}, at_most=n_leaves)
         .selectExpr(
             "target",
-            """stack(2,
+            """stack(3,
                 seam, seam_weight, 0L,
-                if(n_rows > target, min_key, greatest(seam, next_seam)), n_rows, n_rows
+                if(prior.n_rows > target, prior.min_key, greatest(prior.seam, seam)),
+                    prior.n_rows, prior.n_rows,
+                if(is_last, if(n_rows > target, min_key, seam), NULL), n_rows, n_rows
             ) AS (prefix, n_rows, own_rows)""",
         )
         .dropna(subset="prefix")
@@ -97,9 +101,6 @@ def heavy_prefixes(df: DataFrame, key: Key, budget: Budget = Budget()) -> DataFr
     marks = points.selectExpr(
         "*", "stack(2, binary(prefix), 1, binary(prefix) || X'FF', -1) AS (place, step)"
     )
-    depth = F.sum("step").over(within_plan().orderBy("place")) - 1
-    return (
-        marks.withColumn("depth", depth.cast("int"))
-        .where("step = 1")
-        .select("prefix", "n_rows", "depth", "own_rows")
-    )
+    depth = {"depth": F.col("step")}
+    nested = look_back(marks, ["place"], ["target"], sums=depth, at_most=4 * n_leaves)
+    return nested.where("step = 1").selectExpr("prefix", "n_rows", "int(depth) depth", "own_rows")

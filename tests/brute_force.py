@@ -1,6 +1,7 @@
 """The definitions of leaves, packing and ranges, as slow and plain as possible."""
 
 from collections import Counter, defaultdict
+from os.path import commonprefix
 
 
 def prefix_weights(weighted_keys):
@@ -45,5 +46,17 @@ def plan(weighted_keys, tasks):
     return [(number, *merged(parts)) for number, parts in partitions.items()]
 
 
+def heavy_prefixes(keys, target):
+    """Return ``(prefix, n_rows, depth, own_rows)`` for each heavy prefix where keys part or end."""
+    weights = prefix_weights([(key, 1) for key in keys])
+    tree = sorted(
+        prefix
+        for prefix, weight in weights.items()
+        if weight > target and commonprefix([k for k in keys if k.startswith(prefix)]) == prefix
+    )
+    own = Counter(max(filter(key.startswith, tree), default=None) for key in keys)
+    return [(p, weights[p], sum(map(p.startswith, tree)) - 1, own[p]) for p in tree]
+
+
 def holds(key, lo, hi):
     return key is not None and (lo is None or lo <= key) and (hi is None or key < hi)

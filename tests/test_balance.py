@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from keyslice import Budget, NullKeyError, balanced_plan, plan_ranges, refine_ranges
 from keyslice.operators import balance, buckets, joins, ordered
-from keyslice.plans import ranges
+from keyslice.operators.evaluate import budget_sweep
+from keyslice.operators.skew import heavy_prefixes
+from keyslice.plans import FixedTarget, ranges
 from tests import brute_force
 from tests.odd_tables import LETTERS
 from tests.support import key_table, physical_plan, rows, table
@@ -112,7 +114,7 @@ def test_deep_keys_take_no_more_spark_jobs_than_shallow_ones(spark):
 
 def test_the_summary_does_not_grow_with_the_rows(spark):
     keys = spark.range(400_000).selectExpr("if(id % 3 = 0, 'hot', md5(string(id))) AS k")
-    assert buckets.key_buckets(keys, "k", Budget()).count() < 1000
+    assert buckets.key_buckets(buckets.weigh_keys(keys, "k", Budget())).count() < 1000
 
 
 def test_planning_needs_no_python_worker_and_no_join(spark):
@@ -166,3 +168,50 @@ def test_large_cuts_and_candidates_are_joined_instead_of_sent_along(spark, monke
     labelled = plan.label(probes, "k")
     assert "Join" in physical_plan(labelled) and rows(labelled) == expected
     assert balanced_plan(keys, "k") == plan
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(balance, "TASKS_IN_ONE_PIECE", 30)
+    monkeypatch.setattr(balance, "TASKS_PER_BLOCK", 9)
+
+
+def mixed_keys(rng, count):
+    return random_keys(rng, count // 2) + [f"{rng.getrandbits(16):x}" for _ in range(count // 2)]
+
+
+def test_grouped_planning_in_blocks_matches_brute_force(spark, small_blocks):
+    rng, budget = random.Random(8), Budget.of_tasks(120)
+    groups = {g: mixed_keys(rng, n) for g, n in {None: 900, "": 1500, "a": 200, "b": 4}.items()}
+    df = table(spark, "g string, k string", [(g, key) for g in groups for key in groups[g]])
+    found = defaultdict(list)
+    for group, *partition in rows(plan_ranges(df, "k", budget, by=["g"]), "g", *PARTITION, "hi"):
+        found[group].append(tuple(partition))
+    for group, keys in groups.items():
+        plan = brute_force.plan([(key, 1) for key in keys], budget.tasks)
+        highs = [*(partition[1] for partition in plan[1:]), None]
+        assert found[group] == [(*partition, hi) for partition, hi in zip(plan, highs)]
+    blocks = balance.key_leaves(df, "k", budget, by=["g"]).groupBy("g")
+    n_blocks = dict(blocks.agg(F.count_distinct(ordered.BLOCK)).collect())
+    assert n_blocks.pop("b") == 1 and min(n_blocks.values()) > 120 / 9
+
+
+def test_a_fixed_target_is_planned_in_blocks_if_it_gives_many_partitions(spark, small_blocks):
+    keys = key_table(spark, map(str, range(100)))
+    assert ordered.BLOCK in balance.key_leaves(keys, "k", FixedTarget(size=2)).columns
+
+
+def test_heavy_prefixes_in_blocks_match_brute_force(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(ordered, "FEW_ROWS", 10)
+    keys = mixed_keys(random.Random(9), 1600)
+    found = heavy_prefixes(key_table(spark, keys), "k", Budget.of_tasks(100))
+    assert rows(found) == brute_force.heavy_prefixes(keys, 16)
+
+
+def test_a_sweep_of_large_and_small_budgets_matches_brute_force(spark, small_blocks):
+    keys, tasks = mixed_keys(random.Random(10), 1600), [3, 20, 60, 200]
+    swept = budget_sweep(key_table(spark, keys), "k", list(map(Budget.of_tasks, tasks)))
+    sizes = [[row[3] for row in brute_force.plan([(key, 1) for key in keys], n)] for n in tasks]
+    assert rows(swept, "tasks", "n_partitions", "smallest", "largest") == [
+        (n, len(own), min(own), max(own)) for n, own in zip(tasks, sizes)
+    ]
