@@ -10,6 +10,9 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The JVM holds what one call hands it several times over.
+_CHUNK_BYTES = 2**22
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system and path for a location, under the session's own settings."""
@@ -17,6 +20,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at a path."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names in a folder, or none if it does not exist."""
     file_system, location = resolve(spark, folder)
@@ -43,7 +52,7 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
     publish_bytes(spark, path, json.dumps(value).encode())
 
 
-def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+def publish_bytes(spark: SparkSession, path: str, content: bytes | memoryview) -> None:
     """Write a new file, which readers see whole or not at all.
 
     Raises:
@@ -52,7 +61,8 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = resolve(spark, path)
     draft = location.suffix(f".draft-{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(content)
+        for start in range(0, len(content), _CHUNK_BYTES):
+            stream.write(bytes(content[start : start + _CHUNK_BYTES]))
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 
@@ -70,8 +80,7 @@ class Journal:
 
     def has(self, number: int) -> bool:
         """Tell whether a record was published, without listing them all."""
-        file_system, location = resolve(self._spark, self._path(number))
-        return file_system.exists(location)
+        return exists(self._spark, self._path(number))
 
     def read(self, number: int) -> Any:
         """Read one record."""

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ from keyslice.files import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Up to this many paths, Spark by default lists them on its own.
+_LISTED_WITHOUT_TASKS = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
@@ -56,12 +59,6 @@ class WorkFolder:
         self._paths.append(f"{self._root}/{len(self._paths)}")
         return self._paths[-1]
 
-    def store(self, df: DataFrame) -> DataFrame:
-        """Evaluate a step once, as a table in the folder."""
-        path = self.new_path()
-        df.write.parquet(path)
-        return self._spark.read.schema(df.schema).parquet(path)
-
     def release(self, path: str) -> None:
         """Remove a step early. A path that ``new_path`` did not give raises ``ValueError``."""
         self._delete(f"/{self._paths.index(path)}")
@@ -105,3 +102,11 @@ def default_settings(
 ) -> AbstractContextManager[None]:
     """Apply within the block those of the ``settings`` that the user has not chosen."""
     return settings(spark, {k: v for k, v in defaults.items() if spark.conf.get(k, None) is None})
+
+
+def few_listing_tasks(spark: SparkSession, n_paths: int) -> AbstractContextManager[None]:
+    """Within the block, keep Spark from starting one task per path just to list many paths."""
+    if n_paths <= _LISTED_WITHOUT_TASKS:
+        return nullcontext()
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folder of the sample tables."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -30,6 +31,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """A session, and a URI for ``tmp_path`` that only Hadoop with its settings can open."""
+    session, name = spark.newSession(), uuid.uuid4().hex
+    session.conf.set(f"fs.viewfs.mounttable.{name}.link./store", tmp_path.as_uri())
+    return session, f"viewfs://{name}/store"
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

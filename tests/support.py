@@ -2,11 +2,13 @@
 
 import contextlib
 import io
+import os
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,6 +49,23 @@ def physical_plan(df):
     return text.getvalue()
 
 
+def damage(path, start=0, end=None):
+    """Overwrite bytes of a file on purpose, leaving its size and time, to make reading fail."""
+    status, content = os.stat(path), bytearray(Path(path).read_bytes())
+    content[start:end] = b"\xff" * len(content[start:end])
+    Path(path).write_bytes(content)
+    os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
+def damage_row_groups(path, numbers):
+    """Make the rows of some row groups of a Parquet file unreadable, but not its footer."""
+    footer = pq.read_metadata(path)
+    for group in map(footer.row_group, numbers):
+        for chunk in map(group.column, range(group.num_columns)):
+            start = chunk.dictionary_page_offset or chunk.data_page_offset
+            damage(path, start, start + chunk.total_compressed_size)
+
+
 def query(folder, sql):
     """Run SQL in DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as database:
