@@ -16,6 +16,7 @@ from keyslice.operators.balance import balanced_plan
 from keyslice.operators.slots import with_empty_slots
 from keyslice.plans import Slots
 from keyslice.plans.options import ReadOptions, SourceOptions
+from keyslice.sinks.ordered import store_in_key_order
 from keyslice.sources import configured, pushed
 from keyslice.workspace import materialize, scratch_folder
 
@@ -156,8 +157,9 @@ def scan_pushed_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Store the members in name order, then read them back with one task per range of names."""
     members = load_table(spark, folder, "members").select("_id", "display_name")
     path, named = scratch_folder(spark, "members-by-name"), "display_name IS NOT NULL"
-    stored = pushed.store_in_key_order(members, "display_name", "_id", path)
-    return pushed.scan_pushed(stored, balanced_plan(members.where(named), "display_name"), named)
+    stored = store_in_key_order(members, "display_name", "_id", path)
+    plan = balanced_plan(stored.rows(named), "display_name")
+    return pushed.scan_pushed(stored, "display_name", plan, named)
 
 
 SCAN_PUSHED_RANGES_SQL = f"""
@@ -170,8 +172,8 @@ def scan_pushed_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Store the receipts in store order, then total the refunds with one read task per store."""
     receipts = load_table(spark, folder, "receipts").select("_id", "store_id", "status", "amount")
     path, stores = scratch_folder(spark, "receipts-by-store"), Slots(-1, 20)
-    stored = pushed.store_in_key_order(receipts, "store_id", "_id", path)
-    refunds = pushed.scan_pushed(stored, stores, "status = 'refunded'")
+    stored = store_in_key_order(receipts, "store_id", "_id", path)
+    refunds = pushed.scan_pushed(stored, "store_id", stores, "status = 'refunded'")
     totals = refunds.groupBy("partition_id").agg(F.count("*").alias("n_rows"), total_amount())
     return with_empty_slots(totals, stores)
 
@@ -194,7 +196,7 @@ def pushed_read_job(spark: SparkSession, folder: str) -> DataFrame:
     def read(slicing: dict[str, str]) -> DataFrame:
         options = slicing | {"path": scratch_folder(spark, "receipts"), "pushdown": "true"}
         source = SourceOptions.parse(options)
-        pushed.store_in_key_order(receipts, source.read.key, "_id", source.path)
+        store_in_key_order(receipts, source.read.key, "_id", source.path)
         rows = configured.load_configured(spark, options | {"match": PAID}).drop("status")
         return rows.select(F.lit(slicing["partitioner"]).alias("strategy"), "*")
 

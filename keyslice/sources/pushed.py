@@ -1,113 +1,137 @@
 """Reading Parquet without a shuffle: one task per slice, its predicate evaluated by the source.
 
-Each task opens only the files whose key bounds overlap its slice. This pays off for files in key
-order. Elsewhere every task would open every file, and the single shuffle of ``scan_string_ranges``
-is cheaper.
+Each task opens only the files whose key bounds overlap its slice. Which those are is kept as a
+table with a row per file: the first and last slice, in key order, that needs it. This pays off for
+files in key order. Elsewhere every task opens every file, and ``scan_string_ranges`` is cheaper.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import logging
+import uuid
+from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from keyslice.files import list_names, publish_json, qualified, read_json
-from keyslice.functions.keys import string_key
-from keyslice.functions.literals import empty_table
+from keyslice.files import publish_json, qualified
 from keyslice.operators.filters import Match, filter_match
-from keyslice.operators.scan import require_layout
-from keyslice.plans import Plan
-from keyslice.sources.sliced_parquet import SlicedParquet
-from keyslice.workspace import scratch_folder
+from keyslice.operators.scan import lay_out, require_layout
+from keyslice.plans import Plan, RangePlan
+from keyslice.sources.blocks import file_key_bounds
+from keyslice.sources.footers import FileReader, arrow_can_reach
+from keyslice.sources.parquet import ParquetSource
+from keyslice.sources.sliced_parquet import SLICE, SliceReader
+from keyslice.workspace import scratch_folder, shared_folder
 
-_BOUNDS_RECORD = "_key_bounds.json"
-# A slice reads whole row groups, so they are kept well below the size of a typical slice.
-_ROW_GROUP_BYTES = 16 * 2**20
+log = logging.getLogger(__name__)
 
+# A query plan gets at most this many scans, which together name at most this many files.
+MAX_SCANS = 256
+MAX_NAMED_FILES = 50_000
 
-@dataclass(frozen=True)
-class KeyedFiles:
-    """The files of a Parquet table that have any key.
-
-    Attributes:
-        bounds: The smallest key, the largest key and the URI of each file, sorted.
-    """
-
-    spark: SparkSession
-    key: str
-    schema: StructType
-    bounds: list[tuple[str, str, str]]
-
-    @classmethod
-    def of(cls, table: DataFrame, key: str, path: str) -> KeyedFiles:
-        """Describe ``table``, which is a plain read of ``path``.
-
-        The bounds are those recorded when it was stored. If there are none, or its files have
-        changed since, they take one scan of the key.
-
-        Raises:
-            ValueError: if some columns are in the names of folders instead of in the files.
-        """
-        spark, names = table.sparkSession, list_names(table.sparkSession, path)
-        if any("=" in name for name in names):
-            raise ValueError(f"{path} is partitioned into folders; read it with a shuffled scan")
-        record = _BOUNDS_RECORD in names and read_json(spark, f"{path}/{_BOUNDS_RECORD}")
-        if not record or (record["key"], record["files"]) != (key, sorted(table.inputFiles())):
-            record = _measure(table, key)
-        return cls(spark, key, table.schema, record["bounds"])
+# Each task reads only the row groups of the file table that concern it.
+_FILE_TABLE_BLOCK_BYTES = 2**18
 
 
-def store_in_key_order(df: DataFrame, key: str, row_id: str, path: str) -> KeyedFiles:
-    """Write Parquet in the order of ``key``, and record each file's key bounds beside it.
-
-    The unique ``row_id`` lets a hot key spread over several files and tasks.
-    """
-    ordered = df.repartitionByRange(key, row_id).sortWithinPartitions(key, row_id)
-    ordered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    record = _measure(stored, key)
-    publish_json(df.sparkSession, f"{path}/{_BOUNDS_RECORD}", record)
-    return KeyedFiles(df.sparkSession, key, stored.schema, record["bounds"])
-
-
-def scan_pushed(files: KeyedFiles, plan: Plan, match: Match = None) -> DataFrame:
+def scan_pushed(source: ParquetSource, key: str, plan: Plan, match: Match = None) -> DataFrame:
     """Read each range or slot of a plan by its own task, and add that task's ``partition_id``.
 
-    The read is one scan, however many slices there are. Bounds travel as values, never as query
-    text, so no character needs escaping. The source also evaluates the plain comparisons in
-    ``match``, for which this turns on the session's filter pushdown to Python data sources.
+    The result can be used any number of times, under any further filters. Bounds travel as values,
+    so no character needs escaping. Rows and partitions are the same for all three ways of reading:
+
+    - Each slice is a scan by Spark's own reader, with the session's file systems and settings.
+    - If those would be too many for one query plan, a single scan reads with Arrow, and each of its
+      tasks looks up its own files.
+    - If Arrow cannot reach the files either, Spark reads each once and shuffles the matching rows
+      into the slices. That is logged as a warning.
     """
     require_layout(plan)
-    spark = files.spark
-    own_fields = (field for field in files.schema if field.name != "partition_id")
-    schema = StructType([*own_fields, StructField("partition_id", IntegerType())])
+    source.key_field(key)
     if not plan.count:
-        return empty_table(spark, schema)
-    # In an option, the whole list would be sent to every task.
-    slices_path = f"{scratch_folder(spark, 'slices')}/slices.json"
-    publish_json(spark, slices_path, sorted(_slices(files, plan)))
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(SlicedParquet)
-    reader = spark.read.format(SlicedParquet.name()).schema(schema)
-    return filter_match(reader.load(key=files.key, slices=qualified(spark, slices_path)), match)
-
-
-def _measure(table: DataFrame, key: str) -> dict:
-    keys = table.select(string_key(table, key).alias("key"), "_metadata.file_path").dropna()
-    found = keys.groupBy("file_path").agg(F.min("key"), F.max("key")).collect()
-    bounds = sorted((lowest, highest, uri) for uri, lowest, highest in found)
-    return {"key": key, "files": sorted(table.inputFiles()), "bounds": bounds}
-
-
-def _slices(files: KeyedFiles, plan: Plan) -> Iterator[tuple]:
-    """Sweep slices and files in key order, and yield each slice's number, bounds and files."""
-    waiting, overlapping = files.bounds[::-1], []
-    for number in sorted(range(plan.count), key=lambda number: plan.bounds(number)[0] or ""):
-        lo, hi = plan.bounds(number)
-        while waiting and (hi is None or waiting[-1][0] < hi):
-            overlapping.append(waiting.pop())
-        overlapping = [file for file in overlapping if file[1] >= (lo or "")]
-        yield number, lo or "", hi, [uri for _, _, uri in overlapping]
+        return _labelled(source.read_files([]), 0).limit(0)
+    in_key_order = sorted(range(plan.count), key=lambda number: plan.bounds(number)[0] or "")
+    files = _with_slices(file_key_bounds(source, key, match), plan, in_key_order)
+    if plan.count <= MAX_SCANS:
+        reads = files.selectExpr("explode(sequence(first, last))", "uri").take(MAX_NAMED_FILES + 1)
+        if len(reads) <= MAX_NAMED_FILES:
+            named = [(in_key_order[place], uri) for place, uri in reads]
+            return _scan_each(source, key, plan, match, named)
+    uris = [qualified(source.spark, shared_folder(source.spark)), *(f.uri for f in files.take(1))]
+    if all(map(arrow_can_reach, uris)):
+        return _scan_all(source, key, plan, match, files, in_key_order)
+    log.warning("%s is shuffled into its %d slices: Arrow cannot reach it", source.path, plan.count)
+    return lay_out(plan.label(source.rows(match), key).dropna(subset="partition_id"), plan)
+
+
+def _with_slices(files: DataFrame, plan: Plan, in_key_order: Sequence[int]) -> DataFrame:
+    """Keep the files that any slice needs, and add the places of the ``first`` and ``last``."""
+
+    def with_rank(df: DataFrame, bound: str, cuts: list[str], name: str) -> DataFrame:
+        ranked = RangePlan(cuts, [0] * (len(cuts) + 1)).label(df, bound)
+        return ranked.withColumnRenamed("partition_id", name)
+
+    lows, highs = zip(*map(plan.bounds, in_key_order))
+    files = with_rank(files, "lower", [hi for hi in highs if hi is not None], "first")
+    files = with_rank(files, "upper", [lo or "" for lo in lows], "last")
+    return files.withColumn("last", F.expr(f"nvl(last, {plan.count}) - 1")).where("first <= last")
+
+
+def _labelled(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn("partition_id", F.lit(number))
+
+
+def _scan_each(
+    source: ParquetSource, key: str, plan: Plan, match: Match, named: Sequence[tuple[int, str]]
+) -> DataFrame:
+    uris = defaultdict(list)
+    for number, uri in named:
+        uris[number].append(uri)
+    # Spark does not know that this is empty. Beside it, a slice keeps its task even if the filter
+    # contradicts its bounds, and the slices do not count as one partition that all of them share.
+    nothing = _labelled(source.read_files([]), 0)
+    tested = source.condition(match).columns
+    may_contradict = source.key_field(key).path[0] in tested or (match is not None and not tested)
+
+    def read_slice(number: int) -> DataFrame:
+        rows = filter_match(source.read_files(uris[number]), match)
+        rows = _labelled(rows.where(plan.holds(F.col(key), number)), number)
+        return (rows.union(nothing) if may_contradict else rows).coalesce(1)
+
+    return _union([*map(read_slice, range(plan.count)), nothing])
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    """Join halves, because each union analyses all of its parts again."""
+    half = len(parts) // 2
+    return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]
+
+
+def _scan_all(
+    source: ParquetSource,
+    key: str,
+    plan: Plan,
+    match: Match,
+    files: DataFrame,
+    in_key_order: Sequence[int],
+) -> DataFrame:
+    spark, folder = source.spark, scratch_folder(source.spark, "slices")
+    writer = files.orderBy("first").write.option("parquet.block.size", _FILE_TABLE_BLOCK_BYTES)
+    writer.parquet(f"{folder}/files")
+    # Within the reader, the whole list would be sent to every task.
+    slices = [(number, place, *plan.bounds(number)) for place, number in enumerate(in_key_order)]
+    publish_json(spark, f"{folder}/slices.json", sorted(slices))
+    reader = SliceReader(
+        FileReader(to_arrow_schema(source.schema), source.folder_aliases),
+        source.key_field(key).path,
+        source.condition(match).for_arrow(),
+        *(qualified(spark, f"{folder}/{name}") for name in ("slices.json", "files")),
+    )
+    format_name = f"keyslice_{uuid.uuid4().hex}"
+    spark.dataSource.register(reader.as_source(format_name))
+    schema = StructType(list(source.schema)).add(SLICE, "integer")
+    rows = filter_match(spark.read.format(format_name).schema(schema).load(), match)
+    return rows.withColumn("partition_id", F.col(SLICE)).drop(SLICE)

@@ -1,106 +1,85 @@
-"""The Spark data source behind ``scan_pushed``: one input partition per slice of a table."""
+"""A Spark data source with one input partition per slice, for more slices than fit a query plan."""
 
 from __future__ import annotations
 
 import json
-import operator
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import datasource
-from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from keyslice.sources.footers import FileReader, locate
+
 # The reader travels with its tasks, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COMPARISONS = {
-    datasource.EqualTo: operator.eq,
-    datasource.GreaterThan: operator.gt,
-    datasource.GreaterThanOrEqual: operator.ge,
-    datasource.LessThan: operator.lt,
-    datasource.LessThanOrEqual: operator.le,
-}
-# Arrow compares these types just as Spark does.
-_PLAIN_TYPES = (pa.string(), pa.bool_(), pa.int32(), pa.int64())
+# The column that has the number of a row's slice.
+SLICE = "__slice"
 
 
 @dataclass
 class Slice(InputPartition):
-    """The keys with ``lo <= key < hi``, and the files that can hold any."""
+    """The keys with ``lo <= key < hi``, and their ``place`` among all slices in key order."""
 
     number: int
-    lo: str
+    place: int
+    lo: str | None
     hi: str | None
-    uris: list[str]
-
-
-class SlicedParquet(DataSource):
-    """Takes the options ``key``, a column, and ``slices``, the URI of a JSON list of slices."""
-
-    @classmethod
-    def name(cls) -> str:
-        """Return the name of the format."""
-        return "keyslice_parquet"
-
-    def reader(self, schema: StructType) -> SliceReader:
-        """Read the files' columns in ``schema``, whose last column is ``partition_id``."""
-        return SliceReader(to_arrow_schema(schema), self.options["key"], self.options["slices"])
 
 
+@dataclass(frozen=True)
 class SliceReader(DataSourceReader):
-    """Hands Parquet each slice's bounds and the query's filters, so that it skips row groups."""
+    """Hands Parquet each slice's bounds and a filter, so that it skips row groups.
+
+    The filter is fixed, and none is taken over from later queries: Spark would use the reader that
+    took one for all other queries on the same DataFrame too.
 
-    def __init__(self, schema: pa.Schema, key: str, slices_uri: str) -> None:
-        self._stored, self._label = pa.schema(list(schema)[:-1]), schema.field(-1)
-        self._key, self._slices_uri = key, slices_uri
-        self._conditions: list[pc.Expression] = []
+    Attributes:
+        slices_uri: A JSON list of the slices.
+        files_uri: A table of the files, each with the ``first`` and ``last`` place that needs it.
+    """
 
-    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
-        """Take over the filters that Arrow can evaluate, and yield the others back to Spark."""
-        for offered in filters:
-            if (condition := self._translate(offered)) is None:
-                yield offered
-            else:
-                self._conditions.append(condition)
+    file_reader: FileReader
+    key: tuple[str, ...]
+    condition: pc.Expression
+    slices_uri: str
+    files_uri: str
 
     def partitions(self) -> list[Slice]:
         """Return the slices in the order of their numbers."""
-        file_system, path = FileSystem.from_uri(self._slices_uri)
+        file_system, path = locate(self.slices_uri)
         with file_system.open_input_stream(path) as stream:
             return [Slice(*entry) for entry in json.load(stream)]
 
     def read(self, partition: Slice) -> Iterator[pa.RecordBatch]:
-        """Stream the matching rows of one slice."""
-        key = pc.field(self._key)
-        bounds = [key >= partition.lo] + ([] if partition.hi is None else [key < partition.hi])
-        condition = reduce(operator.and_, bounds + self._conditions)
-        parquet = ds.ParquetFileFormat(coerce_int96_timestamp_unit="us")
-        for uri in partition.uris:
-            file_system, path = FileSystem.from_uri(uri)
-            fragment = parquet.make_fragment(path, file_system)
-            for batch in fragment.to_batches(self._stored, filter=condition, use_threads=False):
-                number = pa.repeat(pa.scalar(partition.number, self._label.type), len(batch))
-                yield batch.append_column(self._label, number)
-
-    def _translate(self, offered: Filter) -> pc.Expression | None:
-        if isinstance(offered, datasource.Not):
-            negated = self._translate(offered.child)
-            return None if negated is None else ~negated
-        name, *nested = offered.attribute
-        if nested or name not in self._stored.names:
-            return None
-        column = pc.field(name)
-        if isinstance(offered, datasource.IsNull | datasource.IsNotNull):
-            return column.is_null() if isinstance(offered, datasource.IsNull) else column.is_valid()
-        if type(offered) in _COMPARISONS and self._stored.field(name).type in _PLAIN_TYPES:
-            return _COMPARISONS[type(offered)](column, offered.value)
-        return None
+        """Look up the files of one slice, and stream its rows with their ``SLICE``."""
+        condition = self.condition & (pc.field(*self.key) >= (partition.lo or ""))
+        if partition.hi is not None:
+            condition &= pc.field(*self.key) < partition.hi
+        is_needed = (pc.field("first") <= partition.place) & (pc.field("last") >= partition.place)
+        file_system, path = locate(self.files_uri)
+        number = pa.scalar(partition.number, pa.int32())
+        for files in ds.dataset(path, filesystem=file_system).to_batches(filter=is_needed):
+            for file in files.to_pylist():
+                for batch in self.file_reader.read(file, condition):
+                    yield batch.append_column(SLICE, pa.repeat(number, len(batch)))
+
+    def as_source(self, format_name: str) -> type[DataSource]:
+        """Return a data source that reads with this reader, to be registered under a name."""
+        reader = self
+
+        class SlicedParquet(DataSource):
+            @classmethod
+            def name(cls) -> str:
+                return format_name
+
+            def reader(self, schema: StructType) -> SliceReader:
+                return reader
+
+        return SlicedParquet

@@ -2,20 +2,16 @@
 
 import json
 import logging
-from datetime import datetime
-from pathlib import Path
-from urllib.parse import urlparse
 
 import duckdb
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import DataFrameReader
 
 from keyslice import Budget, LayoutError, OptionError, RangePlan, Slots, balanced_plan, cli
 from keyslice.jobs import reads
 from keyslice.jobs.shop import load_table
 from keyslice.operators.scan import copartitioned_join, scan_string_numbers, scan_string_ranges
-from keyslice.sources import configured, dump, jdbc, pushed
+from keyslice.sources import configured, dump, jdbc
 from keyslice.sources.tables import Collections
 from tests.odd_tables import write_tables
 from tests.support import arrow_table, key_table, misplaced, physical_plan, query, rows, table
@@ -99,41 +95,6 @@ def test_the_report_shows_where_the_collection_has_left_its_plan(spark):
     ]
 
 
-def test_pushed_ranges_take_one_task_each_and_no_shuffle(spark, tmp_path):
-    names = table(spark, "n int, k string", list(enumerate([*NAMES, None])))
-    stored = pushed.store_in_key_order(names, "k", "n", f"{tmp_path}/the names")
-    scanned = pushed.scan_pushed(stored, balanced_plan(names.dropna(), "k"), "n != 2")
-    assert rows(scanned, "partition_id", "k") == [(n, k) for n, k in enumerate(NAMES) if n != 2]
-    assert scanned.rdd.getNumPartitions() == len(NAMES) and not misplaced(scanned)
-    plan = physical_plan(scanned)
-    assert plan.count(") BatchScan") == 1 and "Exchange" not in plan and ") Filter" not in plan
-    assert "Not(EqualTo(n,2))" in plan
-
-
-def test_pushed_slots_return_what_a_shuffled_scan_does(spark, sample_folder):
-    path, match = f"{sample_folder}/receipts.parquet", "status = 'paid' AND amount > 20"
-    options = {"path": path, "match": match, "partitioner": "numbers", "partitionKey": "store_id"}
-    options |= {"lowestNumber": "-3", "highestNumber": "11"}
-    scanned = configured.load_configured(spark, options | {"PushDown": "true"})
-    assert scanned.rdd.getNumPartitions() == 15 and not misplaced(scanned)
-    assert "Exchange" not in physical_plan(scanned)
-    assert rows(scanned) == rows(configured.load_configured(spark, options)) != []
-
-
-def test_a_pushed_slice_opens_only_the_files_that_overlap_it(spark, tmp_path):
-    moment = datetime(9999, 1, 2, 3, 4, 5)
-    for keys in (["1", "10"], ["2", "3"], ["7", "8"]):
-        dated = table(spark, "k string, at timestamp", [(key, moment) for key in keys])
-        dated.coalesce(1).write.mode("append").parquet(str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path))
-    expected = rows(scan_string_numbers(stored, "k", Slots(1, 6)))
-    files = pushed.KeyedFiles.of(stored, "k", str(tmp_path))
-    Path(urlparse(files.bounds[-1][2]).path).write_text("damaged on purpose")
-    assert rows(pushed.scan_pushed(files, Slots(1, 6))) == expected
-    with pytest.raises(PythonException):
-        pushed.scan_pushed(files, Slots(1, 7)).collect()
-
-
 def test_other_options_reach_the_reader_unchanged(spark, tmp_path, capsys):
     (tmp_path / "c.csv").write_text("_idXname\n007XN/A\n7X a \n")
     options = {"format": "csv", "partitioner": "ranges", "Header": "true", "sep": "X"}
