@@ -28,19 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from keyslice.files import Journal, list_names
+from keyslice.files import list_names
 from keyslice.functions.keys import in_range, string_key
 from keyslice.functions.literals import empty_table
 from keyslice.operators.joins import Lookup
 from keyslice.plans import Plan, RangePlan, Slots
-from keyslice.sinks.manifest import DataFile, Folder, attempt_name
-from keyslice.workspace import default_settings
+from keyslice.sinks.manifest import DataFile, Folder, Manifest, attempt_name
+from keyslice.workspace import default_settings, few_listing_tasks
 
 # The partition of the rows that a plan has no place for.
 REMAINDER = -1
 
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FOLDER_COLUMNS = {"run_no": IntegerType(), "attempt": StringType(), "partition_id": IntegerType()}
 _PLAN_TYPES = {plan_type.__name__: plan_type for plan_type in (RangePlan, Slots)}
 
@@ -62,23 +61,24 @@ class Export:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
-        self._version = _manifests(spark, path).last_number()
-        if self._version < 0:
+        self._manifest = Manifest(spark, path)
+        if self._manifest.version < 0:
             raise FileNotFoundError(f"no export at {path}")
-        self._manifest = manifest = _manifests(spark, path).read(self._version)
-        self.key: str = manifest["key"]
-        self.row_id: str = manifest["row_id"]
-        self.schema = StructType.fromJson(manifest["schema"])
-        self.plan = manifest["plan"] and _PLAN_TYPES[manifest["plan_type"]](**manifest["plan"])
-        self.folders = [Folder.from_json(entry) for entry in manifest["folders"]]
-        self.progress: dict[str, Any] = manifest["progress"]
+        facts = self._manifest.facts
+        self.key: str = facts["key"]
+        self.row_id: str = facts["row_id"]
+        self.schema = StructType.fromJson(facts["schema"])
+        self.plan = facts["plan"] and _PLAN_TYPES[facts["plan_type"]](**facts["plan"])
+        self.folders, self.progress = self._manifest.folders, self._manifest.progress
+        self._last_run: int = facts["last_run"]
 
     @classmethod
     def resume(cls, spark: SparkSession, path: str, key: str, plan_type: type) -> Export | None:
         """Open the export that a job began at ``path``, if any. Another job's is refused."""
-        if _manifests(spark, path).last_number() < 0:
+        try:
+            export = cls(spark, path)
+        except FileNotFoundError:
             return None
-        export = cls(spark, path)
         if export.key != key or not isinstance(export.plan, plan_type):
             raise ValueError(f"{path} holds an export by another key or strategy")
         return export
@@ -100,7 +100,7 @@ class Export:
         string_key(like, row_id or key)
         if reserved := sorted(_FOLDER_COLUMNS.keys() & set(like.columns)):
             raise ValueError(f"the columns {reserved} name the export's folders; rename them")
-        manifest = {
+        facts = {
             "key": key,
             "row_id": row_id or key,
             "last_run": 0,
@@ -108,16 +108,16 @@ class Export:
             "plan_type": plan and type(plan).__name__,
             "plan": plan and asdict(plan),
             "keep_remainder": keep_remainder,
-            "folders": [],
-            "progress": progress,
         }
-        _manifests(like.sparkSession, path).publish(0, manifest)
+        if (manifest := Manifest(like.sparkSession, path)).version >= 0:
+            raise FileExistsError(path)
+        manifest.publish([], progress, **facts)
         return cls(like.sparkSession, path)
 
     @property
     def next_run(self) -> int:
         """The number for a run that starts now."""
-        return self._manifest["last_run"] + 1
+        return self._last_run + 1
 
     @property
     def sizes(self) -> Counter[int]:
@@ -149,6 +149,12 @@ class Export:
         rows = self._open(folders).drop("attempt", "__file")
         return self.place(rows) if any(f.partition_id != f.written_id for f in folders) else rows
 
+    def ids_by_file(self, folders: Iterable[Folder]) -> DataFrame:
+        """Read each ``id`` of some folders, with the path of its ``file`` within the export."""
+        steps = (F.expr(f"'{name}=' || {name}") for name in _FOLDER_COLUMNS)
+        file = F.concat_ws("/", F.lit("data"), *steps, "__file")
+        return self._open(folders).select(F.col(self.row_id).alias("id"), file.alias("file"))
+
     def files_for(self, ids: DataFrame) -> list[Folder]:
         """Narrow the folders to the files whose bounds admit any of a one-column table of ids."""
         files = [file for f in self.folders for file in f.files if file.min_id is not None]
@@ -181,7 +187,7 @@ class Export:
     def place(self, rows: DataFrame) -> DataFrame:
         """Label rows by the plan. Those it has no place for go to the remainder, if one is kept."""
         labelled = self.plan.label(rows, self.key)
-        if self._manifest["keep_remainder"]:
+        if self._manifest.facts["keep_remainder"]:
             return labelled.fillna({"partition_id": REMAINDER})
         return labelled.dropna(subset="partition_id")
 
@@ -203,14 +209,14 @@ class Export:
         # Merging small tasks would save no file here, only write the same files one after another.
         with default_settings(rows.sparkSession, {_SMALLEST_TASK: "1KB"}):
             writer.partitionBy("partition_id").parquet(f"{self.path}/{name}")
-        self._manifest["last_run"] = max(self._manifest["last_run"], run_no)
+        self._last_run = max(self._last_run, run_no)
         return self._describe(self._open_paths([name]))
 
     def commit(
         self, written: Iterable[Folder], *, replacing: Iterable[Folder] = (), **progress: Any
     ) -> None:
         """In one step, add folders, drop the files listed in ``replacing``, and note progress."""
-        self._publish(self._without(replacing) + list(written), self.plan, self.progress | progress)
+        self._publish(self._without(replacing) + list(written), progress)
 
     def commit_plan(
         self, plan: RangePlan, written: Iterable[Folder], renumbered: Mapping[int, int]
@@ -221,7 +227,8 @@ class Export:
             for folder in self.folders
             if folder.partition_id in renumbered
         ]
-        self._publish(kept + list(written), plan, self.progress)
+        self._publish(kept + list(written), {}, plan=asdict(plan))
+        self.plan = plan
 
     def verify(self) -> None:
         """Read all folders back, and raise unless their files are as the manifest describes."""
@@ -260,12 +267,9 @@ class Export:
         parts = (f.only(lambda file: (f.name, file) not in gone) for f in self.folders)
         return [part for part in parts if part.files]
 
-    def _publish(self, folders: list[Folder], plan: Plan | None, progress: dict[str, Any]) -> None:
-        entries = [asdict(folder) for folder in folders]
-        changed = {"folders": entries, "plan": plan and asdict(plan), "progress": progress}
-        _manifests(self.spark, self.path).publish(self._version + 1, self._manifest | changed)
-        self._version += 1
-        self.folders, self.plan, self.progress = folders, plan, progress
+    def _publish(self, folders: list[Folder], progress: dict[str, Any], **facts: Any) -> None:
+        self._manifest.publish(folders, progress, last_run=self._last_run, **facts)
+        self.folders, self.progress = self._manifest.folders, self._manifest.progress
 
     def _open(self, folders: Iterable[Folder]) -> DataFrame:
         return self._open_paths([path for folder in folders for path in folder.paths])
@@ -277,9 +281,7 @@ class Export:
         if not names:
             return empty_table(self.spark, schema.add("__file", StringType()))
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        # Left to itself, Spark would start one task per folder just to list it.
-        cores = self.spark.sparkContext.defaultParallelism
-        with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+        with few_listing_tasks(self.spark, len(names)):
             rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
         return rows.withColumn("__file", F.col("_metadata.file_name"))
 
@@ -305,10 +307,6 @@ def require_sizes(folders: Iterable[Folder], expected: Mapping[int, int]) -> Non
         raise VerificationError(f"rows written minus rows planned, per partition: {surplus}")
 
 
-def _manifests(spark: SparkSession, path: str) -> Journal:
-    return Journal(spark, f"{path}/manifest")
-
-
 def _sizes(folders: Iterable[Folder]) -> Counter[int]:
     sizes: Counter[int] = Counter()
     for folder in folders:

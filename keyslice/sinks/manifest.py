@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any, ClassVar
 
+from pyspark.sql import SparkSession
+
+from keyslice.files import Journal
+
+# Every so many records, one states the whole manifest, so that opening it reads no more than these.
+RECORDS_PER_FULL_ONE = 100
+
 
 @dataclass(frozen=True)
 class DataFile:
@@ -75,6 +82,53 @@ class Folder:
         return self if files == self.files else replace(self, files=files, is_whole=False)
 
 
+class Manifest:
+    """The numbered records of an export. Most hold only what their commit changed.
+
+    Attributes:
+        version: The number of the last record, or -1 if there is none.
+        facts: Everything but the folders and the progress.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._journal = Journal(spark, f"{path}/manifest")
+        self.version = self._journal.last_number()
+        self.facts: dict[str, Any] = {}
+        self.progress: dict[str, Any] = {}
+        self._folders: dict[str, Folder] = {}
+        records = []
+        while len(records) <= self.version and (not records or "dropped" in records[-1]):
+            records.append(self._journal.read(self.version - len(records)))
+        for record in reversed(records):
+            self._apply(record)
+
+    @property
+    def folders(self) -> list[Folder]:
+        """The folders that count, in the order in which they were added."""
+        return list(self._folders.values())
+
+    def publish(self, folders: Sequence[Folder], progress: Mapping[str, Any], **facts: Any) -> None:
+        """In one step, make these the folders that count, and update progress and facts."""
+        if (self.version + 1) % RECORDS_PER_FULL_ONE:
+            record = {name: fact for name, fact in facts.items() if fact != self.facts[name]}
+            record["dropped"] = sorted(self._folders.keys() - {folder.name for folder in folders})
+            folders = [folder for folder in folders if folder != self._folders.get(folder.name)]
+        else:
+            record, progress = self.facts | facts, self.progress | progress
+        record |= {"folders": list(map(asdict, folders)), "progress": progress}
+        self._journal.publish(self.version + 1, record)
+        self.version += 1
+        self._apply(record)
+
+    def _apply(self, record: Mapping[str, Any]) -> None:
+        facts = dict(record)
+        for name in facts.pop("dropped", list(self._folders)):
+            del self._folders[name]
+        self._folders |= {each.name: each for each in map(Folder.from_json, facts.pop("folders"))}
+        self.progress = self.progress | facts.pop("progress")
+        self.facts |= facts
+
+
 def attempt_name(run_no: int, attempt: str) -> str:
     """Return the path, within the export, under which one write puts its folders."""
     return f"data/run_no={run_no}/attempt={attempt}"

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from datetime import datetime
+from itertools import repeat
 from types import NoneType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyslice.files import exists
+from keyslice.functions.keys import string_key
 from keyslice.operators.balance import balanced_plan
 from keyslice.operators.filters import filter_key_range
+from keyslice.operators.joins import Lookup
 from keyslice.plans import Budget, RangePlan, Slots
 from keyslice.sinks.export import Export, Folder, VerificationError, require_sizes
+from keyslice.sinks.id_filters import IdFilters
+from keyslice.workspace import WorkFolder
 
 
 def export_ranges(
@@ -23,6 +30,7 @@ def export_ranges(
     *,
     partitions_per_commit: int = 1024,
     stop_before: int | None = None,
+    is_in_key_order: bool = False,
 ) -> Export:
     """Export a collection as one folder per balanced range, or go on with the export at ``path``.
 
@@ -31,8 +39,9 @@ def export_ranges(
 
     Args:
         partitions_per_commit: How many partitions are written together, and are lost in a crash.
-            Each such wave reads the source once, filtered to its keys.
+            For several such *waves*, one scan first stages the rows in the shared folder.
         stop_before: End this run before the given partition, say to fit a maintenance window.
+        is_in_key_order: The source skips by key, so let each wave read its own part, unstaged.
 
     Raises:
         VerificationError: if the source no longer has the planned rows. See ``scan_live`` for
@@ -42,14 +51,32 @@ def export_ranges(
     if export is None:
         plan = balanced_plan(df, key, budget)
         export = Export.create(df, key, plan, path, pending=plan.count)
-    run_no = export.next_run
-    for wave in pending_waves(export, partitions_per_commit, stop_before):
-        written = write_wave(export, df, wave, run_no)
-        require_sizes(written, {partition: export.plan.sizes[partition] for partition in wave})
-        export.commit(written, pending=export.pending - len(wave))
+    run_no, waves = export.next_run, pending_waves(export, partitions_per_commit, stop_before)
+    with ExitStack() as cleanup:
+        sources: Iterable[DataFrame] = repeat(df)
+        if len(waves) > 1 and not is_in_key_order:
+            folder = cleanup.enter_context(WorkFolder(df.sparkSession, "waves"))
+            sources = _stage_waves(export, df, waves, folder.new_path())
+        for wave, rows in zip(waves, sources):
+            written = write_wave(export, rows, wave, run_no)
+            require_sizes(written, {partition: export.plan.sizes[partition] for partition in wave})
+            export.commit(written, pending=export.pending - len(wave))
     return export
 
 
+def _stage_waves(
+    export: Export, df: DataFrame, waves: Sequence[range], path: str
+) -> Iterator[DataFrame]:
+    """Deal the rows of consecutive waves into a folder each, and yield these one by one."""
+    (lo, _), (_, hi) = export.plan.bounds(waves[0][0]), export.plan.bounds(waves[-1][-1])
+    by_wave = RangePlan([export.plan.cuts[wave[0] - 1] for wave in waves[1:]], [0] * len(waves))
+    dealt = by_wave.label(filter_key_range(df, export.key, lo, hi), export.key)
+    dealt.hint("rebalance", "partition_id").write.partitionBy("partition_id").parquet(path)
+    for number in range(len(waves)):
+        folders = [each for each in [f"{path}/partition_id={number}"] if exists(export.spark, each)]
+        yield export.spark.read.schema(df.schema).parquet(*folders)
+
+
 def pending_waves(export: Export, size: int, stop_before: int | None = None) -> Sequence[range]:
     """Group the partitions that a range export has not completed into consecutive waves."""
     pending = range(export.plan.count)[export.plan.count - export.pending : stop_before]
@@ -111,8 +138,8 @@ def export_increment(
 
     Raises:
         VerificationError: if the source has gained or lost rows in the time already exported, as
-            when one arrives late. Nothing is written then. Ending each run well before the present
-            avoids it.
+            when one arrives late. Nothing is written then. ``export_unseen`` copes with late rows,
+            and can take over such an export.
     """
     export = Export.resume(df.sparkSession, path, key, NoneType)
     if export is None:
@@ -139,3 +166,32 @@ def export_increment(
     require_sizes(written, dict(enumerate(plan.sizes)))
     export.commit(written, runs=runs + 1, reached=end)
     return export
+
+
+def export_unseen(
+    df: DataFrame, key: str, path: str, budget: Budget = Budget(), *, run_no: int | None = None
+) -> Export:
+    """Add the rows whose unique key is not stored yet, balanced over just these rows.
+
+    No time or position is relied on, so a row is stored exactly once however late it comes, and a
+    repeated run adds nothing. Earlier runs' files stay as they are.
+
+    ``df`` may be the whole collection, or any part of it that has all new rows. Its keys are probed
+    against the bounds and ``IdFilters`` of the stored files. Only the files that admit one have
+    their keys read, for an exact anti-join, so a wrong guess of a filter never loses a row.
+
+    Args:
+        run_no: The number to store the rows under, by default the next. Give a repeat its own.
+    """
+    export = Export.resume(df.sparkSession, path, key, NoneType)
+    if export is None:
+        export = Export.create(df, key, None, path)
+    filters, seen = IdFilters(export), df.select(string_key(df, key).alias("__id"))
+    stored = export.read_from(filters.files_admitting(seen)).select(F.col(key).alias("__id"))
+    unseen = Lookup(seen.join(stored, "__id", "left_anti"), ["__id"])
+    plan = balanced_plan(unseen.table, "__id", budget)
+    rows = unseen.semi_join(df.withColumn("__id", F.col(key)))
+    written = export.write(plan.label(rows, key), run_no or export.next_run)
+    require_sizes(written, dict(enumerate(plan.sizes)))
+    export.commit(written, **filters.build(written))
+    return export

@@ -1,5 +1,6 @@
 """Exports: what is on disk after stops, repeats, merges and repairs."""
 
+import json
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -7,13 +8,15 @@ from pathlib import Path
 import pytest
 
 from keyslice import Budget, Export, RangePlan, Slots, export_ranges, export_slots
+from keyslice.files import list_names
 from keyslice.jobs.replicas import repair_replica
-from keyslice.sinks import writers
+from keyslice.sinks import manifest, writers
 from keyslice.sinks.export import REMAINDER, VerificationError
 from keyslice.sinks.maintenance import expire, merge_changes, repair
 from keyslice.sinks.manifest import DataFile
 from keyslice.sinks.reshaping import compact, rebalance
 from keyslice.sources.live import scan_live
+from keyslice.workspace import shared_folder
 from tests.odd_tables import write_tables
 from tests.support import key_table, rows, table
 
@@ -255,3 +258,35 @@ def test_a_live_scan_ends_with_the_current_collection(spark, path):
     caught_up = scan_live(store, "k", ["store"], path)
     assert rows(caught_up.read(), "k", "store") == sorted(store.stored.items())
     assert len(set(caught_up.folders) - set(copy.folders)) == 1
+
+
+@pytest.mark.parametrize(("is_in_key_order", "n_scans"), [(False, 1), (True, 3)])
+def test_waves_share_one_scan_of_the_source(spark, documents, path, is_in_key_order, n_scans):
+    export_ranges(documents, "k", path, THREE_TASKS, stop_before=0)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    source = documents.mapInArrow(counting, DOCUMENT_SCHEMA)
+    options = {"partitions_per_commit": 1, "is_in_key_order": is_in_key_order}
+    export = export_ranges(source, "k", path, **options)
+    assert rows(export.read(), "k", "store", "note") == DOCUMENTS
+    assert n_read.value == n_scans * len(DOCUMENTS)
+    assert not [name for name in list_names(spark, shared_folder(spark)) if "waves" in name]
+
+
+def test_a_commit_records_only_what_it_changes(spark, documents, path, monkeypatch):
+    monkeypatch.setattr(manifest, "RECORDS_PER_FULL_ONE", 5)
+    export = export_ranges(documents, "k", path, THREE_TASKS, partitions_per_commit=1)
+    for replaced in (export.folders[:1], [], export.folders[2:]):
+        export.commit([], replacing=replaced, note=len(replaced))
+        reopened = Export(spark, path)
+        assert (reopened.folders, reopened.plan) == (export.folders, export.plan)
+        assert reopened.progress == {"pending": 0, "note": len(replaced)}
+    records = [json.loads(file.read_text()) for file in sorted(Path(path).glob("manifest/*.json"))]
+    assert [len(record["folders"]) for record in records] == [0, 1, 1, 1, 0, 2, 0]
+    assert [number for number, record in enumerate(records) if "plan" in record] == [0, 5]
+    assert rows(reopened.read(), "k") == [("d",), ("e",)]
