@@ -30,6 +30,12 @@ def bound_above(key: Column) -> Column:
     return F.when((key != "") & (following <= LAST_CODE_POINT), from_code_point(character))
 
 
+def after_prefix(prefix: Column) -> Column:
+    """Return the smallest text above all that start with ``prefix``; null if there is none."""
+    stem = F.rtrim(prefix, F.lit(chr(LAST_CODE_POINT)))
+    return F.concat(F.left(stem, F.length(stem) - 1), bound_above(F.right(stem, F.lit(1))))
+
+
 def shared_length_sql(left: str, right: str) -> str:
     """Return SQL that counts the leading code points that two strings share, null if either is.
 

@@ -1,26 +1,40 @@
-"""Streams that watch a range plan drift, and that keep a fresh one ready."""
+"""Streams that watch a range plan drift, and that keep a fresh one ready.
+
+A batch costs what it changes: it works from its own rows and a summary of the size of the plan.
+"""
 
 from __future__ import annotations
 
+import math
+import operator
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyslice.functions.keys import string_key
-from keyslice.operators.balance import plan_ranges
-from keyslice.operators.changes import latest_changes
+from keyslice.functions.text import after_prefix, shared_prefix
+from keyslice.operators.balance import leaves_of_counts, pack_leaves, stand_ins
 from keyslice.operators.joins import Lookup
+from keyslice.operators.range_sets import RangeSet, assign_ranges
 from keyslice.plans import Budget
 from keyslice.sinks.export import Export
 from keyslice.streaming.feed import FeedJob, distinct_changes
-from keyslice.streaming.results import RunningTotals, Snapshots
+from keyslice.streaming.liveness import liveness_flips
+from keyslice.streaming.results import KeyCounts, Snapshots
+from keyslice.workspace import materialize
+
+# The most key ranges that one read asks the source to skip to.
+_PUSHED_RANGES = 64
 
 
 class PlanAuditor(FeedJob):
     """Keeps count of the live keys in each partition of a plan.
 
-    Each batch notes the keys that it brought to life (+1) or deleted (-1), and moves the counts by
-    just these.
+    The stream's state tells which keys a batch brought to life or deleted, and the last audit is
+    moved by just these. Only a key that is new to the feed is looked up, once, in the baseline.
 
     Args:
         baseline: A range export of the documents' ids from before the feed. It holds the plan.
@@ -29,7 +43,6 @@ class PlanAuditor(FeedJob):
     def __init__(self, baseline: Export, path: str) -> None:
         super().__init__(baseline.spark, path)
         self._baseline = baseline
-        self._flips = RunningTotals(self.spark, f"{path}/flips", "key_value string", ["n_rows"])
         schema = "partition_id int, expected long, actual long, is_equal boolean, oversized boolean"
         self._audits = Snapshots(self.spark, f"{path}/audit", schema)
 
@@ -38,27 +51,23 @@ class PlanAuditor(FeedJob):
         return self._audits.read()
 
     def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        key = self._baseline.key
-        states = latest_changes(changes, key, []).select(
-            F.col(key).alias("key_value"), F.expr("if(change_type = 'delete', 0L, 1L) AS n_rows")
-        )
-        return states.writeStream.outputMode("update").foreachBatch(self._audit)
+        return liveness_flips(changes, self._baseline.key).writeStream.foreachBatch(self._audit)
 
     def _audit(self, batch: DataFrame, batch_id: int) -> None:
-        now, plan = Lookup(batch, ["key_value"]), self._baseline.plan
-        files = self._baseline.files_for(now.table.select("key_value"))
-        planned = self._baseline.read_from(files).select(self._baseline.key, F.lit(1))
-        before = now.semi_join(self._flips.parts(batch_id - 1).union(planned))
-        difference = before.withColumn("n_rows", -F.col("n_rows")).union(now.table)
-        self._flips.publish(difference, batch_id)
-
-        flips = self._flips.added(batch_id)
+        flips, baseline, plan = materialize(batch), self._baseline, self._baseline.plan
+        newcomers = Lookup(flips.where("is_first").select("key_value"), ["key_value"])
+        planned = baseline.read_from(baseline.files_for(newcomers.table))
+        # A newcomer stops counting as it was planned, and from now on counts as the feed says.
+        handed_over = newcomers.semi_join(planned.select(F.col(baseline.key).alias("key_value")))
+        steps = flips.selectExpr("key_value", "if(is_live, 1, if(is_first, 0, -1)) AS step")
+        steps = steps.union(handed_over.withColumn("step", F.lit(-1)))
+
         drift = self._audits.read(batch_id - 1).selectExpr("partition_id", "0", "actual - expected")
         audit = (
             plan.table(self.spark)
             .selectExpr("partition_id", "n_rows AS expected", "n_rows AS actual")
             .union(drift)
-            .union(plan.label(flips, "key_value").selectExpr("partition_id", "0", "n_rows"))
+            .union(plan.label(steps, "key_value").selectExpr("partition_id", "0", "step"))
             .groupBy("partition_id")
             .agg(F.sum("expected").alias("expected"), F.sum("actual").alias("actual"))
             .where(F.col("partition_id") < plan.count)
@@ -71,30 +80,65 @@ class PlanAuditor(FeedJob):
 class Replanner(FeedJob):
     """Publishes after each batch the range plan that balances all changes so far.
 
-    It plans from the stored counts per key, so no finished batch of the feed is read again.
+    It keeps the count of every leaf, and adds each batch to these. Leaves merge by their counts as
+    the target grows. Only a leaf that outgrows the target is reopened: its keys are read again from
+    the counts per key, which are stored in key order so that all others are skipped.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, budget: Budget = Budget()) -> None:
         super().__init__(spark, path)
         self._key, self._budget = key, budget
-        self._load = RunningTotals(spark, f"{path}/load", "key_value string", ["n_rows"])
-        schema = "partition_id int, min_key string, max_key string, n_rows long, oversized boolean"
-        self._plans = Snapshots(spark, f"{path}/plan", schema)
+        self._counts = KeyCounts(spark, f"{path}/counts")
+        spans = "min_key string, max_key string, n_rows long"
+        self._leaves = Snapshots(spark, f"{path}/leaves", spans)
+        partitions = f"partition_id int, {spans}, oversized boolean"
+        self._plans = Snapshots(spark, f"{path}/plan", partitions)
 
     def result(self) -> DataFrame:
         """Return ``partition_id``, ``min_key``, ``max_key``, ``n_rows`` and ``oversized``."""
         return self._plans.read()
 
+    def replan(self, keys: DataFrame, batch_id: int) -> None:
+        """Add a batch with a ``key`` per change, and publish the plan. The stream calls this."""
+        self._counts.publish(keys, batch_id)
+        spans = materialize(_grown(self._leaves.read(batch_id - 1), self._counts.added(batch_id)))
+        target = self._budget.target(spans.agg(F.sum("n_rows")).first()[0] or 0)
+        is_outgrown = F.expr(f"n_rows > {target} AND min_key != max_key")
+        counts = stand_ins(spans.where(~is_outgrown))
+        if (reopened := self._reopen(spans.where(is_outgrown), batch_id)) is not None:
+            counts = counts.union(reopened)
+        leaves = materialize(leaves_of_counts(counts, self._budget))
+        self._leaves.publish(leaves.select("min_key", "max_key", "n_rows"), batch_id)
+        self._plans.publish(pack_leaves(leaves).drop("target", "weight"), batch_id)
+
     def _writer(self, changes: DataFrame) -> DataStreamWriter:
         key = string_key(changes, self._key)
-        counted = distinct_changes(changes.where(key.isNotNull())).select(
-            key.alias("key_value"), F.lit(1).alias("n_rows")
-        )
-        return counted.writeStream.foreachBatch(self._replan)
-
-    def _replan(self, batch: DataFrame, batch_id: int) -> None:
-        self._load.publish(batch, batch_id)
-        load = self._load.parts(batch_id)
-        plan = plan_ranges(load, "key_value", self._budget, weight=F.col("n_rows"))
-        columns = ("partition_id", "min_key", "max_key", "weight AS n_rows", "oversized")
-        self._plans.publish(plan.selectExpr(*columns), batch_id)
+        keys = distinct_changes(changes.where(key.isNotNull())).select(key.alias("key"))
+        return keys.writeStream.foreachBatch(self.replan)
+
+    def _reopen(self, spans: DataFrame, batch_id: int) -> DataFrame | None:
+        """Read the counts of the keys in some spans, which are fewer than the budget's tasks."""
+        ends = sorted(spans.select("min_key", "max_key").collect())
+        if not ends:
+            return None
+        key, runs = F.col("key"), batched(ends, math.ceil(len(ends) / _PUSHED_RANGES))
+        is_near = reduce(operator.or_, (key.between(run[0][0], run[-1][1]) for run in runs))
+        ranges = spans.selectExpr("min_key range_id", "min_key lo", "max_key || char(0) hi")
+        inside = assign_ranges(self._counts.read(batch_id).where(is_near), "key", ranges)
+        return materialize(inside.select("key", "n_rows"))
+
+
+def _grown(leaves: DataFrame, added: DataFrame) -> DataFrame:
+    """Add counts of keys to the leaves whose shared prefix they have. Others become spans alone."""
+    lo = shared_prefix("min_key", "max_key")
+    hi = F.when(F.expr("min_key = max_key"), F.expr("lo || char(0)"))
+    ranges = leaves.select("*", F.col("min_key").alias("range_id"), lo.alias("lo"))
+    ranges = materialize(ranges.withColumn("hi", hi.otherwise(after_prefix(F.col("lo")))))
+    placed = RangeSet(ranges).cover(added, "key")
+    return (
+        ranges.select("range_id", "min_key", "max_key", "n_rows")
+        .union(placed.selectExpr("coalesce(range_id, key)", "key", "key", "n_rows"))
+        .groupBy("range_id")
+        .agg(F.min("min_key"), F.max("max_key"), F.sum("n_rows"))
+        .toDF("range_id", *leaves.columns)
+    )

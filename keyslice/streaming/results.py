@@ -18,6 +18,8 @@ from keyslice.functions.literals import empty_table
 
 # Running totals that have grown to this many folders are rewritten as one.
 MAX_FOLDERS = 32
+# Key counts merge whenever this many folders have the counts of equally many batches.
+FOLDERS_PER_TIER = 8
 
 
 class Snapshots:
@@ -39,6 +41,10 @@ class Snapshots:
         """Read the table as of a batch, by default the last. Before batch 0 it is empty."""
         return self._read_folders(self._folders(batch_id))
 
+    def added(self, batch_id: int) -> DataFrame:
+        """Read just the rows that one batch stored."""
+        return self._read_folders(self._folders(batch_id)[-1:])
+
     def _folders(self, batch_id: int | None) -> list[str]:
         number = self._journal.last_number() if batch_id is None else batch_id
         return self._journal.read(number) if number >= 0 else []
@@ -79,10 +85,6 @@ class RunningTotals(Snapshots):
         """Read the rows that add up to the totals, which spares a shuffle where they suffice."""
         return super().read(batch_id)
 
-    def added(self, batch_id: int) -> DataFrame:
-        """Read what one batch added to each group."""
-        return self._read_folders(self._folders(batch_id)[-1:])
-
     def _add_up(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self._sums)
         is_not_zero = " OR ".join(f"{name} != 0" for name in self._sums)
@@ -93,3 +95,27 @@ class RunningTotals(Snapshots):
         if len(earlier) >= MAX_FOLDERS:
             earlier = super()._store(self.read(batch_id - 1), batch_id - 1)
         return earlier + super()._store(self._add_up(rows), batch_id)
+
+
+class KeyCounts(Snapshots):
+    """The ``n_rows`` of each ``key``, in folders in key order whose counts add up.
+
+    A batch publishes a row per occurrence of a key. Folders merge in tiers, so the number of times
+    that a count is rewritten, like the number of folders, grows with the logarithm of the batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "key string, n_rows long")
+
+    def _store(self, rows: DataFrame, batch_id: int) -> list[str]:
+        folders, full_tiers = self._folders(batch_id - 1), 0
+        while batch_id and batch_id % FOLDERS_PER_TIER ** (full_tiers + 1) == 0:
+            full_tiers += 1
+        if full_tiers:
+            merging = slice(-1 - full_tiers * (FOLDERS_PER_TIER - 1), None)
+            folders[merging] = self._store_sums(self._read_folders(folders[merging]), batch_id - 1)
+        return folders + self._store_sums(rows.withColumn("n_rows", F.lit(1)), batch_id)
+
+    def _store_sums(self, counts: DataFrame, batch_id: int) -> list[str]:
+        sums = counts.groupBy("key").agg(F.sum("n_rows").alias("n_rows"))
+        return super()._store(sums.orderBy("key"), batch_id)

@@ -1,5 +1,6 @@
 """Streams under late and repeated changes, restarts, and batches that Spark has to run again."""
 
+import random
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -13,9 +14,11 @@ from keyslice.operators.range_sets import RangeSet
 from keyslice.streaming import results
 from keyslice.streaming.copies import ChangeRouter, CopyUpdater
 from keyslice.streaming.feed import read_feed
+from keyslice.streaming.liveness import liveness_flips
 from keyslice.streaming.monitors import DailyHotKeys, RangeLoad, SlotCounts
 from keyslice.streaming.planning import PlanAuditor, Replanner
-from tests.support import rows, table
+from tests import brute_force
+from tests.support import damage, rows, table
 
 NOON = datetime(2026, 1, 1, 12)
 TWO_TASKS = Budget.of_tasks(2)
@@ -149,3 +152,68 @@ def test_state_has_the_chosen_partitions_or_those_of_the_session(spark, tmp_path
     job.start(changes, state_partitions=chosen).awaitTermination()
     assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == expected
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_state_emits_only_flips(spark, tmp_path):
+    deliveries = [
+        [(5, "a", "delete"), (4, "a", "insert"), (6, "b", "insert")],
+        [(1, "a", "insert"), (5, "a", "delete"), (7, "b", "replace")],
+        [(8, "a", "insert"), (9, "b", "delete"), (10, "b", "insert")],
+    ]
+    emitted = []
+    for delivery in deliveries:
+        changes = table(spark, CHANGE_SCHEMA, [change(*each, store=None) for each in delivery])
+        changes.write.mode("append").parquet(f"{tmp_path}/inbox")
+        flips = liveness_flips(read_feed(spark, f"{tmp_path}/inbox", CHANGE_SCHEMA), "_id")
+        writer = flips.writeStream.foreachBatch(lambda batch, _: emitted.append(rows(batch)))
+        writer = writer.trigger(availableNow=True)
+        writer.start(checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert emitted == [[("a", False, True), ("b", True, True)], [], [("a", True, False)]]
+
+
+def test_an_audit_of_known_keys_reads_neither_earlier_batches_nor_the_baseline(
+    spark, receipts, tmp_path
+):
+    baseline = export_ranges(receipts.select("_id"), "_id", f"{tmp_path}/ids", TWO_TASKS)
+    for number, (change_type, actual) in enumerate([("delete", 1), ("insert", 2), ("delete", 1)]):
+        delivery = table(spark, CHANGE_SCHEMA, [change(number, "a", change_type, None)])
+        delivery.write.mode("append").parquet(f"{tmp_path}/inbox")
+        job = PlanAuditor(baseline, f"{tmp_path}/job")
+        feed = read_feed(spark, f"{tmp_path}/inbox", CHANGE_SCHEMA)
+        job.start(feed, state_partitions=1).awaitTermination()
+        assert rows(job.result(), "partition_id", "actual") == [(0, actual), (1, 2)]
+        for file in tmp_path.rglob("*.parquet"):
+            if f"audit/batch-{number}-" not in str(file):
+                damage(file)
+
+
+def test_every_published_plan_is_that_of_all_changes_so_far(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(results, "FOLDERS_PER_TIER", 2)
+    rng, letters, seen = random.Random(3), "ab\0\U0010ffff", []
+    job = Replanner(spark, str(tmp_path), "_id", Budget.of_tasks(5))
+    batches = [("", 9), ("", 0), (letters[-1], 30), ("a", 9), ("", 200)]
+    for batch_id, (stem, count) in enumerate(batches):
+        keys = [stem + "".join(rng.choices(letters, k=rng.randrange(5))) for _ in range(count)]
+        job.replan(table(spark, "key string", zip(keys)), batch_id)
+        seen += [(key, 1) for key in keys]
+        assert [row[:4] for row in rows(job.result())] == [p[:4] for p in brute_force.plan(seen, 5)]
+
+
+def test_replanning_reads_earlier_counts_only_for_a_leaf_that_has_outgrown(spark, tmp_path):
+    job = Replanner(spark, str(tmp_path), "_id", TWO_TASKS)
+    job.replan(table(spark, "key string", zip(["a1", "a2", "b1", "b2", "c1", "c2"])), 0)
+    for file in tmp_path.glob("counts/*/*.parquet"):
+        damage(file)
+    job.replan(table(spark, "key string", zip(["a3", "d"])), 1)
+    assert rows(job.result(), "min_key", "n_rows") == [("a1", 3), ("b1", 4), ("d", 1)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        job.replan(table(spark, "key string", zip(["a4", "a5", "a6"])), 2)
+
+
+def test_key_counts_merge_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(results, "FOLDERS_PER_TIER", 3)
+    counts = results.KeyCounts(spark, str(tmp_path))
+    for batch_id in range(14):
+        counts.publish(table(spark, "key string", [("k",)]), batch_id)
+    assert rows(counts.read(), "n_rows") == [(1,), (1,), (3,), (9,)]
+    assert rows(counts.read(8), "n_rows") == [(1,), (1,), (1,), (3,), (3,)]
