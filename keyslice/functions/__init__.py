@@ -1 +1 @@
-"""Row-level building blocks, all made of built-in Spark expressions."""
+"""Row-level building blocks, nearly all made of built-in Spark expressions."""

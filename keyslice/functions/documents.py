@@ -6,23 +6,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.functions.oversized import oversized_fields
+from keyslice.workspace import materialize
 
 # Spark's parser refuses a thousand digits, a thousand levels, and very long names and strings.
 _ALWAYS_WITHIN_LIMITS_BYTES = 1000
+# Spark keeps a number exact unless it has an exponent or over 38 digits. This finds all of those.
+_NO_DECIMAL = r":\s*+-?(?:[0-9.]++[eE]|[0-9.]{39})"
+_FIELDS = "map<string, variant>"
 
 
-def with_fields(lines: DataFrame, name: str, text: str) -> DataFrame:
+def with_fields(lines: DataFrame, name: str, text: str, exact_numbers: bool = False) -> DataFrame:
     """Add column ``name``: the top-level fields of each line's document, or null if it has none.
 
-    It maps case-sensitive names to variants. The rare line that may have failed only for the limits
-    of Spark's parser gets a second look, after which its nested values are empty.
+    It maps case-sensitive names to variants. The rare lines that may have failed only for the
+    limits of Spark's parser are first stored apart. They alone get a second look in Python, after
+    which their nested values are empty.
+
+    Args:
+        exact_numbers: Also look again where Spark has rounded a top-level number to a double, so
+            that ``json_decimal`` and ``json_integer`` decide as they would from all its digits.
     """
-    line, parsed = F.col(text), F.col(name)
+    line = F.col(text)
+    fields = parse_document(line).cast(_FIELDS)
     is_long = F.octet_length(line) > _ALWAYS_WITHIN_LIMITS_BYTES
-    is_braced = line.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
-    doubtful = F.when(parsed.isNull() & is_long & is_braced, line)
-    first_look = lines.withColumn(name, parse_document(line).cast("map<string, variant>"))
-    return first_look.withColumn(name, F.coalesce(parsed, oversized_fields(doubtful)))
+    failed = F.when(is_long & line.rlike(r"(?s)\A\s*+\{.*\}\s*+\z"), line)
+    is_doubtful = failed.isNotNull() & parse_document(failed).isNull()
+    if exact_numbers:
+        values = F.map_values(parse_document(F.when(line.rlike(_NO_DECIMAL), line)).cast(_FIELDS))
+        is_doubtful |= F.exists(values, lambda value: F.schema_of_variant(value) == "DOUBLE")
+    doubtful = materialize(lines.where(is_doubtful))
+    if doubtful.isEmpty():
+        return lines.withColumn(name, fields)
+    plain = lines.where(~is_doubtful.eqNullSafe(True)).withColumn(name, fields)
+    return plain.union(doubtful.withColumn(name, oversized_fields(line)))
 
 
 def parse_document(text: Column) -> Column:
@@ -55,15 +71,14 @@ def json_string(value: Column) -> Column:
 
 def json_decimal(value: Column, precision: int, scale: int) -> Column:
     """Round a JSON number, halves away from zero. Other values and overflows give null."""
-    rounded = value.cast("string").try_cast(f"decimal({precision}, {scale})")
+    rounded = F.to_json(value).try_cast(f"decimal({precision}, {scale})")
     return F.when(json_kind(value) == "number", rounded)
 
 
 def json_integer(value: Column) -> Column:
     """Return the 32-bit integer that a JSON number equals, as 3.0 does, else null."""
-    exact = json_decimal(value, 38, 28)
-    whole = exact.try_cast("int")
-    return F.when((exact == whole) & (value.try_cast("double") == whole), whole)
+    digits = F.regexp_extract(F.to_json(value), r"\A(-?[0-9]+)(\.0*)?\z", 1)
+    return digits.try_cast("int")
 
 
 def json_utc_time(value: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from decimal import ROUND_05UP, Context, Decimal
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,6 +25,7 @@ _TOKEN = re.compile(
     re.VERBOSE,
 )
 _CLOSERS = {"{": "}", "[": "]"}
+_MAX_DIGITS = 38
 
 
 def oversized_fields(line: Column) -> Column:
@@ -78,11 +80,27 @@ def _top_level_fields(line: str) -> list[tuple[str, dict]] | None:
 def _shallow_value(kind: str, text: str) -> dict[str, str]:
     if kind == "string":
         return {"string": _decoded(text)}
-    if kind == "number" and len(text) > 100:
-        return {"json": repr(float(text)).replace("inf", "1e999")}
+    if kind == "number":
+        return {"json": _fitted_number(text)}
     return {"json": text + _CLOSERS.get(text, "")}
 
 
+def _fitted_number(text: str) -> str:
+    """Write a number with at most 38 digits and no exponent, unless it is too large for that.
+
+    If digits are cut off, the last one left is never 0 or 5. So rounding the result to fewer places
+    gives what rounding the number would, and the result is whole only if the number is.
+    """
+    mantissa, _, exponent = text.lower().partition("e")
+    reach = len(mantissa) + _MAX_DIGITS
+    number = Decimal(f"{mantissa}e{int(max(-reach, min(Decimal(exponent or 0), reach)))}")
+    whole_digits = max(number.adjusted() + 1, 1) if number else 1
+    if whole_digits > _MAX_DIGITS:
+        return repr(float(number)).replace("inf", "1e999")
+    last_place = Decimal(f"1e{whole_digits - _MAX_DIGITS}")
+    return f"{number.quantize(last_place, ROUND_05UP, Context(_MAX_DIGITS)):f}"
+
+
 def _decoded(string: str) -> str:
     """Decode a JSON string. A lone surrogate becomes a question mark, as it does in Spark."""
     return json.loads(string).encode(errors="replace").decode()

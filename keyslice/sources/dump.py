@@ -53,7 +53,7 @@ def judge_lines(
         ELSE 'not_string'
     END"""
     return (
-        with_fields(lines, "__document", text)
+        with_fields(lines, "__document", text, exact_numbers=bool(columns))
         .withColumns(extracted | {"__value": F.col("__document")[field]})
         .withColumn("__kind", json_kind(F.col("__value")))
         .withColumn("verdict", F.expr(verdict))

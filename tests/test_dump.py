@@ -4,13 +4,14 @@ import json
 import random
 from datetime import datetime
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 
 from keyslice import Slots
 from keyslice.jobs.dumps import RECEIPT_COLUMNS
 from keyslice.sources.dump import judge_lines, key_type_census, load_dump_by_slots, migrate_dump
-from tests.support import rows, table
+from tests.support import physical_plan, rows, table
 
 VALUES = [
     *('"a"', '""', '"\\u00e9\\n\\/\\u0000"', "null", "true", "{}", '{"_id":"inner"}'),
@@ -106,3 +107,29 @@ def test_migration_keeps_last_versions_and_types_only_what_is_valid(spark, tmp_p
     assert rows(export.read(), "line_id", "body") == list(enumerate(bodies))[1:8]
     quarantine = spark.read.parquet(f"{tmp_path}/lines/area=quarantine")
     assert rows(quarantine, "line_id", "verdict") == [(8, "malformed"), (9, "not_string")]
+
+
+NUMBERS = [
+    *("3.00000000000000000000000000000001", "1e-400", "1.00499999999999999999e0", "1.005e0"),
+    *("3." + "0" * 60, "3." + "0" * 60 + "1", "2." + "9" * 1500, "0." + "0" * 1500 + "7e1501"),
+    *("-1.00" + "4" + "9" * 50, "-0e5", "0.0", "-0.004", "2147483647e0", "21474836.48e2", "1e38"),
+    *("1" + "0" * 37, "1" + "0" * 50 + "e-49", "5e-" + "9" * 30, "5e" + "9" * 30, "0.000000001"),
+]
+
+
+def test_numbers_are_typed_from_all_their_digits(spark):
+    def expected(text):
+        number = Fraction(text.replace("9" * 30, "999") if "e" in text[:3] else text)
+        cents = int(number * 100 + Fraction(1 if number > 0 else -1, 2))
+        store = str(number) if number.denominator == 1 and abs(number) < 2**31 else None
+        return store, Decimal(cents) / 100 if abs(cents) < 10**12 else None
+
+    bodies = [f'{{"_id": "a", "storeId": {n}, "x": [1e3], "amount":{n}}}' for n in NUMBERS]
+    lines = table(spark, "n int, body string", enumerate(bodies))
+    found = rows(judge_lines(lines, "_id", columns=RECEIPT_COLUMNS), "n", "store_id", "amount")
+    assert found == [(place, *expected(text)) for place, text in enumerate(NUMBERS)]
+
+
+def test_ordinary_lines_never_pass_through_python(spark):
+    lines = table(spark, "body string", [('{"_id": "1e5", "amount": 1.5}',), ("{" + "x" * 2000,)])
+    assert "Python" not in physical_plan(judge_lines(lines, "_id", columns=RECEIPT_COLUMNS))
