@@ -21,24 +21,40 @@ from keyslice.operators.skew import hot_keys
 from keyslice.operators.slots import number_slots
 from keyslice.plans import Budget, RangePlan, Slots
 from keyslice.plans.options import OptionError
-from keyslice.sinks.export import Export
-from keyslice.sinks.writers import export_ranges, export_slots
+from keyslice.sinks.backup import Backup, back_up
+from keyslice.sinks.export import Export, VerificationError
+from keyslice.sinks.ordered import store_in_key_order
+from keyslice.sinks.range_table import PlanMismatchError, RangeTable
+from keyslice.sinks.writers import export_ranges, export_slots, export_unseen
 from keyslice.sources.configured import load_configured, scan_configured
 from keyslice.sources.jdbc import scan_jdbc
-from keyslice.sources.pushed import KeyedFiles, scan_pushed, store_in_key_order
+from keyslice.sources.parquet import ParquetSource, TimeFolders
+from keyslice.sources.pushed import scan_pushed
+from keyslice.sources.snapshots import PinnedRead, Snapshot, SnapshotError, pin_version
+from keyslice.sources.statistics import SourceStatistics
 
 __all__ = [
+    "Backup",
     "Budget",
     "Export",
-    "KeyedFiles",
     "LayoutError",
     "NullKeyError",
     "OptionError",
+    "ParquetSource",
+    "PinnedRead",
+    "PlanMismatchError",
     "PlanReport",
     "RangePlan",
+    "RangeTable",
     "Slots",
+    "Snapshot",
+    "SnapshotError",
+    "SourceStatistics",
+    "TimeFolders",
+    "VerificationError",
     "assign_ranges",
     "audit_ranges",
+    "back_up",
     "balanced_plan",
     "close_gaps",
     "common_prefix",
@@ -47,6 +63,7 @@ __all__ = [
     "covering_range",
     "export_ranges",
     "export_slots",
+    "export_unseen",
     "filter_key_equals",
     "filter_key_range",
     "filter_match",
@@ -55,6 +72,7 @@ __all__ = [
     "load_configured",
     "number_slots",
     "pack_ranges",
+    "pin_version",
     "plan_ranges",
     "prefix_histogram",
     "range_counts",

@@ -1,4 +1,4 @@
-"""The command line: count, plan, report on or export a collection as an option map describes it."""
+"""The command line: read, plan or export a collection by an option map; pin, back up, restore."""
 
 from __future__ import annotations
 
@@ -9,22 +9,25 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from keyslice.operators.balance import plan_ranges
 from keyslice.operators.buckets import NullKeyError
-from keyslice.operators.filters import filter_match
 from keyslice.operators.report import PlanReport
 from keyslice.operators.scan import LayoutError
-from keyslice.operators.slots import number_slots
-from keyslice.plans import Slots
+from keyslice.plans import Budget, Slots
 from keyslice.plans.options import (
+    DEFAULT_KEY,
     OPTION_NAMES,
     SOURCE_OPTION_NAMES,
     OptionError,
     ReadOptions,
     SourceOptions,
 )
-from keyslice.sinks.writers import export_ranges, export_slots
-from keyslice.sources.configured import load_configured, open_source
+from keyslice.sinks.backup import Backup, back_up
+from keyslice.sinks.export import VerificationError
+from keyslice.sinks.writers import export_ranges, export_slots, export_unseen
+from keyslice.sources.configured import ConfiguredSource
+from keyslice.sources.parquet import ParquetSource
+from keyslice.sources.snapshots import SnapshotError, pin_version
+from keyslice.sources.tables import Collections
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,22 +35,50 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:
-        options = _option_map(arguments)
-        source = SourceOptions.parse(options)
-        spark, read = SparkSession.builder.getOrCreate(), source.read
-        if arguments.command == "count":
-            print(load_configured(spark, options).count())
-            return
-        rows = filter_match(open_source(spark, source), source.match)
-        if arguments.command == "plan":
-            plan = number_slots if isinstance(read.strategy, Slots) else plan_ranges
-            _print_rows(plan(rows, read.key, read.strategy).orderBy("partition_id"))
-        elif arguments.command == "report":
-            _print_report(rows, read)
-        else:
-            _export(rows, read, arguments.to)
+        arguments.run(arguments)
     except (OptionError, NullKeyError, LayoutError, AnalysisException) as error:
         parser.error(str(error))
+    except (SnapshotError, VerificationError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.getOrCreate()
+
+
+def _read(arguments: argparse.Namespace) -> None:
+    options = SourceOptions.parse(_option_map(arguments))
+    source = ConfiguredSource(_session(), options)
+    if arguments.command == "count":
+        print(source.scan().count())
+    elif arguments.command == "plan":
+        _print_rows(source.plan_table().orderBy("partition_id"))
+    elif arguments.command == "report":
+        _print_report(source.rows, options.read)
+    else:
+        _export(source.rows, options.read, arguments.to, arguments.unseen)
+
+
+def _pin(arguments: argparse.Namespace) -> None:
+    print(pin_version(ParquetSource(_session(), arguments.path)))
+
+
+def _back_up(arguments: argparse.Namespace) -> None:
+    stored = Collections(_session(), arguments.tables)
+    if unknown := sorted(set(arguments.collections) - set(stored)):
+        raise OptionError(f"{arguments.tables} has no collections {unknown}")
+    sources = {name: stored[name] for name in arguments.collections}
+    backup = back_up(sources, arguments.to, arguments.key, Budget.of_tasks(arguments.tasks))
+    backup.prove(sources)
+    print(json.dumps(backup.sizes))
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    backup = Backup(_session(), arguments.path)
+    checked = {name: backup.restore(name) for name in backup.sizes}
+    for name, rows in checked.items():
+        rows.write.parquet(f"{arguments.to}/{name}.parquet")
+    print(json.dumps(backup.sizes))
 
 
 def _option_map(arguments: argparse.Namespace) -> dict[str, str]:
@@ -70,11 +101,14 @@ def _print_report(rows: DataFrame, read: ReadOptions) -> None:
     _print_rows(PlanReport(rows, read.key, read.strategy).table().orderBy("section", "entry_no"))
 
 
-def _export(rows: DataFrame, read: ReadOptions, path: str) -> None:
-    if isinstance(read.strategy, Slots):
-        export = export_slots(rows, read.key, read.strategy, path)
+def _export(rows: DataFrame, read: ReadOptions, path: str, only_unseen: bool) -> None:
+    if isinstance(read.strategy, Budget):
+        write = export_unseen if only_unseen else export_ranges
+        export = write(rows, read.key, path, read.strategy)
+    elif only_unseen:
+        raise OptionError("--unseen needs partitioner=ranges, by a unique key")
     else:
-        export = export_ranges(rows, read.key, path, read.strategy)
+        export = export_slots(rows, read.key, read.strategy, path)
     print(f"{export.n_rows} rows in {len(export.folders)} folders")
 
 
@@ -92,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--match", default="", help="a SQL condition that the rows must meet")
     names = ", ".join(OPTION_NAMES + SOURCE_OPTION_NAMES) + ", and any option of Spark's reader"
     common.add_argument("options", nargs="+", type=_option, metavar="NAME=VALUE", help=names)
+    common.set_defaults(run=_read)
     parser = argparse.ArgumentParser(prog="keyslice", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("count", parents=[common], help="read in slices and print the row count")
@@ -99,4 +134,20 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("report", parents=[common], help="print leaves and ranges, each recounted")
     export = commands.add_parser("export", parents=[common], help="write one folder per slice")
     export.add_argument("--to", required=True, help="the export to begin or to go on with")
+    export.add_argument("--unseen", action="store_true", help="add the rows not yet stored")
+
+    pin = commands.add_parser("pin", help="record a Parquet table's files, and print the version")
+    pin.add_argument("path", help="the table's folder")
+    pin.set_defaults(run=_pin)
+    backup = commands.add_parser("backup", help="write collections as JSON lines, and prove them")
+    backup.add_argument("--tables", required=True, help="folder of <collection>.parquet tables")
+    backup.add_argument("--to", required=True, help="the backup to begin or to finish")
+    backup.add_argument("--key", default=DEFAULT_KEY, help="their key (default: %(default)s)")
+    backup.add_argument("--tasks", type=int, default=Budget().tasks, help="that they share")
+    backup.add_argument("collections", nargs="+")
+    backup.set_defaults(run=_back_up)
+    restore = commands.add_parser("restore", help="check a backup, and write it as Parquet tables")
+    restore.add_argument("path", help="the backup")
+    restore.add_argument("--to", required=True, help="folder for the <collection>.parquet tables")
+    restore.set_defaults(run=_restore)
     return parser

@@ -20,7 +20,15 @@ OPTION_NAMES = (
     "highestNumber",
 )
 # Further options of a map that also says where the rows are. All others belong to Spark's reader.
-SOURCE_OPTION_NAMES = ("path", "format", "schema", "match", "pushdown")
+SOURCE_OPTION_NAMES = (
+    "path",
+    "format",
+    "schema",
+    "match",
+    "pushdown",
+    "statistics",
+    "pinnedVersion",
+)
 DEFAULT_KEY = "_id"
 
 
@@ -68,6 +76,8 @@ class SourceOptions:
         schema: The columns as DDL, if the format cannot tell them.
         match: A SQL condition that the rows must meet.
         pushdown: Whether the source evaluates each slice, instead of Spark shuffling the rows.
+        statistics: Whether ranges are planned from the source's statistics instead of a scan.
+        version: The pinned version of the source to read, if not the latest.
         reader_options: All options that are not ours, exactly as they were given.
     """
 
@@ -76,6 +86,8 @@ class SourceOptions:
     schema: str | None
     match: str | None
     pushdown: bool
+    statistics: bool
+    version: int | None
     reader_options: Mapping[str, str]
     read: ReadOptions
 
@@ -84,9 +96,10 @@ class SourceOptions:
         """Check an option map as ``ReadOptions.parse`` does. Its path names the collection."""
         given = _OptionMap(options)
         path, source_format = given.text("path"), given.text("format", "parquet")
-        pushdown = given.flag("pushdown")
-        if pushdown and source_format != "parquet":
-            raise OptionError(f"a {source_format} source cannot evaluate slices; only parquet can")
+        pushdown, statistics = given.flag("pushdown"), given.flag("statistics")
+        version = given.integer("pinnedVersion") if given.text("pinnedVersion", "") else None
+        if (pushdown or statistics or version is not None) and source_format != "parquet":
+            raise OptionError("only parquet sources offer pushdown, statistics and pinned versions")
         ours = {name.lower() for name in OPTION_NAMES + SOURCE_OPTION_NAMES}
         return cls(
             path,
@@ -94,6 +107,8 @@ class SourceOptions:
             schema=given.text("schema", "") or None,
             match=given.text("match", "") or None,
             pushdown=pushdown,
+            statistics=statistics,
+            version=version,
             reader_options={k: v for k, v in options.items() if k.lower() not in ours},
             read=ReadOptions.parse({"collection": path, **options}),
         )

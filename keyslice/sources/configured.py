@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from keyslice.functions.literals import constant_table
-from keyslice.operators.balance import balanced_plan
+from keyslice.operators.balance import balanced_plan, plan_ranges
 from keyslice.operators.buckets import NullKeyError
 from keyslice.operators.filters import Match, filter_match
 from keyslice.operators.scan import MAX_PARTITIONS, lay_out
-from keyslice.plans import Plan, Slots
+from keyslice.operators.slots import number_slots
+from keyslice.plans import Plan, RangePlan, Slots
 from keyslice.plans.options import OPTION_NAMES, OptionError, ReadOptions, SourceOptions
-from keyslice.sources.pushed import KeyedFiles, scan_pushed
+from keyslice.sources.parquet import ParquetSource
+from keyslice.sources.pushed import scan_pushed
+from keyslice.sources.snapshots import Snapshot
+from keyslice.sources.statistics import SourceStatistics
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +51,52 @@ def scan_configured(
     return lay_out(*_labelled(collections, ReadOptions.parse(options), match))
 
 
-def open_source(spark: SparkSession, source: SourceOptions) -> DataFrame:
-    """Open a source with its reader options, and raise ``OptionError`` unless it has the key."""
-    df = spark.read.options(**source.reader_options).load(source.path, source.format, source.schema)
-    return open_collection({source.read.collection: df}, source.read)
+class ConfiguredSource:
+    """The source that an option map names, opened with its reader options.
+
+    Attributes:
+        rows: Its matching rows.
+
+    Raises:
+        OptionError: unless it has the key.
+    """
+
+    def __init__(self, spark: SparkSession, options: SourceOptions) -> None:
+        self._options, self._key = options, options.read.key
+        path, settings = options.path, options.reader_options
+        if options.version is not None:
+            self._parquet = Snapshot(spark, path, options.version, options=settings)
+        elif options.format == "parquet":
+            self._parquet = ParquetSource(spark, path, options.schema, options=settings)
+        if options.format == "parquet":
+            rows = self._parquet.rows_near(options.match)
+        else:
+            rows = spark.read.options(**settings).load(path, options.format, options.schema)
+        open_collection({options.read.collection: rows}, options.read)
+        self.rows = filter_match(rows, options.match)
+
+    def plan(self) -> Plan:
+        """Return the slices of the strategy that the options name."""
+        strategy = self._options.read.strategy
+        return strategy if isinstance(strategy, Slots) else RangePlan.from_table(self.plan_table())
+
+    def plan_table(self) -> DataFrame:
+        """Return the slices with their rows, as ``plan_ranges`` or ``number_slots`` does."""
+        strategy = self._options.read.strategy
+        if isinstance(strategy, Slots):
+            return number_slots(self.rows, self._key, strategy)
+        if self._options.statistics:
+            statistics = SourceStatistics(self._parquet, self._key, self._options.match)
+            return statistics.plan_ranges(strategy)
+        return plan_ranges(self.rows, self._key, strategy)
+
+    def scan(self) -> DataFrame:
+        """Plan, and return each row in the partition that its ``partition_id`` names."""
+        plan = self.plan()
+        if self._options.pushdown:
+            return scan_pushed(self._parquet, self._key, plan, self._options.match)
+        place = plan.select if isinstance(plan, Slots) else plan.label
+        return lay_out(place(self.rows, self._key), plan)
 
 
 def load_configured(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
@@ -59,12 +105,7 @@ def load_configured(spark: SparkSession, options: Mapping[str, str]) -> DataFram
     Beside the partitioner's options, the map has those of ``SourceOptions`` and any that Spark's
     reader should get. The errors are those of ``scan_configured``.
     """
-    source = SourceOptions.parse(options)
-    df, read = open_source(spark, source), source.read
-    labelled, plan = _labelled({read.collection: df}, read, source.match)
-    if source.pushdown:
-        return scan_pushed(KeyedFiles.of(df, read.key, source.path), plan, source.match)
-    return lay_out(labelled, plan)
+    return ConfiguredSource(spark, SourceOptions.parse(options)).scan()
 
 
 def count_configured(
