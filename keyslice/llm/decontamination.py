@@ -1,37 +1,36 @@
 """Finding passages of test sets in a corpus, with an Aho-Corasick automaton over words.
 
-The words of the test sets are numbered, and the automaton reads each word as the three digits of
-its number. A text is translated so and scanned once, and the matches are mapped back to its
-characters.
+The words of the test sets are numbered, and all their windows are compiled into one ``Automaton``,
+which every executor maps into memory. A text is translated to these numbers and scanned once, and
+the matches are mapped back to its characters.
 """
 
 from __future__ import annotations
 
-import math
 import string
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyslice.llm.arrays import bounds_of, covered, struct_lists, true_runs
-from keyslice.llm.rows import Columns, limit_arrow_batches, pin, text_function, unwrap, wrap
+from keyslice.files import publish_bytes, qualified
+from keyslice.llm.arrays import bounds_of, covered, owners_of, ranges, struct_lists, true_runs
+from keyslice.llm.automaton import UNKNOWN, Automaton
+from keyslice.llm.rows import Columns, limit_arrow_batches, text_function, unwrap, wrap
 from keyslice.llm.scratch import Scratch
 from keyslice.llm.texts import ALPHANUMERIC, Texts, Words
-from keyslice.workspace import materialize
+from keyslice.workspace import scratch_folder
 
 _WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPANS = "array<struct<start:int,end:int,first_word:int,n_words:int>>"
 _FINDINGS = f"n_words long, hit_spans {_SPANS}, item_ids array<string>"
 _BLOCK_BYTES = 2**21
-_DIGITS = 3
-_DIGIT_BITS = 7
 
 
 def find_contamination(
@@ -41,7 +40,7 @@ def find_contamination(
     *,
     window_words: int = 13,
     min_hit_percent: int = 5,
-    automaton_bytes: int = 8 * 2**20,
+    max_item_words: int = 10_000_000,
 ) -> DataFrame:
     """Find where each whole text repeats ``window_words`` consecutive words of a test item.
 
@@ -63,92 +62,73 @@ def find_contamination(
     Args:
         items: An ``item_id`` and the ``fields``, such as a question and its answer. Each field is
             matched on its own.
-        automaton_bytes: The most windows, by their size, that are sent to the tasks at once. The
-            automaton takes about 15 times as much. Larger test sets get several passes.
+        max_item_words: A guard on the size of the automaton, which takes up to 24 bytes times
+            ``window_words`` for each word of the items, and thrice that while it is built.
+
+    Raises:
+        ValueError: before anything is fetched, if the items have more words than that.
     """
-    limit_arrow_batches(docs.sparkSession)
-    context = docs.sparkSession.sparkContext
-    rows = wrap(docs).select(
-        "row", F.array().cast(_SPANS).alias("hit_spans"), F.array().alias("item_ids")
-    )
-    with Scratch(docs.sparkSession, "decontamination") as scratch:
-        windows = scratch.store(_windows(items, fields, window_words))
-        n_passes = max(1, math.ceil(windows.n_bytes / automaton_bytes))
-        for pass_no in range(n_passes):
-            due = F.pmod(F.xxhash64("window", "item_id"), F.lit(n_passes)) == pass_no
-            matcher = context.broadcast(_build_matcher(windows.df.where(due).toArrow()))
-            rows = _scan(materialize(rows) if pass_no else rows, matcher)
+    spark = docs.sparkSession
+    limit_arrow_batches(spark)
+    with Scratch(spark, "decontamination") as scratch:
+        worded = scratch.store(_worded_items(items, fields), n_words=F.sum(F.size("words")))
+        if (n_words := worded.measures["n_words"] or 0) > max_item_words:
+            raise ValueError(f"the items have {n_words} words: raise max_item_words if they fit")
+        scan = partial(_scan_block, *_ship_automaton(spark, worded.df.toArrow(), window_words))
+    found = text_function(scan, _FINDINGS, _BLOCK_BYTES)(F.col("text"))
+    rows = wrap(docs).select("row", found.alias("found")).select("row", "found.*")
     n_hit = F.aggregate("hit_spans.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
     return unwrap(
         rows,
         "n_words",
         "hit_spans",
         n_hit=n_hit,
-        item_ids=F.sort_array("item_ids"),
+        item_ids=F.sort_array(F.array_compact("item_ids")),
         contaminated=(n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words")),
     )
 
 
-def _windows(items: DataFrame, fields: Sequence[str], width: int) -> DataFrame:
-    def words_of(text: Column) -> Column:
-        lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-        return F.regexp_extract_all(lower, F.lit(_WORD_PATTERN), 0)
-
+def _worded_items(items: DataFrame, fields: Sequence[str]) -> DataFrame:
     texts = items.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
-    worded = pin(texts, "item_id", words=words_of(F.col("text"))).where(F.size("words") > 0)
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    windows = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, width), " "))
-    return worded.select(F.explode(windows).alias("window"), "item_id").distinct()
-
-
-def _build_matcher(windows: pa.Table) -> tuple[pa.Array, ahocorasick.Automaton]:
-    """Return the vocabulary, and an automaton that gives each window's width and item ids."""
-    words = pc.split_pattern(windows["window"].combine_chunks(), " ")
-    numbered, bounds = words.flatten().dictionary_encode(), words.offsets.to_pylist()
-    if len(numbered.dictionary) >= 2 ** (_DIGITS * _DIGIT_BITS):
-        raise ValueError("too many different words for one automaton: lower automaton_bytes")
-    spelled, automaton = _spell(numbered.indices), ahocorasick.Automaton()
-    for start, end, item_id in zip(bounds, bounds[1:], windows["item_id"].to_pylist()):
-        window = spelled[_DIGITS * start : _DIGITS * end]
-        if window not in automaton:
-            automaton.add_word(window, (end - start, []))
-        if item_id is not None:
-            automaton.get(window)[1].append(item_id)
-    automaton.make_automaton()
-    return numbered.dictionary.cast(pa.large_binary()), automaton
-
-
-def _scan(rows: DataFrame, matcher: Broadcast) -> DataFrame:
-    scan = text_function(partial(_scan_block, matcher), _FINDINGS, _BLOCK_BYTES)
-    return rows.withColumn("found", scan(F.col("row.text"), "hit_spans")).select(
-        "row",
-        "found.n_words",
-        "found.hit_spans",
-        F.array_union("item_ids", "found.item_ids").alias("item_ids"),
-    )
-
-
-def _scan_block(matcher: Broadcast, texts: Texts, earlier_spans: pa.ListArray) -> Columns:
-    vocabulary, automaton = matcher.value
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.regexp_extract_all(lower, F.lit(_WORD_PATTERN), 0).alias("words")
+    return texts.select("item_id", words).where(F.size("words") > 0).distinct()
+
+
+def _ship_automaton(spark: SparkSession, items: pa.Table, width: int) -> tuple[str, Broadcast]:
+    """Send the executors the automaton as a file, and the words and ids that it has numbers for."""
+    texts = items["words"].combine_chunks()
+    words, sizes = texts.flatten().dictionary_encode(), texts.value_lengths().to_numpy()
+    ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    n_windows = np.maximum(sizes - width + 1, 1)
+    starts, owners = ranges(bounds_of(sizes)[:-1], n_windows), owners_of(n_windows)
+    widths, labels = np.minimum(sizes, width)[owners], ids.indices.to_numpy()[owners]
+    automaton = Automaton.build(words.indices.to_numpy(), starts, widths, labels)
+    # Spark tells the files that it sends to executors apart by their names.
+    name = f"{uuid.uuid4().hex}.arrow"
+    path = f"{scratch_folder(spark, 'automaton')}/{name}"
+    publish_bytes(spark, path, automaton.to_bytes())
+    spark.sparkContext.addFile(qualified(spark, path))
+    numbered = words.dictionary.cast(pa.large_binary()), ids.dictionary
+    return name, spark.sparkContext.broadcast(numbered)
+
+
+def _scan_block(file_name: str, numbered: Broadcast, texts: Texts) -> Columns:
+    automaton, (vocabulary, ids) = Automaton.open(SparkFiles.get(file_name)), numbered.value
     words = texts.words(ALPHANUMERIC)
     owners, origins = words.owners, bounds_of(words.counts)
+    numbers = pc.index_in(_as_array(texts.lower(), words), vocabulary).fill_null(UNKNOWN)
+    lasts, states = automaton.scan(numbers.to_numpy())
+    firsts = lasts + 1 - automaton.lengths[states]
+    in_one_text = owners[firsts] == owners[lasts]
+    hit = covered(len(owners), firsts[in_one_text], lasts[in_one_text] + 1)
+
+    finders, windows = _distinct_pairs(owners[lasts[in_one_text]], states[in_one_text])
+    labels, counts = automaton.labels_of(windows)
+    finders, labels = _distinct_pairs(np.repeat(finders, counts), labels)
+    id_bounds = np.searchsorted(finders, np.arange(len(texts) + 1))
+    item_ids = pa.ListArray.from_arrays(id_bounds, ids.take(labels))
 
-    earlier = earlier_spans.flatten()
-    widths = earlier.field("n_words").to_pylist()
-    earlier_origins = np.repeat(origins[:-1], earlier_spans.value_lengths().to_numpy())
-    ends = (earlier_origins + earlier.field("first_word").to_numpy() + widths).tolist()
-    item_ids = [set() for _ in range(len(texts))]
-    if len(vocabulary):
-        numbers = pc.index_in(_as_array(texts.lower(), words), vocabulary)
-        for last_digit, (width, found) in automaton.iter(_spell(numbers)):
-            end = last_digit // _DIGITS + 1
-            if owners[end - width] == owners[end - 1]:
-                ends.append(end)
-                widths.append(width)
-                item_ids[owners[end - 1]].update(found)
-
-    ends = np.array(ends, np.int64)
-    hit = covered(len(owners), ends - np.array(widths, np.int64), ends)
     firsts, lasts = true_runs(hit, owners)
     spans = struct_lists(
         len(texts),
@@ -158,22 +138,14 @@ def _scan_block(matcher: Broadcast, texts: Texts, earlier_spans: pa.ListArray) -
         first_word=firsts - origins[owners[firsts]],
         n_words=lasts - firsts + 1,
     )
-    return {"n_words": words.counts, "hit_spans": spans, "item_ids": list(map(list, item_ids))}
+    return {"n_words": words.counts, "hit_spans": spans, "item_ids": item_ids}
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(left << 32 | right), 1 << 32)
 
 
 def _as_array(texts: Texts, words: Words) -> pa.Array:
     packed = np.frombuffer(texts.raw, np.uint8, texts.bounds[-1])[texts.flags(ALPHANUMERIC)]
     buffers = [None, pa.py_buffer(bounds_of(words.sizes)), pa.py_buffer(packed)]
     return pa.Array.from_buffers(pa.large_binary(), len(words.sizes), buffers)
-
-
-def _spell(numbers: pa.Array) -> str:
-    """Write word numbers as digits. Null, for a word outside the vocabulary, is a number too.
-
-    Each place has digits of its own, so a match cannot begin inside a word. A single letter per
-    word would be slower, as the automaton searches a state's branches one by one.
-    """
-    places = np.arange(_DIGITS, dtype=np.int32)
-    from_one = numbers.fill_null(-1).to_numpy() + 1
-    digits = (from_one[:, None] >> _DIGIT_BITS * places) & (2**_DIGIT_BITS - 1)
-    return (digits + (places << _DIGIT_BITS)).astype("<u2").tobytes().decode("utf-16-le")

@@ -2,8 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from keyslice.llm.automaton import UNKNOWN, Automaton
 from keyslice.llm.decontamination import find_contamination
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -27,10 +31,40 @@ def expected(pairs, items, width=13):
     return in_order((doc_id, *each) for (doc_id, _), each in zip(pairs, found))
 
 
-@pytest.mark.parametrize("automaton_bytes", [2**20, 1500])
-def test_overlapping_and_short_items_match_brute_force_in_one_pass_or_several(
-    spark, automaton_bytes
-):
+spelled = st.lists(st.integers(0, 2), min_size=1, max_size=5)
+
+
+@settings(deadline=None)
+@given(st.lists(spelled, max_size=8), st.integers(0, 700), st.randoms(use_true_random=True))
+def test_the_automaton_finds_every_occurrence_of_every_pattern(patterns, length, rng):
+    sizes = np.array(list(map(len, patterns)), int)
+    words = np.array([word for pattern in patterns for word in pattern], int)
+    automaton = Automaton.build(words, np.cumsum(sizes) - sizes, sizes, np.arange(len(sizes)))
+    text = rng.choices([0, 0, 0, 1, 1, 2, UNKNOWN], k=length)
+    lasts, states = automaton.scan(np.array(text, int))
+    labels, counts = automaton.labels_of(states)
+    assert sorted(zip(np.repeat(lasts, counts), labels)) == [
+        (last, label)
+        for last in range(length)
+        for label, pattern in enumerate(patterns)
+        if text[max(last + 1 - len(pattern), 0) : last + 1] == pattern
+    ]
+
+
+def test_a_large_test_set_takes_one_scan_and_no_copy_of_the_corpus(spark, tmp_path):
+    items = [(n, prose(n, 60)) for n in range(10_000)]
+    pairs = [(1, f"{prose(1, 30)} {items[7777][1]}"), (2, prose(20_000, 80))]
+    documents(spark, pairs).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    found = find_contamination(docs, items_table(spark, items))
+    assert rows(found, *RESULT) == expected(pairs, [items[1], items[7777]])
+    assert physical_plan(found).count(") ArrowEvalPython") == 1
+    assert found.inputFiles() == docs.inputFiles()
+    with pytest.raises(ValueError, match="have 120 words"):
+        find_contamination(docs, items_table(spark, items[:2]), max_item_words=119)
+
+
+def test_overlapping_and_short_items_match_brute_force(spark):
     rng = random.Random(0)
 
     def babble(n):
@@ -39,12 +73,7 @@ def test_overlapping_and_short_items_match_brute_force_in_one_pass_or_several(
     items = [(n, babble(rng.randint(3, 9))) for n in range(25)]
     items += [(None, babble(5)), (30, None), (31, "?!"), items[0], (100, items[1][1])]
     pairs = [(n, babble(n % 40)) for n in range(200)]
-    found = find_contamination(
-        documents(spark, pairs),
-        items_table(spark, items),
-        window_words=4,
-        automaton_bytes=automaton_bytes,
-    )
+    found = find_contamination(documents(spark, pairs), items_table(spark, items), window_words=4)
     assert rows(found, *RESULT) == expected(pairs, items, 4)
 
 
