@@ -34,6 +34,7 @@ _SCHEMA = (
 _BLOCK_BYTES = 9 * 2**20
 _ROW_BYTES = 64
 _SEQUENCES_PER_BATCH = 512
+_COPIES_PER_RUN = 10_000
 
 
 def id_type(encoding: tiktoken.Encoding) -> np.dtype:
@@ -66,8 +67,7 @@ def pack_sequences(
 def _in_bins(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Shuffle documents to their bins, where the copies of a repeated row are set far apart.
 
-    A row whose copies alone would overfill a bin is spread by input partition instead. Only then do
-    the sequences depend on the partitioning.
+    The copies of a row that would alone overfill a bin are numbered, and dealt by their numbers.
     """
     loads = scratch.store(
         rows.groupBy(*KEY).agg(
@@ -78,10 +78,12 @@ def _in_bins(rows: DataFrame, scratch: Scratch) -> DataFrame:
     total = loads.measures["total"] or 1
     n_bins = min(math.ceil(total / BIN_BYTES), MAX_BINS)
     hot = scratch.store(loads.df.where((F.col("copies") > 2) & (F.col("load") > total / n_bins)))
-    salt = F.when(F.col("copies").isNotNull(), F.spark_partition_id())
-    binned = rows.join(hot.side, KEY, "left").select(
-        F.pmod(F.xxhash64(*KEY, salt), F.lit(n_bins)).alias("bin"), *KEY, "doc_id", "text"
-    )
+    rows = rows.select(*KEY, "doc_id", "text")
+    dealt = rows.join(hot.side, KEY, "left_anti").withColumn("salt", F.lit(None).cast("long"))
+    if hot.n_rows:
+        collapsed = rows.join(hot.side, KEY).drop("load").distinct()
+        dealt = dealt.unionByName(_numbered_copies(collapsed))
+    binned = dealt.withColumn("bin", F.pmod(F.xxhash64(*KEY, "salt"), F.lit(n_bins))).drop("salt")
     copy_no = F.row_number().over(Window.partitionBy("digest", "bin", "id").orderBy("id"))
     return (
         binned.repartition("bin")
@@ -91,6 +93,14 @@ def _in_bins(rows: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times with a running ``salt``, in runs that many tasks share."""
+    runs = rows.withColumn("first", F.expr(f"explode(sequence(1L, copies, {_COPIES_PER_RUN}))"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_RUN - 1}, copies)))")
+    return runs.repartition(tasks, *KEY, "first").withColumn("salt", salts).drop("first", "copies")
+
+
 def _encode(batches: Iterable[pa.RecordBatch], encoding: tiktoken.Encoding) -> Iterator[tuple]:
     """Yield the bin, id and tokens of each document."""
     for block in _blocks(row for batch in batches for row in zip(*batch.to_pydict().values())):

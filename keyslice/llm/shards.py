@@ -2,7 +2,7 @@
 
 Documents are packed into sequences of one length. A keyed Feistel permutation gives each sequence
 its *slot* in the training order, and each range of slots is one *shard*: a file of records of one
-size, the *stride*. A record is a sequence's little-endian ids followed by one zero id. Slot ``s``
+size, the *stride*. A record is a sequence's little-endian ids followed by the end id. Slot ``s``
 is record ``s % sequences_per_shard`` of shard ``s // sequences_per_shard``, so a reader can resume
 anywhere without an index.
 """
@@ -37,7 +37,7 @@ class Layout:
 
     Attributes:
         id_bytes: The width of a token id, 2 or 4.
-        end_id: The id after each document, which also pads a sequence that is not full.
+        end_id: The id after each document and record, which also pads a sequence that is not full.
         shards_per_wave: Shard ``n`` is the one data file in ``wave=W/shard=n``, where ``W`` is
             ``n`` divided by this.
     """
@@ -193,5 +193,6 @@ def _write_wave(slotted: DataFrame, layout: Layout, first_shard: int, folder: st
     # The text writer copies a value's bytes unchanged, and must end each with a separator.
     records = ordered.select("shard", F.col("tokens").cast("string")).write.partitionBy("shard")
     path = f"{folder}/wave={first_shard // layout.shards_per_wave}"
+    end_id = layout.end_id.to_bytes(layout.id_bytes, "little").decode("latin-1")
     with freeing_shuffles(slotted.sparkSession):
-        records.text(path, compression="none", lineSep="\0" * layout.id_bytes)
+        records.option("encoding", "ISO-8859-1").text(path, compression="none", lineSep=end_id)

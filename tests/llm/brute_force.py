@@ -1,7 +1,9 @@
 """What the corpus operators must return, worked out in the plainest way."""
 
+import hashlib
 import math
 import re
+import struct
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, cycle
@@ -175,3 +177,38 @@ def vector_codes(vectors, n_parts=8, n_entries=16, rounds=6, scale=4096):
             errors[number] += square
         books.append(entries)
     return list(map(bytes, codes)), errors, books
+
+
+def split_mix(value):
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def feistel(number, size, key):
+    """Encipher a number in eight rounds, again and again until it is below ``size``."""
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    left, right = divmod(number, side)
+    for round_key in struct.unpack("<8Q", hashlib.shake_256(key.encode()).digest(64)):
+        left, right = right, left ^ split_mix((right + round_key) % 2**64) % side
+    place = right * side + left
+    return place if place < size else feistel(place, size, key)
+
+
+def line_verdicts(text, phrases):
+    """Return the failed lines of a text in Latin letters, with their rules, and if it is kept."""
+
+    def rule(line):
+        rest = re.sub("|".join(phrases), "", line.lower())
+        if len(re.findall(r"\||\s>\s", line)) >= max(2, len(line) / 30):
+            return "navigation"
+        if 10 * len(rest.encode()) <= 9 * len(line.encode()):
+            return "boilerplate"
+        if len(re.findall("[!?#]{2,}", line)) >= max(2, len(line) / 30):
+            return "noisy_punctuation"
+        ends = any(word.rstrip('"').endswith(tuple(".!?")) for word in line.split())
+        return None if ends else "no_punctuation"
+
+    lines = text.split("\n")
+    failed = [(n, rule(line)) for n, line in enumerate(lines) if line.strip() and rule(line)]
+    return failed, 10 * sum(len(lines[n]) for n, _ in failed) <= 3 * sum(map(len, lines))

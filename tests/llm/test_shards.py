@@ -1,19 +1,23 @@
 """Tokenizing, shuffling and writing shards. All texts are made up."""
 
 import base64
+import hashlib
 import os
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from keyslice.llm import packing
 from keyslice.llm.feistel import FeistelPermutation
-from keyslice.llm.jobs import VOCABULARY
+from keyslice.llm.jobs import VOCABULARY, training_shards
 from keyslice.llm.shards import TokenShards, write_token_shards
 from keyslice.llm.tokenizer import encode_texts, load_encoding
+from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD, documents, prose, with_clashing_columns
 from tests.support import in_order, rows
 
@@ -43,8 +47,8 @@ def decoded_documents(shards, encoding):
         if row.shard not in files:
             files[row.shard] = Path(shards.locate(row.slot)[0]).read_bytes()
         kind = f"<u{layout.id_bytes}"
-        ids = np.frombuffer(files[row.shard], kind, layout.sequence_length, row.byte_offset)
-        assert set(ids[row.n_tokens :]) <= {layout.end_id}
+        ids = np.frombuffer(files[row.shard], kind, layout.sequence_length + 1, row.byte_offset)
+        assert set(ids[row.n_tokens :]) == {layout.end_id}
         for doc_id, piece in zip(row.doc_ids, np.split(ids[: row.n_tokens], row.doc_starts[1:])):
             pending += piece.tolist()
             if pending[-1] == layout.end_id:
@@ -114,12 +118,35 @@ def test_the_order_follows_from_the_key_and_not_from_the_partitioning(spark, sha
 
 def test_a_row_repeated_very_often_is_spread_over_bins(spark, encoding, monkeypatch, tmp_path):
     monkeypatch.setattr(packing, "BIN_BYTES", 500)
+    monkeypatch.setattr(packing, "_COPIES_PER_RUN", 70)
     pairs = [(1, prose(1, 20))] * 300
-    written = write_token_shards(
-        documents(spark, pairs, 6), str(tmp_path), VOCABULARY_PATH, **SHAPE
+    written, again = (
+        write_token_shards(documents(spark, pairs, n), f"{tmp_path}/{n}", VOCABULARY_PATH, **SHAPE)
+        for n in (6, 1)
     )
     assert decoded_documents(written, encoding) == pairs
     assert written.index().where("n_tokens < 256").count() > 2
+    assert rows(written.read()) == rows(again.read())
+
+
+def test_the_job_packs_and_orders_as_a_plain_program_does(spark, encoding, tmp_path):
+    pairs = [(n, prose(n, 40 * n)) for n in range(30)]
+    documents(spark, pairs).write.parquet(f"{tmp_path}/documents.parquet")
+    dealt = rows(documents(spark, pairs), F.xxhash64("text", "doc_id"), "text")
+    end = encoding.max_token_value
+    stream = [token for _, text in dealt for token in (*encoding.encode_ordinary(text), end)]
+    sequences = list(batched(stream, 2048))
+
+    def described(number, ids):
+        padded = np.array(ids + (end,) * (2048 - len(ids)), "<u2").tobytes()
+        slot = brute_force.feistel(number, len(sequences), "epoch-0")
+        return number, slot, len(ids), hashlib.sha256(padded).hexdigest()
+
+    found = training_shards(spark, str(tmp_path))
+    assert len(sequences) > 16
+    assert rows(found, "sequence_no", "slot", "n_tokens", "tokens_sha256") == [
+        described(*each) for each in enumerate(sequences)
+    ]
 
 
 def test_a_large_vocabulary_gets_four_byte_ids(spark, tmp_path):
