@@ -7,28 +7,29 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyslice.functions.literals import constant
 from keyslice.llm.measures import measure_texts
 from keyslice.llm.rows import pin, unwrap, wrap
 
 # Is true for a line that should go. It is never asked about a blank line.
 LineRule = Callable[[Column], Column]
 
-# What sites say around their content. In a line longer than a notice, it is the subject instead.
+# What sites say around their content, in English, French, German and Spanish.
 BOILERPLATE_PHRASES = (
-    "all rights reserved",
-    "click here",
-    "cookie policy",
-    "enable javascript",
-    "lorem ipsum",
-    "privacy policy",
-    "skip to content",
-    "subscribe to our newsletter",
-    "terms of service",
-    "terms of use",
-    "uses cookies",
-    "we use cookies",
+    *("all rights reserved", "click here", "cookie policy", "enable javascript", "lorem ipsum"),
+    *("privacy policy", "skip to content", "subscribe to our newsletter", "terms of service"),
+    *("terms of use", "uses cookies", "we use cookies"),
+    *("cliquez ici", "mentions légales", "politique de confidentialité", "tous droits réservés"),
+    *("utilise des cookies", "utilisons des cookies"),
+    *("alle rechte vorbehalten", "datenschutzerklärung", "hier klicken", "nutzungsbedingungen"),
+    *("verwenden cookies", "verwendet cookies"),
+    *("aviso legal", "clic aquí", "política de privacidad", "todos los derechos reservados"),
+    *("utiliza cookies", "utilizamos cookies"),
 )
-_NOTICE_BYTES = 200
+# Where such phrases cover less of a line, they are its subject.
+_NOTICE_SHARE = 0.1
+# The name under which the lines of ``learn_frames`` are reported.
+FRAME = "frame"
 # These marks end a sentence only before a gap. Those of other scripts do so anywhere.
 _SENTENCE_END = r"""[.!?…]["'”’“‘»«)\]]*(?:[\s\p{Z}]|$)|[。．｡！？؟۔।॥։።፧။។៕།᠃᙮]"""
 # Thai and Lao end their sentences with a mere space.
@@ -46,9 +47,10 @@ def is_navigation(line: Column) -> Column:
 
 
 def is_boilerplate(line: Column) -> Column:
-    """Match short notices about cookies, rights, scripts and the like."""
-    is_short = F.octet_length(line) <= _NOTICE_BYTES
-    return is_short & F.lower(line).rlike("|".join(BOILERPLATE_PHRASES))
+    """Match notices about cookies, rights, scripts and the like, however long they are."""
+    phrases, lower = constant(list(BOILERPLATE_PHRASES), "array<string>"), F.lower(line)
+    rest = F.aggregate(phrases, lower, lambda text, phrase: F.replace(text, phrase))
+    return F.octet_length(rest) <= (1 - _NOTICE_SHARE) * F.octet_length(line)
 
 
 def has_noisy_punctuation(line: Column) -> Column:
@@ -71,7 +73,24 @@ LINE_RULES: Mapping[str, LineRule] = {
 }
 
 
-def clean_lines(docs: DataFrame, rules: Mapping[str, LineRule] = LINE_RULES) -> DataFrame:
+def learn_frames(docs: DataFrame, *, min_share: float = 0.002, min_texts: int = 20) -> LineRule:
+    """Find a corpus's own boilerplate, in any language: its recurring headers and footers.
+
+    A line is a *frame* if it begins or ends at least ``min_texts`` different texts of several
+    lines, and as many as ``min_share`` of all rows. So there are at most ``2 / min_share`` frames.
+    Exact copies of a text count once; null and empty texts have no frame, and no rows give none.
+    """
+    text = F.btrim("text", F.lit("\n"))
+    edges = F.array(*(F.xxhash64(F.substring_index(text, "\n", end)) for end in (1, -1)))
+    texts = docs.where(text.contains("\n")).select(F.xxhash64("text"), edges.alias("edges"))
+    counts = texts.distinct().select(F.explode("edges").alias("edge")).groupBy("edge").count()
+    frames = counts.where(F.col("count") >= max(min_texts, min_share * docs.count())).collect()
+    return lambda line: F.xxhash64(line).isin([frame.edge for frame in frames])
+
+
+def clean_lines(
+    docs: DataFrame, rules: Mapping[str, LineRule] = LINE_RULES, is_frame: LineRule | None = None
+) -> DataFrame:
     """Remove from each text the lines that fail a rule. Blank lines stay.
 
     Adds, or replaces:
@@ -80,8 +99,12 @@ def clean_lines(docs: DataFrame, rules: Mapping[str, LineRule] = LINE_RULES) ->
     - ``failed_lines``: the ``line_no``, from 0, and the first failed ``rule`` of each removed line.
     - ``lost_share``: their share of the characters in all lines, 0 for an empty text.
 
+    Frames go first, and as they are not the document's own text, they do not count towards either
+    side of that share. A text that has nothing else has lost everything.
+
     Each row is cleaned on its own, in built-in expressions and without a shuffle.
     """
+    rules = {FRAME: is_frame, **rules} if is_frame else rules
 
     def judge(line: Column, line_no: Column) -> Column:
         failed = F.when(~line.rlike(r"\S"), F.lit(None).cast("string"))
@@ -90,22 +113,25 @@ def clean_lines(docs: DataFrame, rules: Mapping[str, LineRule] = LINE_RULES) ->
         return F.struct(line_no.alias("line_no"), line.alias("line"), failed.alias("rule"))
 
     def characters(lines: Column) -> Column:
-        return F.aggregate(lines, F.lit(0), lambda so_far, item: so_far + F.length(item["line"]))
+        own = F.filter(lines, lambda item: ~item["rule"].eqNullSafe(FRAME))
+        return F.aggregate(own, F.lit(0), lambda so_far, item: so_far + F.length(item["line"]))
 
     judged = pin(wrap(docs), "row", lines=F.transform(F.split("text", "\n"), judge))
     passed = F.filter("lines", lambda item: item["rule"].isNull())
     failed = F.filter("lines", lambda item: item["rule"].isNotNull())
+    lost_share = F.try_divide(characters(failed), characters(F.col("lines")))
     return unwrap(
         judged,
         clean_text=F.array_join(passed["line"], "\n"),
         failed_lines=F.transform(failed, lambda item: item.dropFields("line")),
-        lost_share=characters(failed) / F.greatest(characters(F.col("lines")), F.lit(1)),
+        lost_share=F.coalesce(lost_share, F.signum(F.size(failed))),
     )
 
 
 def apply_quality_rules(
     docs: DataFrame,
     rules: Mapping[str, LineRule] = LINE_RULES,
+    is_frame: LineRule | None = None,
     *,
     max_lost_share: float = 0.3,
     min_words: int = 10,
@@ -124,6 +150,6 @@ def apply_quality_rules(
     """
     repeats = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < min_words) | repeats
-    return clean_lines(measure_texts(docs), rules).withColumns(
+    return clean_lines(measure_texts(docs), rules, is_frame).withColumns(
         {"base_failed": base_failed, "kept": ~base_failed & (F.col("lost_share") <= max_lost_share)}
     )

@@ -4,7 +4,12 @@ import random
 
 from pyspark.sql import functions as F
 
-from keyslice.llm.line_rules import apply_quality_rules, clean_lines
+from keyslice.llm.line_rules import (
+    BOILERPLATE_PHRASES,
+    apply_quality_rules,
+    clean_lines,
+    learn_frames,
+)
 from keyslice.llm.measures import measure_texts
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -82,6 +87,39 @@ def test_documents_at_a_limit_are_kept_and_beyond_it_rejected(spark):
     }
 
 
+def test_a_notice_of_any_length_goes_in_each_language(spark):
+    notices = [
+        "We use cookies to improve your visit. " + prose(1, 30) + " See our privacy policy.",
+        "Nous utilisons des cookies pour améliorer votre visite.",
+        "Diese Seite verwendet Cookies. Mehr dazu in der Datenschutzerklärung.",
+        "© Molino Viejo. Todos los derechos reservados.",
+    ]
+    cleaned = clean_lines(documents(spark, enumerate([*notices, " ".join(notices * 9)])))
+    assert len(notices[0]) > 200 and rows(cleaned, "failed_lines") == [([(0, "boilerplate")],)] * 5
+
+
+def test_recurring_headers_and_footers_go_without_counting_as_loss(spark):
+    header, footer, copied = prose(1, 40), prose(2, 5), f"{prose(3, 20)}\n{prose(4, 20)}"
+    texts = [f"{header}\n{prose(n, 12)}\n{footer}" for n in range(100, 120)] + [copied] * 30
+    docs = documents(spark, enumerate([*texts, header, f"{prose(5, 12)}\n{footer}\n", None]))
+    judged = apply_quality_rules(docs, is_frame=learn_frames(docs))
+    found = [row[1:] for row in rows(judged, "doc_id", "clean_text", "lost_share", "kept")]
+    assert found[:20] == [(prose(n, 12), 0, True) for n in range(100, 120)]
+    assert found[20:50] == [(copied, 0, True)] * 30
+    assert found[50:] == [("", 1, False), (f"{prose(5, 12)}\n", 0, True), ("", 0, False)]
+
+
+def test_line_verdicts_and_rejections_match_brute_force(spark):
+    rng = random.Random(1)
+    pieces = [f"{word} " for word in prose(1, 25).split()] + [". ", ".", "\n", "\n", " | ", " > "]
+    pieces += ["!!", "### ", '?"', "Click Here", "terms of use"]
+    pairs = [(n, "".join(rng.choices(pieces, k=n % 60))) for n in range(600)]
+    judged = apply_quality_rules(documents(spark, pairs), min_words=0, max_repeat_percent=100)
+    expected = [(n, *brute_force.line_verdicts(text, BOILERPLATE_PHRASES)) for n, text in pairs]
+    assert rows(judged, "doc_id", "failed_lines", "kept") == expected
+    assert len({rule for _, failed, _ in expected for _, rule in failed}) == 4
+
+
 def test_own_rules_replace_the_default_ones(spark):
     rules = {"shouting": lambda line: line == F.upper(line)}
     cleaned = clean_lines(documents(spark, [(1, "LOUD\nquiet")]), rules)
