@@ -19,9 +19,15 @@ from keyslice.llm.context_mixing import fit_context_mixer, score_texts
 from keyslice.llm.decontamination import find_contamination
 from keyslice.llm.fuzzy_lines import dedup_lines
 from keyslice.llm.jaccard import jaccard_components
-from keyslice.llm.line_rules import apply_quality_rules
+from keyslice.llm.line_rules import apply_quality_rules, learn_frames
 from keyslice.llm.mixing import plan_mix
-from keyslice.llm.ranking import cut_at_quantile, fit_ranker, preference_pairs, rank_documents
+from keyslice.llm.ranking import (
+    cut_at_quantile,
+    fit_ranker,
+    preference_pairs,
+    rank_documents,
+    share_of_losers,
+)
 from keyslice.llm.repeats import remove_repeats
 from keyslice.llm.rows import pin
 from keyslice.llm.shards import write_token_shards
@@ -60,7 +66,8 @@ def find_vocabulary(name: str, path: str | None = None) -> str:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Clean every document line by line, and tell which are worth keeping."""
-    return apply_quality_rules(read_table(spark, folder, "documents")).select(
+    docs = read_table(spark, folder, "documents")
+    return apply_quality_rules(docs, is_frame=learn_frames(docs)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "lost_share", "failed_lines"),
         F.sha2("clean_text", 256).alias("clean_sha256"),
@@ -105,11 +112,12 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank every document by quality, and predict which are good."""
+    """Rank every document by quality, and reject as large a share as the known labels call bad."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
-    pairs = preference_pairs(docs, read_table(spark, folder, "labels").where(~held_out))
-    ranked = materialize(rank_documents(docs, fit_ranker(docs, pairs)).select("doc_id", "strength"))
-    return cut_at_quantile(ranked, score_at_cut=SCORE_THRESHOLD).select(
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    ranked = rank_documents(docs, fit_ranker(docs, preference_pairs(docs, labels)))
+    ranked = materialize(ranked.select("doc_id", "strength"))
+    return cut_at_quantile(ranked, share_of_losers(labels), score_at_cut=SCORE_THRESHOLD).select(
         "doc_id", held_out.alias("held_out"), "score", _predicted(), "strength"
     )
 
@@ -143,10 +151,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+def training_shards(
+    spark: SparkSession, folder: str, vocabulary_path: str | None = None
+) -> DataFrame:
     """Write all documents as token shards in the shared folder, and describe every sequence."""
     docs = read_table(spark, folder, "documents")
-    return write_and_describe(docs, scratch_folder(spark, "shards"))
+    return write_and_describe(docs, scratch_folder(spark, "shards"), vocabulary_path)
 
 
 def write_and_describe(docs: DataFrame, to: str, vocabulary_path: str | None = None) -> DataFrame:
@@ -154,8 +164,7 @@ def write_and_describe(docs: DataFrame, to: str, vocabulary_path: str | None = N
 
     The vocabulary is by default ``VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    vocabulary_path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    shards = write_token_shards(docs, to, vocabulary_path)
+    shards = write_token_shards(docs, to, find_vocabulary(VOCABULARY, vocabulary_path))
     digests = shards.read().select("slot", F.sha2("tokens", 256).alias("tokens_sha256"))
     return shards.index().join(digests, "slot")
 

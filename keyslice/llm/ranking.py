@@ -1,7 +1,8 @@
 """Ranking documents by quality with a Bradley-Terry model, and cutting at a quantile.
 
-A document's *strength* is a weighted sum of its features. The odds that one document is preferred
-to another are e to the power of the difference of their strengths.
+A document's *strength* is a weighted sum of its features: measures of its form, and the hashed
+frequencies of its words and letter runs. The odds that one document is preferred to another are e
+to the power of the difference of their strengths.
 """
 
 from __future__ import annotations
@@ -14,13 +15,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyslice.llm.grams import GRAM_TYPE, N_GRAMS, gram_features, scrambled, weighted_grams
 from keyslice.llm.labelled import labelled_sample
 from keyslice.llm.measures import measure_texts
+from keyslice.llm.vectors import as_matrix, from_records
 
 # Strengths lie on a grid, so that a small histogram gives their quantiles exactly.
 _MAX_STRENGTH = 30.0
 _STRENGTH_DECIMALS = 3
 _NEWTON_STEPS = 30
+_GRADIENT_STEPS = 25
+_FLAT_GRADIENT = 1e-6
 
 # The measures that are taken as a share of another.
 _SHARES = {
@@ -35,6 +40,7 @@ class Ranker:
     """The weight of each feature, and an offset that puts 0 midway between winners and losers."""
 
     weights: dict[str, float]
+    gram_weights: np.ndarray
     offset: float
 
 
@@ -68,32 +74,78 @@ def preference_pairs(
 
 
 def fit_ranker(
-    docs: DataFrame, pairs: DataFrame, *, max_pairs: int = 20_000, ridge: float = 1e-4
+    docs: DataFrame,
+    pairs: DataFrame,
+    *,
+    max_pairs: int = 20_000,
+    max_scrambled: int = 1_000,
+    ridge: float = 1e-4,
 ) -> Ranker:
     """Minimize the logistic loss on the feature differences of preference pairs.
 
     Args:
         pairs: The ``doc_id`` of a ``winner`` and of a ``loser``. A repeated pair counts once, and
-            one with an unknown id not at all. Without pairs, all documents get the strength 0.
+            one with an unknown id not at all. Without pairs, all documents get the strength 0. Of
+            an id's several texts, the smallest is taken.
         max_pairs: The most pairs that are sampled. Only their features are collected.
+        max_scrambled: So many winners at most are also preferred to a copy of themselves with
+            scrambled letters, which only the words can tell apart.
         ridge: The penalty on the squared weights of the standardized features.
     """
     distinct = pairs.select("winner", "loser").dropna().distinct()
     sample = distinct.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs).collect()
-    ids = docs.sparkSession.createDataFrame(
-        {(each,) for pair in sample for each in pair}, "id long"
-    )
-    features = _features()
-    wanted = docs.select("doc_id", "text").join(F.broadcast(ids.toDF("doc_id")), "doc_id")
-    measured = measure_texts(wanted).groupBy("doc_id").agg(*map(F.avg, features.values()))
-    vectors = {doc_id: vector for doc_id, *vector in measured.collect()}
-    known = [(vectors[won], vectors[lost]) for won, lost in sample if {won, lost} <= vectors.keys()]
+    copied = set(list(dict.fromkeys(won for won, _ in sample))[:max_scrambled])
+    places, features = _sample_features(docs, {each for pair in sample for each in pair}, copied)
+    known = [pair for pair in sample if all((each, False) in places for each in pair)]
     if not known:
-        return Ranker(dict.fromkeys(features, 0.0), 0.0)
-    winners, losers = np.array(known).transpose(1, 0, 2)
-    weights = _fit_differences(winners - losers, ridge)
-    border = _best_border(winners @ weights, losers @ weights)
-    return Ranker(dict(zip(features, weights.tolist())), -border)
+        return Ranker(dict.fromkeys(_features(), 0.0), np.zeros(N_GRAMS), 0.0)
+    duels = [(places[won, False], places[lost, False]) for won, lost in known]
+    duels += [(places[won, False], place) for (won, is_copy), place in places.items() if is_copy]
+    winners, losers = np.array(duels).T
+
+    # The floor keeps a measure that hardly varies in the sample from getting a huge weight.
+    measures = features[:, N_GRAMS:]
+    scales = np.sqrt(np.mean((measures[winners] - measures[losers]) ** 2, axis=0)).clip(0.01)
+    measures /= scales
+    weights = fit_duels(features, winners, losers, ridge)
+    strengths = (features @ weights).astype(float)
+    border = _best_border(strengths[winners[: len(known)]], strengths[losers[: len(known)]])
+    measure_weights = dict(zip(_features(), (weights[N_GRAMS:] / scales).tolist()))
+    return Ranker(measure_weights, weights[:N_GRAMS], -border)
+
+
+def fit_duels(
+    features: np.ndarray, winners: np.ndarray, losers: np.ndarray, ridge: float
+) -> np.ndarray:
+    """Minimize the mean of log(1 + exp(loser's strength - winner's)) plus the ridge penalty.
+
+    ``winners`` and ``losers`` are rows of ``features``. Each step of Newton's method is solved by
+    conjugate gradients, so neither the differences nor the curvature are ever formed.
+    """
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        strengths = features @ weights
+        return strengths[winners] - strengths[losers]
+
+    def mean_difference(factors: np.ndarray) -> np.ndarray:
+        won, lost = (np.bincount(side, factors, len(features)) for side in (winners, losers))
+        return (won - lost).astype(features.dtype) @ features / len(factors)
+
+    weights = np.zeros_like(features[0])
+    for _ in range(_NEWTON_STEPS):
+        upsets = np.exp(-np.logaddexp(0, margins(weights)))
+        direction = residual = mean_difference(upsets) - ridge * weights
+        if (steepness := np.linalg.norm(residual)) < _FLAT_GRADIENT:
+            break
+        for _ in range(_GRADIENT_STEPS):
+            bent = mean_difference(upsets * (1 - upsets) * margins(direction)) + ridge * direction
+            square = residual @ residual
+            length = square / (direction @ bent)
+            weights, residual = weights + length * direction, residual - length * bent
+            if np.linalg.norm(residual) < steepness / 10:
+                break
+            direction = residual + residual @ residual / square * direction
+    return weights
 
 
 def rank_documents(docs: DataFrame, ranker: Ranker) -> DataFrame:
@@ -102,9 +154,17 @@ def rank_documents(docs: DataFrame, ranker: Ranker) -> DataFrame:
     It depends on the whole text alone and is finite, also for a null or empty text.
     """
     terms = (feature * ranker.weights[name] for name, feature in _features().items())
-    strength = F.least(sum(terms, F.lit(ranker.offset)), F.lit(_MAX_STRENGTH))
+    measured = measure_texts(docs)
+    measured = measured.withColumn("strength", weighted_grams(F.col("text"), ranker.gram_weights))
+    strength = F.least(sum(terms, F.col("strength") + ranker.offset), F.lit(_MAX_STRENGTH))
     on_grid = F.round(F.greatest(strength, F.lit(-_MAX_STRENGTH)), _STRENGTH_DECIMALS)
-    return measure_texts(docs).withColumn("strength", on_grid)
+    return measured.withColumn("strength", on_grid)
+
+
+def share_of_losers(labels: DataFrame, column: str = "quality") -> float:
+    """Return the share of label 0 among the labels 0 and 1, as a quantile to cut at; else 0."""
+    label = F.col(column).cast("int")
+    return labels.where(label.isin(0, 1)).agg(F.avg(1 - label)).first()[0] or 0.0
 
 
 def cut_at_quantile(
@@ -146,17 +206,24 @@ def _features() -> dict[str, Column]:
     return features
 
 
-def _fit_differences(differences: np.ndarray, ridge: float) -> np.ndarray:
-    """Run Newton's method on the mean of log(1 + exp(-weights . difference))."""
-    # The floor keeps a feature that hardly varies in the sample from getting a huge weight.
-    scales = np.maximum(np.sqrt(np.mean(differences**2, axis=0)), 0.01)
-    scaled, weights = differences / scales, np.zeros(len(scales))
-    for _ in range(_NEWTON_STEPS):
-        upsets = np.exp(-np.logaddexp(0, scaled @ weights))
-        descent = scaled.T @ upsets / len(scaled) - ridge * weights
-        curvature = (scaled.T * (upsets * (1 - upsets))) @ scaled / len(scaled)
-        weights += np.linalg.solve(curvature + ridge * np.eye(len(scales)), descent)
-    return weights / scales
+def _sample_features(
+    docs: DataFrame, ids: set[int], copied: set[int]
+) -> tuple[dict[tuple[int, bool], int], np.ndarray]:
+    """Return the row for each id and whether it is a copy, and rows of grams and then measures."""
+    versions = [(each, False) for each in ids] + [(each, True) for each in copied]
+    wanted = docs.sparkSession.createDataFrame(versions, "doc_id long, is_copy boolean")
+    texts = docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
+    texts = texts.groupBy("doc_id", "is_copy").agg(F.min("text").alias("text"))
+    text = F.when(F.col("is_copy"), scrambled(F.col("text"))).otherwise(F.col("text"))
+    described = measure_texts(texts.withColumn("text", text)).select(
+        "doc_id", "is_copy", gram_features(F.col("text")), F.array(*_features().values())
+    )
+    in_order = described.toArrow().sort_by([("doc_id", "ascending"), ("is_copy", "ascending")])
+    doc_ids, are_copies, grams, measures = in_order.columns
+    measures = as_matrix(measures.combine_chunks(), len(_features()))
+    parts = from_records(grams, GRAM_TYPE, N_GRAMS), measures
+    found = zip(doc_ids.to_pylist(), are_copies.to_pylist())
+    return dict(zip(found, itertools.count())), np.hstack(parts, dtype=np.float32)
 
 
 def _best_border(winners: np.ndarray, losers: np.ndarray) -> float:

@@ -1,10 +1,21 @@
 """Bradley-Terry ranking and the cut at a quantile. All texts are made up."""
 
 import math
+import random
+import re
+import string
 
+import numpy as np
 import pytest
 
-from keyslice.llm.ranking import cut_at_quantile, fit_ranker, preference_pairs, rank_documents
+from keyslice.llm.ranking import (
+    cut_at_quantile,
+    fit_duels,
+    fit_ranker,
+    preference_pairs,
+    rank_documents,
+    share_of_losers,
+)
 from tests.llm.corpora import (
     AWKWARD,
     assert_passes_columns_through,
@@ -51,6 +62,29 @@ def test_the_difference_of_strengths_is_the_log_odds_of_winning(spark):
     assert strong - weak == pytest.approx(math.log(3), abs=0.01)
 
 
+def test_the_fit_reaches_the_minimum_that_plain_gradient_descent_does():
+    generator = np.random.default_rng(0)
+    features, (winners, losers) = generator.normal(size=(40, 6)), generator.integers(0, 40, (2, 90))
+    differences, weights = features[winners] - features[losers], np.zeros(6)
+    for _ in range(2000):
+        pulls = differences.T / (1 + np.exp(differences @ weights))
+        weights += 0.5 * (pulls.mean(axis=1) - 0.01 * weights)
+    assert fit_duels(features, winners, losers, 0.01) == pytest.approx(weights, abs=1e-5)
+
+
+def test_good_texts_with_scrambled_letters_are_rejected(spark, ranker):
+    rng, texts = random.Random(0), [noisy(seed, 0) for seed in range(300, 350)]
+    # Deliberately corrupted copies, with the same lengths, spaces and stops.
+    texts += [re.sub("[a-z]", lambda _: rng.choice(string.ascii_lowercase), each) for each in texts]
+    judged = cut_at_quantile(rank_documents(documents(spark, enumerate(texts)), ranker))
+    assert rows(judged.where("kept"), "doc_id") == list(zip(range(50)))
+
+
+def test_the_labels_give_the_quantile(labelled):
+    assert share_of_losers(labelled[1]) == pytest.approx(1 / 6)
+    assert share_of_losers(labelled[1].limit(0)) == 0
+
+
 def test_labels_become_a_bounded_number_of_pairs(labelled):
     pairs = rows(preference_pairs(*labelled, rows_per_class=10, rivals=3))
     assert len(set(pairs)) == 30 and all(won % 6 and not lost % 6 for won, lost in pairs)
