@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from keyslice.llm.decontamination import find_contamination
 from keyslice.llm.jaccard import drop_near_duplicates
-from keyslice.llm.jobs import MIX, read_table, write_and_describe
-from keyslice.llm.line_rules import apply_quality_rules
+from keyslice.llm.jobs import MIX, VOCABULARY, find_vocabulary, read_table, write_and_describe
+from keyslice.llm.line_rules import apply_quality_rules, learn_frames
 from keyslice.llm.mixing import mix_sources
 from keyslice.llm.rows import unwrap, wrap
 from keyslice.workspace import scratch_folder
@@ -27,34 +27,54 @@ from keyslice.workspace import scratch_folder
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty ones among them.
 
-    The others lose their failed lines, and ``n_chars``, if there is such a column, follows.
+    The others lose their failed lines and frames, and a column ``n_chars`` follows.
     """
     row = F.col("row").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("clean_text").cast(docs.schema["n_chars"].dataType))
     cleaned = F.when(F.size("failed_lines") > 0, row).otherwise(F.col("row"))
-    return unwrap(apply_quality_rules(wrap(docs)).where("kept").select(cleaned.alias("row")))
+    judged = apply_quality_rules(wrap(docs), is_frame=learn_frames(docs))
+    return unwrap(judged.where("kept").select(cleaned.alias("row")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies or repeated rows."""
+    """Keep the document with the smallest id of each group of near copies or repeated rows.
+
+    A text without words is near no other, rows without an id come last, and no rows give none.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is quoted from the benchmark."""
+    """Drop the documents of which a twentieth or more is quoted from the benchmark.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. No rows give none.
+    """
     found = find_contamination(wrap(docs), read_table(spark, sf_dir, "benchmark"))
     return unwrap(found.where(~F.col("contaminated")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes twice, once or not at all."""
+    """Bring the sources to their weights: a document comes twice, once or not at all.
+
+    A null source is a source of its own, a null text has no words, and no rows give none.
+    """
     return mix_sources(docs, **MIX)
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, to: str | None = None) -> DataFrame:
-    """Write every row's tokens, by default to the shared folder, and describe each sequence."""
-    return write_and_describe(docs, to or scratch_folder(spark, "shards"))
+def shard(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    to: str | None = None,
+    vocabulary_path: str | None = None,
+) -> DataFrame:
+    """Write every row's tokens, by default to the shared folder, and describe each sequence.
+
+    A null or empty text is just its end id, a repeated row is written each time, and no rows give
+    no sequences.
+    """
+    return write_and_describe(docs, to or scratch_folder(spark, "shards"), vocabulary_path)
 
 
 STAGES = [
@@ -66,17 +86,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, vocabulary_path: str | None = None
+) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
     Args:
         output: A new folder for each stage's table and for the ``shards``. By default it is made
             in the shared folder.
+        vocabulary_path: A ``.tiktoken`` file, by default the usual one in ``TOKENIZER_DIR``.
+
+    Raises:
+        FileNotFoundError: before the first stage, if there is no such vocabulary.
     """
+    vocabulary_path = find_vocabulary(VOCABULARY, vocabulary_path)
     output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
+    last_stage = partial(shard, to=f"{output}/shards", vocabulary_path=vocabulary_path)
     for name, stage in STAGES:
-        apply = partial(shard, to=f"{output}/shards") if stage is shard else stage
+        apply = last_stage if stage is shard else stage
         apply(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
         docs = read_table(spark, output, name)
     return docs
@@ -86,6 +114,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into token shards.")
     parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the results")
+    parser.add_argument("--vocabulary", help=f"a .tiktoken file instead of {VOCABULARY}")
     arguments = parser.parse_args()
-    sequences = run(SparkSession.builder.getOrCreate(), arguments.tables, arguments.output)
+    session = SparkSession.builder.getOrCreate()
+    sequences = run(session, arguments.tables, arguments.output, arguments.vocabulary)
     print(f"{sequences.count()} sequences are in {arguments.output}/shards")
