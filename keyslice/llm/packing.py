@@ -31,7 +31,7 @@ _SCHEMA = (
     "bin long, number long, n_tokens int, doc_ids array<long>, doc_starts array<int>, tokens binary"
 )
 # The larger a block, the more of its words are repeats that need no encoding.
-_BLOCK_BYTES = 9 * 2**20
+_BLOCK_BYTES = 4 * 2**20
 _ROW_BYTES = 64
 _SEQUENCES_PER_BATCH = 512
 _COPIES_PER_RUN = 10_000
