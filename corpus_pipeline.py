@@ -21,7 +21,7 @@ from keyslice.llm.jobs import MIX, VOCABULARY, find_vocabulary, read_table, writ
 from keyslice.llm.line_rules import apply_quality_rules, learn_frames
 from keyslice.llm.mixing import mix_sources
 from keyslice.llm.rows import unwrap, wrap
-from keyslice.workspace import scratch_folder
+from keyslice.workspace import scratch_folder, temporary_workspace
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -116,6 +116,6 @@ if __name__ == "__main__":
     parser.add_argument("output", help="a new folder for the results")
     parser.add_argument("--vocabulary", help=f"a .tiktoken file instead of {VOCABULARY}")
     arguments = parser.parse_args()
-    session = SparkSession.builder.getOrCreate()
-    sequences = run(session, arguments.tables, arguments.output, arguments.vocabulary)
+    with temporary_workspace(session := SparkSession.builder.getOrCreate()):
+        sequences = run(session, arguments.tables, arguments.output, arguments.vocabulary)
     print(f"{sequences.count()} sequences are in {arguments.output}/shards")

@@ -28,6 +28,7 @@ from keyslice.sources.configured import ConfiguredSource
 from keyslice.sources.parquet import ParquetSource
 from keyslice.sources.snapshots import SnapshotError, pin_version
 from keyslice.sources.tables import Collections
+from keyslice.workspace import temporary_workspace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -35,22 +36,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:
-        arguments.run(arguments)
+        with temporary_workspace(spark := SparkSession.builder.getOrCreate()):
+            arguments.run(spark, arguments)
     except (OptionError, NullKeyError, LayoutError, AnalysisException) as error:
         parser.error(str(error))
     except (SnapshotError, VerificationError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.getOrCreate()
-
-
-def _read(arguments: argparse.Namespace) -> None:
+def _read(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = SourceOptions.parse(_option_map(arguments))
-    source = ConfiguredSource(_session(), options)
+    source = ConfiguredSource(spark, options)
     if arguments.command == "count":
         print(source.scan().count())
+    elif arguments.command == "profile":
+        print(json.dumps(source.profile()))
     elif arguments.command == "plan":
         _print_rows(source.plan_table().orderBy("partition_id"))
     elif arguments.command == "report":
@@ -59,12 +59,12 @@ def _read(arguments: argparse.Namespace) -> None:
         _export(source.rows, options.read, arguments.to, arguments.unseen)
 
 
-def _pin(arguments: argparse.Namespace) -> None:
-    print(pin_version(ParquetSource(_session(), arguments.path)))
+def _pin(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(pin_version(ParquetSource(spark, arguments.path)))
 
 
-def _back_up(arguments: argparse.Namespace) -> None:
-    stored = Collections(_session(), arguments.tables)
+def _back_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    stored = Collections(spark, arguments.tables)
     if unknown := sorted(set(arguments.collections) - set(stored)):
         raise OptionError(f"{arguments.tables} has no collections {unknown}")
     sources = {name: stored[name] for name in arguments.collections}
@@ -73,8 +73,8 @@ def _back_up(arguments: argparse.Namespace) -> None:
     print(json.dumps(backup.sizes))
 
 
-def _restore(arguments: argparse.Namespace) -> None:
-    backup = Backup(_session(), arguments.path)
+def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    backup = Backup(spark, arguments.path)
     checked = {name: backup.restore(name) for name in backup.sizes}
     for name, rows in checked.items():
         rows.write.parquet(f"{arguments.to}/{name}.parquet")
@@ -130,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyslice", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("count", parents=[common], help="read in slices and print the row count")
+    commands.add_parser("profile", parents=[common], help="print the row count and key bounds")
     commands.add_parser("plan", parents=[common], help="print the slices as JSON lines")
     commands.add_parser("report", parents=[common], help="print leaves and ranges, each recounted")
     export = commands.add_parser("export", parents=[common], help="write one folder per slice")

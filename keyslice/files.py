@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from contextlib import closing
 from typing import Any
@@ -40,6 +41,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def direct_uri(spark: SparkSession, path: str) -> str:
+    """Return where a path really is, past any mount table, for readers that do not use Hadoop."""
+    file_system, location = resolve(spark, path)
+    if file_system.exists(location):
+        path = file_system.resolvePath(location).toString()
+    return re.sub(r"^s3[an]:", "s3:", qualified(spark, path))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a record."""
     file_system, location = resolve(spark, path)

@@ -1,9 +1,10 @@
 """Removing lines that the corpus repeats, exactly or nearly, in built-in expressions only.
 
 Every line gets a 64-bit SimHash, which is cut into six blocks. Two lines are *candidates* if any
-three blocks agree, which by the pigeonhole principle they do if at most three bits differ. Most near
-copies differ in more, so lines that share a bucket of ``line_buckets`` are candidates too. They are
-*linked* if their edit similarity is high enough. Each connected group keeps one occurrence.
+three blocks agree, which by the pigeonhole principle they do if at most three bits differ. Most
+near copies differ in more, so lines that share a bucket of ``line_buckets`` are candidates too.
+They are *linked* if their edit similarity is high enough. Each connected group keeps one
+occurrence.
 """
 
 from __future__ import annotations
@@ -40,10 +41,10 @@ MEMBERS_PER_TASK = 1_000
 _SEPARATORS = f"[{re.escape(string.whitespace + string.punctuation)}]+"
 # Shorter words are too common to tell lines apart, and are hashed together with the next word.
 _TELLING_BYTES = 5
-# Votes for four bits are added up in one integer, in lanes of 16 bits that must not overflow.
-_LANE_BITS = 16
+# Votes for two bits are added up in one integer. No string has words enough to overflow a lane.
+_LANE_BITS = 32
 _LANES = range(0, 64, _LANE_BITS)
-_CARRY_BIT = 14
+_CARRY_BIT = 30
 _MAX_VOTES = 2**_CARRY_BIT - 1
 
 
@@ -54,7 +55,7 @@ def dedup_lines(
 
     Lines are compared in lower case, with each run of ASCII punctuation and white space as one
     space. Their similarity is 1 less the edit distance divided by the longer length. The pairs to
-    compare are found by hashing, which can miss one whose edits are spread densely over the line.
+    compare are found by hashing, which can miss one with insertions or deletions in most words.
 
     Adds, or replaces:
 
@@ -96,22 +97,15 @@ def dedup_lines(
 
 
 def fingerprint_lines(rows: DataFrame) -> DataFrame:
-    """Return the key, ``line_no``, exact hash ``node`` and ``simhash`` of each line with a word.
-
-    A line of more than 16,383 words gets one row, and SimHash, for each such stretch.
-    """
+    """Return the key, ``line_no``, exact hash ``node`` and ``simhash`` of each line with a word."""
     spread = _worded_lines(rows).select("*", F.posexplode("words").alias("place", "word"))
     is_telling = F.octet_length("word") >= _TELLING_BYTES
     feature = F.xxhash64("word", F.when(~is_telling, F.get("words", F.col("place") + 1)))
     features = spread.where(F.octet_length("word") > 0).select(
-        *KEY,
-        "line_no",
-        "node",
-        F.expr(f"(place - 1) div {_MAX_VOTES}").alias("stretch"),
-        feature.alias("feature"),
+        *KEY, "line_no", "node", feature.alias("feature")
     )
     one_per_lane = sum(1 << lane for lane in _LANES)
-    tallies = features.groupBy(*KEY, "line_no", "node", "stretch").agg(
+    tallies = features.groupBy(*KEY, "line_no", "node").agg(
         F.count("*").alias("voters"),
         *(
             F.expr(f"sum(shiftrightunsigned(feature, {bit}) & {one_per_lane}) AS votes{bit}")

@@ -5,25 +5,33 @@ Two similar ones always have such a remainder in common.
 
 Longer lines are bucketed by MinHash over their runs of characters, or *grams*. If a share ``s`` of
 all grams of two lines is in both, they meet with a probability of about ``1 - (1 - s**3) ** 32``.
+
+Replaced characters, as from scanning print, spoil many grams but move nothing. So every line also
+goes into buckets for its length and its characters at twelve places. Two lines of one length that
+agree in a share ``s`` of their places meet with a probability of about ``1 - (1 - s**12) ** 24``.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyslice.llm.rows import pin
 from keyslice.llm.scratch import Scratch, Stored
 
 _BANDS = [f"band{number}" for number in range(32)]
 _MINIMA_PER_BAND = 3
 # Bands are searched a few at a time, which bounds the shuffle space in use.
-_BANDS_PER_PASS = 4
+_BANDS_PER_PASS = 8
 _BYTES_PER_TASK = 8 * 2**20
 # Lines with grams this wide have enough of them to deal them out among a band's minima.
 _DEALT_WIDTH = 6
+_SAMPLES = [f"sample{number}" for number in range(24)]
+_PLACES_PER_SAMPLE = 12
 # A line within both limits has at most 1,160 remainders.
 _SHORT_CHARS = 19
 _SHORT_EDITS = 3
@@ -41,10 +49,11 @@ def spelling_buckets(spellings: Stored, percent: int, scratch: Scratch) -> Itera
 
     cores = spellings.df.sparkSession.sparkContext.defaultParallelism
     dealt = spellings.df.repartition(max(cores, spellings.n_bytes // _BYTES_PER_TASK), "node")
-    bands = scratch.store(_bands(_grams(dealt, percent, short))).df
-    for names in batched(_BANDS, _BANDS_PER_PASS):
-        buckets = F.array(*(F.xxhash64(name, F.lit(name)) for name in names))
-        yield _shared(bands.select("node", F.explode(buckets).alias("bucket")), scratch)
+    for keys in (_bands(_grams(dealt, percent, short)), _samples(dealt)):
+        stored = scratch.store(keys).df
+        for names in batched(stored.drop("node", "width").columns, _BANDS_PER_PASS):
+            buckets = F.array(*(F.xxhash64(name, F.lit(name)) for name in names))
+            yield _shared(stored.select("node", F.explode(buckets).alias("bucket")), scratch)
 
 
 def _shared(entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -103,3 +112,16 @@ def _bands(grams: DataFrame) -> DataFrame:
     return minima.groupBy("node", "width").agg(
         *(F.expr(f"shiftrightunsigned(bit_xor({name}) << 16, 16) AS {name}") for name in _BANDS)
     )
+
+
+def _samples(lines: DataFrame) -> DataFrame:
+    """Hash each line's length and its characters at one random place in each twelfth of it."""
+    draw = random.Random(0).random
+
+    def sample(name: str) -> str:
+        shares = ((part + draw()) / _PLACES_PER_SAMPLE for part in range(_PLACES_PER_SAMPLE))
+        chars = ", ".join(f"substring(chars, 4 * int(n * {share}D) + 1, 4)" for share in shares)
+        return f"shiftrightunsigned(xxhash64(n, {chars}), 16) AS {name}"
+
+    wide = pin(lines, "node", chars=F.encode("line", "UTF-32"), n=F.length("line"))
+    return wide.selectExpr("node", *map(sample, _SAMPLES))

@@ -76,7 +76,7 @@ class SourceOptions:
         schema: The columns as DDL, if the format cannot tell them.
         match: A SQL condition that the rows must meet.
         pushdown: Whether the source evaluates each slice, instead of Spark shuffling the rows.
-        statistics: Whether ranges are planned from the source's statistics instead of a scan.
+        statistics: Whether counts, bounds and ranges come from the source's statistics.
         version: The pinned version of the source to read, if not the latest.
         reader_options: All options that are not ours, exactly as they were given.
     """

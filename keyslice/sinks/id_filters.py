@@ -12,16 +12,17 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.functions.literals import constant_table
 from keyslice.operators.joins import Lookup
-from keyslice.operators.range_sets import assign_ranges
+from keyslice.operators.range_sets import assign_ranges, range_counts
 from keyslice.sinks.export import Export
 from keyslice.sinks.manifest import Folder
+from keyslice.workspace import materialize
 
 # Spark's bitmaps have 2**15 bits, which makes 32 for each id.
 IDS_PER_PAGE = 1024
@@ -29,7 +30,7 @@ _BITS = [f"(shiftright(xxhash64(id, {n // 4}), {n % 4 * 15}) & 32767)" for n in
 _PAGE_NO = "pmod(xxhash64(id), n_pages) AS page_no"
 _IS_SET = "getbit(int(conv(hex(substr(bitmap, int({0} div 8) + 1, 1)), 16, 10)), int({0} % 8)) = 1"
 
-_FILES = "file string, n_pages long, lo string, hi string"
+_FILES = "file string, table string, n_ids long, n_pages long, lo string, hi string"
 _PAGES = "file_hash long, page_no long, bitmap binary"
 
 
@@ -48,7 +49,7 @@ class IdFilters:
         folders = [*written, *(each for each in export.folders if not self._table_of(each))]
         if not folders:
             return {}
-        files = Lookup(self._files(folders).drop("lo", "hi"), ["file"])
+        files = Lookup(self._files(folders).select("file", "file_hash", "n_pages"), ["file"])
         pages = (
             files.attach(export.ids_by_file(folders).dropna())
             .selectExpr("file_hash", _PAGE_NO, f"explode(array({', '.join(_BITS)})) AS bit")
@@ -60,42 +61,64 @@ class IdFilters:
         return {_progress_name(folder): table for folder in folders}
 
     def files_admitting(self, ids: DataFrame) -> list[Folder]:
-        """Narrow the folders to the files whose bounds and filter admit any of a table of ids."""
-        export = self._export
-        candidates = export.files_for(ids)
-        filtered = [folder for folder in candidates if self._table_of(folder)]
-        if not filtered:
-            return candidates
-        files = self._files(filtered)
-        spans = files.select(F.struct("file_hash", "n_pages").alias("range_id"), "lo", "hi")
-        tables = {f"{export.path}/{self._table_of(folder)}" for folder in filtered}
-        hits = (
-            assign_ranges(ids.toDF("id"), "id", spans)
-            .select("id", "range_id.*")
-            .selectExpr("id", "file_hash", _PAGE_NO)
-            .join(export.spark.read.schema(_PAGES).parquet(*tables), ["file_hash", "page_no"])
-            .where(" AND ".join(map(_IS_SET.format, _BITS)))
-        )
-        missed = files.join(hits.select("file_hash").distinct(), "file_hash", "left_anti")
-        ruled_out = {name for (name,) in missed.select("file").collect()}
-        parts = (f.only(lambda file: f"{f.name}/{file.name}" not in ruled_out) for f in candidates)
+        """Narrow the folders to the files that may hold any of a one-column table of ids.
+
+        The ids within each file's bounds are counted first. If they are no fewer than the file's
+        own, reading it is cheaper than probing it, and it is kept unprobed. So however many files
+        overlap, there are fewer probes than stored ids.
+        """
+        folders, ids = self._export.folders, ids.toDF("id")
+        if not folders:
+            return []
+        files = self._files(folders)
+        spans = files.selectExpr("struct(* EXCEPT (lo, hi)) AS range_id", "lo", "hi")
+        counted = materialize(range_counts(ids, "id", spans))
+        kept = counted.where("n_rows >= range_id.n_ids OR n_rows > 0 AND range_id.table IS NULL")
+        kept = kept.select("range_id.file")
+        doubtful = counted.where("n_rows BETWEEN 1 AND range_id.n_ids - 1 AND range_id.table > ''")
+        if tables := doubtful.select("range_id.table").distinct().collect():
+            paths = (f"{self._export.path}/{table}" for (table,) in tables)
+            hits = _probe(ids, doubtful, self._export.spark.read.schema(_PAGES).parquet(*paths))
+            kept = kept.union(files.join(hits, "file_hash").select("file"))
+        names = {name for (name,) in kept.collect()}
+        parts = (f.only(lambda file: f"{f.name}/{file.name}" in names) for f in folders)
         return [part for part in parts if part.files]
 
     def _table_of(self, folder: Folder) -> str | None:
         return self._export.progress.get(_progress_name(folder))
 
     def _files(self, folders: Sequence[Folder]) -> DataFrame:
-        def described() -> Iterator[dict]:
-            for folder in folders:
-                for file in (file for file in folder.files if file.min_id is not None):
-                    n_pages = math.ceil(file.n_rows / IDS_PER_PAGE)
-                    bounds = {"lo": file.min_id, "hi": file.max_id + "\0"}
-                    yield {"file": f"{folder.name}/{file.name}", "n_pages": n_pages} | bounds
-
+        described = (
+            {
+                "file": f"{folder.name}/{file.name}",
+                "table": self._table_of(folder),
+                "n_ids": file.n_rows,
+                "n_pages": math.ceil(file.n_rows / IDS_PER_PAGE),
+                "lo": file.min_id,
+                "hi": file.max_id + "\0",
+            }
+            for folder in folders
+            for file in folder.files
+            if file.min_id is not None
+        )
         # Should two files share a hash, each would merely admit the other's ids too.
-        files = constant_table(self._export.spark, described(), _FILES)
+        files = constant_table(self._export.spark, described, _FILES)
         return files.withColumn("file_hash", F.xxhash64("file"))
 
 
+def _probe(ids: DataFrame, files: DataFrame, pages: DataFrame) -> DataFrame:
+    """Return the ``file_hash`` of the files whose filter admits an id within their bounds."""
+    spans = files.selectExpr("struct(range_id.file_hash, range_id.n_pages) AS range_id", "lo", "hi")
+    return (
+        assign_ranges(ids, "id", spans)
+        .select("id", "range_id.*")
+        .selectExpr("id", "file_hash", _PAGE_NO)
+        .join(pages, ["file_hash", "page_no"])
+        .where(" AND ".join(map(_IS_SET.format, _BITS)))
+        .select("file_hash")
+        .distinct()
+    )
+
+
 def _progress_name(folder: Folder) -> str:
     return f"id_filters_{folder.attempt}"

@@ -10,9 +10,12 @@ from keyslice.files import exists, publish_json, read_json
 from keyslice.functions.keys import string_key
 from keyslice.sources.blocks import record_key_bounds
 from keyslice.sources.parquet import LAYOUT_RECORD, ParquetSource, TimeFolders
+from keyslice.workspace import default_settings
 
 # A slice reads whole row groups, so they are kept well below the size of a typical slice.
 _ROW_GROUP_BYTES = 16 * 2**20
+# By default Spark writes times in a form that has no statistics.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def store_in_key_order(
@@ -52,7 +55,8 @@ def store_in_key_order(
     writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
     if rows_per_block:
         writer = writer.option("parquet.block.row.count.limit", rows_per_block)
-    writer.parquet(path, mode="append" if append else "error", partitionBy=folders or None)
+    with default_settings(spark, _TIMES_WITH_STATISTICS):
+        writer.parquet(path, mode="append" if append else "error", partitionBy=folders or None)
     if not is_recorded:
         publish_json(spark, record, layout)
     source = ParquetSource(spark, path)

@@ -26,6 +26,9 @@ from keyslice.workspace import materialize
 # A record is about a file only while these are unchanged.
 FILE_IDENTITY = ["name", "size", "modified"]
 
+# The row groups of a large file are shared among tasks in stretches of so many.
+_BLOCKS_PER_STRETCH = 32
+
 _KEY_BOUNDS = f"{RECORDS}/key_bounds"
 _KEY_BOUNDS_SCHEMA = """
     name string, size long, modified long, key string, lower string, upper string, has_keys boolean
@@ -53,7 +56,7 @@ class BlockIndex:
     ) -> None:
         self._source = source
         files = source.files(match) if files is None else files
-        self.has_row_groups = any(arrow_can_reach(file.uri) for file in files.take(1))
+        self.has_row_groups = any(arrow_can_reach(file.direct_uri) for file in files.take(1))
         if self.has_row_groups:
             self.table = materialize(_from_footers(fields, files))
         else:
@@ -72,10 +75,11 @@ class BlockIndex:
         if not self.has_row_groups:
             uris = [uri for (uri,) in blocks.select("uri").toLocalIterator()]
             return source.read_files(uris).drop(*set(source.schema.names) - set(columns))
-        per_file = ["uri", *(alias for _, alias in source.folder_aliases)]
+        folders = (alias for _, alias in source.folder_aliases)
+        stretch = ["direct_uri", *folders, F.floor(F.col("block_no") / _BLOCKS_PER_STRETCH)]
         # Without a number, Spark would merge these tiny partitions, each of which is much work.
         tasks = int(source.spark.conf.get("spark.sql.shuffle.partitions"))
-        files = blocks.repartition(tasks, *per_file).groupBy(*per_file)
+        files = blocks.repartition(tasks, *stretch).groupBy(*stretch)
         files = files.agg(F.sort_array(F.collect_list("block_no")).alias("block_numbers"))
         reader = FileReader(to_arrow_schema(schema), source.folder_aliases)
         return files.mapInArrow(reader.read_all, schema)
@@ -122,8 +126,8 @@ def _recorded(source: ParquetSource, key: Field) -> DataFrame:
 
 def _stored_bounds(field: Field) -> Bounds:
     known = F.col("bounds")[field.name]
-    no_nulls, only_nulls = (known["n_nulls"].eqNullSafe(n) for n in (0, F.col("n_rows")))
-    return Bounds(known["lower"], known["upper"], ~no_nulls, ~only_nulls)
+    may_have_values = F.coalesce(known["n_nulls"], F.lit(0)) < F.col("n_rows")
+    return Bounds(known["lower"], known["upper"], ~known["n_nulls"].eqNullSafe(0), may_have_values)
 
 
 def _from_footers(fields: Collection[Field], files: DataFrame) -> DataFrame:
@@ -153,4 +157,4 @@ def _from_rows(fields: Collection[Field], files: DataFrame, rows: DataFrame) ->
         .groupBy(F.col("_metadata.file_path").alias("uri"))
         .agg(F.expr("0 block_no"), F.expr("count(*) n_rows"), F.struct(*bounds).alias("bounds"))
     )
-    return files.join(measured, "uri")
+    return files.join(measured, "uri", "left").fillna({"block_no": 0, "n_rows": 0})

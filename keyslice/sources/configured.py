@@ -6,6 +6,7 @@ import logging
 import string
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -75,6 +76,14 @@ class ConfiguredSource:
         open_collection({options.read.collection: rows}, options.read)
         self.rows = filter_match(rows, options.match)
 
+    def profile(self) -> dict[str, int | str | None]:
+        """Return the number of matching rows, and their smallest and largest key."""
+        if self._options.statistics:
+            found = (self._statistics.count(), *self._statistics.key_bounds())
+        else:
+            found = self.rows.agg(F.count("*"), F.min(self._key), F.max(self._key)).first()
+        return dict(zip(("n_rows", "min_key", "max_key"), found))
+
     def plan(self) -> Plan:
         """Return the slices of the strategy that the options name."""
         strategy = self._options.read.strategy
@@ -86,8 +95,7 @@ class ConfiguredSource:
         if isinstance(strategy, Slots):
             return number_slots(self.rows, self._key, strategy)
         if self._options.statistics:
-            statistics = SourceStatistics(self._parquet, self._key, self._options.match)
-            return statistics.plan_ranges(strategy)
+            return self._statistics.plan_ranges(strategy)
         return plan_ranges(self.rows, self._key, strategy)
 
     def scan(self) -> DataFrame:
@@ -98,6 +106,10 @@ class ConfiguredSource:
         place = plan.select if isinstance(plan, Slots) else plan.label
         return lay_out(place(self.rows, self._key), plan)
 
+    @cached_property
+    def _statistics(self) -> SourceStatistics:
+        return SourceStatistics(self._parquet, self._key, self._options.match)
+
 
 def load_configured(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Run a whole read from one option map: open the source, filter it, plan and slice.

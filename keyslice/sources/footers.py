@@ -39,7 +39,7 @@ def arrow_can_reach(uri: str) -> bool:
 def describe_row_groups(
     fields: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn each file, a row with a ``uri``, into a row per row group, from its footer alone.
+    """Turn each file, a row with a ``direct_uri``, into a row per row group, from its footer.
 
     Args:
         fields: The files' columns, ``block_no``, ``n_rows``, and ``bounds``: a struct that has,
@@ -47,7 +47,7 @@ def describe_row_groups(
     """
     wanted = {each.name: each.type["lower"].type for each in fields.field("bounds").type}
     for file in (row for batch in batches for row in batch.to_pylist()):
-        file_system, path = locate(file["uri"])
+        file_system, path = locate(file["direct_uri"])
         footer = pq.read_metadata(path, filesystem=file_system)
         names = [footer.schema.column(place).path for place in range(footer.num_columns)]
         places = {name: names.index(name) for name in wanted if names.count(name) == 1}
@@ -72,14 +72,14 @@ class FileReader:
     def read(
         self, file: Mapping[str, Any], condition: pc.Expression | None = None
     ) -> Iterator[pa.RecordBatch]:
-        """Read the matching rows of a file's ``uri``, or only of its ``block_numbers``."""
+        """Read the matching rows of a file's ``direct_uri``, or only of its ``block_numbers``."""
         values = {name: file[alias] for name, alias in self.folder_aliases}
         facts = (
             pc.field(each.name) == pa.scalar(values[each.name], each.type)
             for each in self.columns
             if values.get(each.name) is not None
         )
-        file_system, path = locate(file["uri"])
+        file_system, path = locate(file["direct_uri"])
         fragment = ds.ParquetFileFormat(coerce_int96_timestamp_unit="us").make_fragment(
             path,
             file_system,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyslice.files import exists, read_json, resolve
+from keyslice.files import direct_uri, exists, read_json, resolve
 from keyslice.functions.conditions import Bounds, Condition, Field, field_of
 from keyslice.functions.keys import string_key
 from keyslice.operators.filters import Match, filter_match
@@ -108,8 +108,8 @@ class ParquetSource:
     @cached_property
     def folder_columns(self) -> list[str]:
         """The columns that are stored in the names of folders."""
-        relation = self._table._jdf.queryExecution().analyzed().relation()
-        return list(relation.partitionSchema().fieldNames())
+        scan = self._table._jdf.queryExecution().analyzed().collectLeaves().head()
+        return list(scan.relation().partitionSchema().fieldNames())
 
     def key_field(self, key: str) -> Field:
         """Resolve a key, and raise ``TypeError`` unless it is a stored string."""
@@ -132,14 +132,15 @@ class ParquetSource:
         """List the files of the folders that a filter does not rule out, without opening any.
 
         Returns:
-            ``uri``; the ``name`` within the table; ``size``; the microsecond ``modified``; and the
-            value of each of the ``folder_columns``, as ``folder_0``, ``folder_1`` and so on.
+            ``uri`` and ``direct_uri``; the ``name`` within the table; ``size``; the microsecond
+            ``modified``; and the values of the ``folder_columns``, as ``folder_0`` and so on.
         """
         uri, root = F.col("_metadata.file_path"), self._root_uri
-        name = F.when(uri.startswith(root), F.substr(uri, F.lit(len(root) + 2))).otherwise(uri)
+        within = F.when(uri.startswith(root), F.substr(uri, F.lit(len(root) + 1)))
         listed = self._in_folders_for(match, self._listing).select(
             uri.alias("uri"),
-            name.alias("name"),
+            F.coalesce(F.concat(F.lit(self._direct_root), within), uri).alias("direct_uri"),
+            F.coalesce(F.substr(within, F.lit(2)), uri).alias("name"),
             F.col("_metadata.file_size").alias("size"),
             F.unix_micros("_metadata.file_modification_time").alias("modified"),
             *(self._folder_value(column).alias(alias) for column, alias in self.folder_aliases),
@@ -177,6 +178,10 @@ class ParquetSource:
         _, respelled = resolve(self.spark, file_system.makeQualified(location).toString())
         return respelled.toUri().toString()
 
+    @cached_property
+    def _direct_root(self) -> str:
+        return direct_uri(self.spark, self.path)
+
     def _folder_value(self, column: str) -> Column:
         return Field((column,), self.schema[column].dataType.simpleString()).column
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keyslice.files import publish_json, qualified
+from keyslice.files import direct_uri, publish_json
+from keyslice.functions.conditions import Condition, Field, Junction, NullTest
 from keyslice.operators.filters import Match, filter_match
 from keyslice.operators.scan import lay_out, require_layout
 from keyslice.plans import Plan, RangePlan
@@ -30,108 +31,144 @@ from keyslice.workspace import scratch_folder, shared_folder
 log = logging.getLogger(__name__)
 
 # A query plan gets at most this many scans, which together name at most this many files.
-MAX_SCANS = 256
+MAX_SCANS = 1024
 MAX_NAMED_FILES = 50_000
+# Every task is sent the whole plan, so beyond this many slices a single scan is faster.
+FEW_SCANS = 128
 
 # Each task reads only the row groups of the file table that concern it.
 _FILE_TABLE_BLOCK_BYTES = 2**18
 
 
-def scan_pushed(source: ParquetSource, key: str, plan: Plan, match: Match = None) -> DataFrame:
+def scan_pushed(
+    source: ParquetSource,
+    key: str,
+    plan: Plan,
+    match: Match = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """Read each range or slot of a plan by its own task, and add that task's ``partition_id``.
 
     The result can be used any number of times, under any further filters. Bounds travel as values,
     so no character needs escaping. Rows and partitions are the same for all three ways of reading:
 
     - Each slice is a scan by Spark's own reader, with the session's file systems and settings.
-    - If those would be too many for one query plan, a single scan reads with Arrow, and each of its
+    - For many slices or files, a single scan reads with Arrow if it can reach them. Each of its
       tasks looks up its own files.
-    - If Arrow cannot reach the files either, Spark reads each once and shuffles the matching rows
-      into the slices. That is logged as a warning.
+    - If it cannot, and they are too many for one query plan, Spark reads each file once and
+      shuffles the matching rows into the slices. That is logged as a warning.
+
+    Args:
+        columns: The top-level columns to return, if not all. A single scan reads no others only
+            if they are given here.
     """
     require_layout(plan)
-    source.key_field(key)
-    if not plan.count:
-        return _labelled(source.read_files([]), 0).limit(0)
-    in_key_order = sorted(range(plan.count), key=lambda number: plan.bounds(number)[0] or "")
-    files = _with_slices(file_key_bounds(source, key, match), plan, in_key_order)
-    if plan.count <= MAX_SCANS:
-        reads = files.selectExpr("explode(sequence(first, last))", "uri").take(MAX_NAMED_FILES + 1)
-        if len(reads) <= MAX_NAMED_FILES:
-            named = [(in_key_order[place], uri) for place, uri in reads]
-            return _scan_each(source, key, plan, match, named)
-    uris = [qualified(source.spark, shared_folder(source.spark)), *(f.uri for f in files.take(1))]
-    if all(map(arrow_can_reach, uris)):
-        return _scan_all(source, key, plan, match, files, in_key_order)
-    log.warning("%s is shuffled into its %d slices: Arrow cannot reach it", source.path, plan.count)
-    return lay_out(plan.label(source.rows(match), key).dropna(subset="partition_id"), plan)
-
-
-def _with_slices(files: DataFrame, plan: Plan, in_key_order: Sequence[int]) -> DataFrame:
-    """Keep the files that any slice needs, and add the places of the ``first`` and ``last``."""
-
-    def with_rank(df: DataFrame, bound: str, cuts: list[str], name: str) -> DataFrame:
-        ranked = RangePlan(cuts, [0] * (len(cuts) + 1)).label(df, bound)
-        return ranked.withColumnRenamed("partition_id", name)
-
-    lows, highs = zip(*map(plan.bounds, in_key_order))
-    files = with_rank(files, "lower", [hi for hi in highs if hi is not None], "first")
-    files = with_rank(files, "upper", [lo or "" for lo in lows], "last")
-    return files.withColumn("last", F.expr(f"nvl(last, {plan.count}) - 1")).where("first <= last")
-
-
-def _labelled(rows: DataFrame, number: int) -> DataFrame:
-    return rows.withColumn("partition_id", F.lit(number))
-
-
-def _scan_each(
-    source: ParquetSource, key: str, plan: Plan, match: Match, named: Sequence[tuple[int, str]]
-) -> DataFrame:
-    uris = defaultdict(list)
-    for number, uri in named:
-        uris[number].append(uri)
-    # Spark does not know that this is empty. Beside it, a slice keeps its task even if the filter
-    # contradicts its bounds, and the slices do not count as one partition that all of them share.
-    nothing = _labelled(source.read_files([]), 0)
-    tested = source.condition(match).columns
-    may_contradict = source.key_field(key).path[0] in tested or (match is not None and not tested)
-
-    def read_slice(number: int) -> DataFrame:
-        rows = filter_match(source.read_files(uris[number]), match)
-        rows = _labelled(rows.where(plan.holds(F.col(key), number)), number)
-        return (rows.union(nothing) if may_contradict else rows).coalesce(1)
-
-    return _union([*map(read_slice, range(plan.count)), nothing])
+    read = _PushedRead(source, key, plan, match, columns)
+    if (named := read.named_files()) is not None and plan.count <= FEW_SCANS:
+        rows = read.scan_each(named)
+    elif read.is_within_reach_of_arrow():
+        rows = read.scan_all()
+    elif named is not None:
+        rows = read.scan_each(named)
+    else:
+        log.warning("%s is shuffled into %d slices: Arrow cannot reach it", source.path, plan.count)
+        rows = lay_out(plan.label(source.rows(match), key).dropna(subset="partition_id"), plan)
+    return rows.select(*columns, "partition_id") if columns else rows
+
+
+class _PushedRead:
+    """The files that a plan's slices need, and the two ways of reading them without a shuffle."""
+
+    def __init__(
+        self,
+        source: ParquetSource,
+        key: str,
+        plan: Plan,
+        match: Match,
+        columns: Sequence[str] | None,
+    ) -> None:
+        self._source, self._plan, self._match = source, plan, match
+        self._key, self._condition = source.key_field(key), source.condition(match)
+        needed = {*(columns or source.schema.names), self._key.path[0], *self._condition.columns}
+        self._schema = StructType([field for field in source.schema if field.name in needed])
+        self._in_key_order = sorted(range(plan.count), key=lambda n: plan.bounds(n)[0] or "")
+        self._files = self._with_slices(file_key_bounds(source, key, match))
+
+    def named_files(self) -> dict[int, list[str]] | None:
+        """Fetch each slice's files, or return None if they are too many for one query plan."""
+        if self._plan.count > MAX_SCANS:
+            return None
+        pairs = self._files.selectExpr("explode(sequence(first, last))", "uri")
+        found, named = pairs.coalesce(1).take(MAX_NAMED_FILES + 1), defaultdict(list)
+        for place, uri in found:
+            named[self._in_key_order[place]].append(uri)
+        return named if len(found) <= MAX_NAMED_FILES else None
+
+    def is_within_reach_of_arrow(self) -> bool:
+        """Tell whether Arrow finds both the source's files and the shared folder."""
+        shared = direct_uri(self._source.spark, shared_folder(self._source.spark))
+        return all(map(arrow_can_reach, [shared, *(f.direct_uri for f in self._files.take(1))]))
+
+    def scan_each(self, named: dict[int, list[str]]) -> DataFrame:
+        """Return the union of a scan per slice, each of which is one partition."""
+
+        def scan(uris: list[str], number: int) -> DataFrame:
+            rows = filter_match(self._source.read_files(uris), self._match)
+            return rows.withColumn("partition_id", F.lit(number))
+
+        # Spark does not know that this is empty. Beside it, a slice keeps its task even if the
+        # filter contradicts its bounds, and the slices do not count as one shared partition.
+        nothing = self._source.read_files([]).withColumn("partition_id", F.lit(0))
+        may_contradict = _may_contradict(self._condition, self._key)
+        slices = []
+        for number in range(self._plan.count):
+            rows = scan(named[number], number).where(self._plan.holds(self._key.column, number))
+            slices.append((rows.union(nothing) if may_contradict else rows).coalesce(1))
+        return _union([*slices, nothing])
+
+    def scan_all(self) -> DataFrame:
+        """Return one scan, whose tables of files and of slices are put in the shared folder."""
+        spark, folder = self._source.spark, scratch_folder(self._source.spark, "slices")
+        writer = self._files.orderBy("first").write
+        writer.option("parquet.block.size", _FILE_TABLE_BLOCK_BYTES).parquet(f"{folder}/files")
+        # Within the reader, the whole list would be sent to every task.
+        slices = ((n, place, *self._plan.bounds(n)) for place, n in enumerate(self._in_key_order))
+        publish_json(spark, f"{folder}/slices.json", sorted(slices))
+        reader = SliceReader(
+            FileReader(to_arrow_schema(self._schema), self._source.folder_aliases),
+            self._key.path,
+            self._condition.for_arrow(),
+            *(direct_uri(spark, f"{folder}/{name}") for name in ("slices.json", "files")),
+        )
+        format_name = f"keyslice_{uuid.uuid4().hex}"
+        spark.dataSource.register(reader.as_source(format_name))
+        schema = StructType(list(self._schema)).add(SLICE, "integer")
+        rows = filter_match(spark.read.format(format_name).schema(schema).load(), self._match)
+        return rows.withColumn("partition_id", F.col(SLICE)).drop(SLICE)
+
+    def _with_slices(self, files: DataFrame) -> DataFrame:
+        """Keep the files that any slice needs, and add the places of the ``first`` and ``last``."""
+
+        def with_rank(df: DataFrame, bound: str, cuts: list[str], name: str) -> DataFrame:
+            ranked = RangePlan(cuts, [0] * (len(cuts) + 1)).label(df, bound)
+            return ranked.withColumnRenamed("partition_id", name)
+
+        bounds = list(map(self._plan.bounds, self._in_key_order))
+        files = with_rank(files, "lower", [hi for _, hi in bounds if hi is not None], "first")
+        files = with_rank(files, "upper", [lo or "" for lo, _ in bounds], "last")
+        files = files.withColumn("last", F.coalesce("last", F.lit(len(bounds))) - 1)
+        return files.where("first <= last")
+
+
+def _may_contradict(condition: Condition, key: Field) -> bool:
+    """Tell whether Spark might find that no key within some bounds meets a condition."""
+    if isinstance(condition, Junction) and (condition.parts or condition.needs_all):
+        return any(_may_contradict(part, key) for part in condition.parts)
+    is_about_others = condition.columns and key.path[0] not in condition.columns
+    return not is_about_others and condition != NullTest(key, is_null=False)
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     """Join halves, because each union analyses all of its parts again."""
     half = len(parts) // 2
     return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]
-
-
-def _scan_all(
-    source: ParquetSource,
-    key: str,
-    plan: Plan,
-    match: Match,
-    files: DataFrame,
-    in_key_order: Sequence[int],
-) -> DataFrame:
-    spark, folder = source.spark, scratch_folder(source.spark, "slices")
-    writer = files.orderBy("first").write.option("parquet.block.size", _FILE_TABLE_BLOCK_BYTES)
-    writer.parquet(f"{folder}/files")
-    # Within the reader, the whole list would be sent to every task.
-    slices = [(number, place, *plan.bounds(number)) for place, number in enumerate(in_key_order)]
-    publish_json(spark, f"{folder}/slices.json", sorted(slices))
-    reader = SliceReader(
-        FileReader(to_arrow_schema(source.schema), source.folder_aliases),
-        source.key_field(key).path,
-        source.condition(match).for_arrow(),
-        *(qualified(spark, f"{folder}/{name}") for name in ("slices.json", "files")),
-    )
-    format_name = f"keyslice_{uuid.uuid4().hex}"
-    spark.dataSource.register(reader.as_source(format_name))
-    schema = StructType(list(source.schema)).add(SLICE, "integer")
-    rows = filter_match(spark.read.format(format_name).schema(schema).load(), match)
-    return rows.withColumn("partition_id", F.col(SLICE)).drop(SLICE)

@@ -37,7 +37,7 @@ _IS_UNCOUNTED = "NOT is_sure OR is_mixed"
 
 @dataclass(frozen=True)
 class Effort:
-    """How many blocks have had their rows read, and how many the folders in question have."""
+    """How often a block had its rows read, and how many blocks the folders in question have."""
 
     blocks_read: int
     n_blocks: int
@@ -50,7 +50,7 @@ class SourceStatistics:
     """Answers questions about the keys of a source's matching rows.
 
     The keys of the blocks that one question reads are counted and stored in the shared folder, so
-    no later question reads them again.
+    no later question reads them again. Only ``count`` stores nothing, as it needs no shuffle.
     """
 
     def __init__(self, source: ParquetSource, key: str, match: Match = None) -> None:
@@ -59,6 +59,7 @@ class SourceStatistics:
         self._columns = {field.path[0], *condition.columns}
         self._index = index = BlockIndex(source, {field, *condition.fields}, match)
         self._blocks_read = self._rows_read = 0
+        self._count: int | None = None
         self._n_blocks = index.table.count()
 
         keys = index.bounds(field)
@@ -83,9 +84,14 @@ class SourceStatistics:
 
     def count(self) -> int:
         """Count the matching rows, with or without a key. Only unsure blocks are read."""
-        self._read(~F.col("is_sure"))
-        counts = self._known.select("n_rows").union(self._unread.select("n_rows"))
-        return counts.agg(F.sum("n_rows")).first()[0] or 0
+        if self._count is None:
+            sure, unsure = (self._unread.where(test) for test in ("is_sure", "NOT is_sure"))
+            counts = self._known.select("n_rows").union(sure.select("n_rows"))
+            if n_unsure := unsure.count():
+                counts = counts.union(self._matching_rows(unsure).groupBy().count())
+            self._count = counts.agg(F.sum("n_rows")).first()[0] or 0
+            self._blocks_read += n_unsure
+        return self._count
 
     def key_bounds(
         self, lo: str | None = None, hi: str | None = None
@@ -123,8 +129,10 @@ class SourceStatistics:
         A block spans several leaves if the prefix that all its keys share is heavier than the
         target. What is known to lie under a prefix is a lower bound on its weight, and the blocks
         that exceed the target by that bound are read. That sharpens the bounds of longer prefixes.
-        When no block is left to read, the lower bound is also the upper bound for every shortest
-        prefix, as no unread block reaches across its ends. So each unread block lies in one leaf.
+
+        The weight can be greater only by unread blocks that reach across an end of the prefix, and
+        such a block has a shorter prefix of its own. So for the shortest prefixes the bound is
+        exact, and once no block exceeds the target, each unread block lies within one leaf.
         """
         self._read(F.expr(_IS_UNCOUNTED) | F.isnull("upper") | self._is_outermost())
         if nulls := self._known.where("key IS NULL").agg(F.sum("n_rows")).first()[0]:
@@ -189,9 +197,12 @@ class SourceStatistics:
         wanted = marked.where("is_wanted")
         n_blocks, n_rows = wanted.agg(F.count("*"), F.sum("n_rows")).first()
         if n_blocks:
-            rows = filter_match(self._index.read(wanted, self._columns), self._match)
-            self._known = self._known.union(materialize(rows.groupBy(self._key).count()))
+            counts = self._matching_rows(wanted).groupBy(self._key).count()
+            self._known = self._known.union(materialize(counts))
             self._unread = marked.where("is_wanted IS NOT TRUE").drop("is_wanted")
             self._blocks_read += n_blocks
             self._rows_read += n_rows
         return n_blocks
+
+    def _matching_rows(self, blocks: DataFrame) -> DataFrame:
+        return filter_match(self._index.read(blocks, self._columns), self._match)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyslice.files import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_WORKSPACE_SETTING = "spark.keyslice.workspace"
 
 # Up to this many paths, Spark by default lists them on its own.
 _LISTED_WITHOUT_TASKS = 32
@@ -26,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    chosen = spark.conf.get(_WORKSPACE_SETTING, None) or spark.conf.get(SHARED_FOLDER_SETTING, None)
+    folder = chosen or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
@@ -72,6 +74,23 @@ class WorkFolder:
         file_system.delete(location, True)
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Keep all intermediate results of the block in a new folder, and remove that at its end.
+
+    DataFrames from within the block may need those results, so write what should last before it
+    ends. Spark has one checkpoint folder per application, so no other job may run meanwhile.
+    """
+    outer = shared_folder(spark)
+    with WorkFolder(spark, "workspace") as folder:
+        spark.sparkContext.setCheckpointDir(inner := folder.new_path())
+        try:
+            with settings(spark, {_WORKSPACE_SETTING: inner}):
+                yield
+        finally:
+            spark.sparkContext.setCheckpointDir(outer)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Evaluate ``df`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(df.sparkSession)

@@ -39,6 +39,13 @@ def mounted(spark, tmp_path):
     return session, f"viewfs://{name}/store"
 
 
+@pytest.fixture
+def beyond_arrow(mounted, monkeypatch):
+    """The mounted store, as if there were no other way to its files."""
+    monkeypatch.setattr("keyslice.sources.parquet.direct_uri", lambda _, path: path)
+    return mounted
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

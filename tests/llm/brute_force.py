@@ -212,3 +212,18 @@ def line_verdicts(text, phrases):
     lines = text.split("\n")
     failed = [(n, rule(line)) for n, line in enumerate(lines) if line.strip() and rule(line)]
     return failed, 10 * sum(len(lines[n]) for n, _ in failed) <= 3 * sum(map(len, lines))
+
+
+def duels(field, rate):
+    """Round ``(doc_id, words, draw)`` in turn, each against the last one still undecided."""
+    words = {doc_id: size for doc_id, size, _ in field}
+    stakes, holder = {doc_id: rate * size for doc_id, size in words.items()}, field[0][0]
+    for rival, _, draw in field[1:]:
+        up = min(words[holder] - stakes[holder], stakes[rival])
+        down = min(words[rival] - stakes[rival], stakes[holder])
+        moved = up if draw < down / (up + down) else -down
+        stakes[holder] += moved
+        stakes[rival] -= moved
+        if stakes[holder] in (0, words[holder]):
+            holder = rival
+    return sorted(doc_id for doc_id, stake in stakes.items() if 2 * stake >= words[doc_id])

@@ -3,8 +3,9 @@
 import random
 import re
 import string
+from collections import Counter
 from functools import cache
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,6 +154,26 @@ def test_near_copies_are_found_however_their_words_hash(spark):
     assert rows(dedup_lines(documents(spark, pairs)), "doc_id", "kept_text") == expected
 
 
+def test_nine_in_ten_copies_with_many_replaced_letters_are_found_at_every_length(spark):
+    rng, pairs, cases = random.Random(1), [], list(product((6, 25, 100, 300), (5, 10, 15)))
+    for number in range(50 * len(cases)):
+        n_words, percent = cases[number % len(cases)]
+        line = normalised(prose(1000 + number, n_words))
+        # A deliberately corrupted copy.
+        spoilt = set(rng.sample(range(len(line)), len(line) * percent // 100))
+        letters = rng.choices(string.ascii_lowercase, k=len(line))
+        copy = (letters[n] if n in spoilt else char for n, char in enumerate(line))
+        pairs.append((number, f"{line}\n{''.join(copy)}"))
+    missed = dedup_lines(documents(spark, pairs)).where("size(removed_lines) = 0")
+    assert max(Counter(n % len(cases) for (n,) in rows(missed, "doc_id")).values(), default=0) <= 5
+
+
+def test_two_long_lines_of_the_same_words_in_another_order_are_not_similar(spark):
+    words = normalised(prose(5, 3000)).split()
+    pairs = table(spark, "n int, x string, y string", [(1, " ".join(words), " ".join(words[::-1]))])
+    assert rows(keep_similar(pairs, 80, 10_000)) == []
+
+
 def test_awkward_rows_and_a_line_of_very_many_words(spark):
     huge = prose(9, 40_000)
     pairs = [*AWKWARD, (9, huge), (10, edited(huge, 0, 1)), (11, "again " * 40_000)]

@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyslice.llm import mixing
 from keyslice.llm.mixing import mix_sources, plan_mix
@@ -49,6 +51,17 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, monkeypat
     assert not re.search("Python|Arrow|Pandas", physical_plan(planned))
 
 
+def test_the_duels_of_a_node_end_as_they_do_in_exact_fractions(spark):
+    docs = sourced(spark, [(n, text, "only") for n, text, _ in uneven_sources()[:100]])
+    luck = F.xxhash64("doc_id", F.xxhash64("text", "doc_id", "source"), F.lit(0))
+    field = [
+        (doc_id, len(text.split()), Fraction(draw % 2**64, 2**64))
+        for _, doc_id, text, draw in rows(docs, luck, "doc_id", "text", F.xxhash64(luck, F.lit(0)))
+    ]
+    taken = plan_mix(docs, [1], total_ratio=0.3719).where("copies = 1")
+    assert [n for (n,) in rows(taken, "doc_id")] == brute_force.duels(field, Fraction("0.3719"))
+
+
 def test_short_and_long_documents_are_equally_likely_to_be_taken(spark):
     docs = sourced(spark, [(n, "w " * (1, 7, 50)[n % 3], "only") for n in range(9000)])
     shares = plan_mix(docs, [1], total_ratio=0.3).groupBy("size").avg("copies")

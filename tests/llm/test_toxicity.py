@@ -2,11 +2,14 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
 
+from keyslice.llm import toxicity
 from keyslice.llm.crf import FEATURE_SLOTS, ChainCrf, Tokens
+from keyslice.llm.texts import Texts
 from keyslice.llm.toxicity import Annotated, fit_tagger, label_tokens, tag_toxicity
 from tests.llm.corpora import (
     AWKWARD,
@@ -43,18 +46,39 @@ def tagger(labelled):
     return fit_tagger(label_tokens(*labelled))
 
 
+def summed_marginals(odds, bonus):
+    taggings = np.array(list(itertools.product((0, 1), repeat=len(odds))))
+    mass = np.exp(taggings @ odds + bonus * (taggings[:, 1:] * taggings[:, :-1]).sum(1))
+    return mass @ taggings / mass.sum()
+
+
 def test_marginals_equal_the_sum_over_all_taggings():
     weights = np.zeros(FEATURE_SLOTS + 1, np.float32)
     weights[:20], weights[-1] = np.random.default_rng(0).normal(7, 2, 20), 1.5
     model, tokens = ChainCrf(weights), Tokens(np.arange(20)[None], np.array([7, 0, 1, 4, 8]))
-    expected = []
-    for odds in np.split(model.log_odds(tokens), np.cumsum(tokens.counts)[:-1]):
-        taggings = np.array(list(itertools.product((0, 1), repeat=len(odds))))
-        mass = np.exp(taggings @ odds + 1.5 * (taggings[:, 1:] * taggings[:, :-1]).sum(1))
-        expected += list(mass @ taggings / mass.sum())
+    each_text = np.split(model.log_odds(tokens), np.cumsum(tokens.counts)[:-1])
+    expected = np.concatenate([summed_marginals(odds, 1.5) for odds in each_text])
     assert model.marginals(tokens)[0] == pytest.approx(expected)
 
 
+def test_scores_and_spans_follow_from_the_sum_over_all_taggings(spark):
+    weights = np.random.default_rng(1).normal(1.2, 0.8, FEATURE_SLOTS + 1).astype(np.float32)
+    tagger, texts = ChainCrf(weights), [", ".join(made_up_words(n, 1 + n % 9)) for n in range(60)]
+    found = tag_toxicity(documents(spark, enumerate(texts)), tagger).collect()
+    for row in found:
+        _, tokens = toxicity._tokenize(Texts.of([row.text.encode()]))
+        chances = summed_marginals(tagger.log_odds(tokens), weights[-1])
+        words = zip(re.finditer(r"\w+", row.text), chances)
+        runs = (list(run) for hot, run in itertools.groupby(words, lambda w: w[1] >= 0.3) if hot)
+        assert row.spans == [
+            (run[0][0].start(), run[-1][0].end(), pytest.approx(max(p for _, p in run), rel=1e-4))
+            for run in runs
+        ]
+        expected = 1 - np.prod(1 - chances**8), chances.mean()
+        assert (row.score, row.toxic_share) == pytest.approx(expected, rel=1e-4)
+    assert {0, 1, 2} <= {len(row.spans) for row in found}
+
+
 def test_a_harmless_word_is_toxic_next_to_the_word_it_forms_a_span_with(spark):
     examples = [Annotated(f"a grub face, {prose(n, 9)}", [(2, 11)]) for n in range(3000)]
     examples += [Annotated(f"a kind face, {prose(n, 9)}", []) for n in range(3000)]

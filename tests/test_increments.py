@@ -68,3 +68,9 @@ def test_an_export_by_time_is_taken_over_when_a_row_comes_late(spark, path, tmp_
     export = Export(spark, path)
     assert rows(export.read(), "k", "run_no") == [("a", 1), ("b", 2), ("c", 1)]
     assert IdFilters(export).files_admitting(key_table(spark, "b")) == export.folders[1:]
+
+
+def test_a_file_that_would_get_more_probes_than_it_has_ids_is_just_read(spark, path, monkeypatch):
+    export = export_unseen(key_table(spark, "adxz"), "k", path, Budget.of_tasks(2))
+    monkeypatch.delattr(id_filters, "_probe")
+    assert IdFilters(export).files_admitting(key_table(spark, "bce")) == export.folders[:1]

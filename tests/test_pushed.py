@@ -32,7 +32,7 @@ PLAN_OF_NAMES = RangePlan(tuple(NAMES[1:]), (1,) * len(NAMES))
 def way(request, monkeypatch):
     """Run a test with Spark's own reader, and with the one for very many slices."""
     if request.param == "one scan":
-        monkeypatch.setattr(pushed, "MAX_SCANS", 0)
+        monkeypatch.setattr(pushed, "FEW_SCANS", 0)
     return request.param
 
 
@@ -158,8 +158,18 @@ def test_folders_of_any_period_in_another_time_zone(spark, tmp_path, kind, perio
     assert rows(stored.files("at < '2026-01-01'"), "folder_0") == list(zip(folders))
 
 
-def test_a_store_that_only_spark_can_reach(mounted, tmp_path, monkeypatch, caplog):
+def test_a_mounted_store_and_some_of_its_columns(mounted, way):
     session, store = mounted
+    names = table(session, "n int, k string, v int", [(n, k, -n) for n, k in enumerate(NAMES)])
+    source = store_in_key_order(names, "k", "k", f"{store}/t")
+    scanned = scan_pushed(source, "k", PLAN_OF_NAMES, "n % 2 = 1", columns=["v"])
+    assert rows(scanned) == [(-n, n) for n in (7, 5, 3, 1)]
+    assert_one_task_per_slice(scanned, PLAN_OF_NAMES)
+    assert ("BatchScan" in physical_plan(scanned)) == (way == "one scan")
+
+
+def test_a_store_that_only_spark_can_reach(beyond_arrow, tmp_path, way, monkeypatch, caplog):
+    session, store = beyond_arrow
     names = table(session, "k string, day int", [(name, n % 2) for n, name in enumerate(NAMES)])
     names.write.partitionBy("day").parquet(f"{tmp_path}/by day")
     for file in tmp_path.glob("by day/day=0/*.parquet"):

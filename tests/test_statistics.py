@@ -124,8 +124,14 @@ def test_a_nested_key_and_nothing_to_plan(spark, path):
     assert SourceStatistics(source, "ship.postal", "ship.postal = 'x'").plan_ranges().isEmpty()
 
 
-def test_in_a_store_that_only_spark_can_reach_the_blocks_are_files(mounted):
+def test_the_footers_of_a_mounted_store_are_read(mounted, path):
     session, store = mounted
+    stored(session, path, NUMBERED, readable=[])
+    assert SourceStatistics(ParquetSource(session, f"{store}/t.parquet"), "k").count() == 300
+
+
+def test_in_a_store_that_only_spark_can_reach_the_blocks_are_files(beyond_arrow):
+    session, store = beyond_arrow
     ordered = table(session, "k string, n int", NUMBERED).coalesce(1)
     ordered.write.option("maxRecordsPerFile", 20).parquet(f"{store}/t")
     statistics = SourceStatistics(ParquetSource(session, f"{store}/t"), "k", "n >= 5")
@@ -133,9 +139,11 @@ def test_in_a_store_that_only_spark_can_reach_the_blocks_are_files(mounted):
     assert str(statistics.effort) == "read 6 of 15 blocks"
 
 
-def test_an_option_plans_from_statistics(spark, path, capsys):
+def test_an_option_plans_and_profiles_from_statistics(spark, path, capsys):
     stored(spark, path, NUMBERED, [0, 9, 10, 19, 20, 29])
     options = ["partitioner=ranges", "partitionKey=k", "approxDocsPerSecond=100", "statistics=true"]
     cli.main(["plan", f"path={path}", *options])
     printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     assert {row["hi"]: row["n_rows"] for row in printed} == {"100": 100, "200": 100, None: 100}
+    cli.main(["profile", f"path={path}", "--match", "n < 95", *options])
+    assert json.loads(capsys.readouterr().out) == {"n_rows": 95, "min_key": "000", "max_key": "094"}

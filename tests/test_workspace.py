@@ -46,3 +46,19 @@ def test_a_record_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         journal.publish(0, {})
     assert (journal.last_number(), journal.read(0)) == (0, {"key": "\U0001f600"})
+
+
+def test_a_temporary_workspace_leaves_nothing_and_spares_what_was_there(spark):
+    earlier = workspace.materialize(spark.range(3))
+    with workspace.temporary_workspace(spark):
+        inner = workspace.shared_folder(spark)
+        workspace.materialize(spark.range(2)).write.parquet(workspace.scratch_folder(spark, "job"))
+        assert len(files.list_names(spark, inner)) == 2
+    assert not files.exists(spark, inner)
+    assert workspace.materialize(earlier).count() == 3 and not files.exists(spark, inner)
+
+
+def test_a_work_folder_removes_no_path_but_its_own(spark, tmp_path):
+    with workspace.WorkFolder(spark, "job") as folder, pytest.raises(ValueError):
+        folder.release(str(tmp_path))
+    assert tmp_path.exists()
