@@ -26,6 +26,7 @@ from keyslice.sinks.export import Export, VerificationError
 from keyslice.sinks.ordered import store_in_key_order
 from keyslice.sinks.range_table import PlanMismatchError, RangeTable
 from keyslice.sinks.writers import export_ranges, export_slots, export_unseen
+from keyslice.sources.blocks import record_blocks
 from keyslice.sources.configured import load_configured, scan_configured
 from keyslice.sources.jdbc import scan_jdbc
 from keyslice.sources.parquet import ParquetSource, TimeFolders
@@ -77,6 +78,7 @@ __all__ = [
     "prefix_histogram",
     "range_counts",
     "range_report",
+    "record_blocks",
     "refine_ranges",
     "scan_configured",
     "scan_jdbc",

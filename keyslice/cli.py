@@ -24,6 +24,7 @@ from keyslice.plans.options import (
 from keyslice.sinks.backup import Backup, back_up
 from keyslice.sinks.export import VerificationError
 from keyslice.sinks.writers import export_ranges, export_slots, export_unseen
+from keyslice.sources.blocks import record_blocks
 from keyslice.sources.configured import ConfiguredSource
 from keyslice.sources.parquet import ParquetSource
 from keyslice.sources.snapshots import SnapshotError, pin_version
@@ -63,6 +64,11 @@ def _pin(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(pin_version(ParquetSource(spark, arguments.path)))
 
 
+def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    n_blocks = record_blocks(ParquetSource(spark, arguments.path), arguments.columns)
+    print(f"{n_blocks} new blocks")
+
+
 def _back_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
     stored = Collections(spark, arguments.tables)
     if unknown := sorted(set(arguments.collections) - set(stored)):
@@ -140,6 +146,10 @@ def _parser() -> argparse.ArgumentParser:
     pin = commands.add_parser("pin", help="record a Parquet table's files, and print the version")
     pin.add_argument("path", help="the table's folder")
     pin.set_defaults(run=_pin)
+    index = commands.add_parser("index", help="record the statistics of a table's new files")
+    index.add_argument("path", help="the table's folder")
+    index.add_argument("columns", nargs="+", help="the keys and the fields that filters test")
+    index.set_defaults(run=_index)
     backup = commands.add_parser("backup", help="write collections as JSON lines, and prove them")
     backup.add_argument("--tables", required=True, help="folder of <collection>.parquet tables")
     backup.add_argument("--to", required=True, help="the backup to begin or to finish")

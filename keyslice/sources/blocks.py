@@ -4,10 +4,14 @@ A *block* is a Parquet row group, which tasks describe from the footer of its fi
 footers with Arrow. In a store that only Spark can reach, a block is a whole file instead, and
 describing the blocks takes one scan of the fields. Everything that is concluded from them is the
 same.
+
+``record_blocks`` keeps the descriptions within the table, so that later jobs describe only the
+files that are new or changed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 from functools import partial
 
@@ -16,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keyslice.files import exists
+from keyslice.files import Journal, exists
 from keyslice.functions.conditions import Bounds, Field
 from keyslice.operators.filters import Match
 from keyslice.sources.footers import FileReader, arrow_can_reach, describe_row_groups
 from keyslice.sources.parquet import RECORDS, ParquetSource
-from keyslice.workspace import materialize
+from keyslice.workspace import few_listing_tasks, materialize
 
 # A record is about a file only while these are unchanged.
 FILE_IDENTITY = ["name", "size", "modified"]
@@ -29,6 +33,7 @@ FILE_IDENTITY = ["name", "size", "modified"]
 # The row groups of a large file are shared among tasks in stretches of so many.
 _BLOCKS_PER_STRETCH = 32
 
+_BLOCKS = f"{RECORDS}/blocks"
 _KEY_BOUNDS = f"{RECORDS}/key_bounds"
 _KEY_BOUNDS_SCHEMA = """
     name string, size long, modified long, key string, lower string, upper string, has_keys boolean
@@ -42,8 +47,8 @@ class BlockIndex:
         files: Those of ``source.files(match)`` to describe, if not all.
 
     Attributes:
-        table: A row per block: the columns of ``source.files``, ``block_no``, ``n_rows`` and what
-            ``bounds`` reads.
+        table: A row per block: the columns of ``source.files``, ``block_no``, ``n_rows``, what
+            ``bounds`` reads, and whether the description ``is_recorded`` in the table.
         has_row_groups: Whether the blocks are row groups, and not whole files.
     """
 
@@ -57,10 +62,27 @@ class BlockIndex:
         self._source = source
         files = source.files(match) if files is None else files
         self.has_row_groups = any(arrow_can_reach(file.direct_uri) for file in files.take(1))
-        if self.has_row_groups:
-            self.table = materialize(_from_footers(fields, files))
+        self._records = _BlockRecords(source, fields, self.has_row_groups)
+
+        def describe(new: DataFrame) -> DataFrame:
+            if self.has_row_groups:
+                return _from_footers(fields, new)
+            return _from_rows(fields, new, source.rows_near(match))
+
+        if (recorded := self._records.read()) is None:
+            blocks = describe(files).withColumn("is_recorded", F.lit(False))
         else:
-            self.table = materialize(_from_rows(fields, files, source.rows_near(match)))
+            known = files.join(recorded, FILE_IDENTITY).withColumn("is_recorded", F.lit(True))
+            others = describe(files.join(recorded, FILE_IDENTITY, "left_anti"))
+            blocks = known.unionByName(others.withColumn("is_recorded", F.lit(False)))
+        self.table = materialize(blocks)
+
+    def record(self) -> int:
+        """Keep the descriptions that the table lacked when it was indexed, and return how many."""
+        new = self.table.where("NOT is_recorded")
+        if n_blocks := new.count():
+            self._records.add(new)
+        return n_blocks
 
     def bounds(self, field: Field) -> Bounds:
         """Return what a row of ``table`` tells of one of the fields."""
@@ -85,6 +107,48 @@ class BlockIndex:
         return files.mapInArrow(reader.read_all, schema)
 
 
+def record_blocks(source: ParquetSource, columns: Collection[str]) -> int:
+    """Describe the blocks of all new or changed files within the table, and return their number.
+
+    Statistics and pushed reads use the records if ``columns`` has their key and all fields of their
+    filter. Run it after appends, one job at a time. A run that stops halfway records nothing.
+
+    Raises:
+        TypeError: if a column is not a stored field with an order.
+    """
+    return BlockIndex(source, {source.field(column) for column in columns}).record()
+
+
+class _BlockRecords:
+    """The batches of descriptions that a table keeps. A batch counts once its journal names it."""
+
+    def __init__(
+        self, source: ParquetSource, fields: Collection[Field], of_row_groups: bool
+    ) -> None:
+        self._spark, self._fields = source.spark, fields
+        self._folder = f"{source.path}/{_BLOCKS}/{'row_groups' if of_row_groups else 'files'}"
+        self._journal = Journal(source.spark, self._folder)
+        self._kinds = {field.name: field.kind for field in fields}
+
+    def read(self) -> DataFrame | None:
+        """Return each block once that a batch describes in all the fields; None without a batch."""
+        entries = map(self._journal.read, range(self._journal.last_number() + 1))
+        usable = (entry for entry in entries if self._kinds.items() <= entry["fields"].items())
+        if not (paths := [f"{self._folder}/{entry['batch']}" for entry in usable]):
+            return None
+        identity = StructType.fromDDL("name string, size long, modified long")
+        with few_listing_tasks(self._spark, len(paths)):
+            blocks = self._spark.read.schema(_block_schema(self._fields, identity)).parquet(*paths)
+        return blocks.dropDuplicates([*FILE_IDENTITY, "block_no"])
+
+    def add(self, blocks: DataFrame) -> None:
+        """Store a further batch."""
+        batch, number = f"batch-{uuid.uuid4().hex}", self._journal.last_number() + 1
+        described = blocks.select(*FILE_IDENTITY, "block_no", "n_rows", "bounds")
+        described.hint("rebalance").write.parquet(f"{self._folder}/{batch}")
+        self._journal.publish(number, {"batch": batch, "fields": self._kinds})
+
+
 def file_key_bounds(source: ParquetSource, key: str, match: Match = None) -> DataFrame:
     """Return the ``files`` that can have matching keys, with their ``lower`` and ``upper``.
 
@@ -130,13 +194,17 @@ def _stored_bounds(field: Field) -> Bounds:
     return Bounds(known["lower"], known["upper"], ~known["n_nulls"].eqNullSafe(0), may_have_values)
 
 
-def _from_footers(fields: Collection[Field], files: DataFrame) -> DataFrame:
+def _block_schema(fields: Collection[Field], of_files: StructType) -> StructType:
     bounds = StructType()
     for field in fields:
         ends = StructType().add("lower", field.data_type).add("upper", field.data_type)
         bounds.add(field.name, ends.add("n_nulls", "long"))
-    schema = files.schema.toNullable().add("block_no", "integer").add("n_rows", "long")
-    schema.add("bounds", bounds)
+    schema = of_files.toNullable().add("block_no", "integer").add("n_rows", "long")
+    return schema.add("bounds", bounds)
+
+
+def _from_footers(fields: Collection[Field], files: DataFrame) -> DataFrame:
+    schema = _block_schema(fields, files.schema)
     spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "uri")
     return spread.mapInArrow(partial(describe_row_groups, to_arrow_schema(schema)), schema)
 

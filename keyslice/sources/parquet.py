@@ -111,10 +111,14 @@ class ParquetSource:
         scan = self._table._jdf.queryExecution().analyzed().collectLeaves().head()
         return list(scan.relation().partitionSchema().fieldNames())
 
+    def field(self, name: str) -> Field:
+        """Resolve a column or nested field, and raise ``TypeError`` unless it has an order."""
+        return field_of(self._table, name)
+
     def key_field(self, key: str) -> Field:
         """Resolve a key, and raise ``TypeError`` unless it is a stored string."""
         string_key(self._table, key)
-        return field_of(self._table, key)
+        return self.field(key)
 
     def condition(self, match: Match) -> Condition:
         """Return a filter as a tree."""
