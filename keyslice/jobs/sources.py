@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyslice.functions.literals import constant_table
-from keyslice.jobs import sql
+from keyslice.jobs import audits, profiles, sql, stores
 from keyslice.jobs.shop import load_table, saved_ranges
 from keyslice.operators.balance import balanced_plan
 from keyslice.plans import Budget
 from keyslice.sinks.ordered import store_in_key_order
+from keyslice.sources.blocks import record_blocks
 from keyslice.sources.parquet import ParquetSource, TimeFolders
 from keyslice.sources.pushed import scan_pushed
 from keyslice.sources.statistics import SourceStatistics
@@ -25,10 +26,13 @@ ORDER_KEYS = {"receipts": "member_id", "assets": "_id"}
 BLOCKS_PER_TASK = 50
 
 
+def _rows_per_block(rows: DataFrame) -> int:
+    return Budget.of_tasks(Budget().tasks * BLOCKS_PER_TASK).target(rows.count())
+
+
 def _stored_in_blocks(spark: SparkSession, folder: str, name: str, key: str) -> ParquetSource:
     rows, path = load_table(spark, folder, name), scratch_folder(spark, f"{name}-in-order")
-    per_block = Budget.of_tasks(Budget().tasks * BLOCKS_PER_TASK).target(rows.count())
-    return store_in_key_order(rows, key, "_id", path, rows_per_block=per_block)
+    return store_in_key_order(rows, key, "_id", path, rows_per_block=_rows_per_block(rows))
 
 
 def partitioned_source_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +119,42 @@ RANGE_COUNTS_FROM_SOURCE_STATS_SQL = f"""
 SELECT range_id, lo, hi, count(_id) AS n_rows
 FROM {sql.saved("edited")} LEFT JOIN receipts ON {sql.holds("_id")} GROUP BY ALL
 """
+
+
+def audit_from_source_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan the stored receipts of three quarters, append the fourth, and recount the plan.
+
+    Both steps work from the table's recorded block index, so each footer is read once.
+    """
+    receipts, path = load_table(spark, folder, "receipts"), scratch_folder(spark, "growing")
+    per_block = _rows_per_block(receipts)
+
+    def append(part: str) -> SourceStatistics:
+        rows = receipts.where(part)
+        source = store_in_key_order(rows, "_id", "_id", path, rows_per_block=per_block, append=True)
+        record_blocks(source, ["_id"])
+        return SourceStatistics(source, "_id")
+
+    earlier_plan = append(audits.BEFORE_OCTOBER).balanced_plan()
+    return append(f"NOT ({audits.BEFORE_OCTOBER})").audit_ranges(earlier_plan)
+
+
+AUDIT_FROM_SOURCE_STATS_SQL = audits.AUDIT_RANGES_SQL
+
+
+def slots_from_source_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the receipts by store, and count each number by reading only the blocks at its ends."""
+    source = _stored_in_blocks(spark, folder, "receipts", "store_id")
+    return SourceStatistics(source, "store_id").number_slots(stores.COUNTED_NUMBERS)
+
+
+SLOTS_FROM_SOURCE_STATS_SQL = stores.NUMBER_SLOTS_SQL
+
+
+def hot_keys_from_source_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the receipts by store, and let statistics find those too large for a partition."""
+    source = _stored_in_blocks(spark, folder, "receipts", "store_id")
+    return SourceStatistics(source, "store_id").hot_keys()
+
+
+HOT_KEYS_FROM_SOURCE_STATS_SQL = profiles.HOT_KEYS_SQL

@@ -10,10 +10,12 @@ from keyslice.jobs.shop import STORES, load_table
 from keyslice.operators import slots
 from keyslice.plans import Slots
 
+COUNTED_NUMBERS = Slots(-2, 210)
+
 
 def number_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Count the receipts of every store number from -2 to 210, unused numbers included."""
-    return slots.number_slots(load_table(spark, folder, "receipts"), "store_id", Slots(-2, 210))
+    return slots.number_slots(load_table(spark, folder, "receipts"), "store_id", COUNTED_NUMBERS)
 
 
 NUMBER_SLOTS_SQL = f"""

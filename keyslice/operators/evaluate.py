@@ -32,10 +32,14 @@ def audit_ranges(df: DataFrame, key: Key, plan: RangePlan) -> DataFrame:
         rows, ``is_equal`` and ``total_actual``.
     """
     labelled = plan.label(df, key).where("partition_id IS NOT NULL")
-    counts = labelled.groupBy("partition_id").agg(F.count("*").alias("actual"))
+    return audit_counts(labelled.groupBy("partition_id").agg(F.count("*").alias("actual")), plan)
+
+
+def audit_counts(counts: DataFrame, plan: RangePlan) -> DataFrame:
+    """Return what ``audit_ranges`` does, given the ``actual`` rows of each ``partition_id``."""
     total = counts.agg(F.expr("coalesce(sum(actual), 0)")).scalar()
     return (
-        plan.table(df.sparkSession)
+        plan.table(counts.sparkSession)
         .withColumnRenamed("n_rows", "expected")
         .join(counts, "partition_id", "left")
         .fillna({"actual": 0})

@@ -1,4 +1,4 @@
-"""Exact counts, key bounds and range plans that a source answers mostly from its own statistics.
+"""Exact counts, key bounds, plans and audits that a source answers mostly from its own statistics.
 
 Every block of the source is first judged against the filter by its bounds: no row of it matches,
 all do, or it is *unsure*. A question then reads only the blocks that leave its answer open. In a
@@ -21,10 +21,12 @@ from keyslice.functions.keys import in_range
 from keyslice.functions.text import shared_prefix
 from keyslice.operators.balance import leaves_of_counts, pack_leaves, ranges_of_leaves, stand_ins
 from keyslice.operators.buckets import NullKeyError
+from keyslice.operators.evaluate import audit_counts
 from keyslice.operators.filters import Match, filter_match
 from keyslice.operators.ordered import look_back
 from keyslice.operators.range_sets import CELL, RangeSet
-from keyslice.plans import Budget, RangePlan
+from keyslice.operators.slots import with_empty_slots
+from keyslice.plans import Budget, RangePlan, Slots
 from keyslice.sources.blocks import BlockIndex
 from keyslice.sources.parquet import ParquetSource
 from keyslice.workspace import materialize
@@ -108,8 +110,44 @@ class SourceStatistics:
         located = range_set.locate(self._unread, "upper").withColumnRenamed(CELL, "last_cell")
         straddles = ~F.col(CELL).eqNullSafe(F.col("last_cell"))
         self._read(F.expr(_IS_UNCOUNTED) | straddles, range_set.locate(located, "lower"))
-        counts = self._known.union(self._unread.select("lower", "n_rows"))
-        return range_set.count(range_set.locate(counts, "key"), weight="n_rows")
+        return range_set.count(range_set.locate(self._weighted_keys(), "key"), weight="n_rows")
+
+    def audit_ranges(self, plan: RangePlan) -> DataFrame:
+        """Return what ``keyslice.audit_ranges`` does, reading the blocks that straddle a cut."""
+        ends = plan.label(self._unread, "upper").withColumnRenamed("partition_id", "last_id")
+        straddles = "NOT (partition_id <=> last_id)"
+        self._read(F.expr(f"{_IS_UNCOUNTED} OR {straddles}"), plan.label(ends, "lower"))
+        labelled = plan.label(self._weighted_keys().dropna(), "key")
+        counts = labelled.groupBy("partition_id").agg(F.sum("n_rows").alias("actual"))
+        return audit_counts(counts, plan)
+
+    def number_slots(self, slots: Slots) -> DataFrame:
+        """Return what ``keyslice.number_slots`` does for the matching rows.
+
+        A block is read if the key of a slot lies within its bounds, unless it has no other key.
+        Numbers do not sort as their texts do, so the slots' keys are looked up as ranges.
+        """
+        keys = slots.table(self._unread.sparkSession)
+        ends = "partition_id AS range_id", "key_value AS lo", "key_value || char(0) AS hi"
+        range_set = RangeSet(keys.selectExpr(*ends))
+        located = range_set.locate(self._unread, "upper").withColumnRenamed(CELL, "last_cell")
+        straddles = ~F.col(CELL).eqNullSafe(F.col("last_cell"))
+        self._read(straddles | slots.covers(F.col("lower")), range_set.locate(located, "lower"))
+        counts = slots.select(self._known, "key").groupBy("partition_id")
+        return with_empty_slots(counts.agg(F.sum("n_rows").alias("n_rows")), slots)
+
+    def hot_keys(self, budget: Budget = Budget()) -> DataFrame:
+        """Return what ``keyslice.hot_keys`` does for the matching rows.
+
+        A key has at most its known rows and those of the unread blocks whose bounds enclose it. It
+        is a *suspect* if these exceed the target, and only the blocks around suspects are read. In
+        key order, those are the two in which a hot key begins and ends.
+        """
+        self._read(F.expr("NOT is_sure"))
+        target = budget.target(self.count())
+        self._read(F.col("n_suspects") > 0, self._with_suspects(target))
+        counts = self._known.dropna().groupBy(F.col("key").alias("key_value"))
+        return counts.agg(F.sum("n_rows").alias("n_rows")).where(F.col("n_rows") > target)
 
     def refine_ranges(self, budget: Budget = Budget()) -> DataFrame:
         """Return what ``keyslice.refine_ranges`` does for the matching rows."""
@@ -151,6 +189,33 @@ class SourceStatistics:
                 log.info("planning %s", self.effort)
                 return leaves
 
+    def _weighted_keys(self) -> DataFrame:
+        """Return ``key`` and ``n_rows``, with all rows of an unread block at its lower bound."""
+        return self._known.union(self._unread.select("lower", "n_rows"))
+
+    def _with_suspects(self, target: int) -> DataFrame:
+        """Add to each unread block the ``n_suspects`` within its bounds, by two ordered sweeps.
+
+        The most that a key can have rises only where a block begins or a known key lies, so these
+        are the only places to look at.
+        """
+        # At one place, blocks begin before it is looked at, and end after. No key reaches FF.
+        ends = "stack(2, binary(lower), -1, nvl(binary(upper), X'FF'), 1) AS (place, side)"
+        edges = self._unread.selectExpr("uri", "block_no", "n_rows", ends)
+        keys = self._known.dropna().union(self._unread.selectExpr("lower", "0L"))
+        places = keys.groupBy(F.expr("binary(key) AS place")).agg(F.sum("n_rows").alias("n_rows"))
+        most = 4 * self._n_blocks + self._rows_read
+
+        def sweep(points: DataFrame, weight: str) -> DataFrame:
+            marks = edges.unionByName(points.withColumn("side", F.lit(0)), allowMissingColumns=True)
+            sums = {"before": F.expr(weight)}
+            return look_back(marks, ["place", "side"], sums=sums, at_most=most)
+
+        suspects = sweep(places, "-side * n_rows").where(f"side = 0 AND before + n_rows > {target}")
+        passed = sweep(materialize(suspects.select("place")), "bigint(side = 0)").where("side != 0")
+        within = passed.groupBy("uri", "block_no").agg(F.expr("sum(side * before) AS n_suspects"))
+        return self._unread.join(within, ["uri", "block_no"])
+
     def _is_outermost(self) -> Column:
         lowest, highest = self._unread.agg(F.min("lower"), F.max("upper")).first()
         return F.col("lower").eqNullSafe(lowest) | F.col("upper").eqNullSafe(highest)

@@ -2,12 +2,22 @@
 
 import json
 import random
+from collections import Counter
 from itertools import batched
 
 import pyarrow.parquet as pq
 import pytest
 
-from keyslice import Budget, NullKeyError, ParquetSource, SourceStatistics, balanced_plan, cli
+from keyslice import (
+    Budget,
+    NullKeyError,
+    ParquetSource,
+    RangePlan,
+    Slots,
+    SourceStatistics,
+    balanced_plan,
+    cli,
+)
 from tests import brute_force
 from tests.support import arrow_table, damage_row_groups, key_table, rows, table
 from tests.test_balance import PARTITION, random_keys
@@ -147,3 +157,47 @@ def test_an_option_plans_and_profiles_from_statistics(spark, path, capsys):
     assert {row["hi"]: row["n_rows"] for row in printed} == {"100": 100, "200": 100, None: 100}
     cli.main(["profile", f"path={path}", "--match", "n < 95", *options])
     assert json.loads(capsys.readouterr().out) == {"n_rows": 95, "min_key": "000", "max_key": "094"}
+
+
+def test_an_audit_reads_only_the_blocks_that_straddle_a_cut(spark, path):
+    statistics = SourceStatistics(stored(spark, path, NUMBERED + [(None, 0)] * 10, [5]), "k")
+    assert rows(statistics.audit_ranges(RangePlan(("055", "200", "9"), (55, 140, 100, 0)))) == [
+        (0, None, "055", 55, 55, True, 300),
+        (1, "055", "200", 140, 145, False, 300),
+        (2, "200", "9", 100, 100, True, 300),
+        (3, "9", None, 0, 0, True, 300),
+    ]
+
+
+def test_slots_leave_the_blocks_of_one_key_and_those_between_slots_unread(spark, path):
+    keys = ["1"] * 25 + [str(n) for n in range(100, 130)] + ["2"] * 15 + ["4", "web"] * 5
+    statistics = SourceStatistics(stored(spark, path, [(key, 0) for key in keys], [2, 5]), "k")
+    counts = rows(statistics.number_slots(Slots(0, 3)))
+    assert counts == [(0, "0", 0), (1, "1", 25), (2, "2", 15), (3, "3", 0)]
+
+
+def test_hot_keys_read_only_the_blocks_in_which_they_begin_and_end(spark, path):
+    records = sorted(NUMBERED + [("124", 0)] * 99)
+    statistics = SourceStatistics(stored(spark, path, records, [12, 22]), "k")
+    assert rows(statistics.hot_keys(FIVE_TASKS)) == [("124", 100)]
+
+
+@pytest.mark.parametrize("has_statistics", [True, False])
+def test_hot_keys_slots_and_audits_are_exact_in_any_order(spark, path, has_statistics):
+    choices = ["3", "3", "3", "03", "", None, "10", "\U0010ffff", *map(str, range(-2, 3))]
+    records = list(zip(random.Random(4).choices(choices, k=400), range(400)))
+    unordered = arrow_table("k string, n int", records)
+    pq.write_table(unordered, path, row_group_size=4, write_statistics=has_statistics)
+    counts = Counter(key for key, n in records if n > 41)
+
+    def fresh():
+        return SourceStatistics(ParquetSource(spark, path), "k", "n > 41")
+
+    hot = [(k, n) for k, n in counts.items() if k is not None and n > counts.total() // 12]
+    assert rows(fresh().hot_keys(Budget.of_tasks(12))) == sorted(hot)
+    per_slot = rows(fresh().number_slots(Slots(-1, 4)), "key_value", "n_rows")
+    assert dict(per_slot) == {str(n): counts[str(n)] for n in range(-1, 5)}
+    audit = fresh().audit_ranges(RangePlan(("0", "3"), (1, 1, 1)))
+    for lo, hi, actual in rows(audit, "lo", "hi", "actual"):
+        keyed = ((key, n) for key, n in counts.items() if key is not None)
+        assert actual == sum(n for key, n in keyed if brute_force.holds(key, lo, hi))
