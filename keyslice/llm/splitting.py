@@ -36,9 +36,9 @@ _PLAIN_SCRIPTS = (range(0xC0, 0x250), range(0x370, 0x530), range(0x3041, 0xA000)
 _SPACE = byte_class(b" ")
 _VISIBLE = byte_class(bytes(range(ord("!"), ord("~") + 1)))
 _LETTER = byte_class(string.ascii_letters.encode())
-_STOP = byte_class(b".,;:!?\n")
+_STOP = byte_class(b'.,;:!?\n"#$%&()*+/=@')
 
-_PROBE = "It's  WE'LL a.b, McCoy's 1234 x!?\n\n\ty.\n z  \n é. Été (q) 'd 3.5 ..w "
+_PROBE = "It's  WE'LL a.b, McCoy's 1234 x!?\n\n\ty.\n z  \n é. Été (q) 'd 3.5 ..w u.\nV a#b c/d"
 
 
 def spelled_bytes(token: str) -> bytes:
@@ -142,7 +142,10 @@ class Splitter:
 
 
 def _piece_bounds(raw: bytes, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between a visible character and a space, and between an ASCII letter and a stop."""
+    """Cut between a visible character and a space, and between an ASCII letter and a stop.
+
+    A line that begins with such a letter is cut off too, unless more white space precedes it.
+    """
 
     def flags(members: bytes) -> np.ndarray:
         return np.frombuffer(raw.translate(members), bool)
@@ -151,7 +154,9 @@ def _piece_bounds(raw: bytes, text_bounds: np.ndarray) -> np.ndarray:
     is_visible = flags(_VISIBLE).copy()
     # Of the characters of two bytes, only some that begin with C2 are white space.
     is_visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
-    is_cut[1:-1] = is_visible[:-1] & flags(_SPACE)[1:] | flags(_LETTER)[:-1] & flags(_STOP)[1:]
+    is_letter = flags(_LETTER)
+    is_cut[1:-1] = is_visible[:-1] & flags(_SPACE)[1:] | is_letter[:-1] & flags(_STOP)[1:]
+    is_cut[2:-1] |= is_visible[:-2] & (data[1:-1] == ord("\n")) & is_letter[2:]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 

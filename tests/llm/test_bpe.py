@@ -30,6 +30,7 @@ from tests.support import rows, table
 
 FRAGMENTS = [
     *("'s", "'LL", "'", "It", "the", "x", "7", "42", ".", ",", "!?", "<", "|", "</w>", "\u0338"),
+    *('"', "##", "$", "%", "&", "(", ")", "*", "+", "/", "=", "@", ".\n", "x\nx", "\n\nx"),
     *(" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", "\0"),
     *("e\u0301", "\u0301", "\xc9", "\xe4", "\u0130", "\u03a3", "\u1e9e", "\u1100\u1161", "\u4e2d"),
     *("\U0001f600", "\u0663", "\xbd", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
