@@ -81,9 +81,11 @@ def prefix_histogram(df: DataFrame, key: Key, *, dense: bool = False) -> DataFra
     shared = common_prefix(keys, "key").first().prefix or ""
     bucket = F.substring("key", 1, len(shared) + 1).alias("prefix")
     counts = keys.groupBy(bucket).agg(F.count("*").alias("n_rows"))
-    if not dense:
-        return counts
+    return with_unused_prefixes(counts, shared) if dense else counts
 
+
+def with_unused_prefixes(counts: DataFrame, shared: str) -> DataFrame:
+    """Fill the gaps of a histogram whose buckets extend ``shared`` by at most one character."""
     counts = materialize(counts)
     code_point = F.ascii(F.substring("prefix", -1, 1))
     zeros = (

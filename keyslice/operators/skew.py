@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyslice.functions.keys import Key, string_key
@@ -50,15 +50,16 @@ def equal_depth_cuts(df: DataFrame, key: Key, shares: int) -> DataFrame:
         One row per cut: ``cut_no`` from 1, ``cut_key``, and the ``rows_below`` and ``rows_equal``
         to it, which show how far a repeated key blurs the cut.
     """
-    counts = materialize(key_counts(df, key))
+    return cuts_of_counts(key_counts(df, key), shares)
+
+
+def cuts_of_counts(counts: DataFrame, shares: int) -> DataFrame:
+    """Return the ``equal_depth_cuts`` of a table of ``key_counts``."""
+    counts = materialize(counts)
     total = counts.agg(F.sum("n_rows")).first()[0] or 1
     ranked = look_back(counts, ["key_value"], sums={"rows_below": F.col("n_rows")})
     return (
-        ranked.selectExpr(
-            "*",
-            f"int(rows_below * {shares} div {total}) + 1 AS first_cut",
-            f"least(int((rows_below + n_rows) * {shares} div {total}), {shares - 1}) AS last_cut",
-        )
+        ranked.withColumns(cuts_within("rows_below", "rows_below + n_rows", shares, total))
         .where("first_cut <= last_cut")
         .selectExpr(
             "explode(sequence(first_cut, last_cut)) AS cut_no",
@@ -69,6 +70,14 @@ def equal_depth_cuts(df: DataFrame, key: Key, shares: int) -> DataFrame:
     )
 
 
+def cuts_within(after: str, up_to: str, shares: int, total: int) -> dict[str, Column]:
+    """Return the ``first_cut`` and ``last_cut`` that fall ``after`` one rank, ``up_to`` another."""
+    return {
+        "first_cut": F.expr(f"int(({after}) * {shares} div {total}) + 1"),
+        "last_cut": F.expr(f"least(int(({up_to}) * {shares} div {total}), {shares - 1})"),
+    }
+
+
 def heavy_prefixes(df: DataFrame, key: Key, budget: Budget = Budget()) -> DataFrame:
     """List the tree of prefixes that hold more than the target, and at which the keys part.
 

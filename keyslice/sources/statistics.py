@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from keyslice.operators.buckets import NullKeyError
 from keyslice.operators.evaluate import audit_counts
 from keyslice.operators.filters import Match, filter_match
 from keyslice.operators.ordered import look_back
+from keyslice.operators.profile import with_unused_prefixes
 from keyslice.operators.range_sets import CELL, RangeSet
+from keyslice.operators.skew import cuts_of_counts, cuts_within
 from keyslice.operators.slots import with_empty_slots
 from keyslice.plans import Budget, RangePlan, Slots
 from keyslice.sources.blocks import BlockIndex
@@ -35,6 +38,8 @@ log = logging.getLogger(__name__)
 
 # The statistics of such a block do not tell how many matching keys it has.
 _IS_UNCOUNTED = "NOT is_sure OR is_mixed"
+# At one place, blocks begin before it is looked at, and end after. No key reaches FF.
+_EDGES = "stack(2, binary(lower), -1, nvl(binary(upper), X'FF'), 1) AS (place, side)"
 
 
 @dataclass(frozen=True)
@@ -104,6 +109,35 @@ class SourceStatistics:
         """
         return self._extreme(lo, hi, largest=False), self._extreme(lo, hi, largest=True)
 
+    def common_prefix(self) -> str | None:
+        """Find the longest prefix of all matching keys; None if there is no key."""
+        bounds = self.key_bounds()
+        return None if None in bounds else commonprefix(bounds)
+
+    def prefix_histogram(self, *, dense: bool = False) -> DataFrame:
+        """Return what ``keyslice.prefix_histogram`` does for the matching rows.
+
+        It reads the blocks at both ends of the keys, and those that span several buckets.
+        """
+        shared = self.common_prefix() or ""
+        first, last, own = (F.substring(k, 1, len(shared) + 1) for k in ("lower", "upper", "key"))
+        self._read(F.expr(_IS_UNCOUNTED) | ~first.eqNullSafe(last))
+        counts = self._rows_by(own.alias("prefix"))
+        return with_unused_prefixes(counts, shared) if dense else counts
+
+    def equal_depth_cuts(self, shares: int) -> DataFrame:
+        """Return what ``keyslice.operators.skew.equal_depth_cuts`` does for the matching rows.
+
+        The keys within a block's bounds rank after all rows that are surely smaller, and before all
+        that are surely greater. The block is read only if a cut falls between these ranks. In key
+        order, that is about one block per cut, and two for all cuts within a hot key.
+        """
+        self._read(F.expr(_IS_UNCOUNTED))
+        total = self._rows_by().first().n_rows or 1
+        blocks = self._with_ranks().withColumns(cuts_within("after", "up_to", shares, total))
+        self._read(F.expr("first_cut <= last_cut"), blocks)
+        return cuts_of_counts(self._rows_by(F.col("key").alias("key_value")), shares)
+
     def range_counts(self, ranges: DataFrame) -> DataFrame:
         """Return what ``keyslice.range_counts`` does, reading the blocks that straddle a bound."""
         range_set = RangeSet(ranges)
@@ -193,15 +227,35 @@ class SourceStatistics:
         """Return ``key`` and ``n_rows``, with all rows of an unread block at its lower bound."""
         return self._known.union(self._unread.select("lower", "n_rows"))
 
+    def _rows_by(self, *groups: Column) -> DataFrame:
+        """Add up the ``n_rows`` of the weighted keys that are not null."""
+        return self._weighted_keys().dropna().groupBy(*groups).agg(F.sum("n_rows").alias("n_rows"))
+
+    def _with_ranks(self) -> DataFrame:
+        """Add to each unread block that its keys rank ``after`` so many rows, ``up_to`` so many."""
+        keys = self._known.dropna().groupBy("key").agg(F.sum("n_rows").alias("n_rows"))
+        keys = keys.selectExpr("key AS lower", "key AS upper", "n_rows")
+        spans = self._unread.unionByName(keys, allowMissingColumns=True)
+        passed = look_back(
+            spans.selectExpr("uri", "block_no", "n_rows", _EDGES),
+            ["place", "side"],
+            sums={
+                "begun": F.expr("if(side < 0, n_rows, 0)"),
+                "ended": F.expr("if(side > 0, n_rows, 0)"),
+            },
+            at_most=2 * (self._n_blocks + self._rows_read),
+        )
+        edges = passed.dropna(subset="uri").groupBy("uri", "block_no")
+        ranks = edges.agg(F.min("ended").alias("after"), F.max("begun").alias("up_to"))
+        return self._unread.join(ranks, ["uri", "block_no"])
+
     def _with_suspects(self, target: int) -> DataFrame:
         """Add to each unread block the ``n_suspects`` within its bounds, by two ordered sweeps.
 
         The most that a key can have rises only where a block begins or a known key lies, so these
         are the only places to look at.
         """
-        # At one place, blocks begin before it is looked at, and end after. No key reaches FF.
-        ends = "stack(2, binary(lower), -1, nvl(binary(upper), X'FF'), 1) AS (place, side)"
-        edges = self._unread.selectExpr("uri", "block_no", "n_rows", ends)
+        edges = self._unread.selectExpr("uri", "block_no", "n_rows", _EDGES)
         keys = self._known.dropna().union(self._unread.selectExpr("lower", "0L"))
         places = keys.groupBy(F.expr("binary(key) AS place")).agg(F.sum("n_rows").alias("n_rows"))
         most = 4 * self._n_blocks + self._rows_read

@@ -1,6 +1,7 @@
 """Answers from a source's statistics are exact, and leave the decided row groups unread."""
 
 import json
+import math
 import random
 from collections import Counter
 from itertools import batched
@@ -201,3 +202,40 @@ def test_hot_keys_slots_and_audits_are_exact_in_any_order(spark, path, has_stati
     for lo, hi, actual in rows(audit, "lo", "hi", "actual"):
         keyed = ((key, n) for key, n in counts.items() if key is not None)
         assert actual == sum(n for key, n in keyed if brute_force.holds(key, lo, hi))
+
+
+def sorted_cuts(keys, shares):
+    keys = sorted(keys)
+    cuts = ((n, keys[math.ceil(n * len(keys) / shares) - 1]) for n in range(1, shares))
+    return [(n, key, keys.index(key), keys.count(key)) for n, key in cuts]
+
+
+def test_equal_depth_cuts_read_a_block_per_cut_and_the_ends_of_a_hot_key(spark, path):
+    records = sorted(NUMBERED + [("124", 0)] * 120)
+    statistics = SourceStatistics(stored(spark, path, records, [10, 12, 24, 31]), "k")
+    assert rows(statistics.equal_depth_cuts(4)) == sorted_cuts([key for key, _ in records], 4)
+
+
+def test_a_histogram_reads_the_outer_blocks_and_those_that_span_buckets(spark, path):
+    records = [(f"x/{key}", n) for key, n in NUMBERED[5:100] + NUMBERED[200:]]
+    statistics = SourceStatistics(stored(spark, path, [("x/", 0), *records], [0, 9, 19]), "k")
+    histogram = rows(statistics.prefix_histogram(dense=True))
+    assert histogram == [("x/", 1), ("x/0", 95), ("x/1", 0), ("x/2", 100)]
+
+
+def test_cuts_and_histograms_are_exact_over_overlapping_blocks_with_shortened_bounds(spark, path):
+    rng = random.Random(6)
+    keys = ["".join(rng.choices("ab\xe9\U0010ffff", k=rng.randrange(6))) for _ in range(900)]
+    records = list(zip([None] * 15 + sorted(keys[:600]) + sorted(keys[600:]), range(915)))
+    writer = table(spark, "k string, n int", records).coalesce(1).write
+    writer = writer.option("parquet.statistics.truncate.length", 3)
+    writer.option("parquet.block.row.count.limit", 10).parquet(path)
+    matching = [key for key, n in records if key is not None and n < 888]
+
+    def fresh():
+        return SourceStatistics(ParquetSource(spark, path), "k", "n < 888")
+
+    statistics = fresh()
+    assert rows(statistics.equal_depth_cuts(5)) == sorted_cuts(matching, 5)
+    assert statistics.effort.blocks_read < statistics.effort.n_blocks / 2
+    assert dict(rows(fresh().prefix_histogram())) == Counter(key[:1] for key in matching)
