@@ -28,6 +28,7 @@ from keyslice.sinks.range_table import PlanMismatchError, RangeTable
 from keyslice.sinks.writers import export_ranges, export_slots, export_unseen
 from keyslice.sources.blocks import record_blocks
 from keyslice.sources.configured import load_configured, scan_configured
+from keyslice.sources.costs import ReadCosts
 from keyslice.sources.jdbc import scan_jdbc
 from keyslice.sources.parquet import ParquetSource, TimeFolders
 from keyslice.sources.pushed import scan_pushed
@@ -47,6 +48,7 @@ __all__ = [
     "PlanReport",
     "RangePlan",
     "RangeTable",
+    "ReadCosts",
     "Slots",
     "Snapshot",
     "SnapshotError",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyslice.functions.literals import constant_table
 from keyslice.jobs import audits, profiles, sql, stores
@@ -11,6 +12,7 @@ from keyslice.operators.balance import balanced_plan
 from keyslice.plans import Budget
 from keyslice.sinks.ordered import store_in_key_order
 from keyslice.sources.blocks import record_blocks
+from keyslice.sources.costs import ReadCosts
 from keyslice.sources.parquet import ParquetSource, TimeFolders
 from keyslice.sources.pushed import scan_pushed
 from keyslice.sources.statistics import SourceStatistics
@@ -158,3 +160,34 @@ def hot_keys_from_source_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HOT_KEYS_FROM_SOURCE_STATS_SQL = profiles.HOT_KEYS_SQL
+
+
+def histogram_from_source_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the assets by path, and split them once by reading only where a bucket ends."""
+    source = _stored_in_blocks(spark, folder, "assets", "_id")
+    return SourceStatistics(source, "_id").prefix_histogram(dense=True)
+
+
+HISTOGRAM_FROM_SOURCE_STATS_SQL = profiles.PREFIX_HISTOGRAM_SQL
+
+
+def cuts_from_source_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the receipts by article, and cut them into 64 equal shares from a block per cut."""
+    source = _stored_in_blocks(spark, folder, "receipts", "sku")
+    return SourceStatistics(source, "sku").equal_depth_cuts(64)
+
+
+CUTS_FROM_SOURCE_STATS_SQL = profiles.EQUAL_DEPTH_CUTS_SQL
+
+
+def pushed_read_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the receipts by id, and tell what each task would read if sliced by id or by store."""
+    source = _stored_in_blocks(spark, folder, "receipts", "_id")
+    plans = {"_id": balanced_plan(source.rows(), "_id"), "store_id": stores.COUNTED_NUMBERS}
+
+    def per_slice(key: str) -> DataFrame:
+        costs = ReadCosts(source, key, plans[key])
+        verdict = F.lit(costs.beats_a_shuffle).alias("beats_a_shuffle")
+        return costs.per_slice().select(F.lit(key).alias("key_name"), "*", verdict)
+
+    return DataFrame.union(*map(per_slice, plans))

@@ -76,6 +76,7 @@ class SourceOptions:
         schema: The columns as DDL, if the format cannot tell them.
         match: A SQL condition that the rows must meet.
         pushdown: Whether the source evaluates each slice, instead of Spark shuffling the rows.
+            None, written ``auto``, leaves that to what the source's statistics show to be cheaper.
         statistics: Whether counts, bounds and ranges come from the source's statistics.
         version: The pinned version of the source to read, if not the latest.
         reader_options: All options that are not ours, exactly as they were given.
@@ -85,7 +86,7 @@ class SourceOptions:
     format: str
     schema: str | None
     match: str | None
-    pushdown: bool
+    pushdown: bool | None
     statistics: bool
     version: int | None
     reader_options: Mapping[str, str]
@@ -96,7 +97,8 @@ class SourceOptions:
         """Check an option map as ``ReadOptions.parse`` does. Its path names the collection."""
         given = _OptionMap(options)
         path, source_format = given.text("path"), given.text("format", "parquet")
-        pushdown, statistics = given.flag("pushdown"), given.flag("statistics")
+        pushdown = None if given.text("pushdown", "") == "auto" else given.flag("pushdown")
+        statistics = given.flag("statistics")
         version = given.integer("pinnedVersion") if given.text("pinnedVersion", "") else None
         if (pushdown or statistics or version is not None) and source_format != "parquet":
             raise OptionError("only parquet sources offer pushdown, statistics and pinned versions")

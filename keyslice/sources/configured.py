@@ -21,6 +21,7 @@ from keyslice.operators.scan import MAX_PARTITIONS, lay_out
 from keyslice.operators.slots import number_slots
 from keyslice.plans import Plan, RangePlan, Slots
 from keyslice.plans.options import OPTION_NAMES, OptionError, ReadOptions, SourceOptions
+from keyslice.sources.costs import ReadCosts
 from keyslice.sources.parquet import ParquetSource
 from keyslice.sources.pushed import scan_pushed
 from keyslice.sources.snapshots import Snapshot
@@ -101,11 +102,18 @@ class ConfiguredSource:
     def scan(self) -> DataFrame:
         """Plan, and return each row in the partition that its ``partition_id`` names."""
         plan = self.plan()
-        if self._options.pushdown:
+        if self._is_pushed(plan):
             return scan_pushed(self._parquet, self._key, plan, self._options.match)
         place = plan.select if isinstance(plan, Slots) else plan.label
         return lay_out(place(self.rows, self._key), plan)
 
+    def _is_pushed(self, plan: Plan) -> bool:
+        if self._options.pushdown is not None or self._options.format != "parquet":
+            return bool(self._options.pushdown)
+        costs = ReadCosts(self._parquet, self._key, plan, self._options.match)
+        log.info("pushed, a row of %s is read %.1f times", self._options.path, costs.amplification)
+        return costs.beats_a_shuffle
+
     @cached_property
     def _statistics(self) -> SourceStatistics:
         return SourceStatistics(self._parquet, self._key, self._options.match)

@@ -3,6 +3,7 @@
 Each task opens only the files whose key bounds overlap its slice. Which those are is kept as a
 table with a row per file: the first and last slice, in key order, that needs it. This pays off for
 files in key order. Elsewhere every task opens every file, and ``scan_string_ranges`` is cheaper.
+``ReadCosts`` tells which is the case.
 """
 
 from __future__ import annotations
@@ -76,6 +77,28 @@ def scan_pushed(
     return rows.select(*columns, "partition_id") if columns else rows
 
 
+def in_key_order(plan: Plan) -> list[int]:
+    """Return the numbers of a plan's slices by *place*, the order of their keys."""
+    return sorted(range(plan.count), key=lambda number: plan.bounds(number)[0] or "")
+
+
+def with_slices(parts: DataFrame, plan: Plan) -> DataFrame:
+    """Keep the files or blocks that a slice needs, with the places of the ``first`` and ``last``.
+
+    ``parts`` has the key bounds ``lower`` and ``upper``, of which only the second may be null.
+    """
+
+    def with_rank(df: DataFrame, bound: str, cuts: list[str], name: str) -> DataFrame:
+        ranked = RangePlan(cuts, [0] * (len(cuts) + 1)).label(df, bound)
+        return ranked.withColumnRenamed("partition_id", name)
+
+    bounds = list(map(plan.bounds, in_key_order(plan)))
+    parts = with_rank(parts, "lower", [hi for _, hi in bounds if hi is not None], "first")
+    parts = with_rank(parts, "upper", [lo or "" for lo, _ in bounds], "last")
+    parts = parts.withColumn("last", F.coalesce("last", F.lit(len(bounds))) - 1)
+    return parts.where("first <= last")
+
+
 class _PushedRead:
     """The files that a plan's slices need, and the two ways of reading them without a shuffle."""
 
@@ -91,8 +114,8 @@ class _PushedRead:
         self._key, self._condition = source.key_field(key), source.condition(match)
         needed = {*(columns or source.schema.names), self._key.path[0], *self._condition.columns}
         self._schema = StructType([field for field in source.schema if field.name in needed])
-        self._in_key_order = sorted(range(plan.count), key=lambda n: plan.bounds(n)[0] or "")
-        self._files = self._with_slices(file_key_bounds(source, key, match))
+        self._in_key_order = in_key_order(plan)
+        self._files = with_slices(file_key_bounds(source, key, match), plan)
 
     def named_files(self) -> dict[int, list[str]] | None:
         """Fetch each slice's files, or return None if they are too many for one query plan."""
@@ -146,19 +169,6 @@ class _PushedRead:
         rows = filter_match(spark.read.format(format_name).schema(schema).load(), self._match)
         return rows.withColumn("partition_id", F.col(SLICE)).drop(SLICE)
 
-    def _with_slices(self, files: DataFrame) -> DataFrame:
-        """Keep the files that any slice needs, and add the places of the ``first`` and ``last``."""
-
-        def with_rank(df: DataFrame, bound: str, cuts: list[str], name: str) -> DataFrame:
-            ranked = RangePlan(cuts, [0] * (len(cuts) + 1)).label(df, bound)
-            return ranked.withColumnRenamed("partition_id", name)
-
-        bounds = list(map(self._plan.bounds, self._in_key_order))
-        files = with_rank(files, "lower", [hi for _, hi in bounds if hi is not None], "first")
-        files = with_rank(files, "upper", [lo or "" for lo, _ in bounds], "last")
-        files = files.withColumn("last", F.coalesce("last", F.lit(len(bounds))) - 1)
-        return files.where("first <= last")
-
 
 def _may_contradict(condition: Condition, key: Field) -> bool:
     """Tell whether Spark might find that no key within some bounds meets a condition."""
