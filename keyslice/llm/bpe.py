@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -136,24 +137,34 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str)
     row is encoded on its own and without a shuffle, so repeated rows get the same ids and no rows
     give none. A word of any length takes time about in proportion to it.
     """
-    spark = docs.sparkSession
-    spark.sparkContext.addFile(qualified(spark, lexicon_path))
-    file_name = lexicon_path.rpartition("/")[2]
+    encode = _encoder(docs.sparkSession, vocabulary, lexicon_path)
+    schema = "token_ids array<int>"
+    return annotate(docs, lambda texts: {"token_ids": encode(texts)}, schema, _BLOCK_BYTES)
 
-    def encode(texts: Texts) -> Columns:
-        words = vocabulary.split(texts)
-        listed = Lexicon.open(SparkFiles.get(file_name)).look_up(words.distinct)
-        is_unseen = listed.is_null().to_numpy(False)
-        spelled = in_order_of(
-            [np.flatnonzero(~is_unseen), np.flatnonzero(is_unseen)],
-            [listed.drop_null(), vocabulary.merge(words.distinct.filter(is_unseen))],
-        )
-        starts = spelled.offsets.to_numpy()
-        sizes = np.diff(starts)[words.numbers]
-        ids = spelled.values.to_numpy()[ranges(starts[words.numbers], sizes)]
-        return {"token_ids": id_lists(ids, np.diff(bounds_of(sizes)[words.bounds]))}
 
-    return annotate(docs, encode, "token_ids array<int>", _BLOCK_BYTES)
+def round_trip(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    lexicon_path: str,
+    describe: Callable[..., Columns] = dict,
+    schema: str = "token_ids array<int>, decoded_text string",
+) -> DataFrame:
+    """Encode as ``encode_documents`` does and decode as ``decode_ids`` does, in one Python step.
+
+    Ids and decoded texts are several times as large as the input. Here they leave the worker only
+    if they are asked for.
+
+    Args:
+        describe: Given the Arrow arrays ``token_ids`` and ``decoded_text`` of a block, returns the
+            columns of ``schema`` to add or replace. By default these are the two arrays.
+    """
+    encode = _encoder(docs.sparkSession, vocabulary, lexicon_path)
+
+    def there_and_back(texts: Texts) -> Columns:
+        ids = encode(texts)
+        return describe(token_ids=ids, decoded_text=vocabulary.spell(ids, readable=False))
+
+    return annotate(docs, there_and_back, schema, _BLOCK_BYTES)
 
 
 def decode_ids(ids: Column | str, vocabulary: Vocabulary, *, readable: bool = False) -> Column:
@@ -171,6 +182,29 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary, *, readable: bool = Fa
     return spell(ids)
 
 
+def _encoder(
+    spark: SparkSession, vocabulary: Vocabulary, lexicon_path: str
+) -> Callable[[Texts], pa.ListArray]:
+    """Send a lexicon to the executors, and return the function that encodes a block there."""
+    spark.sparkContext.addFile(qualified(spark, lexicon_path))
+    file_name = lexicon_path.rpartition("/")[2]
+
+    def encode(texts: Texts) -> pa.ListArray:
+        words = vocabulary.split(texts)
+        listed = Lexicon.open(SparkFiles.get(file_name)).look_up(words.distinct)
+        is_unseen = listed.is_null().to_numpy(False)
+        spelled = in_order_of(
+            [np.flatnonzero(~is_unseen), np.flatnonzero(is_unseen)],
+            [listed.drop_null(), vocabulary.merge(words.distinct.filter(is_unseen))],
+        )
+        starts = spelled.offsets.to_numpy()
+        sizes = np.diff(starts)[words.numbers]
+        ids = spelled.values.to_numpy()[ranges(starts[words.numbers], sizes)]
+        return id_lists(ids, np.diff(bounds_of(sizes)[words.bounds]))
+
+    return encode
+
+
 def _most_frequent(counts: DataFrame, n_words: int) -> DataFrame:
     """Take the top words. A histogram of magnitudes first rules out all that are far too rare."""
     magnitude, least, taken = F.length(F.bin("times")), 0, 0

@@ -10,11 +10,13 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyslice.functions.literals import constant
-from keyslice.llm.bpe import Vocabulary, compile_lexicon, decode_ids, encode_documents
+from keyslice.llm.bpe import Vocabulary, compile_lexicon, round_trip
 from keyslice.llm.context_mixing import fit_context_mixer, score_texts
 from keyslice.llm.decontamination import find_contamination
 from keyslice.llm.fuzzy_lines import dedup_lines
@@ -29,7 +31,7 @@ from keyslice.llm.ranking import (
     share_of_losers,
 )
 from keyslice.llm.repeats import remove_repeats
-from keyslice.llm.rows import pin
+from keyslice.llm.rows import Columns, pin
 from keyslice.llm.shards import write_token_shards
 from keyslice.llm.toxicity import fit_tagger, label_tokens, tag_toxicity
 from keyslice.llm.unigram import score_unigrams
@@ -189,12 +191,9 @@ def bpe_round_trip(
     """Encode every document as token ids and decode these again, with a digest of both."""
     vocabulary = Vocabulary(spark, find_vocabulary(WORD_VOCABULARY, vocabulary_path))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return encode_documents(docs, vocabulary, compile_lexicon(docs, vocabulary)).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.expr("sha2(concat_ws(' ', token_ids::ARRAY<STRING>), 256) AS ids_sha256"),
-        F.sha2(decode_ids("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    lexicon = compile_lexicon(docs, vocabulary)
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return round_trip(docs, vocabulary, lexicon, _token_digests, schema).drop("text")
 
 
 def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,6 +218,17 @@ def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _token_digests(token_ids: pa.ListArray, decoded_text: pa.Array) -> Columns:
+    def digests(texts: pa.Array) -> list[str]:
+        return [hashlib.sha256(text.as_buffer()).hexdigest() for text in texts]
+
+    return {
+        "n_tokens": token_ids.value_lengths(),
+        "ids_sha256": digests(pc.binary_join(token_ids.cast(pa.list_(pa.string())), " ")),
+        "decoded_sha256": digests(decoded_text),
+    }
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Tell whether a document is in a fold. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

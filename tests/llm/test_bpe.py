@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from keyslice.llm import jobs, merges
-from keyslice.llm.bpe import Vocabulary, compile_lexicon, decode_ids, encode_documents
+from keyslice.llm.bpe import Vocabulary, compile_lexicon, decode_ids, encode_documents, round_trip
 from keyslice.llm.lexicon import Lexicon
 from keyslice.llm.texts import Texts
 from tests.llm.corpora import (
@@ -26,7 +26,7 @@ from tests.llm.corpora import (
     made_up_words,
     with_clashing_columns,
 )
-from tests.support import rows, table
+from tests.support import physical_plan, rows, table
 
 FRAGMENTS = [
     *("'s", "'LL", "'", "It", "the", "x", "7", "42", ".", ",", "!?", "<", "|", "</w>", "\u0338"),
@@ -137,6 +137,7 @@ def test_awkward_documents_with_and_without_a_lexicon(spark, both, max_words):
     expected = library_ids(library, (row[1] or "" for row in found))
     assert [row[2] for row in found] == expected
     assert [row[3] for row in found] == library.decode_batch(expected, skip_special_tokens=False)
+    assert rows(round_trip(docs, vocabulary, lexicon)) == found
 
 
 def test_bytes_that_are_not_utf_8_become_replacement_characters(both):
@@ -157,6 +158,7 @@ def test_other_columns_pass_through_and_no_rows_give_none(spark, vocabulary):
     lexicon = compile_lexicon(docs.limit(0), vocabulary)
     assert_passes_columns_through(encode_documents(docs, vocabulary, lexicon), "token_ids")
     assert encode_documents(docs.limit(0), vocabulary, lexicon).collect() == []
+    assert round_trip(docs.limit(0), vocabulary, lexicon).collect() == []
 
 
 @pytest.mark.parametrize(
@@ -185,7 +187,17 @@ def test_the_job_on_the_sample_documents(spark, sample_folder):
         written = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
         return (hashlib.sha256(text.encode()).hexdigest() for text in written)
 
-    assert rows(jobs.bpe_round_trip(spark, sample_folder)) == [
+    result = jobs.bpe_round_trip(spark, sample_folder)
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert physical_plan(result).count(") ArrowEvalPython") == 1
+    assert rows(result) == [
         (doc_id, len(ids), *digests(ids))
         for doc_id, ids in zip(stored["doc_id"], library_ids(library, stored["text"]))
     ]
+
+
+def test_the_job_on_texts_without_tokens(spark, tmp_path):
+    documents(spark, enumerate([None, "", " \n"])).write.parquet(f"{tmp_path}/documents.parquet")
+    nothing = hashlib.sha256().hexdigest()
+    found = rows(jobs.bpe_round_trip(spark, str(tmp_path)))
+    assert found == [(doc_id, 0, nothing, nothing) for doc_id in range(3)]
