@@ -25,6 +25,11 @@ def eight_bytes(raw: bytes, byte_order: str = "<") -> np.ndarray:
     return np.ndarray(len(raw) - 7, f"{byte_order}u8", raw, strides=(1,))
 
 
+def code_points(text: str) -> np.ndarray:
+    """Return the number of each character."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Return where each run starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -1,135 +1,89 @@
-"""Testing the edit similarity of pairs of lines, in built-in expressions only.
+"""Testing the edit similarity of many pairs of lines at once, exactly.
 
-Spark's edit distance takes quadratic time even when it is given a limit. But any way of editing one
-line into the other bounds the distance, and for near copies a good way is easy to find. So cheap
-ways are tried first, and the full computation is left to the pairs that none of them settles.
+A *diagonal* of the edit matrix holds the cells at which one line is a fixed number of characters
+ahead of the other. For 0, 1, 2 and more edits, only the furthest cell that each diagonal reaches is
+kept, and matching characters are passed for free. A pair at distance ``d`` so costs about its
+length plus ``d**2``, and an unlike pair is given up when the allowed edits are spent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from keyslice.llm.rows import pin
-
-_QUICK_PIECE_CHARS = (60, 400)
-# An anchor is a run of so many characters, and one is sought at such intervals.
-_ANCHOR_CHARS = 24
-_ANCHOR_INTERVAL = 400
-
-
-def keep_similar(pairs: DataFrame, percent: int, piece_chars: int) -> DataFrame:
-    """Keep the rows whose lines ``x`` and ``y`` are ``percent`` similar, and drop these columns.
-
-    The lines must differ, and have single spaces between their words. Where they differ over more
-    than ``piece_chars``, cutting them at anchors is tried too. The verdict is exact either way.
-    """
-    others = [name for name in pairs.columns if name not in ("x", "y")]
-    x, y, allowed = F.col("x"), F.col("y"), F.col("allowed")
-    longer = F.greatest(F.length(x), F.length(y)).cast("long")
-    limited = pairs.withColumn("allowed", F.floor(longer * (100 - percent) / 100))
-    verdict = (
-        F.when(longer <= allowed, True)
-        .when(F.abs(F.length(x) - F.length(y)) > allowed, False)
-        .when(_replacing_words(x, y) <= allowed, True)
-        .when(_keeping_common_words(x, y) <= allowed, True)
-    )
-    fits = _distance_up_to(x, y, allowed) <= allowed
-    for size in _QUICK_PIECE_CHARS:
-        verdict = verdict.when(longer <= size, fits)
-        verdict = verdict.when(_fits_in_pieces(x, y, size, allowed), True)
-    anchored = F.when(longer > piece_chars, _fits_between_anchors(x, y, allowed))
-    verdict = verdict.when(anchored, True).otherwise(fits)
-    judged = pin(_without_common_ends(limited), *others, is_similar=verdict)
-    return judged.where("is_similar").drop("is_similar")
-
-
-def _without_common_ends(pairs: DataFrame) -> DataFrame:
-    """Cut off the words that both lines begin or end with, which leaves their distance as it is."""
-
-    def n_common(left: Column, right: Column) -> Column:
-        return (F.array_position(F.zip_with(left, right, F.equal_null), False) - 1).cast("int")
-
-    def middle(words: Column) -> Column:
-        tail = F.least("tail", F.size(x) - F.col("head"), F.size(y) - F.col("head"))
-        differing = F.slice(words, F.col("head") + 1, F.size(words) - F.col("head") - tail)
-        return F.array_join(F.array_append(differing, ""), " ")
-
-    x, y, others = F.col("x"), F.col("y"), pairs.drop("x", "y").columns
-    worded = pin(pairs, *others, x=F.split(x, " "), y=F.split(y, " "))
-    ends = {"head": n_common(x, y), "tail": n_common(F.reverse(x), F.reverse(y))}
-    return pin(pin(worded, *worded.columns, **ends), *others, x=middle(x), y=middle(y))
-
-
-def _total(costs: Column) -> Column:
-    return F.aggregate(costs, F.lit(0).cast("long"), lambda so_far, cost: so_far + cost)
-
-
-def _replacing_words(x: Column, y: Column) -> Column:
-    """Count the edits of replacing each word that differs from the other line's in its place."""
-
-    def cost(left: Column, right: Column) -> Column:
-        longer = F.greatest(F.length(left), F.length(right))
-        return F.when(left == right, 0).when(left != right, longer).otherwise(longer + 1)
-
-    return _total(F.zip_with(F.split(x, " "), F.split(y, " "), cost))
-
-
-def _keeping_common_words(x: Column, y: Column) -> Column:
-    """Count the edits of rewriting all but the words that have the same successor in both lines.
-
-    It is null if those words are not in the same order.
-    """
-
-    def steps(line: Column) -> Column:
-        return F.regexp_extract_all(line, F.lit("(?=([^ ]+ [^ ]*))[^ ]+ "), 1)
-
-    common = F.array_intersect(steps(x), steps(y))
-    kept = _total(F.transform(common, lambda step: F.instr(step, " ")))
-    is_in_order = common == F.array_intersect(steps(y), steps(x))
-    return F.when(is_in_order, F.length(x) + F.length(y) - 2 * kept)
-
-
-def _fits_in_pieces(x: Column, y: Column, size: int, allowed: Column) -> Column:
-    """Tell whether the distances of the lines' pieces stay within the limit, stopping if not."""
-
-    def add(so_far: Column, piece: Column) -> Column:
-        left, right = piece["0"], piece["1"]
-        distance = F.coalesce(F.levenshtein(left, right), F.length(left), F.length(right))
-        return F.when(so_far > allowed, so_far).otherwise(so_far + distance)
-
-    pieces = (F.regexp_extract_all(line, F.lit(f"(?s).{{1,{size}}}"), 0) for line in (x, y))
-    return F.aggregate(F.arrays_zip(*pieces), F.lit(0).cast("long"), add) <= allowed
-
-
-def _fits_between_anchors(x: Column, y: Column, allowed: Column) -> Column:
-    """Like ``_fits_in_pieces``, but cut at runs of characters that occur once in each line.
-
-    An insertion is then paid for once, and does not shift the later pieces.
-    """
-
-    def cut_at(at: Column) -> Column:
-        anchor = x.substr(at, F.lit(_ANCHOR_CHARS))
-        in_x, in_y = (F.length(line) - F.length(F.replace(line, anchor)) for line in (x, y))
-        cut = F.struct(at.alias("x"), F.position(anchor, y).alias("y"))
-        return F.when((in_x == _ANCHOR_CHARS) & (in_y == _ANCHOR_CHARS), cut)
-
-    def advance(last: Column, cut: Column) -> Column:
-        left, right = (F.col(line).substr(last[line], cut[line] - last[line]) for line in "xy")
-        distance = _distance_up_to(left, right, allowed - last["cost"])
-        cost = last["cost"] + F.when(left == right, 0).otherwise(distance)
-        is_usable = (cut["y"] >= last["y"]) & (last["cost"] <= allowed)
-        return F.when(is_usable, cut.withField("cost", cost)).otherwise(last)
-
-    places = F.sequence(F.lit(1), F.length(x) + 1, F.lit(_ANCHOR_INTERVAL))
-    end = F.struct((F.length(x) + 1).alias("x"), (F.length(y) + 1).alias("y"))
-    cuts = F.concat(F.transform(places, cut_at), F.array(end))
-    start = F.expr("struct(1 AS x, 1 AS y, 0L AS cost)")
-    return F.aggregate(cuts, start, advance)["cost"] <= allowed
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def _distance_up_to(x: Column, y: Column, limit: Column) -> Column:
-    """Return the exact edit distance, or one more than ``limit`` if it is greater."""
-    distance = F.call_function("levenshtein", x, y, limit.cast("int"))
-    # Spark gives -1 beyond the limit. Wrapping that around spares a second evaluation.
-    return F.pmod(distance, limit + 2)
+from keyslice.llm.arrays import bounds_of, code_points
+from keyslice.llm.rows import limit_arrow_batches
+
+# These follow the lines of either side. They are beyond Unicode, and so match nothing.
+_X_END, _Y_END = 0x110000, 0x110001
+_COMPARED_AT_ONCE = 2**18
+
+
+def keep_similar(pairs: DataFrame, percent: int) -> DataFrame:
+    """Keep the rows whose lines ``x`` and ``y`` are ``percent`` similar, and drop these columns."""
+
+    @F.arrow_udf("boolean")
+    def judge(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        return pa.array(are_similar(xs.to_pylist(), ys.to_pylist(), percent))
+
+    limit_arrow_batches(pairs.sparkSession)
+    # Spark would move a deterministic test into the join that makes the pairs.
+    return pairs.where(judge.asNondeterministic()("x", "y")).drop("x", "y")
+
+
+def are_similar(xs: Sequence[str], ys: Sequence[str], percent: int) -> np.ndarray:
+    """Tell for each pair whether edits to ``100 - percent`` % of the longer length suffice."""
+    x, y = _Side(xs, _X_END), _Side(ys, _Y_END)
+    allowed, goals = np.maximum(x.sizes, y.sizes) * (100 - percent) // 100, y.sizes - x.sizes
+    verdicts, pairs = np.zeros(len(xs), bool), np.flatnonzero(np.abs(goals) <= allowed)
+    # For each undecided pair and diagonal, how many characters of x have been passed.
+    reach, edits = np.zeros((len(pairs), 1), np.int64), 0
+    while len(pairs):
+        diagonals, rows = np.arange(-edits, edits + 1), pairs[:, None]
+        reach = np.minimum(reach, np.minimum(x.sizes[rows], y.sizes[rows] - diagonals))
+        in_x, in_y = x.starts[rows] + reach, y.starts[rows] + diagonals + reach
+        reach += _matching(x.points, in_x.ravel(), y.points, in_y.ravel()).reshape(reach.shape)
+        at_goal = reach[np.arange(len(pairs)), np.clip(goals[pairs] + edits, 0, 2 * edits)]
+        verdicts[pairs] = (np.abs(goals[pairs]) <= edits) & (at_goal == x.sizes[pairs])
+        goes_on = ~verdicts[pairs] & (allowed[pairs] > edits)
+        pairs, reach, edits = pairs[goes_on], _after_an_edit(reach[goes_on]), edits + 1
+    return verdicts
+
+
+class _Side:
+    """One line of each pair, as code points laid end to end."""
+
+    def __init__(self, lines: Sequence[str], end: int) -> None:
+        self.sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+        self.starts = bounds_of(self.sizes + 1)[:-1]
+        self.points = code_points(" ".join([*lines, ""])).copy()
+        self.points[self.starts + self.sizes] = end
+
+
+def _after_an_edit(reach: np.ndarray) -> np.ndarray:
+    """Give each diagonal, and a new one on either side, the best of the three kinds of edit."""
+    wider = np.zeros((len(reach), reach.shape[1] + 2), np.int64)
+    deleting, replacing, inserting = wider[:, :-2], wider[:, 1:-1], wider[:, 2:]
+    inserting[:], further = reach, reach + 1
+    np.maximum(replacing, further, out=replacing)
+    np.maximum(deleting, further, out=deleting)
+    return wider
+
+
+def _matching(x: np.ndarray, in_x: np.ndarray, y: np.ndarray, in_y: np.ndarray) -> np.ndarray:
+    """Count the characters that agree from each two places on, looking ever further ahead."""
+    lengths = (x.take(in_x, mode="clip") == y.take(in_y, mode="clip")).astype(np.int64)
+    running, stride = np.flatnonzero(lengths), 1
+    while len(running):
+        stride = max(1, min(4 * stride, _COMPARED_AT_ONCE // len(running)))
+        rows = running[:, None]
+        ahead = lengths[rows] + np.arange(stride)
+        differs = x.take(in_x[rows] + ahead, mode="clip") != y.take(in_y[rows] + ahead, mode="clip")
+        stops = differs.any(axis=1)
+        lengths[running] += np.where(stops, differs.argmax(axis=1), stride)
+        running = running[~stops]
+    return lengths

@@ -1,24 +1,21 @@
-"""Removing lines that the corpus repeats, exactly or nearly, in built-in expressions only.
+"""Removing lines that the corpus repeats, exactly or nearly.
 
-Every line gets a 64-bit SimHash, which is cut into six blocks. Two lines are *candidates* if any
-three blocks agree, which by the pigeonhole principle they do if at most three bits differ. Most
-near copies differ in more, so lines that share a bucket of ``line_buckets`` are candidates too.
-They are *linked* if their edit similarity is high enough. Each connected group keeps one
-occurrence.
+Two lines are *candidates* if they agree in enough blocks of their SimHash, or in a key of the other
+``line_searches``. They are *linked* if their edit similarity is high enough. Each connected group
+keeps one occurrence.
 """
 
 from __future__ import annotations
 
-import itertools
-import re
 import string
-from collections import defaultdict
-from collections.abc import Callable, Iterable
-from functools import partial, reduce
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyslice.llm.arrays import owners_of, ranges
 from keyslice.llm.edit_similarity import keep_similar
 from keyslice.llm.graph import (
     connected_components,
@@ -26,31 +23,20 @@ from keyslice.llm.graph import (
     unsettled_circles,
     with_labels,
 )
-from keyslice.llm.line_buckets import spelling_buckets
-from keyslice.llm.rows import KEY, doc_id_of, pin, unwrap, wrap
+from keyslice.llm.line_buckets import shared_buckets
+from keyslice.llm.rows import KEY, Columns, doc_id_of, map_texts, pin, unwrap, wrap
 from keyslice.llm.scratch import Scratch, Stored
+from keyslice.llm.texts import Texts
 
-N_BLOCKS = 6
-_CHOICES = list(itertools.combinations(range(N_BLOCKS), 3))
-
-# So many lines have their buckets counted in one task, whose table then needs no spill.
-LINES_PER_TASK = 30_000
 # About how many members of one circle meet its strays in one task.
 MEMBERS_PER_TASK = 1_000
 
-_SEPARATORS = f"[{re.escape(string.whitespace + string.punctuation)}]+"
-# Shorter words are too common to tell lines apart, and are hashed together with the next word.
-_TELLING_BYTES = 5
-# Votes for two bits are added up in one integer. No string has words enough to overflow a lane.
-_LANE_BITS = 32
-_LANES = range(0, 64, _LANE_BITS)
-_CARRY_BIT = 30
-_MAX_VOTES = 2**_CARRY_BIT - 1
+_SEPARATORS = (string.whitespace.replace("\n", "") + string.punctuation).encode()
+_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+_OCCURRENCE = "id long, digest long, line_no int, node long, text string"
 
 
-def dedup_lines(
-    docs: DataFrame, *, min_similarity_percent: int = 80, piece_chars: int = 10_000
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, min_similarity_percent: int = 80) -> DataFrame:
     """Keep only the first occurrence, by ``doc_id`` and line number, of each group of like lines.
 
     Lines are compared in lower case, with each run of ASCII punctuation and white space as one
@@ -66,24 +52,16 @@ def dedup_lines(
     Lines without a word always stay; a null or empty text is one such line. A line repeated within
     its document goes like any other. Rows without an id come last. Rows with the same id and text
     are one document and get the same result. No rows give none.
-
-    Args:
-        piece_chars: Edit distance takes quadratic time, so lines that differ over a longer stretch
-            are first compared between shared anchors. This changes the time, never the result.
     """
     rows = wrap(docs)
-    verify = partial(keep_similar, percent=min_similarity_percent, piece_chars=piece_chars)
     with Scratch(docs.sparkSession, "lines") as scratch:
-        occurrences = scratch.store(fingerprint_lines(rows)).df
-        times = F.count("*").alias("times")
-        lines = scratch.store(occurrences.groupBy("node", "simhash").agg(times))
-        spellings = scratch.store(_spellings(rows))
-        by_spelling = spelling_buckets(spellings, min_similarity_percent, scratch)
-        members = reduce(DataFrame.unionByName, by_spelling, _block_buckets(lines, scratch))
-        labels = _similar_groups(members, spellings.df, verify, scratch)
+        occurrences = scratch.store(map_texts(rows, _worded_lines, _OCCURRENCE, *KEY)).df
+        lines = scratch.store(occurrences.groupBy("node", "text").agg(F.count("*").alias("times")))
+        members = shared_buckets(lines, min_similarity_percent, scratch)
+        labels = _similar_groups(members, lines.df.drop("times"), min_similarity_percent, scratch)
         repeated = lines.df.where("times > 1").select("node").union(labels.df.select("node"))
         groups = scratch.store(with_labels(repeated.distinct(), labels))
-        grouped = scratch.store(occurrences.join(groups.side, "node").drop("node", "simhash"))
+        grouped = scratch.store(occurrences.join(groups.side, "node").drop("node", "text"))
         removals = scratch.keep(_removals(grouped.df, scratch))
 
     removed = F.coalesce("removed_lines", F.array())
@@ -96,86 +74,21 @@ def dedup_lines(
     return unwrap(split, "removed_lines", n_lines=F.size("lines"), kept_text=kept_text)
 
 
-def fingerprint_lines(rows: DataFrame) -> DataFrame:
-    """Return the key, ``line_no``, exact hash ``node`` and ``simhash`` of each line with a word."""
-    spread = _worded_lines(rows).select("*", F.posexplode("words").alias("place", "word"))
-    is_telling = F.octet_length("word") >= _TELLING_BYTES
-    feature = F.xxhash64("word", F.when(~is_telling, F.get("words", F.col("place") + 1)))
-    features = spread.where(F.octet_length("word") > 0).select(
-        *KEY, "line_no", "node", feature.alias("feature")
-    )
-    one_per_lane = sum(1 << lane for lane in _LANES)
-    tallies = features.groupBy(*KEY, "line_no", "node").agg(
-        F.count("*").alias("voters"),
-        *(
-            F.expr(f"sum(shiftrightunsigned(feature, {bit}) & {one_per_lane}) AS votes{bit}")
-            for bit in range(_LANE_BITS)
-        ),
-    )
-    # After this head start, a lane reaches its carry bit if most voters set the lane's bit.
-    head_start = f"({_MAX_VOTES} - voters div 2) * {one_per_lane}"
-    majorities = " | ".join(
-        f"((((votes{bit} + {head_start}) >> {_CARRY_BIT}) & {one_per_lane}) << {bit})"
-        for bit in range(_LANE_BITS)
-    )
-    return tallies.select(*KEY, "line_no", "node", F.expr(majorities).alias("simhash"))
-
-
-def _worded_lines(rows: DataFrame) -> DataFrame:
-    lines = pin(rows, *KEY, lines=F.split("text", "\n")).select(
-        *KEY, F.posexplode("lines").alias("line_no", "line")
-    )
-    worded = pin(lines, *KEY, "line_no", words=_words(F.col("line"))).where(F.size("words") > 2)
-    return pin(worded, *KEY, "line_no", "words", node=F.xxhash64("words"))
-
-
-def _words(line: Column) -> Column:
-    """Return the normalised words, between two empty strings."""
-    return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), _SEPARATORS)
-
-
-def _mask(blocks: Iterable[int]) -> int:
-    """Return the bits of some blocks, as a signed integer."""
-    mask = sum(1 << bit for block in blocks for bit in range(block, 64, N_BLOCKS))
-    return mask - 2**64 if mask >= 2**63 else mask
-
-
-def _bucket(mask: Column) -> Column:
-    return F.xxhash64(F.col("simhash").bitwiseAND(mask), mask)
-
-
-def _masks(choices: Iterable[tuple[int, ...]]) -> Column:
-    return F.array(*(F.lit(_mask(blocks)) for blocks in choices))
-
-
-def _shared_buckets(lines: Stored) -> DataFrame:
-    """Return the buckets of two lines or more.
-
-    Of any three blocks, two are in the same half of the fingerprint. So each distinct fingerprint
-    is shuffled just once for each such pair, and its buckets are then counted where it lands.
-    """
-    by_pair = defaultdict(list)
-    for blocks in _CHOICES:
-        by_pair[blocks[:2] if blocks[1] < N_BLOCKS // 2 else blocks[1:]].append(blocks)
-    pairs = F.array(*(_bucket(F.lit(_mask(pair))) for pair in by_pair))
-    landed = (
-        lines.df.groupBy("simhash")
-        .count()
-        .select("*", F.posexplode(pairs).alias("pair_no", "pair"))
-        .repartition(lines.n_rows // LINES_PER_TASK + 1, "pair")
-    )
-    masks = F.array(*map(_masks, by_pair.values()))[F.col("pair_no")]
-    entries = landed.select("*", F.explode(masks).alias("mask"))
-    counts = entries.groupBy("pair", _bucket(F.col("mask")).alias("bucket")).sum("count")
-    return counts.where(F.col("sum(count)") > 1).select("bucket")
-
-
-def _block_buckets(lines: Stored, scratch: Scratch) -> DataFrame:
-    """Join lines on their blocks, and return each shared ``bucket`` with each ``node`` in it."""
-    shared = scratch.store(_shared_buckets(lines))
-    masked = lines.df.select("node", "simhash", F.explode(_masks(_CHOICES)).alias("mask"))
-    entries = masked.select("node", _bucket(F.col("mask")).alias("bucket"))
-    return scratch.store(entries.join(shared.side, "bucket")).df
+def _worded_lines(texts: Texts, ids: pa.Array, digests: pa.Array) -> Columns:
+    """Return the place, the normalised ``text`` and its hash ``node`` of each line with a word."""
+    spaced = texts.raw.decode(errors="replace").lower().encode().translate(_TO_SPACES)
+    spellings = [b" ".join(line.split()) for line in spaced.split(b"\n")[:-1]]
+    lines = Texts.of(spellings)
+    counts = np.array([texts.raw.count(b"\n", *span) for span in pairwise(texts.bounds.tolist())])
+    worded = np.flatnonzero(lines.sizes)
+    owners = owners_of(counts)[worded]
+    return {
+        "id": ids.take(owners),
+        "digest": digests.take(owners),
+        "line_no": ranges(0, counts)[worded],
+        "node": lines.hashes(lines.bounds[worded], lines.sizes[worded]).view(np.int64),
+        "text": list(filter(None, spellings)),
+    }
 
 
 def _circles(members: DataFrame, scratch: Scratch) -> Stored:
@@ -184,16 +97,15 @@ def _circles(members: DataFrame, scratch: Scratch) -> Stored:
     return scratch.store(members.join(pivots.side, "bucket").drop("bucket").distinct())
 
 
-def _similar_groups(
-    members: DataFrame, lines: DataFrame, verify: Callable, scratch: Scratch
-) -> Stored:
+def _similar_groups(members: DataFrame, lines: DataFrame, percent: int, scratch: Scratch) -> Stored:
     """Label the lines that are linked to a different line."""
     circles = _circles(members, scratch)
     candidates = scratch.store(circles.df.select("node").distinct())
     spellings = scratch.store(lines.join(candidates.side, "node", "left_semi")).df
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return verify(pairs.join(spellings.toDF("a", "x"), "a").join(spellings.toDF("b", "y"), "b"))
+        spelled = pairs.join(spellings.toDF("a", "x"), "a").join(spellings.toDF("b", "y"), "b")
+        return keep_similar(spelled, percent)
 
     spokes = circles.df.select(F.col("circle").alias("a"), F.col("node").alias("b"))
     labels = connected_components(verified(spokes.where("a <> b")).select("a", "b"), scratch)
@@ -206,12 +118,6 @@ def _similar_groups(
     return merge_components(labels, links, scratch)
 
 
-def _spellings(rows: DataFrame) -> DataFrame:
-    """Return each distinct normalised ``line`` and its ``node``."""
-    spelling = F.trim(F.array_join("words", " ")).alias("line")
-    return _worded_lines(rows).select("node", spelling).distinct()
-
-
 def _stray_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Pair each stray with the candidates of other groups in its circle, which is cut in parts."""
     parts = F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts")

@@ -1,127 +1,89 @@
-"""Buckets in which lines with similar spellings meet, in built-in expressions only.
+"""Joining lines on their keys, of which nearly all belong to a single line.
 
-A very short line goes into a bucket for each way of deleting as many characters as may be edited.
-Two similar ones always have such a remainder in common.
-
-Longer lines are bucketed by MinHash over their runs of characters, or *grams*. If a share ``s`` of
-all grams of two lines is in both, they meet with a probability of about ``1 - (1 - s**3) ** 32``.
-
-Replaced characters, as from scanning print, spoil many grams but move nothing. So every line also
-goes into buckets for its length and its characters at twelve places. Two lines of one length that
-agree in a share ``s`` of their places meet with a probability of about ``1 - (1 - s**12) ** 24``.
+A line has some eighty keys, and a row for each would cost Spark far more than the line itself. So
+the entries of a block of lines travel as *parcels*, one for each group of buckets.
 """
 
 from __future__ import annotations
 
-import random
-from collections.abc import Iterator
-from itertools import batched
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyslice.llm.rows import pin
+from keyslice.llm.arrays import byte_strings, run_starts, scramble
+from keyslice.llm.line_searches import Search, remainders, searches_of_all_lines, short_length
+from keyslice.llm.rows import Columns, map_groups, map_texts
 from keyslice.llm.scratch import Scratch, Stored
+from keyslice.llm.texts import Texts
 
-_BANDS = [f"band{number}" for number in range(32)]
-_MINIMA_PER_BAND = 3
-# Bands are searched a few at a time, which bounds the shuffle space in use.
-_BANDS_PER_PASS = 8
-_BYTES_PER_TASK = 8 * 2**20
-# Lines with grams this wide have enough of them to deal them out among a band's minima.
-_DEALT_WIDTH = 6
-_SAMPLES = [f"sample{number}" for number in range(24)]
-_PLACES_PER_SAMPLE = 12
-# A line within both limits has at most 1,160 remainders.
-_SHORT_CHARS = 19
-_SHORT_EDITS = 3
-
-
-def spelling_buckets(spellings: Stored, percent: int, scratch: Scratch) -> Iterator[DataFrame]:
-    """Yield tables of ``bucket`` and ``node`` for the buckets of two lines or more.
-
-    ``spellings`` has each distinct ``line`` and its ``node``. Lines are wanted together if they are
-    ``percent`` similar.
-    """
-    short = max(n for n in range(_SHORT_CHARS + 1) if n * (100 - percent) // 100 <= _SHORT_EDITS)
-    remainders = _remainders(spellings.df.where(F.length("line") <= short), percent)
-    yield _shared(scratch.store(remainders).df, scratch)
+# There is a group of buckets for every so many lines.
+LINES_PER_GROUP = 5_000
 
-    cores = spellings.df.sparkSession.sparkContext.defaultParallelism
-    dealt = spellings.df.repartition(max(cores, spellings.n_bytes // _BYTES_PER_TASK), "node")
-    for keys in (_bands(_grams(dealt, percent, short)), _samples(dealt)):
-        stored = scratch.store(keys).df
-        for names in batched(stored.drop("node", "width").columns, _BANDS_PER_PASS):
-            buckets = F.array(*(F.xxhash64(name, F.lit(name)) for name in names))
-            yield _shared(stored.select("node", F.explode(buckets).alias("bucket")), scratch)
+_BLOCK_BYTES = 2**20
+# Short lines have sixty keys per byte.
+_SHORT_BLOCK_BYTES = 2**14
+_ENTRIES_PER_CALL = 2**18
+_PARCEL = "group int, load int, entries binary"
 
 
-def _shared(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    shared = scratch.store(entries.groupBy("bucket").count().where("count > 1").drop("count"))
-    return scratch.store(entries.join(shared.side, "bucket")).df
+def shared_buckets(lines: Stored, percent: int, scratch: Scratch) -> DataFrame:
+    """Return each ``bucket`` of two lines or more with each ``node`` in it, at times repeatedly.
 
+    ``lines`` has each distinct ``text`` and its ``node``. Lines are wanted together if they are
+    ``percent`` similar. The searches run in turn, so only one takes shuffle space at a time.
+    """
+    n_groups = lines.n_rows // LINES_PER_GROUP + 1
 
-def _remainders(lines: DataFrame, percent: int) -> DataFrame:
-    def less_at_most_one(text: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(text) + 1)
-        return F.transform(places, lambda at: F.overlay(text, F.lit(""), at, 1))
+    def join(df: DataFrame, search: Search, block_bytes: int) -> DataFrame:
+        pack = partial(pack_parcels, search, n_groups)
+        parcels = map_texts(df, pack, _PARCEL, "node", block_bytes=block_bytes)
+        members = map_groups(parcels, open_parcels, "bucket long, node long", _ENTRIES_PER_CALL)
+        return scratch.store(members).df
 
-    edits = F.floor(F.length("line") * (100 - percent) / 100).cast("int")
-    remainders = F.aggregate(
-        F.array_repeat(F.lit(0), edits),
-        F.array("line"),
-        lambda texts, _: F.array_distinct(F.flatten(F.transform(texts, less_at_most_one))),
-    )
-    spread = lines.select("node", F.explode(remainders).alias("remainder"))
-    return spread.select("node", F.xxhash64("remainder").alias("bucket"))
+    short = lines.df.where(F.length("text") <= short_length(percent))
+    found = [join(lines.df, search, _BLOCK_BYTES) for search in searches_of_all_lines(percent)]
+    found.append(join(short, partial(remainders, percent), _SHORT_BLOCK_BYTES))
+    return reduce(DataFrame.union, found)
 
 
-def _grams(lines: DataFrame, percent: int, short: int) -> DataFrame:
-    """Return each hashed ``gram``, its ``width``, and the ``minimum`` that it competes for.
+def pack_parcels(search: Search, n_groups: int, lines: Texts, nodes: pa.Array) -> Columns:
+    """Return a block's ``entries`` of bucket and node for each ``group``, and their ``load``.
 
-    Long lines share narrow grams by chance, so the width is the logarithm of a pair's longer
-    length. A line is cut in every width that it may need, as either the longer or the shorter one.
+    A bucket's own group gets one entry of it per block, however crowded it is. If the block has
+    more, the bucket is known to be shared, and they all go to a group that depends on the block.
     """
-
-    def width(length: Column) -> Column:
-        return F.length(F.bin(length)) - 1
-
-    length = F.length("line").cast("long")
-    least, most = F.greatest(length, F.lit(short + 1)), F.floor(length * 100 / max(percent, 1))
-    widths = F.explode(F.sequence(width(least), width(most))).alias("width")
-    seeds = F.when(F.col("width") < _DEALT_WIDTH, F.lit(list(range(_MINIMA_PER_BAND))))
-    seeded = lines.where(least <= most).select("*", widths)
-    seeded = seeded.select("*", F.explode_outer(seeds).alias("seed"))
-    # With four bytes to each character, a gram is found without scanning the line up to it.
-    chars = F.encode("line", "UTF-32")
-    # Unlike ``pin``, this keeps the partitioning by node, so that no minima are shuffled.
-    wide = seeded.select("node", "width", "seed", F.explode_outer(F.array(chars)).alias("chars"))
-    size = 4 * F.col("width")
-    starts = F.sequence(F.lit(1), F.greatest(F.length("chars") - size + 1, F.lit(1)), F.lit(4))
-    gram = F.xxhash64("seed", F.col("chars").substr(F.col("start"), size))
-    grams = wide.select("*", F.explode(starts).alias("start")).withColumn("gram", gram)
-    minimum = F.coalesce("seed", F.pmod("gram", F.lit(_MINIMA_PER_BAND)))
-    return grams.select("node", "width", "gram", minimum.alias("minimum"))
-
-
-def _bands(grams: DataFrame) -> DataFrame:
-    minima = grams.groupBy("node", "width", "minimum").agg(
-        *(F.expr(f"min(xxhash64(gram ^ {seed})) AS {name}") for seed, name in enumerate(_BANDS))
-    )
-    # 48 bits take less space, and a chance match costs no more than one comparison.
-    return minima.groupBy("node", "width").agg(
-        *(F.expr(f"shiftrightunsigned(bit_xor({name}) << 16, 16) AS {name}") for name in _BANDS)
-    )
-
-
-def _samples(lines: DataFrame) -> DataFrame:
-    """Hash each line's length and its characters at one random place in each twelfth of it."""
-    draw = random.Random(0).random
-
-    def sample(name: str) -> str:
-        shares = ((part + draw()) / _PLACES_PER_SAMPLE for part in range(_PLACES_PER_SAMPLE))
-        chars = ", ".join(f"substring(chars, 4 * int(n * {share}D) + 1, 4)" for share in shares)
-        return f"shiftrightunsigned(xxhash64(n, {chars}), 16) AS {name}"
-
-    wide = pin(lines, "node", chars=F.encode("line", "UTF-32"), n=F.length("line"))
-    return wide.selectExpr("node", *map(sample, _SAMPLES))
+    numbered, parts = nodes.to_numpy(), [np.zeros((0, 2), np.int64)]
+    for owners, keys in search(lines):
+        buckets = scramble(keys.ravel()).view(np.int64)
+        parts.append(np.stack([buckets, np.repeat(numbered[owners], keys.shape[1])], axis=1))
+    entries = np.concatenate(parts)
+    is_shared = _is_repeated(entries[:, 0])
+    shared = entries[is_shared]
+    envoys = shared[np.unique(shared[:, 0], return_index=True)[1]]
+
+    groups = np.append(np.where(is_shared, numbered[0], entries[:, 0]), envoys[:, 0]) % n_groups
+    order = np.argsort(groups.astype(np.min_scalar_type(n_groups)), kind="stable")
+    starts = run_starts(groups[order])
+    parcels = np.split(np.concatenate([entries, envoys]).take(order, axis=0), starts)[1:]
+    return {
+        "group": groups[order[starts]],
+        "load": list(map(len, parcels)),
+        "entries": [parcel.tobytes() for parcel in parcels],
+    }
+
+
+def open_parcels(parcels: pa.RecordBatch) -> Columns:
+    """Return the entries of whole groups whose bucket has another."""
+    buckets, nodes = byte_strings(parcels["entries"])[0].view(np.int64).reshape(-1, 2).T
+    is_shared = _is_repeated(buckets)
+    return {"bucket": buckets[is_shared], "node": nodes[is_shared]}
+
+
+def _is_repeated(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    return pc.is_in(pa.array(values), pa.array(repeated)).to_numpy(False)

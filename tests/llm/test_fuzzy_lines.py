@@ -3,17 +3,19 @@
 import random
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations, product
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from keyslice.llm import fuzzy_lines, scratch
-from keyslice.llm.edit_similarity import keep_similar
-from keyslice.llm.fuzzy_lines import dedup_lines, fingerprint_lines
-from keyslice.llm.rows import wrap
+from keyslice.llm import fuzzy_lines, line_buckets, scratch
+from keyslice.llm.edit_similarity import are_similar, keep_similar
+from keyslice.llm.fuzzy_lines import dedup_lines
+from keyslice.llm.line_buckets import open_parcels, pack_parcels
+from keyslice.llm.line_searches import remainders, searches_of_all_lines, simhash_blocks, simhashes
+from keyslice.llm.texts import Texts
 from tests.llm import brute_force
 from tests.llm.corpora import (
     AWKWARD,
@@ -23,7 +25,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
-from tests.support import in_order, physical_plan, rows, table
+from tests.support import in_order, rows, table
 
 
 def normalised(line):
@@ -51,17 +53,68 @@ def expected_texts(pairs):
     return [(doc, "\n".join(each)) for doc, each in sorted(kept.items())]
 
 
-def test_each_simhash_bit_is_the_majority_of_the_words(spark):
-    words = [f"word{n}" for n in range(300)]
-    hashes = spark.range(1).select(F.transform(F.lit(words), lambda w: F.xxhash64(w))).first()[0]
-    docs = documents(spark, [(n, " ".join(words[:n]).upper() + "!") for n in (1, 2, 7, 300)])
-    for n, simhash in rows(fingerprint_lines(wrap(docs)), "id", "simhash"):
+def block(lines):
+    return Texts.of([line.encode() for line in lines])
+
+
+def keys_by_line(keyed):
+    found = defaultdict(set)
+    for owners, keys in keyed:
+        for owner, own in zip(owners.tolist(), keys.tolist()):
+            found[owner].update(own)
+    return found
+
+
+def test_each_simhash_bit_is_the_majority_of_the_words():
+    words, lengths = [f"word{n}" for n in range(300)], (1, 2, 7, 300)
+    singles = block(words)
+    hashes = singles.hashes(singles.bounds[:-1], singles.sizes).tolist()
+    for n, simhash in zip(lengths, simhashes(block(" ".join(words[:n]) for n in lengths)).tolist()):
         votes = [sum(value >> bit & 1 for value in hashes[:n]) for bit in range(64)]
         assert [simhash >> bit & 1 for bit in range(64)] == [2 * each > n for each in votes]
 
 
+def test_the_keys_of_a_line_do_not_depend_on_its_block():
+    lines = ["a", "\xe9" * 30, *(normalised(prose(n, n)) for n in (3, 9, 40, 200))]
+    for search in searches_of_all_lines(80):
+        together = keys_by_line(search(block(lines)))
+        for n, line in enumerate(lines):
+            assert keys_by_line(search(block([line])))[0] == together[n]
+
+
+def test_all_similar_short_lines_share_a_remainder():
+    rng = random.Random(0)
+    lines = ["".join(rng.choices("a\0", k=rng.randint(1, 12))) for _ in range(80)]
+    keys = keys_by_line(remainders(80, block(lines)))
+    similar = [(a, b) for a, b in combinations(keys, 2) if is_similar(lines[a], lines[b])]
+    assert len(similar) > 30 and all(keys[a] & keys[b] for a, b in similar)
+
+
+def test_a_crowded_bucket_is_spread_over_groups_and_keeps_all_members():
+    by_group = defaultdict(list)
+    for nodes in (range(0, 101), range(101, 202), range(202, 203)):
+        parcels = pack_parcels(simhash_blocks, 50, block(["same"] * len(nodes)), pa.array(nodes))
+        for group, entries in zip(parcels["group"], parcels["entries"]):
+            by_group[group].append(entries)
+    opened = [open_parcels(pa.record_batch({"entries": own})) for own in by_group.values()]
+    members = {entry for found in opened for entry in zip(found["bucket"], found["node"])}
+    assert Counter(node for _, node in members) == dict.fromkeys(range(203), 20)
+    assert max(len(found["node"]) for found in opened) < 110 * 20
+
+
+@pytest.mark.parametrize("percent", [100, 80, 40, 0])
+def test_verdicts_are_those_of_the_whole_edit_matrix(percent):
+    rng = random.Random(percent)
+    lines = ["".join(rng.choices("ab \U0001f600", k=rng.randrange(9))) for _ in range(2000)]
+    xs, ys = lines[::2], lines[1::2]
+    assert are_similar(xs, ys, percent).tolist() == [
+        100 * brute_force.edit_distance(x, y) <= (100 - percent) * max(len(x), len(y))
+        for x, y in zip(xs, ys)
+    ]
+
+
 @pytest.mark.parametrize("percent", [80, 50])
-def test_shortcuts_never_change_the_verdict_on_a_pair(spark, percent):
+def test_pairs_with_edited_words_are_judged_exactly(spark, percent):
     rng, pairs = random.Random(percent), set()
     while len(pairs) < 1500:
         words = rng.choices(["a", "bé", "cab", "dddd", "e😀", "fa", "gg"], k=rng.randint(1, 14))
@@ -72,7 +125,7 @@ def test_shortcuts_never_change_the_verdict_on_a_pair(spark, percent):
         if other and other != words:
             pairs.add((" ".join(words), " ".join(other)))
     numbered = [(n, x, y) for n, (x, y) in enumerate(pairs)]
-    similar = keep_similar(table(spark, "n int, x string, y string", numbered), percent, 999)
+    similar = keep_similar(table(spark, "n int, x string, y string", numbered), percent)
     assert rows(similar) == [
         (n,)
         for n, x, y in numbered
@@ -83,19 +136,18 @@ def test_shortcuts_never_change_the_verdict_on_a_pair(spark, percent):
 def test_an_early_insertion_in_a_very_long_line_is_paid_for_once(spark):
     line = normalised(prose(2, 10_000))
     pairs = [(1, line, f"{normalised(prose(3, 500))} {line}s")]
-    similar = keep_similar(table(spark, "n int, x string, y string", pairs), 80, 10_000)
+    similar = keep_similar(table(spark, "n int, x string, y string", pairs), 80)
     assert rows(similar) == [(1,)]
 
 
-@pytest.mark.parametrize("piece_chars", [100, 10_000])
-def test_long_lines_are_judged_exactly_at_the_limit_with_or_without_anchors(spark, piece_chars):
+def test_long_lines_are_judged_exactly_at_the_limit(spark):
     # Deliberately corrupted, made-up lines. Each "q" costs one edit, and 400 are allowed.
     pairs = [
         (edits, line, "q" * 399 + line[: 2000 - edits] + "q" * (edits - 399))
         for line in (prose(4, 400)[:1600] + "a", "bä de fi go hu k" * 100 + "a")
         for edits in (400, 401)
     ]
-    similar = keep_similar(table(spark, "edits int, x string, y string", pairs), 80, piece_chars)
+    similar = keep_similar(table(spark, "edits int, x string, y string", pairs), 80)
     assert rows(similar) == [(400,), (400,)]
 
 
@@ -110,7 +162,6 @@ def test_the_first_occurrence_stays_as_it_was_written(spark):
         (1, 5, f"Hello world!\n\n{long_line}\n---", [(4, 1, 0)]),
         (2, 5, "\n---\nown line", [(0, 1, 0), (2, 1, 2)]),
     ]
-    assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
 
 @pytest.mark.parametrize("is_large", [False, True])
@@ -119,6 +170,8 @@ def test_groups_match_brute_force_also_where_unlike_lines_share_buckets(
 ):
     if is_large:
         monkeypatch.setattr(fuzzy_lines, "MEMBERS_PER_TASK", 4)
+        monkeypatch.setattr(line_buckets, "LINES_PER_GROUP", 4)
+        monkeypatch.setattr(line_buckets, "_BLOCK_BYTES", 1000)
         monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", -1)
     rng, lines = random.Random(3), []
     for family in range(3):
@@ -171,7 +224,7 @@ def test_nine_in_ten_copies_with_many_replaced_letters_are_found_at_every_length
 def test_two_long_lines_of_the_same_words_in_another_order_are_not_similar(spark):
     words = normalised(prose(5, 3000)).split()
     pairs = table(spark, "n int, x string, y string", [(1, " ".join(words), " ".join(words[::-1]))])
-    assert rows(keep_similar(pairs, 80, 10_000)) == []
+    assert rows(keep_similar(pairs, 80)) == []
 
 
 def test_awkward_rows_and_a_line_of_very_many_words(spark):
