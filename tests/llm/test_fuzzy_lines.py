@@ -191,6 +191,31 @@ def test_groups_match_brute_force_also_where_unlike_lines_share_buckets(
     assert rows(dedup_lines(docs), "doc_id", "kept_text") == expected
 
 
+def test_many_pairs_are_compared_in_bounded_waves_and_no_link_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "MIN_WAVE_BYTES", 25_000)
+    waves = []
+
+    def measured(pairs, percent):
+        waves.append(rows(pairs, "x", "y"))
+        return keep_similar(pairs, percent)
+
+    monkeypatch.setattr(fuzzy_lines, "keep_similar", measured)
+    # The same long words have one SimHash, in any order and also when each is there twice.
+    rng, bag = random.Random(5), [letter * 5 for letter in "abcdefghijkl"]
+    lines = [" ".join(bag * 2)]
+    for _ in range(10):
+        order = rng.sample(bag, len(bag))
+        for at in range(0, 6, 2):
+            order[at], order[at + 1] = order[at + 1], order[at]
+            lines.append(" ".join(order))
+    pairs = list(enumerate(lines))
+    result = dedup_lines(documents(spark, pairs))
+    assert rows(result, "doc_id", "kept_text") == expected_texts(pairs)
+    sizes = [sum(len(x) for x, _ in wave) for wave in waves]
+    assert max(sizes) < 20_000 < sum(sizes)
+    assert not any(lines[0] in pair for wave in waves for pair in wave)
+
+
 def test_near_copies_are_found_however_their_words_hash(spark):
     # Made-up lines with deliberate changes: other words, typos, and text without spaces.
     lines = ["hello", "hallo", "add to basket", "ad to baskets", "read the next pages"]
