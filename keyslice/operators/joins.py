@@ -73,6 +73,10 @@ class Lookup:
         """Keep the rows that have a match. Their join keys must not be hot."""
         return rows.join(self._side(), self._on, "left_semi")
 
+    def anti_join(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that have no match. Their join keys must not be hot."""
+        return rows.join(self._side(), self._on, "left_anti")
+
     def full_join(self, rows: DataFrame) -> DataFrame:
         """Join, keeping the unmatched rows of both sides. The keys must be unique and not null."""
         if not self.is_small:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from datetime import datetime
 from itertools import repeat
 from types import NoneType
@@ -16,6 +16,7 @@ from keyslice.functions.keys import string_key
 from keyslice.operators.balance import balanced_plan
 from keyslice.operators.filters import filter_key_range
 from keyslice.operators.joins import Lookup
+from keyslice.operators.sieve import Sieve
 from keyslice.plans import Budget, RangePlan, Slots
 from keyslice.sinks.export import Export, Folder, VerificationError, require_sizes
 from keyslice.sinks.id_filters import IdFilters
@@ -179,6 +180,7 @@ def export_unseen(
     ``df`` may be the whole collection, or any part of it that has all new rows. Its keys are probed
     against the bounds and ``IdFilters`` of the stored files. Only the files that admit one have
     their keys read, for an exact anti-join, so a wrong guess of a filter never loses a row.
+    Rows that are stored already are dropped as they are read, and nearly none of them is shuffled.
 
     Args:
         run_no: The number to store the rows under, by default the next. Give a repeat its own.
@@ -190,8 +192,28 @@ def export_unseen(
     stored = export.read_from(filters.files_admitting(seen)).select(F.col(key).alias("__id"))
     unseen = Lookup(seen.join(stored, "__id", "left_anti"), ["__id"])
     plan = balanced_plan(unseen.table, "__id", budget)
-    rows = unseen.semi_join(df.withColumn("__id", F.col(key)))
-    written = export.write(plan.label(rows, key), run_no or export.next_run)
-    require_sizes(written, dict(enumerate(plan.sizes)))
+    rows, run_no, written = df.withColumn("__id", F.col(key)), run_no or export.next_run, None
+
+    def write(new_rows: DataFrame) -> list[Folder]:
+        folders = export.write(plan.label(new_rows, key), run_no)
+        require_sizes(folders, dict(enumerate(plan.sizes)))
+        return folders
+
+    if not unseen.is_small:
+        # A row that the source gained since planning can pass a sieve, but not the join below.
+        with suppress(VerificationError):
+            written = write(_sifted(rows, Sieve(unseen.table, "__id", sum(plan.sizes)), stored))
+    if written is None:
+        written = write(unseen.semi_join(rows))
     export.commit(written, **filters.build(written))
     return export
+
+
+def _sifted(rows: DataFrame, unseen: Sieve, stored: DataFrame) -> DataFrame:
+    """Keep the rows that the sieve admits, less exactly those whose ``__id`` is ``stored``."""
+    likely = unseen.admitted(rows)
+    mistaken = Lookup(unseen.admitted(stored), ["__id"], n_ids=F.count("*"))
+    if mistaken.is_small:
+        return mistaken.anti_join(likely)
+    doubtful = Sieve(mistaken.table, "__id", mistaken.measures["n_ids"])
+    return doubtful.refused(likely).unionByName(mistaken.anti_join(doubtful.admitted(likely)))

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from keyslice import Budget, Export, cli, export_unseen
-from keyslice.sinks import id_filters
+from keyslice.operators import joins, sieve
+from keyslice.sinks import id_filters, writers
 from keyslice.sinks.id_filters import IdFilters
 from keyslice.sinks.writers import export_increment
-from tests.support import damage, key_table, rows, table
+from tests.support import damage, key_table, physical_plan, rows, table
 
 ONE_TASK = Budget.of_tasks(1)
 
@@ -74,3 +75,36 @@ def test_a_file_that_would_get_more_probes_than_it_has_ids_is_just_read(spark, p
     export = export_unseen(key_table(spark, "adxz"), "k", path, Budget.of_tasks(2))
     monkeypatch.delattr(id_filters, "_probe")
     assert IdFilters(export).files_admitting(key_table(spark, "bce")) == export.folders[:1]
+
+
+def test_rows_reach_the_writer_unshuffled_when_their_ids_are_too_many_to_broadcast(
+    spark, path, monkeypatch
+):
+    export_unseen(hashed_keys(spark, 0, 5000), "k", path, ONE_TASK)
+    plans, write, seen = [], Export.write, hashed_keys(spark, 0, 7000)
+
+    def watched(export, labelled, run_no):
+        plans.append(physical_plan(labelled))
+        return write(export, labelled, run_no)
+
+    monkeypatch.setattr(Export, "write", watched)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    assert rows(export_unseen(seen, "k", path, ONE_TASK).read(), "k") == rows(seen)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0] and "- Exchange" not in plans[0]
+
+
+def test_an_overfull_sieve_neither_loses_nor_repeats_a_row(spark, path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", 8)
+    for end in (1000, 2000):
+        export = export_unseen(hashed_keys(spark, 0, end), "k", path, ONE_TASK)
+    assert rows(export.read(), "k") == rows(hashed_keys(spark, 0, 2000))
+    assert export.unused_folders() == []
+
+
+def test_a_row_that_passes_the_sieve_unplanned_waits_for_the_next_run(spark, path, monkeypatch):
+    sifted, gained = writers._sifted, table(spark, "k string, __id string", [("c", "c")])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(writers, "_sifted", lambda *given: sifted(*given).union(gained))
+    export = export_unseen(key_table(spark, "ab"), "k", path, ONE_TASK)
+    assert rows(export.read()) == [("a", 1, 0), ("b", 1, 0)]
