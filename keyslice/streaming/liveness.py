@@ -16,7 +16,10 @@ from keyslice.functions.keys import string_key
 # The functions below travel with their tasks, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STATE = "change_id long, is_live boolean"
+# A call with state costs as much as a thousand keys, so keys share calls in groups by their hash.
+# Checkpoints depend on this number.
+_KEY_GROUPS = 4096
+_STATE = "keys array<string>, change_ids array<long>, are_live array<boolean>"
 _FLIPS = "key_value string, is_live boolean, is_first boolean"
 
 
@@ -24,8 +27,8 @@ def liveness_flips(changes: DataFrame, key: str) -> DataFrame:
     """Stream a row whenever a batch changes whether a key is live.
 
     A key is live unless its change with the greatest ``change_id`` is a delete. The state has just
-    that id and verdict per key, so older and repeated changes give nothing, and a batch touches
-    only the state of its own keys. Changes without a key are ignored.
+    that id and verdict per key, so older and repeated changes give nothing. It is kept in 4,096
+    groups of keys, and a batch touches only those of its own. Changes without a key are ignored.
 
     Returns:
         ``key_value``, whether it ``is_live`` now, and ``is_first``: the feed had not shown the key
@@ -38,8 +41,9 @@ def liveness_flips(changes: DataFrame, key: str) -> DataFrame:
     ).dropna()
     return (
         verdicts.mapInPandas(_latest_of_each_key, verdicts.schema)
-        .groupBy("key_value")
-        .applyInPandasWithState(_flip, _FLIPS, _STATE, "append", GroupStateTimeout.NoTimeout)
+        .withColumn("key_group", F.pmod(F.xxhash64("key_value"), F.lit(_KEY_GROUPS)))
+        .groupBy("key_group")
+        .applyInPandasWithState(_flips, _FLIPS, _STATE, "append", GroupStateTimeout.NoTimeout)
     )
 
 
@@ -49,10 +53,22 @@ def _latest_of_each_key(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield frame.sort_values("change_id").drop_duplicates("key_value", keep="last")
 
 
-def _flip(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = state.getOption
-    latest = max((int(n), bool(live)) for frame in frames for _, n, live in frame.to_numpy())
-    if before is None or latest[0] > before[0]:
-        state.update(latest)
-        if before is None or latest[1] != before[1]:
-            yield pd.DataFrame({"key_value": key, "is_live": latest[1], "is_first": before is None})
+def _flips(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply a batch to one group of keys."""
+    keys, change_ids, are_live = state.getOption or ([], [], [])
+    before, newer = dict(zip(keys, zip(change_ids, are_live))), {}
+    for frame in frames:
+        changes = zip(frame["change_id"].tolist(), frame["is_live"].tolist())
+        for key, change in zip(frame["key_value"].tolist(), changes):
+            if key not in before or change[0] > before[key][0]:
+                newer[key] = max(change, newer.get(key, change))
+    if newer:
+        after = before | newer
+        state.update((list(after), *map(list, zip(*after.values()))))
+    flips = [
+        (key, is_live, key not in before)
+        for key, (_, is_live) in newer.items()
+        if key not in before or is_live != before[key][1]
+    ]
+    if flips:
+        yield pd.DataFrame(flips, columns=["key_value", "is_live", "is_first"])

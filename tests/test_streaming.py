@@ -171,6 +171,26 @@ def test_state_emits_only_flips(spark, tmp_path):
     assert emitted == [[("a", False, True), ("b", True, True)], [], [("a", True, False)]]
 
 
+def test_many_keys_share_few_entries_of_state_and_flip_each_on_its_own(spark, tmp_path):
+    ids, emitted = range(10_000), []
+    deliveries = [
+        [change(2 * n + 2, f"k{n}", "insert", None) for n in ids],
+        # Every other delete is older than its key's insert.
+        [change(2 * n + (3 if n % 2 else 1), f"k{n}", "delete", None) for n in ids[::25]],
+    ]
+    for delivery in deliveries:
+        table(spark, CHANGE_SCHEMA, delivery).write.mode("append").parquet(f"{tmp_path}/inbox")
+        flips = liveness_flips(read_feed(spark, f"{tmp_path}/inbox", CHANGE_SCHEMA), "_id")
+        writer = flips.writeStream.foreachBatch(lambda batch, _: emitted.append(rows(batch)))
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/state")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4096
+    assert emitted == [
+        sorted((f"k{n}", True, True) for n in ids),
+        sorted((f"k{n}", False, False) for n in ids[25::50]),
+    ]
+
+
 def test_an_audit_of_known_keys_reads_neither_earlier_batches_nor_the_baseline(
     spark, receipts, tmp_path
 ):
