@@ -21,6 +21,10 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A file is decoded in batches of so many rows, from a buffer of so many bytes for each column.
+_BATCH_ROWS = 8192
+_BUFFER_BYTES = 2**18
+
 
 def locate(uri: str) -> tuple[FileSystem, str]:
     """Return Arrow's file system and path for a URI as Spark spells it."""
@@ -89,7 +93,13 @@ class FileReader:
         stored = {name.lower(): name for name in fragment.physical_schema.names}
         if any(stored.get(name.lower(), name) != name for name in self.columns.names):
             raise ValueError(f"the schema must spell its columns as {path} does")
-        return fragment.to_batches(self.columns, filter=condition, use_threads=False)
+        parts = fragment.split_by_row_group(condition, self.columns)
+        row_groups = [part.row_groups[0].id for part in parts]
+        names = [name for name in self.columns.names if name.lower() in stored]
+        for batch in _decode(file_system, path, row_groups, names):
+            columns = [_column(each, batch, values.get(each.name)) for each in self.columns]
+            rows = pa.table(pa.record_batch(columns, schema=self.columns) if columns else batch)
+            yield from (rows if condition is None else rows.filter(condition)).to_batches()
 
     def read_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Apply ``read`` to each row of a table of files."""
@@ -98,6 +108,26 @@ class FileReader:
                 yield from self.read(file)
 
 
+def _decode(
+    file_system: FileSystem, path: str, row_groups: Sequence[int], names: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Decode a batch only when it is asked for. Arrow's own scans run ahead of their consumer."""
+    options = {"pre_buffer": False, "buffer_size": _BUFFER_BYTES}
+    with file_system.open_input_file(path) as source:
+        file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us", **options)
+        for row_group in row_groups:
+            yield from file.iter_batches(_BATCH_ROWS, [row_group], names, use_threads=False)
+
+
+def _column(field: pa.Field, batch: pa.RecordBatch, folder_value: Any) -> pa.Array:
+    """Take a column from the folder's name or else from the file. If neither has it, it is null."""
+    if folder_value is not None:
+        return pa.repeat(pa.scalar(folder_value, field.type), len(batch))
+    if field.name in batch.schema.names:
+        return batch[field.name].cast(field.type)
+    return pa.nulls(len(batch), field.type)
+
+
 def text_bounds(lower: bytes, upper: bytes) -> tuple[str, str | None]:
     """Widen bounds that a writer may have cut within a character to whole characters."""
     whole = _valid_start(upper)
