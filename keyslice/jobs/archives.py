@@ -56,7 +56,7 @@ FROM history LEFT JOIN receipts ON receipts._id = history._id
 def backup_database_job(spark: SparkSession, folder: str) -> DataFrame:
     """Back up three collections under one budget, prove it by a restore, and list the lines."""
     sources = {name: load_table(spark, folder, name) for name in BACKED_UP}
-    backup = back_up(sources, scratch_folder(spark, "backup"))
+    backup = back_up(sources, scratch_folder(spark, "backup"), gzip=True)
     backup.prove(sources)
     columns = ("key AS _id", "partition_id", "body")
     stored = (backup.documents(n).selectExpr(f"'{n}' collection_name", *columns) for n in BACKED_UP)

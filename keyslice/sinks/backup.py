@@ -3,7 +3,7 @@
 ::
 
     <path>/manifest.json
-    <path>/<collection>/attempt=<random>/partition_id=7/*.json
+    <path>/<collection>/attempt=<random>/partition_id=7/*.json[.gz]
 
 The manifest has each collection's column types and each folder's bounds, rows and checksum. It is
 written last, so a backup is complete exactly if it has one. Nothing is restored from a collection
@@ -18,6 +18,8 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +33,8 @@ from keyslice.sinks.export import VerificationError
 
 _WRITING = EXACT_JSON | {"encoding": "UTF-8", "lineSep": "\n"}
 _PARSING = EXACT_JSON | {"maxStringLen": str(2**31 - 1)}
+# Rows are compared in so many lots, each by its count and two sums of 64-bit hashes.
+_LOTS = 1024
 
 
 class Backup:
@@ -63,7 +67,12 @@ class Backup:
             VerificationError: if a folder has lost, gained or changed any line.
         """
         entry, lines = self.manifest["collections"][name], self.documents(name)
-        found = set(map(tuple, lines.groupBy("partition_id").agg(*_totals()).collect()))
+        try:
+            found = set(map(tuple, lines.groupBy("partition_id").agg(*_totals()).collect()))
+        except (Py4JJavaError, PySparkException) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            raise VerificationError(f"a file of {name} cannot be read to its end") from error
         listed = {(f["partition_id"], f["n_rows"], f["checksum"]) for f in entry["folders"]}
         if damaged := sorted({partition for partition, *_ in found ^ listed}, key=str):
             raise VerificationError(f"partitions {damaged} of {name} differ from the manifest")
@@ -71,22 +80,37 @@ class Backup:
         return lines.select(F.inline(F.array(F.from_json("body", schema, strictly))))
 
     def prove(self, sources: Mapping[str, DataFrame]) -> None:
-        """Restore collections, and raise ``VerificationError`` unless they equal their sources."""
+        """Restore collections, and raise ``VerificationError`` unless they equal their sources.
+
+        Every value of every row enters a 128-bit digest, and these are added up by lot as both
+        sides are read. Only the rows of lots that disagree are shuffled and compared one by one.
+        """
         for name, source in sources.items():
-            sides = (_comparable(source, 1), _comparable(self.restore(name), -1))
-            surplus = DataFrame.union(*sides).groupBy("row").agg(F.sum("sign").alias("n"))
+            both = _comparable(source, 1).union(_comparable(self.restore(name), -1))
+            if not (lots := _unequal_lots(both)):
+                continue
+            suspects = both.where(F.col("lot").isin(lots))
+            surplus = suspects.groupBy("row").agg(F.sum("sign").alias("n"))
             if n_different := surplus.where("n != 0").count():
                 raise VerificationError(f"{name} and its backup differ in {n_different} rows")
 
 
 def back_up(
-    collections: Mapping[str, DataFrame], path: str, key: str = "_id", budget: Budget = Budget()
+    collections: Mapping[str, DataFrame],
+    path: str,
+    key: str = "_id",
+    budget: Budget = Budget(),
+    *,
+    gzip: bool = False,
 ) -> Backup:
     """Write a backup, or finish the one at ``path``, keeping the collections that it completed.
 
     The collections share the budget: its target follows from all their rows together, and each is
     planned over its own rows with that target.
 
+    Args:
+        gzip: Compress the files. The lines in them, and so the manifest, are the same.
+
     Raises:
         VerificationError: if a collection changed between planning and writing it.
     """
@@ -110,21 +134,24 @@ def back_up(
     begun = once("begun.json", begin)
     if (begun["key"], begun["names"]) != (key, sorted(collections)):
         raise ValueError(f"{path} holds a backup of other collections or by another key")
+    write = partial(_write, "gzip" if gzip else "none")
     entries = {
-        name: once(f"{name}/done.json", partial(_write, df, key, begun["target"], path, name))
+        name: once(f"{name}/done.json", partial(write, df, key, begun["target"], path, name))
         for name, df in collections.items()
     }
     once("manifest.json", lambda: {"target": begun["target"], "collections": entries})
     return Backup(spark, path)
 
 
-def _write(df: DataFrame, key: str, target: int, path: str, name: str) -> dict[str, Any]:
+def _write(
+    compression: str, df: DataFrame, key: str, target: int, path: str, name: str
+) -> dict[str, Any]:
     """Write one collection, and describe its folders from reading them back."""
     plan = balanced_plan(df, key, FixedTarget(size=target))
     data = f"{name}/attempt={uuid.uuid4().hex}"
     rows = plan.label(df, key).hint("rebalance", "partition_id")
     writer = rows.sortWithinPartitions("partition_id", key).write.partitionBy("partition_id")
-    writer.options(**_WRITING).json(f"{path}/{data}")
+    writer.options(**_WRITING).json(f"{path}/{data}", compression=compression)
 
     entry = {"key": key, "schema": df.schema.jsonValue(), "data": data}
     bounds = F.min("key").alias("min_key"), F.max("key").alias("max_key")
@@ -153,10 +180,21 @@ def _totals() -> tuple[Column, Column]:
 
 
 def _comparable(df: DataFrame, sign: int) -> DataFrame:
-    """Make each ``row`` one value. Spark cannot group maps and variants, so they become JSON."""
+    """Make each ``row`` one value, in a ``lot``. Spark groups maps and variants only as JSON."""
     plain = df.toDF(*(f"column_{place}" for place in range(len(df.columns))))
     values = (
         F.to_json(name, EXACT_JSON) if re.search(r"\bmap<|\bvariant\b", kind) else name
         for name, kind in plain.dtypes
     )
-    return plain.select(F.struct(*values).alias("row"), F.lit(sign).alias("sign"))
+    signed = plain.select(F.struct(*values).alias("row"), F.lit(sign).alias("sign"))
+    return signed.withColumn("lot", F.pmod(F.xxhash64("row"), F.lit(_LOTS)))
+
+
+def _unequal_lots(both: DataFrame) -> list[int]:
+    """List the lots whose ``_comparable`` rows do not cancel out."""
+    # Hashing the typed values misses no digit, and hashing their text misses no null.
+    spelled = both.withColumn("text", F.to_json("row", EXACT_JSON))
+    hashes = (F.xxhash64(F.lit(seed), "row", "text").cast("decimal(20, 0)") for seed in (1, 2))
+    sums = (F.sum(F.col("sign") * value) for value in (1, *hashes))
+    totals = spelled.groupBy("lot").agg(*sums).toDF("lot", "n", "first", "second")
+    return [row.lot for row in totals.where("n != 0 OR first != 0 OR second != 0").collect()]

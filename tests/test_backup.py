@@ -1,5 +1,6 @@
 """Backups as JSON lines: exact round trips, and refusal of anything incomplete or altered."""
 
+import gzip
 import json
 import shutil
 from datetime import UTC, date, datetime
@@ -105,6 +106,39 @@ def test_a_backup_that_differs_from_its_manifest_is_not_restored(spark, intact,
         Backup(spark, str(copy)).restore("c")
 
 
+def test_a_compressed_backup_has_the_same_lines_and_is_refused_when_cut_off(spark, tmp_path):
+    sources = {"c": key_table(spark, "abcd")}
+    backup = back_up(sources, f"{tmp_path}/whole", "k", Budget.of_tasks(2), gzip=True)
+    assert rows(backup.restore("c")) == rows(sources["c"])
+    copy = shutil.copytree(backup.path, tmp_path / "copy", ignore=shutil.ignore_patterns(".*"))
+    (file,) = copy.glob("c/*/partition_id=1/*.json.gz")
+    assert gzip.decompress(file.read_bytes()) == b'{"k":"c"}\n{"k":"d"}\n'
+    file.write_bytes(file.read_bytes()[:-12])
+    with pytest.raises(VerificationError, match="of c"):
+        Backup(spark, str(copy)).restore("c")
+
+
+def test_a_faithful_backup_is_proved_without_grouping_whole_rows(spark, intact, monkeypatch):
+    source, groupings = key_table(spark, "abcd"), []
+    group_by = type(source).groupBy
+
+    def watched(df, *columns):
+        groupings.extend(columns)
+        return group_by(df, *columns)
+
+    monkeypatch.setattr(type(source), "groupBy", watched)
+    intact.prove({"c": source})
+    assert groupings == ["partition_id", "lot"]
+
+
+def test_the_proof_notices_moved_nulls_and_repeated_rows(spark, tmp_path):
+    schema, row = "k string, a string, b string, tags array<string>", ("k", "x", None, [None, "t"])
+    backup = back_up({"c": table(spark, schema, [row])}, str(tmp_path), "k")
+    for others in ([("k", None, "x", [None, "t"])], [("k", "x", None, ["t", None])], [row] * 3):
+        with pytest.raises(VerificationError, match="differ in"):
+            backup.prove({"c": table(spark, schema, others)})
+
+
 def test_the_command_line_backs_up_and_restores(spark, sample_folder, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["restore", f"{tmp_path}/backup", "--to", f"{tmp_path}/tables"])
