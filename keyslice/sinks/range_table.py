@@ -7,8 +7,11 @@
     <path>/data/append_id=<random>/*.parquet
 
 Spark remembers only one kind of stored partitioning: buckets by hash. So each row carries a
-*steer*, which makes its bucket that of its range; see ``functions.steering``. Bucket ``i`` then
-holds exactly range ``i``, and Spark knows that equal keys are together, under its default settings.
+*steer*, which makes its bucket one of its range; see ``functions.steering``. Spark then knows that
+equal keys are together, under its default settings.
+
+A bucket is read by one task. So large ranges get several buckets each, which share a range's keys
+by their hash. With ``n`` buckets per range, bucket ``i`` holds only keys of range ``i div n``.
 
 The folder describes itself. Opening it enters it in the session's catalog, so it needs no
 metastore. Spark allows 100,000 buckets unless ``spark.sql.sources.bucketing.maxBuckets`` is raised.
@@ -16,6 +19,7 @@ metastore. Spark allows 100,000 buckets unless ``spark.sql.sources.bucketing.max
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import asdict, dataclass, replace
 
@@ -30,11 +34,15 @@ from keyslice.plans import RangePlan
 from keyslice.sinks.export import VerificationError
 
 STEER = "range_steer"
+# About the most planned rows of one bucket.
+ROWS_PER_BUCKET = 2**17
+
 _APPEND_ID = "append_id"
+_MAX_BUCKETS = 100_000
 
 
 class PlanMismatchError(ValueError):
-    """Two tables were to be joined in place, but are cut at different keys."""
+    """Two tables were to be joined in place, but differ in their cuts or buckets."""
 
 
 @dataclass(frozen=True)
@@ -48,6 +56,7 @@ class PlacedRows:
     steered: DataFrame
     key: str
     plan: RangePlan
+    buckets_per_range: int = 1
 
     def where(self, condition: Column | str) -> PlacedRows:
         """Keep the rows that meet a condition."""
@@ -65,16 +74,19 @@ class PlacedRows:
         """Join on the keys, partition by partition. Reduce a side with hot keys first.
 
         Raises:
-            PlanMismatchError: unless both sides have the same ranges.
+            PlanMismatchError: unless both sides have the same ranges and buckets.
         """
         if self.plan.cuts != other.plan.cuts:
             raise PlanMismatchError("the tables are cut at different keys; store both by one plan")
+        if self.buckets_per_range != other.buckets_per_range:
+            raise PlanMismatchError("the tables differ in buckets_per_range; store both alike")
         right = other.steered.withColumnRenamed(other.key, self.key).hint("merge")
         return replace(self, steered=self.steered.join(right, [self.key, STEER], how))
 
     def rows(self) -> DataFrame:
         """Return the rows with their ``partition_id``."""
-        return self.steered.withColumn("partition_id", F.hash(self.key, STEER)).drop(STEER)
+        partition_id = (F.hash(self.key, STEER) / self.buckets_per_range).cast("int")
+        return self.steered.withColumn("partition_id", partition_id).drop(STEER)
 
 
 class RangeTable:
@@ -82,26 +94,42 @@ class RangeTable:
 
     Attributes:
         key: The top-level column that the ranges cut. Rows without a key lie in partition 0.
+        buckets_per_range: How many buckets, and so tasks, share each range.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
         layout = read_json(spark, f"{path}/layout.json")
         self.key: str = layout["key"]
+        self.buckets_per_range: int = layout.get("buckets_per_range", 1)
         self.plan, self.schema = RangePlan(**layout["plan"]), StructType.fromJson(layout["schema"])
         self._journal = Journal(spark, f"{path}/appends")
         self._appends = list(map(self._journal.read, range(self._journal.last_number() + 1)))
         self._name = self._enter_in_catalog(uuid.UUID(layout["id"]))
 
     @classmethod
-    def create(cls, like: DataFrame, key: str, plan: RangePlan, path: str) -> RangeTable:
-        """Store a plan and the schema of ``like``, but no rows yet."""
+    def create(
+        cls,
+        like: DataFrame,
+        key: str,
+        plan: RangePlan,
+        path: str,
+        *,
+        buckets_per_range: int | None = None,
+    ) -> RangeTable:
+        """Store a plan and the schema of ``like``, but no rows yet.
+
+        Args:
+            buckets_per_range: Tables that are joined must agree in it. By default it follows from
+                the plan's sizes alone.
+        """
         string_key(like, key)
         if key not in like.columns or {STEER, _APPEND_ID, "partition_id"} & set(like.columns):
             raise ValueError(
                 f"the key must be a column, and none may be {STEER}, {_APPEND_ID} or partition_id"
             )
         layout = {"key": key, "plan": asdict(plan), "schema": like.schema.toNullable().jsonValue()}
+        layout["buckets_per_range"] = buckets_per_range or _buckets_per_range(plan)
         publish_json(like.sparkSession, f"{path}/layout.json", layout | {"id": uuid.uuid4().hex})
         return cls(like.sparkSession, path)
 
@@ -111,10 +139,10 @@ class RangeTable:
         return sum(append["n_rows"] for append in self._appends)
 
     def read(self) -> PlacedRows:
-        """Read the table, with one task per range."""
+        """Read the table, with one task per bucket."""
         counts = F.col(_APPEND_ID).isin([append["id"] for append in self._appends])
         rows = self.spark.table(self._name).where(counts).drop(_APPEND_ID)
-        return PlacedRows(rows, self.key, self.plan)
+        return PlacedRows(rows, self.key, self.plan, self.buckets_per_range)
 
     def append(self, df: DataFrame, batch: str | None = None) -> None:
         """Add rows in new files, by the stored plan. They count all at once, or not at all.
@@ -129,12 +157,12 @@ class RangeTable:
             return
         # The letter keeps Spark from taking the folder's name for a number.
         append_id, key = f"a{uuid.uuid4().hex}", F.col(self.key)
-        gathered = self._labelled(df.select(*self.schema.names)).hint("rebalance", "partition_id")
-        steered = with_steer(gathered, STEER, key, F.col("partition_id"))
+        gathered = self._labelled(df.select(*self.schema.names)).hint("rebalance", "__bucket")
+        steered = with_steer(gathered, STEER, key, F.col("__bucket"))
         steered.select(*self.schema.names, STEER, F.lit(append_id)).write.insertInto(self._name)
 
         stored = self._labelled(self.spark.table(self._name).where(F.col(_APPEND_ID) == append_id))
-        is_astray = F.hash(key, STEER) != F.col("partition_id")
+        is_astray = F.hash(key, STEER) != F.col("__bucket")
         n_rows, n_astray = stored.agg(F.count("*"), F.count_if(is_astray)).first()
         if n_astray:
             raise VerificationError(f"{n_astray} rows are not in the bucket of their range")
@@ -143,7 +171,10 @@ class RangeTable:
         self._appends.append(record)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        return self.plan.label(rows, self.key).fillna({"partition_id": 0})
+        labelled = self.plan.label(rows, self.key).fillna({"partition_id": 0})
+        share = F.pmod(F.xxhash64(self.key), F.lit(self.buckets_per_range))
+        bucket = F.col("partition_id") * self.buckets_per_range + share
+        return labelled.withColumn("__bucket", bucket).drop("partition_id")
 
     def _enter_in_catalog(self, table_id: uuid.UUID) -> str:
         """Declare the files as an external bucketed table, and return its name."""
@@ -156,9 +187,14 @@ class RangeTable:
             CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, {STEER} INT) USING parquet
             PARTITIONED BY ({_APPEND_ID} STRING)
             CLUSTERED BY ({bucket_columns}) SORTED BY ({bucket_columns})
-                INTO {max(self.plan.count, 1)} BUCKETS
+                INTO {max(self.plan.count, 1) * self.buckets_per_range} BUCKETS
             LOCATION '{escaped}'""")
         if self._appends:
             known = " ".join(f"PARTITION ({_APPEND_ID} = '{each['id']}')" for each in self._appends)
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {known}")
         return name
+
+
+def _buckets_per_range(plan: RangePlan) -> int:
+    wanted = math.ceil(max(plan.sizes, default=0) / ROWS_PER_BUCKET)
+    return max(1, min(wanted, _MAX_BUCKETS // max(plan.count, 1)))

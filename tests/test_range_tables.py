@@ -1,6 +1,7 @@
 """Lasting range tables: bucket i is range i, and joins and groups by key move no row."""
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -62,6 +63,23 @@ def test_the_job_groups_and_joins_in_place(spark, sample_folder):
     assert "Exchange" not in physical_plan(result) and not misplaced(result)
 
 
+def test_a_large_range_is_shared_by_several_tasks_that_still_join_in_place(spark, tmp_path):
+    plan = RangePlan(("8",), (500_000, 500_000))
+    keys = spark.range(2000).selectExpr("md5(string(id)) AS k")
+    left, right = (RangeTable.create(keys, "k", plan, f"{tmp_path}/{n}") for n in range(2))
+    for side in (left, left, right):
+        side.append(keys)
+    counts = RangeTable(spark, left.path).read().per_key(F.count("*").alias("n"))
+    joined = counts.join(RangeTable(spark, right.path).read()).rows()
+    assert rows(joined) == rows(plan.label(keys.withColumn("n", F.lit(2)), "k"))
+    assert "Exchange" not in physical_plan(joined)
+    tasks = Counter(rows(joined, F.spark_partition_id(), "partition_id"))
+    assert sorted(tasks) == [(task, task // 4) for task in range(8)] and max(tasks.values()) < 350
+    coarse = RangeTable.create(keys, "k", plan, f"{tmp_path}/coarse", buckets_per_range=1)
+    with pytest.raises(PlanMismatchError):
+        counts.join(coarse.read())
+
+
 def test_tables_with_different_cuts_are_not_joined(spark, tmp_path):
     keys = key_table(spark, [])
     first = RangeTable.create(keys, "k", PLAN, f"{tmp_path}/first")
