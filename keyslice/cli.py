@@ -35,7 +35,7 @@ from keyslice.workspace import temporary_workspace
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Wrong options end it with status 2 before any row is read."""
     parser = _parser()
-    arguments = parser.parse_args(argv)
+    arguments = _parse(parser, argv)
     try:
         with temporary_workspace(spark := SparkSession.builder.getOrCreate()):
             arguments.run(spark, arguments)
@@ -125,6 +125,16 @@ def _option(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _parse(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> argparse.Namespace:
+    """Also accept options on both sides of a flag, of which argparse takes only the first run."""
+    arguments, rest = parser.parse_known_args(argv)
+    for text in rest:
+        if "options" not in arguments or text.startswith("-") or "=" not in text:
+            parser.error(f"unrecognized arguments: {' '.join(rest)}")
+        arguments.options.append(_option(text))
+    return arguments
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--tables", help="folder of <collection>.<format> tables, instead of path=")
