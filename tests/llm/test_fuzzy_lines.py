@@ -10,7 +10,7 @@ from itertools import combinations, product
 import pyarrow as pa
 import pytest
 
-from keyslice.llm import fuzzy_lines, line_buckets, scratch
+from keyslice.llm import edit_similarity, fuzzy_lines, line_buckets, scratch
 from keyslice.llm.edit_similarity import are_similar, keep_similar
 from keyslice.llm.fuzzy_lines import dedup_lines
 from keyslice.llm.line_buckets import open_parcels, pack_parcels
@@ -113,6 +113,45 @@ def test_verdicts_are_those_of_the_whole_edit_matrix(percent):
     ]
 
 
+@pytest.mark.parametrize("percent", [90, 80, 50])
+def test_many_pairs_of_long_lines_are_judged_exactly_around_the_limit(percent):
+    # Deliberately corrupted, made-up lines.
+    rng, letters, xs, ys = random.Random(percent), "a\xe1bcdefg \U0001f600", [], []
+    for _ in range(600):
+        line = rng.choices(letters, k=rng.choice([63, 64, 65, 128, 129, 150]))
+        other, reach = line.copy(), rng.choice([1, 30, len(line)])
+        cut, put = rng.choice([(1, 0), (0, 1), (1, 1)])
+        allowed = len(line) * (100 - percent) // 100
+        for _ in range(rng.randint(allowed - 2, allowed * 3 // 2 + 2)):
+            at = rng.randrange(min(reach, len(other)))
+            other[at : at + cut] = rng.choices(letters, k=put)
+            cut, put = (put, cut) if rng.random() < 0.1 else (cut, put)
+        for side, chars in zip((xs, ys), rng.sample([line, other], 2)):
+            side.append("".join(chars))
+    expected = [
+        100 * brute_force.edit_distance(x, y) <= (100 - percent) * max(len(x), len(y))
+        for x, y in zip(xs, ys)
+    ]
+    assert 10 < sum(expected) < len(expected) - 10
+    assert are_similar(xs, ys, percent).tolist() == expected
+
+
+@pytest.mark.parametrize("n_shared", [0, 250])
+def test_unlike_pairs_do_not_spend_all_their_allowed_edits(monkeypatch, n_shared):
+    cells, after_an_edit = [], edit_similarity._after_an_edit
+
+    def counted(reach):
+        cells.append(reach.size)
+        return after_an_edit(reach)
+
+    monkeypatch.setattr(edit_similarity, "_after_an_edit", counted)
+    passage = normalised(prose(0, 200))[:n_shared]
+    lines = [normalised(prose(n, 200))[: 400 - n_shared] + passage for n in range(1, 201)]
+    assert not are_similar(lines[::2], lines[1::2], 80).any()
+    # Each of the 100 pairs is allowed 80 edits, which reach 80**2 cells.
+    assert sum(cells) < 100 * 80**2 / 20
+
+
 @pytest.mark.parametrize("percent", [80, 50])
 def test_pairs_with_edited_words_are_judged_exactly(spark, percent):
     rng, pairs = random.Random(percent), set()
