@@ -91,10 +91,20 @@ def ranges_of_leaves(
 
 
 def balanced_plan(
-    df: DataFrame, key: Key, budget: Budget = Budget(), *, weight: Column | None = None
+    df: DataFrame,
+    key: Key,
+    budget: Budget = Budget(),
+    *,
+    weight: Column | None = None,
+    total: int | None = None,
 ) -> RangePlan:
-    """Plan ranges as ``plan_ranges`` does, as a value that can label rows and be stored."""
-    return RangePlan.from_table(pack_leaves(key_leaves(df, key, budget, weight=weight)))
+    """Plan ranges as ``plan_ranges`` does, as a value that can label rows and be stored.
+
+    Args:
+        total: The number of rows, or their whole ``weight``, if it is known. That saves a scan.
+    """
+    leaves = key_leaves(df, key, budget, weight=weight, total=total)
+    return RangePlan.from_table(pack_leaves(leaves))
 
 
 def key_leaves(
@@ -105,9 +115,12 @@ def key_leaves(
     by: Sequence[str] = (),
     weight: Column | None = None,
     shared_target: bool = False,
+    total: int | None = None,
 ) -> DataFrame:
     """Return the leaves for ``pack_leaves``. Those of a large plan also have their ``BLOCK``."""
-    return _leaves(weigh_keys(df, key, budget, by=by, weight=weight, shared_target=shared_target))
+    return _leaves(
+        weigh_keys(df, key, budget, by=by, weight=weight, shared_target=shared_target, total=total)
+    )
 
 
 def leaves_of_counts(counts: DataFrame, budget: Budget) -> DataFrame:

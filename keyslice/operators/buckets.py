@@ -69,12 +69,17 @@ def weigh_keys(
     by: Sequence[str] = (),
     weight: Column | None = None,
     shared_target: bool = False,
+    total: int | None = None,
 ) -> WeighedKeys:
-    """Count the groups, and give each its target. The arguments are those of ``plan_ranges``."""
+    """Count the groups, and give each its target.
+
+    The arguments are those of ``plan_ranges``, and the ``total`` of ``balanced_plan``.
+    """
     row_weight = F.lit(1) if weight is None else weight
     keys = df.select(*by, string_key(df, key).alias("key"), row_weight.cast("long").alias("weight"))
     if shared_target or not by:
-        total = keys.agg(F.sum("weight")).first()[0] or 0
+        if total is None:
+            total = keys.agg(F.sum("weight")).first()[0] or 0
         target = budget.target(total)
         table = keys.selectExpr("*", f"{target}L AS target")
         return WeighedKeys(table, tuple(by), target, total // target)

@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,7 @@ _WRITING = EXACT_JSON | {"encoding": "UTF-8", "lineSep": "\n"}
 _PARSING = EXACT_JSON | {"maxStringLen": str(2**31 - 1)}
 # Rows are compared in so many lots, each by its count and two sums of 64-bit hashes.
 _LOTS = 1024
+_BALANCES = ("n", "first", "second")
 
 
 class Backup:
@@ -60,24 +61,30 @@ class Backup:
         """Read a collection's lines, unchecked: ``key``, ``partition_id`` and ``body``."""
         return _read_lines(self.spark, self.path, self.manifest["collections"][name])
 
-    def restore(self, name: str) -> DataFrame:
+    def restore(self, name: str, source: DataFrame | None = None) -> DataFrame:
         """Check a collection's lines against the manifest, and return them as typed rows.
 
+        Args:
+            source: The rows that it must equal. One read of the lines serves both checks.
+
         Raises:
-            VerificationError: if a folder has lost, gained or changed any line.
+            VerificationError: if a folder has lost, gained or changed any line, or if the rows are
+                not those of ``source``.
         """
         entry, lines = self.manifest["collections"][name], self.documents(name)
-        try:
-            found = set(map(tuple, lines.groupBy("partition_id").agg(*_totals()).collect()))
-        except (Py4JJavaError, PySparkException) as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
-            raise VerificationError(f"a file of {name} cannot be read to its end") from error
-        listed = {(f["partition_id"], f["n_rows"], f["checksum"]) for f in entry["folders"]}
-        if damaged := sorted({partition for partition, *_ in found ^ listed}, key=str):
-            raise VerificationError(f"partitions {damaged} of {name} differ from the manifest")
-        schema, strictly = StructType.fromJson(entry["schema"]), _PARSING | {"mode": "FAILFAST"}
-        return lines.select(F.inline(F.array(F.from_json("body", schema, strictly))))
+        if source is None:
+            totals = lines.groupBy("partition_id").agg(*_totals(), F.lit(None).alias("lot"))
+        else:
+            totals = _totals_and_balances(lines, entry, source)
+        lots = _unequal_lots(self._check_folders(name, totals))
+        restored = lines.select(_columns(entry, "FAILFAST"))
+        if lots:
+            both = _comparable(source, 1).union(_comparable(restored, -1))
+            suspects = both.where(F.col("lot").isin(lots))
+            surplus = suspects.groupBy("row").agg(F.sum("sign").alias("n"))
+            if n_different := surplus.where("n != 0").count():
+                raise VerificationError(f"{name} and its backup differ in {n_different} rows")
+        return restored
 
     def prove(self, sources: Mapping[str, DataFrame]) -> None:
         """Restore collections, and raise ``VerificationError`` unless they equal their sources.
@@ -86,13 +93,25 @@ class Backup:
         sides are read. Only the rows of lots that disagree are shuffled and compared one by one.
         """
         for name, source in sources.items():
-            both = _comparable(source, 1).union(_comparable(self.restore(name), -1))
-            if not (lots := _unequal_lots(both)):
-                continue
-            suspects = both.where(F.col("lot").isin(lots))
-            surplus = suspects.groupBy("row").agg(F.sum("sign").alias("n"))
-            if n_different := surplus.where("n != 0").count():
-                raise VerificationError(f"{name} and its backup differ in {n_different} rows")
+            self.restore(name, source)
+
+    def _check_folders(self, name: str, totals: DataFrame) -> list[Row]:
+        """Fetch ``totals``, hold those of folders against the manifest, and return the lots'."""
+        entry = self.manifest["collections"][name]
+        try:
+            rows = totals.collect()
+        except (Py4JJavaError, PySparkException) as error:
+            attempt = entry["data"].rpartition("=")[2]
+            if "FAILED_READ_FILE" not in str(error) or attempt not in str(error):
+                raise
+            raise VerificationError(f"a file of {name} cannot be read to its end") from error
+        found, listed = (
+            {(f["partition_id"], f["n_rows"], f["checksum"]) for f in folders}
+            for folders in ([row for row in rows if row.lot is None], entry["folders"])
+        )
+        if damaged := sorted({partition for partition, *_ in found ^ listed}, key=str):
+            raise VerificationError(f"partitions {damaged} of {name} differ from the manifest")
+        return [row for row in rows if row.lot is not None]
 
 
 def back_up(
@@ -121,6 +140,8 @@ def back_up(
         if "partition_id" in df.columns:
             raise ValueError(f"partition_id names the backup's folders; rename it in {name}")
     spark = df.sparkSession
+    # Stays empty when a backup is resumed, as its collections may have grown since it began.
+    counts: dict[str, int] = {}
 
     def once(record: str, make: Callable[[], Any]) -> Any:
         if not exists(spark, f"{path}/{record}"):
@@ -128,15 +149,16 @@ def back_up(
         return read_json(spark, f"{path}/{record}")
 
     def begin() -> dict[str, Any]:
-        target = budget.target(sum(df.count() for df in collections.values()))
+        counts.update({name: df.count() for name, df in collections.items()})
+        target = budget.target(sum(counts.values()))
         return {"key": key, "names": sorted(collections), "target": target}
 
     begun = once("begun.json", begin)
     if (begun["key"], begun["names"]) != (key, sorted(collections)):
         raise ValueError(f"{path} holds a backup of other collections or by another key")
-    write = partial(_write, "gzip" if gzip else "none")
+    write = partial(_write, "gzip" if gzip else "none", key, begun["target"], path)
     entries = {
-        name: once(f"{name}/done.json", partial(write, df, key, begun["target"], path, name))
+        name: once(f"{name}/done.json", partial(write, df, counts.get(name), name))
         for name, df in collections.items()
     }
     once("manifest.json", lambda: {"target": begun["target"], "collections": entries})
@@ -144,10 +166,10 @@ def back_up(
 
 
 def _write(
-    compression: str, df: DataFrame, key: str, target: int, path: str, name: str
+    compression: str, key: str, target: int, path: str, df: DataFrame, n_rows: int | None, name: str
 ) -> dict[str, Any]:
     """Write one collection, and describe its folders from reading them back."""
-    plan = balanced_plan(df, key, FixedTarget(size=target))
+    plan = balanced_plan(df, key, FixedTarget(size=target), total=n_rows)
     data = f"{name}/attempt={uuid.uuid4().hex}"
     rows = plan.label(df, key).hint("rebalance", "partition_id")
     writer = rows.sortWithinPartitions("partition_id", key).write.partitionBy("partition_id")
@@ -169,32 +191,68 @@ def _read_lines(spark: SparkSession, path: str, entry: Mapping[str, Any]) -> Dat
         lines = spark.read.schema(columns).text(folder, lineSep="\n")
     else:
         lines = empty_table(spark, columns)
-    document = F.from_json("body", StructType.fromJson(entry["schema"]), _PARSING)
+    # Spark does not prune the schema of a from_json that has options.
+    fields = StructType.fromJson(entry["schema"]).fields
+    needed = [field for field in fields if field.name == entry["key"].split(".")[0]] or fields
+    document = F.from_json("body", StructType(needed), _PARSING)
     parsed = lines.withColumn("document", document)
     return parsed.select(F.col(f"document.{entry['key']}").alias("key"), "partition_id", "body")
 
 
+def _columns(entry: Mapping[str, Any], mode: str) -> Column:
+    """Parse each ``body`` into the collection's columns."""
+    schema = StructType.fromJson(entry["schema"])
+    return F.inline(F.array(F.from_json("body", schema, _PARSING | {"mode": mode})))
+
+
 def _totals() -> tuple[Column, Column]:
     checksum = F.sum(F.xxhash64("body").cast("decimal(20, 0)")).cast("string")
-    return F.count("*").alias("n_rows"), checksum.alias("checksum")
+    return F.count("body").alias("n_rows"), checksum.alias("checksum")
 
 
-def _comparable(df: DataFrame, sign: int) -> DataFrame:
-    """Make each ``row`` one value, in a ``lot``. Spark groups maps and variants only as JSON."""
-    plain = df.toDF(*(f"column_{place}" for place in range(len(df.columns))))
+def _comparable(df: DataFrame, sign: int, beside: Sequence[str] = ()) -> DataFrame:
+    """Make each ``row`` one value, in a ``lot``. Spark groups maps and variants only as JSON.
+
+    Args:
+        beside: Names for the last columns, which stay outside the row.
+    """
+    places = range(len(df.columns) - len(beside))
+    plain = df.toDF(*(f"column_{place}" for place in places), *beside)
     values = (
         F.to_json(name, EXACT_JSON) if re.search(r"\bmap<|\bvariant\b", kind) else name
         for name, kind in plain.dtypes
+        if name not in beside
     )
-    signed = plain.select(F.struct(*values).alias("row"), F.lit(sign).alias("sign"))
+    signed = plain.select(F.struct(*values).alias("row"), F.lit(sign).alias("sign"), *beside)
     return signed.withColumn("lot", F.pmod(F.xxhash64("row"), F.lit(_LOTS)))
 
 
-def _unequal_lots(both: DataFrame) -> list[int]:
-    """List the lots whose ``_comparable`` rows do not cancel out."""
+def _totals_and_balances(
+    lines: DataFrame, entry: Mapping[str, Any], source: DataFrame
+) -> DataFrame:
+    """Return a row for each folder, with its ``_totals``, and for each ``lot``, with its balances.
+
+    These are the count and the digests of the lot's rows in ``source``, less those in ``lines``.
+    """
+    beside = ("partition_id", "body")
+    # A damaged line must not end the read, because only the totals tell which folder has it.
+    stored = lines.select(_columns(entry, "PERMISSIVE"), *beside)
+    given = source.select("*", F.lit(None), F.lit(None))
+    both = _comparable(given, 1, beside).union(_comparable(stored, -1, beside))
     # Hashing the typed values misses no digit, and hashing their text misses no null.
     spelled = both.withColumn("text", F.to_json("row", EXACT_JSON))
     hashes = (F.xxhash64(F.lit(seed), "row", "text").cast("decimal(20, 0)") for seed in (1, 2))
-    sums = (F.sum(F.col("sign") * value) for value in (1, *hashes))
-    totals = spelled.groupBy("lot").agg(*sums).toDF("lot", "n", "first", "second")
-    return [row.lot for row in totals.where("n != 0 OR first != 0 OR second != 0").collect()]
+    sums = (F.sum(F.col("sign") * term).alias(name) for name, term in zip(_BALANCES, (1, *hashes)))
+    checksum = F.sum(F.col("checksum").cast("decimal(30, 0)")).cast("string").alias("checksum")
+    return (
+        spelled.groupBy("partition_id", "lot")
+        .agg(*_totals(), *sums)
+        .groupingSets([["partition_id"], ["lot"]], "partition_id", "lot")
+        .agg(checksum, *(F.sum(name).alias(name) for name in ("n_rows", *_BALANCES)))
+        .where("lot IS NOT NULL OR n_rows > 0")
+    )
+
+
+def _unequal_lots(balances: Sequence[Row]) -> list[int]:
+    """List the lots whose ``_comparable`` rows do not cancel out."""
+    return [row.lot for row in balances if any(row[name] for name in _BALANCES)]

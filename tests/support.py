@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -49,6 +50,21 @@ def physical_plan(df):
     return text.getvalue()
 
 
+def rows_read(spark, action):
+    """Run ``action``, and return how many rows its tasks read from their sources."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def damage(path, start=0, end=None):
     """Overwrite bytes of a file on purpose, leaving its size and time, to make reading fail."""
     status, content = os.stat(path), bytearray(Path(path).read_bytes())

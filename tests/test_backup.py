@@ -12,8 +12,17 @@ import pytest
 
 from keyslice import Backup, Budget, VerificationError, back_up, cli
 from keyslice.jobs import archives
+from keyslice.operators.buckets import NullKeyError
 from keyslice.sinks import backup as backups
-from tests.support import assert_matches_sql, key_table, rows, table
+from tests.support import (
+    assert_matches_sql,
+    damage,
+    key_table,
+    physical_plan,
+    rows,
+    rows_read,
+    table,
+)
 
 SCHEMA = """
     k string, text string, amount decimal(38, 10), local timestamp_ntz, zoned timestamp, day date,
@@ -139,6 +148,44 @@ def test_the_proof_notices_moved_nulls_and_repeated_rows(spark, tmp_path):
             backup.prove({"c": table(spark, schema, others)})
 
 
+def test_a_collection_is_counted_once_and_its_proof_reads_each_side_once(spark, tmp_path):
+    spark.range(2000).selectExpr("md5(string(id)) AS k").write.parquet(f"{tmp_path}/source")
+    sources, path = {"c": spark.read.parquet(f"{tmp_path}/source")}, f"{tmp_path}/backup"
+    # A count, two scans of the key for the plan, the copy, and reading that back.
+    assert rows_read(spark, lambda: back_up(sources, path, "k", Budget.of_tasks(2))) == 5 * 2000
+    assert rows_read(spark, lambda: Backup(spark, path).prove(sources)) == 2 * 2000
+
+
+def test_nulls_and_repeated_rows_are_proved_and_listed_by_a_nested_key(spark, tmp_path):
+    values = [({"id": "a"}, None, 1)] * 2 + [({"id": "a"}, "", None), ({"id": ""}, "text", 2)]
+    source = table(spark, "ref struct<id: string>, body string, lot int", values)
+    backup = back_up({"c": source}, str(tmp_path), "ref.id")
+    assert backup.restore("c", source).count() == 4
+    listed = backup.documents("c")
+    assert rows(listed, "key", "partition_id") == [("", 0)] + [("a", 1)] * 3
+    assert "StructField(ref" in physical_plan(listed) and "(lot" not in physical_plan(listed)
+    with pytest.raises(NullKeyError):
+        back_up({"c": source}, f"{tmp_path}/unkeyed", "body")
+
+
+# The damaged lines are made up for the test.
+@pytest.mark.parametrize("lines", ["", '{"k":"c"}\n{"k":"d', '{"k":"c"}\n\n{"k":"d"}\n'])
+def test_the_proof_names_the_folder_that_differs_from_the_manifest(spark, intact, tmp_path, lines):
+    copy = shutil.copytree(intact.path, tmp_path / "copy", ignore=shutil.ignore_patterns(".*"))
+    (file,) = copy.glob("c/*/partition_id=1/*.json")
+    file.write_text(lines)
+    with pytest.raises(VerificationError, match=r"partitions \[1\] of c"):
+        Backup(spark, str(copy)).prove({"c": key_table(spark, "abcd")})
+
+
+def test_an_unreadable_source_is_not_blamed_on_the_backup(spark, intact, tmp_path):
+    pq.write_table(key_table(spark, "abcd").toArrow(), file := f"{tmp_path}/source.parquet")
+    damage(file)
+    with pytest.raises(Exception, match="FAILED_READ_FILE") as raised:
+        intact.prove({"c": spark.read.schema("k string").parquet(file)})
+    assert raised.type is not VerificationError
+
+
 def test_the_command_line_backs_up_and_restores(spark, sample_folder, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["restore", f"{tmp_path}/backup", "--to", f"{tmp_path}/tables"])
