@@ -8,6 +8,7 @@ from datetime import datetime
 from itertools import repeat
 from types import NoneType
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -181,6 +182,7 @@ def export_unseen(
     against the bounds and ``IdFilters`` of the stored files. Only the files that admit one have
     their keys read, for an exact anti-join, so a wrong guess of a filter never loses a row.
     Rows that are stored already are dropped as they are read, and nearly none of them is shuffled.
+    ``df`` is scanned once for its keys, which stay on the executors' disks until the join is done.
 
     Args:
         run_no: The number to store the rows under, by default the next. Give a repeat its own.
@@ -189,9 +191,14 @@ def export_unseen(
     if export is None:
         export = Export.create(df, key, None, path)
     filters, seen = IdFilters(export), df.select(string_key(df, key).alias("__id"))
-    stored = export.read_from(filters.files_admitting(seen)).select(F.col(key).alias("__id"))
-    unseen = Lookup(seen.join(stored, "__id", "left_anti"), ["__id"])
-    plan = balanced_plan(unseen.table, "__id", budget)
+    with ExitStack() as cleanup:
+        if export.folders:
+            # The keys are counted by file, maybe probed, and joined. A first run only joins them.
+            seen.persist(StorageLevel.DISK_ONLY)
+            cleanup.callback(seen.unpersist)
+        stored = export.read_from(filters.files_admitting(seen)).select(F.col(key).alias("__id"))
+        unseen = Lookup(seen.join(stored, "__id", "left_anti"), ["__id"], n_ids=F.count("*"))
+    plan = balanced_plan(unseen.table, "__id", budget, total=unseen.measures["n_ids"])
     rows, run_no, written = df.withColumn("__id", F.col(key)), run_no or export.next_run, None
 
     def write(new_rows: DataFrame) -> list[Folder]:

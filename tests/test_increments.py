@@ -7,10 +7,11 @@ import pytest
 
 from keyslice import Budget, Export, cli, export_unseen
 from keyslice.operators import joins, sieve
+from keyslice.operators.buckets import NullKeyError
 from keyslice.sinks import id_filters, writers
 from keyslice.sinks.id_filters import IdFilters
 from keyslice.sinks.writers import export_increment
-from tests.support import damage, key_table, physical_plan, rows, table
+from tests.support import damage, key_table, physical_plan, rows, rows_read, table
 
 ONE_TASK = Budget.of_tasks(1)
 
@@ -51,6 +52,26 @@ def test_files_that_hold_none_of_the_seen_ids_stay_closed(spark, path):
     assert [(f.run_no, f.n_rows) for f in export.folders[-2:]] == [(2, 2000), (3, 500)]
 
 
+def test_the_source_is_read_once_for_its_keys_and_once_for_its_rows(spark, path, tmp_path):
+    export_unseen(hashed_keys(spark, 0, 3000), "k", path, ONE_TASK)
+    hashed_keys(spark, 2000, 4000).write.parquet(f"{tmp_path}/source")
+    source, n_seen, n_stored, n_new = spark.read.parquet(f"{tmp_path}/source"), 2000, 3000, 1000
+    n_read = rows_read(spark, lambda: export_unseen(source, "k", path, ONE_TASK))
+    # Besides, the stored keys are read for the join, and the new ones for manifest and filters.
+    assert (n_read - n_stored - 2 * n_new) // n_seen == 2
+    assert Export(spark, path).n_rows == n_stored + n_new
+
+
+def test_repeated_keys_are_kept_null_keys_refused_and_no_keys_left_cached(spark, path):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    export_unseen(key_table(spark, "a"), "k", path, ONE_TASK)
+    with pytest.raises(NullKeyError):
+        export_unseen(key_table(spark, ["a", "b", None]), "k", path, ONE_TASK)
+    export = export_unseen(key_table(spark, ["", "a", "a", "b", "b"]), "k", path, ONE_TASK)
+    assert rows(export.read(), "k", "run_no") == [("", 2), ("a", 1), ("b", 2), ("b", 2)]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_a_filter_that_admits_everything_loses_no_row(spark, path, monkeypatch):
     monkeypatch.setattr(id_filters, "IDS_PER_PAGE", 10**6)
     export = export_unseen(hashed_keys(spark, 0, 30_000), "k", path, ONE_TASK)
