@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import operator
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ BOILERPLATE_PHRASES = (
     *("aviso legal", "clic aquí", "política de privacidad", "todos los derechos reservados"),
     *("utiliza cookies", "utilizamos cookies"),
 )
+# Pieces that several phrases share. Each phrase has one of the cues, if need be by being one.
+_STEMS = ("cookie", "cli", "gal", "priva", "scri", "serv", "utz")
+_CUES = (*_STEMS, *(p for p in BOILERPLATE_PHRASES if not any(stem in p for stem in _STEMS)))
 # Where such phrases cover less of a line, they are its subject.
 _NOTICE_SHARE = 0.1
 # The name under which the lines of ``learn_frames`` are reported.
@@ -36,6 +41,11 @@ _SENTENCE_END = r"""[.!?…]["'”’“‘»«)\]]*(?:[\s\p{Z}]|$)|[。．｡
 _UNMARKED_SCRIPTS = r"\p{IsThai}\p{IsLao}"
 
 
+def _has_any(line: Column, pieces: Iterable[str]) -> Column:
+    """Search the bytes, which settles most lines for far less than a pattern or a replacement."""
+    return reduce(operator.or_, map(line.contains, pieces))
+
+
 def _is_dense(line: Column, pattern: str, characters_per_match: int) -> Column:
     matches = F.regexp_count(line, F.lit(pattern))
     return matches >= F.greatest(F.lit(2), F.length(line) / characters_per_match)
@@ -43,26 +53,34 @@ def _is_dense(line: Column, pattern: str, characters_per_match: int) -> Column:
 
 def is_navigation(line: Column) -> Column:
     """Match menus and breadcrumbs: short items between bars, bullets or arrows."""
-    return _is_dense(line, r"[|•·»›]|\s>\s", 30)
+    return _has_any(line, "|•·»›>") & _is_dense(line, r"[|•·»›]|\s>\s", 30)
 
 
 def is_boilerplate(line: Column) -> Column:
     """Match notices about cookies, rights, scripts and the like, however long they are."""
-    phrases, lower = constant(list(BOILERPLATE_PHRASES), "array<string>"), F.lower(line)
-    rest = F.aggregate(phrases, lower, lambda text, phrase: F.replace(text, phrase))
-    return F.octet_length(rest) <= (1 - _NOTICE_SHARE) * F.octet_length(line)
+    phrases = constant(list(BOILERPLATE_PHRASES), "array<string>")
+
+    def is_notice(lower: Column) -> Column:
+        without = F.aggregate(phrases, lower, lambda text, phrase: F.replace(text, phrase))
+        rest = F.when(_has_any(lower, _CUES), without).otherwise(lower)
+        return F.octet_length(rest) <= (1 - _NOTICE_SHARE) * F.octet_length(line)
+
+    # As a lambda's argument, the line is put in lower case once instead of once for each cue.
+    return F.exists(F.array(F.lower(line)), is_notice)
 
 
 def has_noisy_punctuation(line: Column) -> Column:
     """Match lines strewn with runs of marks, such as ``!!`` or ``###``."""
-    return _is_dense(line, r"[!?#*$%&~^=+]{2,}", 30)
+    mark = "[!?#*$%&~^=+]"
+    return line.rlike(mark * 2) & _is_dense(line, mark + "{2,}", 30)
 
 
 def lacks_punctuation(line: Column) -> Column:
     """Match lines in which no sentence ends, unless they are mostly in a script that marks none."""
     unmarked = F.regexp_count(line, F.lit(rf"[{_UNMARKED_SCRIPTS}&&\p{{L}}]"))
     is_exempt = (unmarked > 0) & (2 * unmarked > F.regexp_count(line, F.lit(r"\p{L}")))
-    return ~line.rlike(_SENTENCE_END) & ~is_exempt
+    has_plain_stop = line.endswith(".") | line.contains(". ")
+    return ~has_plain_stop & ~line.rlike(_SENTENCE_END) & ~is_exempt
 
 
 LINE_RULES: Mapping[str, LineRule] = {

@@ -120,6 +120,26 @@ def test_line_verdicts_and_rejections_match_brute_force(spark):
     assert len({rule for _, failed, _ in expected for _, rule in failed}) == 4
 
 
+def test_plain_prose_passes_without_any_counting_or_replacing(spark, monkeypatch):
+    for name, kind in (("regexp_count", "int"), ("replace", "string")):
+        monkeypatch.setattr(F, name, lambda line, _, kind=kind: F.raise_error(line).cast(kind))
+    text = "The mill stood idle.\nIs it far? It is. Mostly\nDie Mühle stand still."
+    assert rows(clean_lines(documents(spark, [(1, text)])), "clean_text") == [(text,)]
+
+
+def test_every_phrase_and_mark_is_found_among_null_empty_and_repeated_rows(spark):
+    # The Kelvin sign is a k in lower case.
+    notices = [*BOILERPLATE_PHRASES, *map(str.upper, BOILERPLATE_PHRASES), "Coo\u212aie policy"]
+    cases = [(f"So {phrase}.", [(0, "boilerplate")]) for phrase in notices]
+    cases += [(f"Up {mark} Down {mark} Out.", [(0, "navigation")]) for mark in "|•·»›>"]
+    cases += [(f"Up{mark * 2} Out{mark}!.", [(0, "noisy_punctuation")]) for mark in "!?#*$%&~^=+"]
+    cases += [("We serve a cookie.", []), ("a>b>c.", []), ("3.14", [(0, "no_punctuation")])]
+    cases += [(None, []), ("", []), (" \n\n", [])]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)] * 2)
+    expected = [(n, failed) for n, (_, failed) in enumerate(cases)] * 2
+    assert rows(clean_lines(docs), "doc_id", "failed_lines") == in_order(expected)
+
+
 def test_own_rules_replace_the_default_ones(spark):
     rules = {"shouting": lambda line: line == F.upper(line)}
     cleaned = clean_lines(documents(spark, [(1, "LOUD\nquiet")]), rules)
